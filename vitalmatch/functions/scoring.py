@@ -69,16 +69,19 @@ class Field:
     @cached_property
     def distance(self) -> Column:
         """The exact Levenshtein distance; null if either text is missing."""
-        return F.levenshtein(*self.texts)
+        patient, death = map(F.col, self.texts)
+        return F.when(patient == death, 0).otherwise(F.levenshtein(patient, death))
 
     @cached_property
     def score(self) -> Column:
-        """The field's points, never null."""
+        """The field's points, counting no more edits than can earn any."""
+        return self.score_at(F.levenshtein(*self.texts, len(self.points) - 1))
+
+    def score_at(self, edits: Column) -> Column:
+        """The field's points, never null, given its distance, or -1 for a large one."""
         patient, death = self.texts
         differing = F.lit(self.otherwise)
         if len(self.points) > 1:
-            # The bounded distance gives up early with -1, which finds no points in the array.
-            edits = F.levenshtein(patient, death, len(self.points) - 1)
             differing = F.coalesce(F.get(F.lit(list(self.points)), edits), differing)
         return (
             F.when(F.isnull(patient), 0)
@@ -90,6 +93,8 @@ class Field:
     @cached_property
     def ceiling(self) -> Column:
         """An upper bound of the score that needs no edit distance."""
+        if len(self.points) == 1:
+            return self.score
         return F.when(self.agrees, self.full_points).otherwise(self.best_without_agreeing)
 
 
@@ -119,9 +124,10 @@ def distances() -> dict[str, Column]:
     return {f"{field.name}_dist": field.distance for field in FIELDS if field != MIDDLE_INITIAL}
 
 
+@cache
 def scores() -> dict[str, Column]:
-    """The seven field scores by column name."""
-    return {field.score_column: field.score for field in FIELDS}
+    """The seven field scores by column name, for a row that already holds the distances."""
+    return {field.score_column: field.score_at(F.col(f"{field.name}_dist")) for field in FIELDS}
 
 
 @cache
@@ -134,8 +140,8 @@ def wms() -> Column:
 def reaches(cut: int) -> Column:
     """Whether a pair's score is at least ``cut``.
 
-    Most strangers already fall short once their SSNs are compared, so that bound is tested
-    before names and dates are measured.
+    Most strangers already fall short once their SSNs are measured, so that bound is tested
+    before any edits are counted between names and dates.
     """
     bound = reduce(add, (field.score if field == SSN else field.ceiling for field in FIELDS))
     return (bound >= cut) & (wms() >= cut)

@@ -1,26 +1,37 @@
 """A many-to-many join within blocks that stays exact and balanced however large a block is.
 
-One pass over the key columns counts the rows of each block and sorts the blocks into three kinds:
+The caller may name clues: hash values of which every wanted pair shares at least one. Only rows
+that share a clue are then paired. One pass over the key columns counts the rows of each block and
+decides how to find them:
 
-* Ordinary blocks are joined directly. Each side is shuffled once, and that shuffle serves both
-  the removal of repeats and the join.
-* In crowded blocks a row would meet too many partners. If the caller knows clues, of which every
-  wanted pair shares at least one, only rows that share a clue are brought together.
-* Whatever is still too large for one task is cut into tiles that are spread over the cluster.
+* If all blocks are small, each side is shuffled once, and that shuffle serves both the removal
+  of repeats and the join.
+* In a crowded block every row would meet too many partners, so the clues become part of the key
+  and rows with nothing in common never meet.
+* What is still too much for one task is cut into tiles, which are spread over the cluster.
+
+The list of large blocks is stored before it is joined, so Spark broadcasts it only if it is small.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmatch.session import concurrently
-from vitalmatch.sources.scratch import materialize, materialize_counted
+from vitalmatch.sources.scratch import materialize, materialize_observing
+
+# The clues of the left side and the corresponding ones of the right. Null is shared with nothing.
+Clues = tuple[Sequence[Column], Sequence[Column]]
+NO_CLUES: Clues = ((), ())
 
-# For each clue, the expression of the left and of the right side. Null is shared with nothing.
-Clues = Sequence[tuple[Column, Column]]
+_CLUE_KEY = ["_slot", "_clue"]
+_TILE_KEY = ["_left_strip", "_right_strip"]
+_TILES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -30,15 +41,14 @@ class BlockLimits:
     Attributes:
         partners: Comparisons per row above which a block is crowded. Near this value comparing
             directly costs as much as shuffling every row once per clue.
-        rows: Rows of one block that a single task may receive.
-        tile: Rows of each side in one tile.
-        strips: The most strips into which a side is cut; tiles grow beyond that.
+        rows: Rows of one block that a single task may always receive.
+        tile: The least rows of each side in one tile. Tiles grow with the work, so that no more
+            rows are copied than it takes to keep all partitions busy.
     """
 
-    partners: int = 128
+    partners: int = 2_000
     rows: int = 100_000
     tile: int = 1_000
-    strips: int = 4_096
 
     def is_crowded(self) -> Column:
         """Whether the rows of a counted block would each meet too many partners."""
@@ -71,7 +81,8 @@ class Side:
 
     def keyed(self) -> DataFrame:
         """The rows that have a block, with its columns added."""
-        return self.rows.withColumns(dict(zip(self.key, self.block))).dropna(subset=self.key)
+        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in self.key)
+        return self.rows.withColumns(dict(zip(self.key, self.block))).where(is_complete)
 
 
 def count_blocks(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -85,52 +96,82 @@ def count_blocks(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
 
 
 def block_join(
-    left: Side,
-    right: Side,
-    clues: Callable[[], Clues] | None = None,
-    limits: BlockLimits = BlockLimits(),
+    left: Side, right: Side, clues: Clues = NO_CLUES, limits: BlockLimits = BlockLimits()
 ) -> DataFrame:
-    """Pair the collapsed rows of both sides that lie in the same block, each pair once.
+    """Pair the collapsed rows that lie in the same block and share a clue, each pair once.
 
-    Filter or aggregate the result before storing it: Spark then tests the pairs inside the join,
-    and the unwanted ones are never shuffled. Pairs that share none of the ``clues`` may be left
-    out. The clues are built only if some block needs them.
+    Filter or aggregate the result before storing it: Spark then tests the pairs as they come
+    out of the join, and the unwanted ones are never shuffled.
     """
-    key = left.key
-    left_rows, right_rows = left.keyed(), right.keyed()
-    crowded = limits.is_crowded() if clues else F.lit(False)
-    large, n_large = materialize_counted(
-        count_blocks(left_rows, right_rows, key)
-        .where(crowded | limits.exceeds_task())
-        .select(*key, crowded.alias("_crowded"), (_pairs() > 0).alias("_has_pairs"))
-    )
-
-    def ordinary(side: Side, rows: DataFrame) -> DataFrame:
-        rest = rows.join(large, key, "left_anti") if n_large else rows
-        return side.collapse(rest.repartition(*key))
-
-    def set_aside(side: Side, rows: DataFrame) -> DataFrame:
-        paired = large.where("_has_pairs").drop("_has_pairs")
-        return materialize(side.collapse(rows.join(paired, key)))
-
-    pairs = ordinary(left, left_rows).join(ordinary(right, right_rows).hint("merge"), key)
-    if n_large:
-        large_left, large_right = concurrently(
-            large.sparkSession,
-            partial(set_aside, left, left_rows),
-            partial(set_aside, right, right_rows),
-        )
-        pairs = pairs.unionByName(_join_large(large_left, large_right, key, clues, limits))
-    return pairs.drop(*key)
+    key, left_rows, right_rows = left.key, left.keyed(), right.keyed()
+    large = _LargeBlocks.find(left_rows, right_rows, key, limits)
+    if large is None:
+        left_rows, right_rows = left_rows.repartition(*key), right_rows.repartition(*key)
+    sides = _pack(left.collapse(left_rows), right.collapse(right_rows), key, clues)
+    if large is None or not large.any_crowded:
+        # Counting repeats may give too many tiles, but only a block's few partners are copied.
+        return _join(*sides, key, large)
+
+    sides = _stored(*sides)
+    if clues[0]:
+        crowded = large.sizes.select(*key, limits.is_crowded().alias("_crowded"))
+        sides = [_per_clue(rows.join(crowded, key, "left")) for rows in sides]
+        key = [*key, *_CLUE_KEY]
+    return _join(*sides, key, _LargeBlocks.find(*sides, key, limits))
 
 
 def clue_join(
     left: DataFrame, right: DataFrame, clues: Clues, limits: BlockLimits = BlockLimits()
 ) -> DataFrame:
-    """Pair the distinct rows that share a clue, each pair once, where there is no block at all."""
-    sides = (rows.distinct().withColumn("_crowded", F.lit(True)) for rows in (left, right))
-    stored = concurrently(left.sparkSession, *(partial(materialize, rows) for rows in sides))
-    return _join_large(*stored, [], lambda: clues, limits)
+    """Pair the rows that share a clue, each pair once, where there is no block to start from."""
+    stored = _stored(*_pack(left, right, [], clues))
+    sides = [_per_clue(rows.withColumn("_crowded", F.lit(True))) for rows in stored]
+    return _join(*sides, _CLUE_KEY, _LargeBlocks.find(*sides, _CLUE_KEY, limits))
+
+
+@dataclass(frozen=True)
+class _LargeBlocks:
+    """The blocks that cannot simply be left to one task, and the tiles to cut them into."""
+
+    sizes: DataFrame
+    any_crowded: bool
+    tile: int
+    max_strips: int
+
+    @classmethod
+    def find(
+        cls, left: DataFrame, right: DataFrame, key: list[str], limits: BlockLimits
+    ) -> "_LargeBlocks | None":
+        sizes = count_blocks(left, right, key).where(limits.is_crowded() | limits.exceeds_task())
+        sizes, (n_crowded, n_pairs, longest_side) = materialize_observing(
+            sizes,
+            F.count_if(limits.is_crowded()),
+            F.zeroifnull(F.sum(_pairs())),
+            F.zeroifnull(F.max(F.greatest("n_left", "n_right"))),
+        )
+        n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tiles = _TILES_PER_PARTITION * n_partitions
+        tile = max(limits.tile, math.ceil(math.sqrt(n_pairs / n_tiles)))
+        if n_crowded or longest_side > tile:
+            return cls(sizes, n_crowded > 0, tile, n_tiles)
+        return None
+
+    def tiled(self, rows: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
+        """Put each row in one strip of its own side and copy it to every strip of the other.
+
+        Each pair then meets in exactly one tile. A block with an empty side gets no tile at all.
+        """
+        n_own, n_other = (
+            F.least(F.ceil(F.nvl(f"n{side}", F.lit(1)) / self.tile), F.lit(self.max_strips))
+            for side in (own, other)
+        )
+        strip = F.when(n_own > 1, F.pmod(F.xxhash64(own), n_own)).otherwise(0)
+        copies = F.posexplode_outer(F.array_repeat(strip.cast("int"), n_other.cast("int")))
+        return (
+            rows.join(self.sizes, key, "left")
+            .select(*rows.columns, copies.alias(f"{other}_strip", f"{own}_strip"))
+            .dropna(subset=_TILE_KEY)
+        )
 
 
 def _rows() -> Column:
@@ -141,77 +182,50 @@ def _pairs() -> Column:
     return F.col("n_left").cast("double") * F.col("n_right")
 
 
-def _join_large(
-    left: DataFrame,
-    right: DataFrame,
-    key: list[str],
-    clues: Callable[[], Clues] | None,
-    limits: BlockLimits,
-) -> DataFrame:
-    if clues is None:
-        return _join_tiles(left.drop("_crowded"), right.drop("_crowded"), key, limits)
-    left_clues, right_clues = zip(*clues())
-    pairs = _join_tiles(
-        _per_clue(left, left_clues, "_left_clues"),
-        _per_clue(right, right_clues, "_right_clues"),
-        [*key, "_slot", "_clue"],
-        limits,
-    )
-    # A pair meets once per shared clue. Keeping only the first meeting saves a distinct.
-    first_shared = F.coalesce(
-        *(
-            F.when(F.get("_left_clues", slot) == F.get("_right_clues", slot), slot)
-            for slot in range(len(left_clues))
+def _stored(*sides: DataFrame) -> list[DataFrame]:
+    return concurrently(sides[0].sparkSession, *(partial(materialize, rows) for rows in sides))
+
+
+def _pack(left: DataFrame, right: DataFrame, key: list[str], clues: Clues) -> list[DataFrame]:
+    """Each side as its key, one struct of everything else, and one column per clue."""
+    return [
+        rows.select(
+            *key,
+            F.struct([name for name in rows.columns if name not in key]).alias(side),
+            *(clue.alias(f"{side}_clue{slot}") for slot, clue in enumerate(of_side)),
         )
-    )
-    once = pairs.where(first_shared >= F.col("_slot"))
-    return once.drop("_slot", "_clue", "_left_clues", "_right_clues")
-
-
-def _per_clue(rows: DataFrame, clues: Sequence[Column], name: str) -> DataFrame:
-    """One row per clue that a row has. Rows of a block that is not crowded share a single one."""
-    listed = F.when(F.col("_crowded"), F.array(*clues)).otherwise(F.array(F.lit(0)))
-    return (
-        rows.withColumn(name, listed)
-        .drop("_crowded")
-        .select("*", F.posexplode(name).alias("_slot", "_clue"))
-        .where(F.col("_clue").isNotNull())
-    )
+        for rows, side, of_side in zip((left, right), ("_left", "_right"), clues)
+    ]
 
 
-def _join_tiles(
-    left: DataFrame, right: DataFrame, key: list[str], limits: BlockLimits
-) -> DataFrame:
-    """Join on the key, cutting each side of an oversized block into strips.
+def _clue_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.startswith(("_left_clue", "_right_clue"))]
 
-    A row belongs to one strip of its own side and is copied to every strip of the other, so
-    each pair meets in exactly one tile.
-    """
 
-    def n_strips(n_rows: str) -> Column:
-        return F.least(F.ceil(F.col(n_rows) / limits.tile), F.lit(limits.strips)).cast("int")
+def _per_clue(rows: DataFrame) -> DataFrame:
+    """A ``_crowded`` row once per clue that it has, and any other row once."""
+    listed = F.when(F.col("_crowded"), F.array(_clue_columns(rows))).otherwise(F.lit([0]))
+    copies = rows.select("*", F.posexplode_outer(listed).alias(*_CLUE_KEY))
+    return copies.drop("_crowded").dropna(subset=_CLUE_KEY)
 
-    oversized = count_blocks(left, right, key).where(limits.exceeds_task())
-    strips = materialize(
-        oversized.select(
-            *key,
-            n_strips("n_left").alias("_left_strips"),
-            n_strips("n_right").alias("_right_strips"),
-        )
-    )
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        n_own, n_other = (F.coalesce(f"{side}_strips", F.lit(1)) for side in (own, other))
-        return (
-            rows.join(strips, key, "left")
-            .where(n_other > 0)
-            .select(
-                *rows.columns,
-                F.pmod(F.xxhash64(*rows.columns), n_own).cast("int").alias(f"{own}_strip"),
-                F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"{other}_strip"),
-            )
-        )
+def _join(
+    left: DataFrame, right: DataFrame, key: list[str], large: _LargeBlocks | None
+) -> DataFrame:
+    """Join packed sides, keep the pairs that share a clue and unpack them.
 
-    tile = ["_left_strip", "_right_strip"]
-    left_tiles, right_tiles = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
-    return left_tiles.join(right_tiles.hint("merge"), [*key, *tile]).drop(*tile)
+    The loop over a block's pairs runs several times faster if its generated code is short. So it
+    moves only two structs, and what follows is set apart by the metric that counts the pairs.
+    """
+    if large:
+        left = large.tiled(left, key, "_left", "_right")
+        right = large.tiled(right, key, "_right", "_left")
+        key = [*key, *_TILE_KEY]
+    # Both sides grow with the data, so neither is left to be broadcast on an estimate.
+    pairs = left.join(right.hint("merge"), key)
+    if clues := list(zip(_clue_columns(left), _clue_columns(right))):
+        cases = " ".join(f"WHEN {a} = {b} THEN {slot}" for slot, (a, b) in enumerate(clues))
+        # Split rows meet once per shared clue. Keeping the first meeting saves a distinct.
+        pairs = pairs.where(f"CASE {cases} END >= {'_slot' if '_slot' in key else 0}")
+    counted = pairs.select("_left", "_right").observe(f"pairs_{uuid4().hex}", F.count("*"))
+    return counted.select("_left.*", "_right.*")

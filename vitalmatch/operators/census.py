@@ -6,7 +6,7 @@ from block sizes, and only an exact statement about scores has to look at each p
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from vitalmatch.functions import scoring
 from vitalmatch.functions.scoring import FIELDS
 from vitalmatch.operators.block_join import BlockLimits, Side, block_join, count_blocks
 from vitalmatch.operators.joins import attach, union_all, with_keys, without_keys
-from vitalmatch.operators.pairing import death_side, patient_side
+from vitalmatch.operators.pairing import comparable_deaths, comparable_patients
 from vitalmatch.operators.rules import Rule, any_linkage_rule, either_last4, only_ssn_exact
 from vitalmatch.sources.scratch import materialize_counted
 
@@ -30,7 +30,7 @@ _N_PATTERNS = 2 ** len(FIELDS)
 
 def _tally(rows: DataFrame, ignored: Sequence[str], count: str) -> DataFrame:
     kept = [name for name in rows.columns if name not in ignored]
-    return rows.distinct().groupBy(kept).agg(F.count("*").alias(count))
+    return rows.groupBy(kept).agg(F.count("*").alias(count))
 
 
 def _tallied_sides(
@@ -39,11 +39,16 @@ def _tallied_sides(
     """Sides on which records that score alike are one row, with their number."""
     patient_block, death_block = zip(*rule.block)
     ignored = [name for name in _PATIENT_UNSCORED if name not in keep]
-    tally_patients = partial(_tally, ignored=ignored, count="n_patient_records")
-    tally_deaths = partial(_tally, ignored=_DEATH_UNSCORED, count="n_death_records")
+
+    def tally_patients(rows: DataFrame) -> DataFrame:
+        return _tally(comparable_patients(rows), ignored, "n_patient_records")
+
+    def tally_deaths(rows: DataFrame) -> DataFrame:
+        return _tally(comparable_deaths(rows), _DEATH_UNSCORED, "n_death_records")
+
     return (
-        Side(patient_side(patients), patient_block, tally_patients),
-        Side(death_side(deaths), death_block, tally_deaths),
+        Side(patients.select(*PATIENT_SIDE), patient_block, tally_patients),
+        Side(deaths.select(*DEATH_SIDE), death_block, tally_deaths),
     )
 
 
@@ -93,7 +98,7 @@ def _bits(flags: Sequence[Column]) -> Column:
 
 
 def agreement_patterns(
-    patients: DataFrame, deaths: DataFrame, limits: BlockLimits = BlockLimits()
+    patients: DataFrame, deaths: DataFrame, limits: BlockLimits = BlockLimits(partners=500)
 ) -> DataFrame:
     """The exact number ``n_pairs`` of blocked pairs per ``pattern`` of agreeing fields.
 
@@ -155,6 +160,12 @@ def _count_patterns(patients: DataFrame, deaths: DataFrame, block: Sequence[str]
     return terms.select("pattern", (sign * F.col("n_pairs")).alias("n_pairs"))
 
 
+def _lane(record: Sequence[str], n_lanes: int) -> Column:
+    # Were the lane nullable, Spark would infer a null check on it for every way of naming its
+    # many columns, and never finish planning.
+    return F.coalesce(F.pmod(F.xxhash64(*record), F.lit(n_lanes)), F.lit(0))
+
+
 def sampled_score_counts(
     patients: DataFrame,
     deaths: DataFrame,
@@ -173,10 +184,7 @@ def sampled_score_counts(
     # Repeats and the other sex inflate that bound several times over.
     n_lanes = int((at_most or 0) / (8 * sample_size))
     while True:
-        lane = tuple(
-            F.pmod(F.xxhash64(*columns), F.lit(max(n_lanes, 1)))
-            for columns in (PATIENT_SIDE, DEATH_SIDE)
-        )
+        lane = _lane(PATIENT_SIDE, n_lanes), _lane(DEATH_SIDE, n_lanes)
         in_lanes = replace(rule, block=(*rule.block, lane)) if n_lanes > 1 else rule
         pairs = weighted_pairs(patients, deaths, in_lanes, limits=limits)
         counts = dict(pairs.groupBy(scoring.wms()).agg(F.sum("n_pairs")).collect())

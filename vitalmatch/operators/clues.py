@@ -56,8 +56,7 @@ def narrows_search(cut: int, ssn: SsnEvidence) -> bool:
 @cache
 def clues_for(cut: int, ssn: SsnEvidence) -> Clues:
     """Hash values of a patient and of a death, one of which every pair at the cut shares."""
-    patient, death = (_side_clues(side, cut, ssn) for side in (0, 1))
-    return tuple(zip(patient, death))
+    return _side_clues(0, cut, ssn), _side_clues(1, cut, ssn)
 
 
 def _side_clues(side: int, cut: int, ssn: SsnEvidence) -> list[Column]:

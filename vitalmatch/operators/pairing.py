@@ -1,8 +1,5 @@
 """Pairing cleaned patients with cleaned deaths under a rule, and scoring the pairs."""
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +7,19 @@ from vitalmatch.columns import DEATH_SIDE, PAIR_COLUMNS, PATIENT_SIDE, SCORES
 from vitalmatch.functions import scoring
 from vitalmatch.functions.dates import read_date
 from vitalmatch.functions.scoring import DEATH_DOB_DAY, PATIENT_DOB_TEXT, SCORE_CUT
-from vitalmatch.operators.block_join import BlockLimits, Side, block_join
+from vitalmatch.operators.block_join import NO_CLUES, BlockLimits, Side, block_join
 from vitalmatch.operators.clues import clues_for, narrows_search
 from vitalmatch.operators.rules import Rule, any_linkage_rule
 
 
-def patient_side(patients: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """What a pair needs of each patient row, and the further columns in ``keep``."""
-    dob_text = F.col("ehr_dob").cast("string").alias(PATIENT_DOB_TEXT)
-    return patients.select(*PATIENT_SIDE, *keep, dob_text)
+def comparable_patients(patients: DataFrame) -> DataFrame:
+    """The distinct rows, with the birth date also as text so that no pair has to format it."""
+    return patients.distinct().withColumn(PATIENT_DOB_TEXT, F.col("ehr_dob").cast("string"))
 
 
-def death_side(deaths: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """What a pair needs of each death row, and the further columns in ``keep``."""
-    return deaths.select(*DEATH_SIDE, *keep, read_date("dob").alias(DEATH_DOB_DAY))
+def comparable_deaths(deaths: DataFrame) -> DataFrame:
+    """The distinct rows, with the birth date also as a date so that no pair has to read it."""
+    return deaths.distinct().withColumn(DEATH_DOB_DAY, read_date("dob"))
 
 
 def pair_up(
@@ -33,22 +29,22 @@ def pair_up(
     cut: int | None = None,
     limits: BlockLimits = BlockLimits(),
 ) -> DataFrame:
-    """Each distinct combination of two prepared sides that the rule admits and reaches the cut."""
+    """All columns of each distinct patient and death that the rule pairs and that reach the cut."""
     patient_block, death_block = zip(*rule.block)
     has_clues = cut is not None and narrows_search(cut, rule.ssn)
     pairs = block_join(
-        Side(patients, patient_block),
-        Side(deaths, death_block),
-        partial(clues_for, cut, rule.ssn) if has_clues else None,
+        Side(patients, patient_block, comparable_patients),
+        Side(deaths, death_block, comparable_deaths),
+        clues_for(cut, rule.ssn) if has_clues else NO_CLUES,
         limits,
     )
     return pairs.where(rule.condition if cut is None else rule.condition & scoring.reaches(cut))
 
 
-def with_scores(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Lay out paired sides with their distances, field scores and ``wms``."""
-    scored = pairs.withColumns({**scoring.distances(), **scoring.scores()})
-    return scored.withColumn("wms", F.expr(" + ".join(SCORES))).select(*PAIR_COLUMNS, *keep)
+def with_scores(pairs: DataFrame) -> DataFrame:
+    """Lay out paired records with their distances, field scores and ``wms``."""
+    scored = pairs.withColumns(scoring.distances()).withColumns(scoring.scores())
+    return scored.withColumn("wms", F.expr(" + ".join(SCORES))).select(*PAIR_COLUMNS)
 
 
 def scored_pairs(
@@ -62,7 +58,8 @@ def scored_pairs(
 
     Repeated rows, encounter types and file names make no difference.
     """
-    return with_scores(pair_up(patient_side(patients), death_side(deaths), rule, cut, limits))
+    sides = patients.select(*PATIENT_SIDE), deaths.select(*DEATH_SIDE)
+    return with_scores(pair_up(*sides, rule, cut, limits))
 
 
 def find_candidates(
@@ -86,10 +83,5 @@ def scored_row_pairs(
 
     Unlike in :func:`scored_pairs`, a pair comes once for each encounter type and file.
     """
-
-    def unshown(rows: DataFrame) -> list[str]:
-        return [name for name in rows.columns if name not in PAIR_COLUMNS]
-
     patients = patients.withColumnRenamed("ssn", "ssn_as_entered")
-    sides = patient_side(patients, unshown(patients)), death_side(deaths, unshown(deaths))
-    return with_scores(pair_up(*sides, rule, cut, limits))
+    return with_scores(pair_up(patients, deaths, rule, cut, limits))

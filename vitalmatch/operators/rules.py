@@ -10,8 +10,9 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitalmatch.functions.dates import read_date
 from vitalmatch.functions.identifiers import is_stand_in, ssn_tail
-from vitalmatch.functions.scoring import BIRTH_DATE, FIRST_NAME
+from vitalmatch.functions.scoring import FIRST_NAME
 from vitalmatch.functions.text import non_empty
 from vitalmatch.operators.clues import SsnEvidence
 
@@ -118,10 +119,9 @@ def same_ssn() -> Rule:
 @cache
 def same_name_and_birth() -> Rule:
     """Equal, non-empty names and the same day of birth, for records without an SSN to compare."""
-    patient_day, death_day = BIRTH_DATE.compared
     block = (
         (non_empty("ehr_lname"), non_empty("lname")),
         (non_empty("ehr_fname"), non_empty("fname")),
-        (F.col(patient_day), F.col(death_day)),
+        (F.col("ehr_dob"), read_date("dob")),
     )
     return Rule("same_name_and_birth", block, F.lit(True), SsnEvidence.MISSING)

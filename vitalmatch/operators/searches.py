@@ -5,16 +5,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalmatch.columns import DECEDENT
+from vitalmatch.columns import DEATH_SIDE, DECEDENT, PATIENT_SIDE
 from vitalmatch.functions import scoring
 from vitalmatch.functions.scoring import DOUBTFUL_BAND, FIELDS, SCORE_CUT
 from vitalmatch.operators.block_join import BlockLimits, clue_join
-from vitalmatch.operators.clues import SsnEvidence, clues_for
+from vitalmatch.operators.clues import SsnEvidence, clues_for, narrows_search
 from vitalmatch.operators.joins import with_keys
 from vitalmatch.operators.pairing import (
-    death_side,
+    comparable_deaths,
+    comparable_patients,
     pair_up,
-    patient_side,
     scored_pairs,
     with_scores,
 )
@@ -26,6 +26,9 @@ STRONG_WITHOUT_SSN = 40
 # An SSN that occurs with this many birth dates is a default or a family's, not one person's.
 SHARED_SSN_BIRTH_DATES = 3
 
+# Each scored column of a patient with its counterpart in a death.
+_COUNTERPARTS = {field.compared[0]: field.texts[1] for field in FIELDS}
+
 
 def missed_ssn_pairs(patients: DataFrame, deaths: DataFrame, cut: int = SCORE_CUT) -> DataFrame:
     """Pairs with the same SSN that reach the cut but fit no rule, with the ``reason``."""
@@ -39,10 +42,10 @@ def namesake_pairs(patients: DataFrame, deaths: DataFrame) -> DataFrame:
     # A death is offered to the patients without an SSN and, if it has none itself, to the others
     # too. As part of the block this keeps two records with SSNs from ever meeting.
     offered_to = F.when(F.isnull("ssn"), F.lit([True, False])).otherwise(F.lit([True]))
-    offered = death_side(deaths).withColumn("patient_lacks_ssn", F.explode(offered_to))
+    offered = deaths.select(*DEATH_SIDE).withColumn("patient_lacks_ssn", F.explode(offered_to))
     rule = same_name_and_birth()
     rule = replace(rule, block=(*rule.block, (F.isnull("ehr_ssn"), F.col("patient_lacks_ssn"))))
-    return with_scores(pair_up(patient_side(patients), offered, rule))
+    return with_scores(pair_up(patients.select(*PATIENT_SIDE), offered, rule))
 
 
 def strong_links_without_ssn(
@@ -56,14 +59,16 @@ def strong_links_without_ssn(
     There is no block to start from, but such a score needs at least three fields to agree
     exactly. Joining on those combinations misses nothing and tolerates typos in the other fields.
     """
-    shown = ["mrn", *DECEDENT, "death_date"]
-    needed = {*shown, *(name for field in FIELDS for name in (*field.texts, *field.compared))}
-    sides = (
-        side.select([name for name in side.columns if name in needed])
-        for side in (patient_side(patients.where(F.isnull("ehr_ssn"))), death_side(deaths))
+    if not narrows_search(cut, SsnEvidence.MISSING):
+        raise ValueError(f"strangers can score {cut}, so every death would have to be compared")
+    pairs = clue_join(
+        comparable_patients(patients.where(F.isnull("ehr_ssn")).select("mrn", *_COUNTERPARTS)),
+        comparable_deaths(deaths.select("death_date", *_COUNTERPARTS.values())),
+        clues_for(cut, SsnEvidence.MISSING),
+        limits,
     )
-    pairs = clue_join(*sides, clues_for(cut, SsnEvidence.MISSING), limits)
-    return pairs.where(scoring.reaches(cut)).select(*shown, scoring.wms().alias("wms")).distinct()
+    strong = pairs.where(scoring.reaches(cut))
+    return strong.select("mrn", *DECEDENT, "death_date", scoring.wms().alias("wms")).distinct()
 
 
 def double_registrations(
@@ -77,14 +82,12 @@ def double_registrations(
     is_personal = F.count("ehr_dob") < SHARED_SSN_BIRTH_DATES
     is_repeated = F.min("least") < F.max("greatest")
     judged = per_birth_date.groupBy("ehr_ssn").agg((is_personal & is_repeated).alias("is_wanted"))
-    wanted = materialize(
-        patient_side(with_keys(carriers, judged.where("is_wanted").select("ehr_ssn")))
-    )
+    wanted = with_keys(carriers, judged.where("is_wanted").select("ehr_ssn"))
+    first = materialize(wanted.select(F.col("mrn").alias("mrn_a"), *_COUNTERPARTS))
 
     # The second record takes the death's place, so that the usual points apply.
-    in_place_of = dict(pair for field in FIELDS for pair in (field.texts, field.compared))
-    first = wanted.select(F.col("mrn").alias("mrn_a"), *in_place_of)
-    second = first.withColumnsRenamed({"mrn_a": "mrn_b", **in_place_of})
+    second = first.withColumnsRenamed({"mrn_a": "mrn_b", **_COUNTERPARTS})
+    second = second.withColumn("dob", F.col("dob").cast("string"))
     rule = replace(same_ssn(), condition=F.col("mrn_a") < F.col("mrn_b"))
     pairs = pair_up(first, second, rule, above + 1, limits)
     return pairs.groupBy("mrn_a", "mrn_b").agg(F.max(scoring.wms()).alias("wms"))

@@ -31,6 +31,8 @@ def export_csv_file(rows: DataFrame, path: str) -> None:
     try:
         write_csv(rows.repartition(1), str(staging))
         (part,) = (name for name in staging.names() if name.startswith("part-"))
+        # A local file's checksum would travel with it and make it unreadable once edited.
+        (staging / f".{part}.crc").remove()
         (staging / part).move_to(target, replace=True)
     finally:
         staging.remove()

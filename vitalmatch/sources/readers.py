@@ -1,12 +1,14 @@
 """Reading the source tables, checked against their layouts."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NullType, StructField, StructType
 
+from vitalmatch.session import concurrently
 from vitalmatch.sources.csv_files import read_csv
 from vitalmatch.sources.layouts import DEATH_TABLES, LAYOUTS, LayoutError, require_columns
 
@@ -33,7 +35,8 @@ def read_source(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
 
 def read_death_tables(spark: SparkSession, sources: Sources) -> dict[str, DataFrame]:
     """The raw death tables of all three layouts, by name."""
-    return {table: read_source(spark, sources, table) for table in DEATH_TABLES}
+    readers = (partial(read_source, spark, sources, table) for table in DEATH_TABLES)
+    return dict(zip(DEATH_TABLES, concurrently(spark, *readers)))
 
 
 def conform(rows: DataFrame, layout: StructType, where: str) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitalmatch.sources.filesystem import Location
@@ -56,11 +56,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like :func:`materialize`, also giving aggregates of the rows without a second pass."""
+    written, names = Observation(), [f"figure{index}" for index in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    stored, figures = materialize(rows.observe(written, *named)), written.get
+    return stored, [figures[name] for name in names]
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also giving the number of rows without a second pass."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("n_rows")))
-    return stored, written.get["n_rows"]
+    """Like :func:`materialize`, also giving the number of rows."""
+    stored, (n_rows,) = materialize_observing(rows, F.count("*"))
+    return stored, n_rows
 
 
 @contextmanager

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitalmatch.columns import DEATH_SIDE, DECEDENT
+from vitalmatch.columns import DEATH_SIDE, DECEDENT, PATIENT_SIDE
 from vitalmatch.functions import scoring
 from vitalmatch.functions.scoring import SCORE_CUT
 from vitalmatch.model.classifier import Classifier
 from vitalmatch.operators.cleaning import standardize_patients
 from vitalmatch.operators.joins import with_keys
-from vitalmatch.operators.pairing import death_side, find_candidates, pair_up, patient_side
+from vitalmatch.operators.pairing import find_candidates, pair_up
 from vitalmatch.operators.rules import any_linkage_rule
 from vitalmatch.reports.matches import count_decedents
 from vitalmatch.sources.scratch import materialize
@@ -85,7 +85,7 @@ def screen_arriving_patients(
     flag = ["mrn", "extract_date"]
 
     def screen(patients: DataFrame, tag: str) -> None:
-        sides = patient_side(patients, ["extract_date"]), death_side(deaths)
+        sides = patients.select(*PATIENT_SIDE, "extract_date"), deaths.select(*DEATH_SIDE)
         pairs = pair_up(*sides, any_linkage_rule(), cut)
         found = materialize(pairs.groupBy(*flag, *DECEDENT).agg(F.max(scoring.wms()).alias("wms")))
         _append_once(evidence, found, tag)

@@ -34,14 +34,13 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     )
 
 
-def assert_equals_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_equals_sql(dtypes: list, rows: list, folder: str, sql: str) -> None:
     """Assert the same columns, types and rows, and that there are rows to compare."""
     expected = query(folder, sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    rows = bag(expected.fetchall())
+    assert dtypes == list(zip(expected.columns, types))
+    assert bag(rows) == bag(expected.fetchall())
     assert rows
-    assert bag(result) == rows
 
 
 def edit_distance(first: str, second: str) -> int:

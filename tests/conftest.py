@@ -1,6 +1,8 @@
 """The session and the folders of source tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,10 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tiny jobs end long before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -52,6 +50,36 @@ def either_mode(spark, settings, request):
     return spark
 
 
+@pytest.fixture(scope="module")
+def run_job(spark, request):
+    """Gives a job's column types and rows on a folder.
+
+    A tiny job mostly waits for Spark to plan it, so when a test asks for its job, those of the
+    test's other selected cases are run alongside.
+    """
+    results = {}
+
+    def run_one(job, folder):
+        result = job(spark, folder)
+        return result.dtypes, result.collect()
+
+    def run(test, job, folder):
+        if (job, folder) not in results:
+            cases = [item for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                for other in (case.callspec.params["job"] for case in cases):
+                    results[other, folder] = pool.submit(run_one, other, folder)
+        return results[job, folder].result()
+
+    return run
+
+
+@pytest.fixture
+def job_on(run_job, request, job):
+    """Runs the ``job`` of a parametrized test on a folder, giving its column types and rows."""
+    return partial(run_job, request.function, job)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Realistic source tables of about 12,000 patient rows."""

@@ -107,7 +107,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             if (chance := lot.random()) < 0.16:
                 seen[name] = lot.choice((_FAULTS if chance < 0.1 else _VALUES)[name])
         seen["ssn"] = None if seen["head"] is None else seen["head"] + seen["tail"]
-        seen["ssn"] = lot.choices([seen["ssn"], None, ""], [20, 2, 1])[0]
+        seen["ssn"] = lot.choices([seen["ssn"], None, ""], [16, 3, 1])[0]
         seen["address"] = None if seen["house"] is None else f"{seen['house']} Fenwick, \"Old\" Rd"
         return seen
 

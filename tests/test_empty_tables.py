@@ -27,7 +27,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize(("job", "n_rows", "n_names"), JOBS)
-def test_on_empty_tables(spark, empty, job, n_rows, n_names):
-    rows = job(spark, empty).collect()
+def test_on_empty_tables(job_on, empty, n_rows, n_names):
+    _, rows = job_on(empty)
     assert len(rows) == n_rows
     assert not any(figure for row in rows for figure in row[n_names:])

@@ -81,19 +81,17 @@ STATEMENTS = {
 }
 
 
-def check(spark, job, folder):
-    assert_equals_sql(job(spark, folder), folder, statement(STATEMENTS.get(job, job.__name__)))
-
-
 @pytest.mark.parametrize("job", JOBS)
-def test_on_awkward_tables(spark, awkward, job):
-    check(spark, job, awkward)
+def test_on_awkward_tables(job, job_on, awkward):
+    assert_equals_sql(*job_on(awkward), awkward, statement(STATEMENTS.get(job, job.__name__)))
 
 
 @pytest.mark.parametrize("job", CORE_JOBS)
-def test_on_realistic_tables(spark, sample, job):
-    check(spark, job, sample)
+def test_on_realistic_tables(job, job_on, sample):
+    assert_equals_sql(*job_on(sample), sample, statement(job.__name__))
 
 
-def test_ansi_mode_makes_no_difference(either_mode, awkward):
-    check(either_mode, linkage.score_only_matches, awkward)
+def test_ansi_mode_makes_no_difference(spark, settings, awkward):
+    settings({"spark.sql.ansi.enabled": "false"})
+    matches = linkage.score_only_matches(spark, awkward)
+    assert_equals_sql(matches.dtypes, matches.collect(), awkward, statement("score_only_matches"))

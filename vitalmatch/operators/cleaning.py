@@ -126,10 +126,12 @@ _DEATH_LAYOUTS = {
 
 
 @cache
-def death_columns(layout: str) -> tuple[Column | str, ...]:
+def death_columns(layout: str) -> tuple[Column, ...]:
     """The columns of the common death layout, computed from a raw row of the given layout."""
     computed = _DEATH_LAYOUTS[layout]()
-    return tuple(computed[name].alias(name) if name in computed else name for name in DEATH_COLUMNS)
+    return tuple(
+        computed[name].alias(name) if name in computed else F.col(name) for name in DEATH_COLUMNS
+    )
 
 
 def standardize_patients(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalmatch.columns import DEATH_SIDE, PAIR_COLUMNS, PATIENT_SIDE, SCORES
+from vitalmatch.columns import COMPARISON_COLUMNS, DEATH_SIDE, PATIENT_SIDE, SCORES
 from vitalmatch.functions import scoring
 from vitalmatch.functions.dates import read_date
 from vitalmatch.functions.scoring import DEATH_DOB_DAY, PATIENT_DOB_TEXT, SCORE_CUT
@@ -44,7 +44,7 @@ def pair_up(
 def with_scores(pairs: DataFrame) -> DataFrame:
     """Lay out paired records with their distances, field scores and ``wms``."""
     scored = pairs.withColumns(scoring.distances()).withColumns(scoring.scores())
-    return scored.withColumn("wms", F.expr(" + ".join(SCORES))).select(*PAIR_COLUMNS)
+    return scored.selectExpr(*COMPARISON_COLUMNS, *SCORES, f"{' + '.join(SCORES)} AS wms")
 
 
 def scored_pairs(
@@ -58,7 +58,7 @@ def scored_pairs(
 
     Repeated rows, encounter types and file names make no difference.
     """
-    sides = patients.select(*PATIENT_SIDE), deaths.select(*DEATH_SIDE)
+    sides = patients.selectExpr(*PATIENT_SIDE), deaths.selectExpr(*DEATH_SIDE)
     return with_scores(pair_up(*sides, rule, cut, limits))
 
 

@@ -55,4 +55,4 @@ def best_pairs(pairs: DataFrame, patient: str = "mrn") -> DataFrame:
 
 def resolve_matches(pairs: DataFrame, patient: str = "mrn") -> DataFrame:
     """The pairs that survive both steps. A patient may keep one, several or none."""
-    return judge_pairs(pairs, patient).where("is_match").select(*pairs.columns)
+    return judge_pairs(pairs, patient).where("is_match").to(pairs.schema)

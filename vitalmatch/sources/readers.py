@@ -45,6 +45,8 @@ def conform(rows: DataFrame, layout: StructType, where: str) -> DataFrame:
     Numbers are refused where text is declared, as SSNs and zip codes stored that way have
     already lost their leading zeros.
     """
+    if rows.schema == layout:
+        return rows
     require_columns(rows.columns, layout, where)
     stored = {field.name.lower(): field.dataType for field in rows.schema}
     return rows.select([_as_declared(field, stored[field.name], where) for field in layout])

@@ -49,7 +49,8 @@ def edit_distance(first: str, second: str) -> int:
     for row, a in enumerate(first, start=1):
         current = [row]
         for column, b in enumerate(second):
-            current.append(min(previous[column] + (a != b), previous[column + 1] + 1, current[-1] + 1))
+            skipping = min(previous[column + 1], current[-1]) + 1
+            current.append(min(previous[column] + (a != b), skipping))
         previous = current
     return previous[-1]
 

@@ -176,16 +176,18 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return patient_row(lot.randrange(80, 120)) | {"extract_date": day}
 
     coded_sex = {"M": "1", "F": "2", "U": "9", "": "F"}
-    recent = deaths(40)
+    recent, labelled = deaths(40), labelled_rows(150, random.Random(seed), spoiled=0.02)
+    finalized = [row | {"filename": "FINAL_3.txt"} for row in recent[5:15]]
+    relabelled = [row | {"row_id": 900 + n, "likely_match": "1"} for n, row in enumerate(labelled)]
     return {
         "patient": with_repeats([patient_row(lot.randrange(110)) for _ in range(200)]),
         "patient_update": with_repeats([extract_row() for _ in range(70)]),
         "death_2010": [row | {"sex": coded_sex.get(row["sex"])} for row in deaths(25)],
         "death_2014": deaths(25),
         "death_2020": recent,
-        "death_update": deaths(20) + recent[:5] + [r | {"filename": "FINAL_3"} for r in recent[5:15]],
-        "train_data_1": labelled_rows(150, lot, spoiled=0.02),
-        "train_data_2": labelled_rows(53, lot, spoiled=0.02),
+        "death_update": deaths(20) + recent[:5] + finalized,
+        "train_data_1": labelled,
+        "train_data_2": labelled_rows(53, lot, spoiled=0.02) + relabelled[:8],
     }
 
 

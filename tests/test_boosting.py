@@ -111,10 +111,8 @@ def test_the_saved_model_beats_the_score_and_checks_its_features(spark, sample,
     rows = training.training_set(spark, sample)
     scored = rows.join(verdicts.drop(LABEL), ["batch", "row_id"]).collect()
     assert len(scored) == rows.count()
-    by_model, by_score = (
-        pairwise_auroc((row[LABEL], row[score]) for row in scored) for score in ("probability", "wms")
-    )
-    assert by_model > by_score
+    by_model = pairwise_auroc((row[LABEL], row.probability) for row in scored)
+    assert by_model > pairwise_auroc((row[LABEL], row.wms) for row in scored)
     kinds = {tuple(row[name] for name in (*FEATURES, "probability")) for row in scored}
     assert len(kinds) == len({kind[:-1] for kind in kinds})
 

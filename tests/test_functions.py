@@ -124,7 +124,7 @@ def test_distances_and_points_of_random_names(spark):
     measured = rows.select("*", field.distance, field.score, field.ceiling)
     for patient, death, distance, score, ceiling in measured.collect():
         assert distance == edit_distance(patient, death)
-        assert score == (10 if distance == 0 else 7 if distance <= 3 else 3 if distance <= 6 else -5)
+        assert score == {0: 10, 1: 7, 2: 7, 3: 7, 4: 3, 5: 3, 6: 3}.get(distance, -5)
         assert score <= ceiling
 
 

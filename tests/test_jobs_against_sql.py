@@ -44,6 +44,7 @@ JOBS = [
     incremental.matches_merge_patient_updates,
     incremental.match_changes_between_runs,
     training.training_set_profile,
+    training.label_conflicts,
     training.balanced_weights,
     training.stratified_folds,
     training.wms_cut_metrics,
@@ -66,6 +67,8 @@ JOBS = [
     audits.unresolved_multiple_matches,
     audits.deaths_claimed_by_several_patients,
     audits.linked_patient_clusters,
+    audits.matches_on_shared_ssns,
+    audits.matches_by_cut,
     mortality.death_date_agreement,
     mortality.known_death_capture,
     mortality.match_rate_by_group,

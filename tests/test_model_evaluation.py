@@ -62,7 +62,8 @@ def test_auroc_is_exact_with_ties(spark):
 def test_small_labels_fill_the_first_folds(spark):
     sizes = {0: 3, 1: 12}
     rows = [(1, 100 * label + n, label) for label, size in sizes.items() for n in range(size)]
-    cut = splits.with_folds(literal_table(spark, rows[::-1], f"batch int, row_id long, {LABEL} int"))
+    labelled = literal_table(spark, rows[::-1], f"batch int, row_id long, {LABEL} int")
+    cut = splits.with_folds(labelled)
     assert [row.fold for row in sorted(cut.collect())] == [*map(int, "123" + "111222334455")]
 
 
@@ -114,7 +115,8 @@ def test_the_grid_measures_the_same_model_as_cross_validation(folds, predictions
 
 def test_a_tie_in_the_grid_goes_to_the_smallest_model(noise):
     obvious = noise.withColumn("dob_score", F.col(LABEL))
-    assert tuning.search_grid(obvious, SMALL_GRID).where("is_best").collect() == [(5, 2, 1, 0, True)]
+    best = tuning.search_grid(obvious, SMALL_GRID).where("is_best")
+    assert best.collect() == [(5, 2, 1, 0, True)]
 
 
 def test_nested_validation_picks_what_a_search_on_the_other_rows_picks(folds):
@@ -185,7 +187,8 @@ def test_the_development_run_writes_what_it_reports(spark, awkward, tmp_path):
     labels = Counter(row[2] for row in stated(awkward, "training_set"))
     assert (tn + fp, fn + tp, fp + fn) == (labels[0], labels[1], len(written("mismatches")))
     assert bag(written("profile")) == bag(stated(awkward, "training_set_profile"))
-    assert all(figures["nested", str(row.fold)] == row.test_auroc > 0.7 for row in written("nested"))
+    for row in written("nested"):
+        assert figures["nested", str(row.fold)] == row.test_auroc > 0.7
     assert all(figures["curve", str(row.max_leaves)] == row.test_mean for row in written("curve"))
     assert [row.importance_rank for row in written("importance")] == list(range(1, 14))
     assert written("importance")[0].feature == "dob_score"

@@ -13,7 +13,6 @@ from vitalmatch.functions.identifiers import PATIENT_SSN_PLACEHOLDERS
 from vitalmatch.functions.scoring import FIELDS, SSN
 from vitalmatch.operators import census, searches
 from vitalmatch.operators.block_join import BlockLimits, Side, block_join
-from vitalmatch.operators.cleaning import standardize_patients
 from vitalmatch.operators.clues import SsnEvidence, clues_for, sufficient_agreements
 from vitalmatch.operators.pairing import comparable_deaths, comparable_patients, find_candidates
 from vitalmatch.operators.rules import any_linkage_rule
@@ -97,16 +96,17 @@ def test_which_look_alikes_the_rules_admit(spark, tmp_path):
     ]
 
 
-def test_placeholder_ssns_are_removed_and_the_list_can_be_extended(spark, tmp_path):
-    ssns = [*PATIENT_SSN_PLACEHOLDERS, "999-99-9999", "999-00-9999"]
+def test_placeholder_ssns_are_removed_and_a_site_can_discard_more(spark, tmp_path):
+    ssns = [*PATIENT_SSN_PLACEHOLDERS, "999-99-9999", "999-00-9999", "2345", "900-11-2345"]
     folder = made_up.write_tables(tmp_path, patient=[made_up.patient(ssn=ssn) for ssn in ssns])
-    run = LinkageRun(spark, folder)
-    assert bag(run.patients) == bag(stated(folder, "clean_patient"))
-    assert bag(run.patients.select("ehr_ssn")) == {(None,): 22, ("999009999",): 1}
-    extended = standardize_patients(
-        run.raw_patients, ssn_placeholders=[*PATIENT_SSN_PLACEHOLDERS, "999009999"]
-    )
-    assert extended.dropna(subset="ehr_ssn").isEmpty()
+
+    def kept(run):
+        return sorted(ssn for (ssn,) in run.patients.select("ehr_ssn").dropna().collect())
+
+    assert bag(LinkageRun(spark, folder).patients) == bag(stated(folder, "clean_patient"))
+    assert kept(LinkageRun(spark, folder)) == ["2345", "900112345", "999009999"]
+    strict = LinkageRun(spark, folder, ignore_ssns=["99900-9999"], min_ssn_length=9)
+    assert kept(strict) == ["900112345"]
 
 
 @pytest.mark.parametrize("n_right", [20, 600], ids=["one side", "both sides"])

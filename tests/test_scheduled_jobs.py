@@ -3,20 +3,15 @@
 from pathlib import Path
 
 import numpy as np
-import pytest
 from pyspark import cloudpickle
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import bag, query, stated
 from vitalmatch import cli
-from vitalmatch.columns import FEATURES, PAIR_COLUMNS, SCORES
+from vitalmatch.columns import FEATURES, PAIR_COLUMNS
 from vitalmatch.model.supplied import load_classifier
 from vitalmatch.operators.resolution import resolve_matches
-from vitalmatch.plans import linkage, pairs
+from vitalmatch.plans import linkage, pairs, training
 from vitalmatch.plans.sql import statement
 from vitalmatch.sources.tables import Table
 
@@ -58,12 +53,13 @@ def test_a_rejected_pair_does_not_displace_an_accepted_one(spark, tmp_path):
     assert (match.zipcode, match.wms) == (None, 75)
 
 
-def test_a_spark_ml_pipeline_can_be_supplied(spark, awkward_run, tmp_path):
-    candidates = awkward_run.candidates
-    stages = [VectorAssembler(inputCols=SCORES, outputCol="features"), DecisionTreeClassifier()]
-    labelled = candidates.withColumn("label", (F.col("dob_score") >= 9).cast("int"))
-    Pipeline(stages=stages).fit(labelled).save(str(tmp_path / "model"))
-    assert bag(load_classifier(spark, str(tmp_path / "model")).classify(candidates)) == bag(labelled)
+def test_a_spark_ml_pipeline_can_be_trained_and_supplied(spark, sample, tiny, tmp_path):
+    model = str(tmp_path / "model")
+    training.train_spark_ml_model(spark, sample, model, n_trees=5)
+    unseen = load_classifier(spark, model).classify(training.training_set(spark, tiny)).collect()
+    assert len(unseen) == len(stated(tiny, "training_set"))
+    by_model = sum(row.prediction == row.likely_match for row in unseen)
+    assert by_model > sum((row.wms >= 30) == row.likely_match for row in unseen)
 
 
 def test_the_labelling_sample_is_drawn_from_the_band(spark, awkward, tmp_path):

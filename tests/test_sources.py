@@ -36,7 +36,8 @@ def test_a_faulty_layout_is_refused(spark, awkward, tmp_path, change, message):
 def test_column_case_order_and_integer_width_do_not_matter(spark, awkward, tmp_path):
     rows = read_source(spark, awkward, "patient")
     wide = rows.withColumns({"sex": F.col("sex").cast("long"), "extra": F.lit(1)})
-    wide.select([F.col(c).alias(c.upper()) for c in wide.columns[::-1]]).write.parquet(f"{tmp_path}/p")
+    shouted = wide.select([F.col(name).alias(name.upper()) for name in wide.columns[::-1]])
+    shouted.write.parquet(f"{tmp_path}/p")
     read = read_source(spark, {"patient": f"{tmp_path}/p"}, "patient")
     assert read.dtypes == rows.dtypes
     assert bag(read) == bag(rows)
@@ -44,10 +45,10 @@ def test_column_case_order_and_integer_width_do_not_matter(spark, awkward, tmp_p
 
 def test_an_export_keeps_every_value_and_replaces_the_earlier_one(spark, tmp_path):
     # Made-up cells that CSV readers tend to alter.
-    cells = [None, "", " ", " 007 ", 'a,"b"', '"', '""', "É\\", "x\ny", "x\r\ny", "x\r", "#", "null"]
-    rows = literal_table(
-        spark, [(cell, 1, date(1940, 5, 3), cell) for cell in cells], "a string, n int, d date, z string"
-    )
+    cells = [None, "", " ", " 007 ", 'a,"b"', '"', '""', "É\\", "#", "null"]
+    cells += ["x\ny", "x\r\ny", "x\r"]
+    lines = [(cell, 1, date(1940, 5, 3), cell) for cell in cells]
+    rows = literal_table(spark, lines, "a string, n int, d date, z string")
     path = str(tmp_path / "sample.csv")
     export_csv_file(rows, path)
     assert bag(read_csv(spark, path, rows.schema)) == bag(rows)

@@ -54,6 +54,16 @@ def _sources(text: str) -> Sources:
     return text
 
 
+# How to read each kind of job argument. Other kinds, such as callbacks, get no option.
+_READERS = {
+    int: int,
+    str: str,
+    str | None: str,
+    Sequence[str]: lambda text: text.split(","),
+    Sources: _sources,
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("vitalmatch", description="Link patients to death records.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -61,15 +71,16 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        _, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type={int: int, Sources: _sources}.get(parameter.annotation, str),
-                required=parameter.default is parameter.empty,
-                default=parameter.default,
-                help=None if parameter.default in (parameter.empty, None) else "default %(default)s",
-            )
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.annotation in _READERS:
+                is_required = parameter.default is parameter.empty
+                command.add_argument(
+                    f"--{parameter.name.replace('_', '-')}",
+                    type=_READERS[parameter.annotation],
+                    required=is_required,
+                    default=parameter.default,
+                    help="default %(default)s" if parameter.default and not is_required else None,
+                )
         command.add_argument("--output", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
     return parser

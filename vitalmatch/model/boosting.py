@@ -15,12 +15,14 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalmatch.columns import FEATURES, LABEL, LABELLED_ROW
-from vitalmatch.model.splits import SEED, for_each
-from vitalmatch.model.trees import L2_PENALTY, Forest, Shard
+from vitalmatch.model.splits import SEED
+from vitalmatch.model.trees import Forest, Shard
+from vitalmatch.operators.summaries import for_each
 from vitalmatch.sources.scratch import materialize, scratch_scope
 
 # The size of the deployed classifier.
@@ -53,25 +55,27 @@ def fit_forests(
         shard_rows: About the most rows that one task receives.
         seed: Decides which rows share a shard.
     """
-    subsets = rows.groupBy(*by).count().collect()
-    n_shards = max(MIN_SHARDS, *(math.ceil(subset[-1] / shard_rows) for subset in subsets), 0)
+    sizes = {subset[:-1]: subset[-1] for subset in rows.groupBy(*by).count().collect()}
+    n_shards = max(MIN_SHARDS, math.ceil(max(sizes.values(), default=0) / shard_rows))
     forests = {
-        (*subset[:-1], max_leaves): Forest.blank(n_trees, max_leaves)
-        for subset in subsets
+        (*subset, max_leaves): Forest.blank(n_trees, max_leaves)
+        for subset in sizes
         for max_leaves in leaf_limits
     }
-    shard = F.pmod(F.xxhash64(*LABELLED_ROW, F.lit(seed)), F.lit(n_shards)).alias("shard")
     model = [*by, "max_leaves"]
+    shard = F.pmod(F.xxhash64(*LABELLED_ROW, F.lit(seed)), F.lit(n_shards)).alias("shard")
     # Naming the number of partitions keeps Spark from merging these small but slow groups.
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_shards, min(2 * n_shards * len(forests), 4 * parallelism))
+    n_tasks = max(n_shards, min(2 * n_shards * len(forests), 2 * parallelism))
+
     with scratch_scope():
         combined = materialize(rows.groupBy(*by, shard, *FEATURES, LABEL, "weight").count())
-        shards = combined.withColumn("max_leaves", for_each(leaf_limits))
-        shards = shards.repartition(n_tasks, *model, "shard")
-        blocks = [range(n_trees)[at : at + TREES_PER_PASS] for at in range(0, n_trees, TREES_PER_PASS)]
-        for turn, (grown, upcoming) in enumerate(zip([range(0), *blocks], [*blocks, range(0)])):
+        copies = combined.withColumn("max_leaves", for_each(leaf_limits))
+        shards, grown = copies.repartition(n_tasks, *model, "shard"), range(0)
+        for turn in range(math.ceil(n_trees / TREES_PER_PASS) + 1):
+            upcoming = range(grown.stop, min(grown.stop + TREES_PER_PASS, n_trees))
             _run_pass(shards, model, forests, grown, upcoming, grower=turn % n_shards)
+            grown = upcoming
     return forests
 
 
@@ -84,46 +88,31 @@ def _run_pass(
     grower: int,
 ) -> None:
     """Settle the leaves of the ``grown`` trees and choose the splits of the ``upcoming`` ones."""
-    end = max(grown.stop, upcoming.stop)
-    shared = shards.sparkSession.sparkContext.broadcast(
-        {name: vars(forest[: grown.stop]) for name, forest in forests.items()}
-    )
-    inputs, label, penalty = list(FEATURES), LABEL, L2_PENALTY
+    so_far = _share(shards.sparkSession, {name: f[: grown.stop] for name, f in forests.items()})
 
     def work_on_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         name, max_leaves, number = key[:-1], int(key[-2]), key[-1]
-        known, new = Forest(**shared.value[name]), Forest.blank(end, max_leaves)
-        rows = rows.sort_values([*inputs, label])
-        weight = (rows["weight"] * rows["count"]).to_numpy()
+        forest, rows = Forest(**so_far.value[name]), rows.sort_values([*FEATURES, LABEL])
         shard = Shard(
-            rows[inputs].to_numpy(float), rows[label].to_numpy(), weight, known[: grown.start]
+            features=rows[list(FEATURES)].to_numpy(float),
+            label=rows[LABEL].to_numpy(),
+            weight=(rows["weight"] * rows["count"]).to_numpy(),
+            start=forest[: grown.start],
         )
-        curvature, width = np.zeros_like(new.value), new.value.shape[1]
-        for tree in grown:
-            (leaves,) = known[tree : tree + 1].leaves(shard.features)
-            new.value[tree], curvature[tree] = shard.step(leaves, width)
-        for tree in upcoming if number == grower else ():
-            shard.step(shard.grow(new.feature[tree], new.threshold[tree], max_leaves), width)
-        used = np.nonzero((curvature > 0) | (new.threshold < np.inf))
-        support = np.where(curvature > 0, curvature + penalty, 0)
-        arrays = {**vars(new), "support": support}
-        nodes = {"tree": used[0], "node": used[1], **{k: array[used] for k, array in arrays.items()}}
-        return pd.DataFrame(nodes).assign(**dict(zip(model, name)))
-
-    def exact_sum(number: Column) -> Column:
-        # Decimals add up the same in any order, which makes training repeatable.
-        return F.sum(number.cast("decimal(28, 12)")).cast("double")
+        n_new = len(upcoming) if number == grower else 0
+        nodes = pd.DataFrame(shard.boost(forest[grown.start :], n_new, max_leaves))
+        return nodes.assign(tree=nodes["tree"] + grown.start, **dict(zip(model, name)))
 
     place = [*model, "tree", "node"]
-    schema = ", ".join(f"{name} int" for name in [*place, "feature"])
+    integers = ", ".join(f"{name} int" for name in [*place, "feature"])
     reports = shards.groupBy(*model, "shard").applyInPandas(
-        work_on_shard, f"{schema}, threshold double, value double, support double"
+        work_on_shard, f"{integers}, threshold double, value double, support double"
     )
     support = F.col("support")
     pooled = reports.groupBy(place).agg(
         F.max("feature").alias("feature"),
         F.min("threshold").alias("threshold"),
-        F.try_divide(exact_sum(F.col("value") * support), exact_sum(support)).alias("value"),
+        F.try_divide(_exact_sum(F.col("value") * support), _exact_sum(support)).alias("value"),
     )
     # What comes back is the models' nodes, whose number the settings alone determine.
     for name, nodes in pooled.toArrow().to_pandas().groupby(model):
@@ -131,7 +120,17 @@ def _run_pass(
         forest.value[leaves.tree, leaves.node] = leaves.value
         forest.feature[splits.tree, splits.node] = splits.feature
         forest.threshold[splits.tree, splits.node] = splits.threshold
-    shared.destroy()
+    so_far.destroy()
+
+
+def _exact_sum(number: Column) -> Column:
+    """Decimals add up the same in any order, which makes training repeatable."""
+    return F.sum(number.cast("decimal(28, 12)")).cast("double")
+
+
+def _share(spark: SparkSession, forests: Forests) -> Broadcast:
+    """Broadcast models as plain arrays. They take 17 bytes per node, whatever the data."""
+    return spark.sparkContext.broadcast({name: vars(forest) for name, forest in forests.items()})
 
 
 def staged_log_odds(
@@ -141,7 +140,7 @@ def staged_log_odds(
 
     ``name`` gives the key of the row's model; a row without one gets even odds.
     """
-    shared = spark.sparkContext.broadcast({key: vars(forest) for key, forest in forests.items()})
+    shared = _share(spark, forests)
     key, stages = list(range(len(name))), list(zip([0, *sizes], sizes))
 
     @F.pandas_udf(", ".join(f"after_{size} double" for size in sizes))

@@ -40,11 +40,11 @@ def weights_from_patterns(patterns: DataFrame) -> DataFrame:
 
     There are 128 patterns at most, however many pairs they stand for.
     """
-    spark, schema = patterns.sparkSession, "field_name string, m double, u double, match_share double"
-    counted = sorted(patterns.collect())
+    schema = "field_name string, m double, u double, match_share double"
+    spark, counted = patterns.sparkSession, sorted(patterns.collect())
     if not counted:
         return literal_table(spark, [], schema)
-    agrees = np.array([[pattern >> bit & 1 for bit in range(len(FIELDS))] for pattern, _ in counted])
+    agrees = np.array([pattern >> np.arange(len(FIELDS)) & 1 for pattern, _ in counted])
     n_pairs = np.array([float(n) for _, n in counted])
 
     share, m, u = EM_START_MATCH_SHARE, EM_START_M, EM_START_U
@@ -74,6 +74,8 @@ def drift(training: DataFrame, candidates: DataFrame, cut: int = SCORE_CUT) -> D
         *(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in sides)
     )
     field = Window.partitionBy("field_name")
-    return counts.withColumns(
-        {f"{side}_share": F.try_divide(f"n_{side}", F.sum(f"n_{side}").over(field)) for side in sides}
+    shares = (
+        F.try_divide(f"n_{side}", F.sum(f"n_{side}").over(field)).alias(f"{side}_share")
+        for side in sides
     )
+    return counts.select("*", *shares)

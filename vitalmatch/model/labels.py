@@ -6,9 +6,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalmatch.columns import LABEL, LABEL_FILE_CELLS, LABELLED_ROW
+from vitalmatch.columns import FEATURES, LABEL, LABEL_FILE_CELLS, LABELLED_ROW
 from vitalmatch.functions.text import has_form, non_empty
-from vitalmatch.operators.joins import union_all, with_every_key
+from vitalmatch.model.metrics import label_counts
+from vitalmatch.operators.joins import union_all
+from vitalmatch.operators.summaries import with_every_key
 
 # A whole number, which a spreadsheet may have saved with ".0" appended.
 _WHOLE_NUMBER = r"-?[0-9]{1,9}(\.0)?"
@@ -75,6 +77,12 @@ def profile_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_labels(training: DataFrame) -> DataFrame:
+    """The combinations of features that carry both labels, with the rows of each."""
+    counts = training.groupBy(*FEATURES).agg(*label_counts())
+    return counts.where("n_match > 0 AND n_nonmatch > 0")
+
+
 def require_labels(training: DataFrame, at_least: int = 1) -> None:
     """Raise :class:`NotEnoughLabels` unless both labels have ``at_least`` rows."""
     counts = dict(training.groupBy(LABEL).count().collect())

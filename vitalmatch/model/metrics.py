@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vitalmatch.columns import LABEL
-from vitalmatch.operators.joins import with_every_key
+from vitalmatch.operators.summaries import with_every_key
 
 METRICS = ("accuracy", "precision", "recall", "auroc")
 
@@ -14,25 +14,27 @@ METRICS = ("accuracy", "precision", "recall", "auroc")
 _BAND_WIDTH = 0.25
 
 
-def label_counts() -> tuple[Column, Column]:
-    """Aggregates ``n_match`` and ``n_nonmatch``: the rows labelled 1 and 0."""
+def label_counts(copies: Column | int = 1) -> tuple[Column, Column]:
+    """Aggregates ``n_match`` and ``n_nonmatch``: the rows labelled 1 and 0, times ``copies``."""
     label = F.col(LABEL)
-    return F.count_if(label == 1).alias("n_match"), F.count_if(label == 0).alias("n_nonmatch")
+    return F.sum(label * copies).alias("n_match"), F.sum((1 - label) * copies).alias("n_nonmatch")
 
 
-def auroc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+def auroc(
+    rows: DataFrame, score: str, by: Sequence[str] = (), copies: Column | int = 1
+) -> DataFrame:
     """Per group, the exact chance that a match outscores a non-match, ties counting half.
 
     It is null for a group with one label. Only the different scores of one narrow band are ever
     sorted together; the bands are then ranked against each other by their totals.
     """
 
-    def wins(tied_share: float, ranking: Window) -> Column:
+    def wins(tied_share: float, ranking: WindowSpec) -> Column:
         passed = F.sum("n_nonmatch").over(ranking) - (1 - tied_share) * F.col("n_nonmatch")
         return F.col("n_match") * passed
 
     totals = [F.sum(name).cast("double").alias(name) for name in ("n_match", "n_nonmatch", "wins")]
-    scores = rows.groupBy(*by, score).agg(*label_counts())
+    scores = rows.groupBy(*by, score).agg(*label_counts(copies))
     scores = scores.withColumn("band", F.floor(F.col(score) / _BAND_WIDTH))
     within = wins(0.5, Window.partitionBy(*by, "band").orderBy(score))
     bands = scores.withColumn("wins", within).groupBy(*by, "band").agg(*totals)

@@ -1,12 +1,13 @@
 """Class weights, cross-validation folds and holdout splits of the training set."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalmatch.columns import LABEL, LABELLED_ROW
 from vitalmatch.operators.ranking import number_rows
+from vitalmatch.operators.summaries import for_each
 
 N_FOLDS = 5
 N_SPLITS = 25
@@ -15,11 +16,6 @@ HOLDOUT_ONE_IN = 5
 SEED = 0
 
 
-def for_each(values: Iterable) -> Column:
-    """A column that repeats every row once per value."""
-    return F.explode(F.lit(list(values)))
-
-
 def with_balanced_weights(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add a ``weight`` that gives each label the same total, the weights adding up to the rows.
 

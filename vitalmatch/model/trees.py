@@ -20,7 +20,8 @@ L2_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
 MAX_THRESHOLDS = 255
 _MIN_GAIN = 1e-9
-_ROWS_AT_ONCE = 512
+# Rows are scored in runs of about this many rows times trees, which stay in the processor's cache.
+_CELLS_AT_ONCE = 12_000
 
 
 @dataclass(frozen=True)
@@ -48,17 +49,17 @@ class Forest:
         node = np.ones((n_trees, len(features)), np.intp)
         for _ in range(width.bit_length() - 1):
             at = tree_start + node
-            node = 2 * node + (
-                features.take(row_start + self.feature.take(at)) > self.threshold.take(at)
-            )
+            tested = features.ravel()[row_start + self.feature.ravel()[at]]
+            node += node + (tested > self.threshold.ravel()[at])
         return node - width
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """Each row's sum of leaf values, added in tree order so that no other row affects it."""
         total = np.zeros(len(features))
         if len(self.value):
-            for start in range(0, len(features), _ROWS_AT_ONCE):
-                rows = slice(start, start + _ROWS_AT_ONCE)
+            run = _CELLS_AT_ONCE // len(self.value) + 1
+            for start in range(0, len(features), run):
+                rows = slice(start, start + run)
                 leaves = self.leaves(np.ascontiguousarray(features[rows]))
                 total[rows] = np.take_along_axis(self.value, leaves, axis=1).cumsum(axis=0)[-1]
         return total
@@ -80,42 +81,65 @@ class Shard:
         bins = [np.searchsorted(*pair) for pair in zip(edges, columns)]
         self.bins = np.column_stack(bins) + np.cumsum([0, *sizes[:-1]])
 
+    def boost(self, grown: Forest, n_new: int, max_leaves: int) -> dict[str, np.ndarray]:
+        """Fit the leaves of the ``grown`` trees to this shard, then grow ``n_new`` further trees.
+
+        Gives columns by ``tree`` and ``node``: each fitted leaf's ``value`` with the ``support``
+        that it has here, and each new split's ``feature`` and ``threshold``.
+        """
+        n_grown, width = grown.value.shape
+        found = Forest.blank(n_grown + n_new, max_leaves)
+        support = np.zeros_like(found.value)
+        for tree in range(n_grown):
+            (leaves,) = grown[tree : tree + 1].leaves(self.features)
+            found.value[tree], support[tree] = self._step(leaves, width)
+        for tree in range(n_grown, n_grown + n_new):
+            self._step(self.grow(found.feature[tree], found.threshold[tree], max_leaves), width)
+        tree, node = np.nonzero((support > 0) | (found.threshold < np.inf))
+        arrays = {**vars(found), "support": support}
+        return {"tree": tree, "node": node} | {name: a[tree, node] for name, a in arrays.items()}
+
     def _derivatives(self) -> tuple[np.ndarray, np.ndarray]:
         probability = 1 / (1 + np.exp(-self.log_odds))
         residual = self.weight * (self.label - probability)
         return residual, self.weight * probability * (1 - probability)
 
-    def step(self, leaves: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Take a damped Newton step in each leaf. Gives the leaves' values and their curvature."""
+    def _step(self, leaves: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Take a damped Newton step in each leaf. Gives the leaves' values and their support."""
         residual, curvature = (np.bincount(leaves, d, width) for d in self._derivatives())
         value = LEARNING_RATE * residual / (curvature + L2_PENALTY)
         self.log_odds += value[leaves]
-        return value, curvature
+        return value, np.where(curvature > 0, curvature + L2_PENALTY, 0)
 
     def grow(self, feature: np.ndarray, threshold: np.ndarray, max_leaves: int) -> np.ndarray:
         """Fill in the splits of one blank tree, level by level, and give each row's leaf."""
         n_rows, n_features = self.bins.shape
+        row_start = np.arange(n_rows) * n_features
         derivatives = [np.repeat(d, n_features) for d in self._derivatives()]
-        place, spare_leaves = np.zeros(n_rows, np.intp), max_leaves - 1
-        for level in range(len(feature).bit_length() - 1):
-            width = 2**level
-            gains = self._split_gains(place, width, derivatives)
-            best_bin, best_gain = gains.argmax(axis=1), gains.max(axis=1)
-            chosen = np.argsort(-best_gain, kind="stable")[:spare_leaves]
-            chosen = chosen[best_gain[chosen] > _MIN_GAIN]
-            spare_leaves -= len(chosen)
-            feature[width + chosen] = self.bin_feature[best_bin[chosen]]
-            threshold[width + chosen] = self.bin_edge[best_bin[chosen]]
-            node = width + place
-            place = 2 * place + (self.features[np.arange(n_rows), feature[node]] > threshold[node])
-        return place
-
-    def _split_gains(self, place: np.ndarray, width: int, derivatives: list) -> np.ndarray:
-        """The loss saved by splitting each node of a level at each threshold."""
+        node, open_nodes, spare_leaves = np.ones(n_rows, np.intp), np.array([1]), max_leaves - 1
+        for _ in range(len(feature).bit_length() - 1):
+            if len(open_nodes):
+                # The rows of nodes that could not be split share one last slot, which is ignored.
+                slot = np.full(len(feature), len(open_nodes))
+                slot[open_nodes] = np.arange(len(open_nodes))
+                gains = self._split_gains(slot[node], len(open_nodes) + 1, derivatives)[:-1]
+                best_bin, best_gain = gains.argmax(axis=1), gains.max(axis=1)
+                chosen = np.argsort(-best_gain, kind="stable")[:spare_leaves]
+                chosen = chosen[best_gain[chosen] > _MIN_GAIN]
+                split = open_nodes[chosen]
+                feature[split] = self.bin_feature[best_bin[chosen]]
+                threshold[split] = self.bin_edge[best_bin[chosen]]
+                open_nodes = np.concatenate([2 * split, 2 * split + 1])
+                spare_leaves -= len(split)
+            node = 2 * node + (self.features.take(row_start + feature[node]) > threshold[node])
+        return node - len(feature)
+
+    def _split_gains(self, slot: np.ndarray, n_slots: int, derivatives: list) -> np.ndarray:
+        """The loss saved by splitting the rows of each slot at each threshold."""
         n_bins = len(self.bin_edge)
-        cells = (place[:, None] * n_bins + self.bins).ravel()
-        sums = np.stack([np.bincount(cells, d, width * n_bins) for d in derivatives])
-        running = sums.reshape(2, width, n_bins).cumsum(axis=2)
+        cells = (slot[:, None] * n_bins + self.bins).ravel()
+        sums = np.array([np.bincount(cells, d, n_slots * n_bins) for d in derivatives])
+        running = sums.reshape(2, n_slots, n_bins).cumsum(axis=2)
         total = running[:, :, -1:] / self.bins.shape[1]
         left = running - total * self.bin_feature
         right = total - left

@@ -22,16 +22,14 @@ def assign_one_to_one(candidates: DataFrame, stretch: int = 200_000) -> DataFram
     """
     links = candidates.groupBy("mrn", *DECEDENT).agg(F.max("wms").alias("wms"))
     open_links, n_open = materialize_counted(links)
-    taken = [open_links.where(F.lit(False))]
+    taken, is_walk = open_links.limit(0), False
     while n_open:
-        is_walk = len(taken) % 2 == 0
         step = _walk(open_links, n_open, stretch) if is_walk else _first_for_both(open_links)
-        taken.append(materialize(step))
-        unserved = without_keys(open_links, taken[-1].select("mrn"))
-        open_links, n_open = materialize_counted(
-            without_keys(unserved, taken[-1].select(*DECEDENT))
-        )
-    return union_all(taken)
+        new = materialize(step)
+        unserved = without_keys(without_keys(open_links, new.select("mrn")), new.select(*DECEDENT))
+        open_links, n_open = materialize_counted(unserved)
+        taken, is_walk = taken.unionByName(new), not is_walk
+    return taken
 
 
 def _order() -> list[Column | str]:
@@ -40,7 +38,8 @@ def _order() -> list[Column | str]:
 
 def _first_for_both(links: DataFrame) -> DataFrame:
     first = F.min(F.struct(*_order(), "wms")).alias("link")
-    choices = union_all(links.groupBy(*end).agg(first).select("link") for end in (["mrn"], DECEDENT))
+    ends = ["mrn"], DECEDENT
+    choices = union_all(links.groupBy(*end).agg(first).select("link") for end in ends)
     mutual = choices.groupBy("link").count().where("count = 2")
     return mutual.select([f"link.{name}" for name in _LINK])
 

@@ -38,9 +38,7 @@ CURRENT_LAYOUT = "death_2020"
 
 
 @cache
-def patient_columns(
-    ssn_placeholders: tuple[str, ...] = PATIENT_SSN_PLACEHOLDERS,
-) -> tuple[Column | str, ...]:
+def patient_columns() -> tuple[Column | str, ...]:
     """The columns of a cleaned patient, computed from a raw row. Cleaned ones start ``ehr_``."""
     return (
         "mrn",
@@ -58,7 +56,7 @@ def patient_columns(
         F.upper(second_token("add_line_1")).alias("ehr_street"),
         zip5("zip").alias("ehr_zip"),
         "ssn",
-        unless_placeholder(without_dashes("ssn"), ssn_placeholders).alias("ehr_ssn"),
+        unless_placeholder(without_dashes("ssn"), PATIENT_SSN_PLACEHOLDERS).alias("ehr_ssn"),
         F.col("death_date").alias("ehr_death_date"),
         "max_contact_dt",
         "enc_type",
@@ -134,13 +132,19 @@ def death_columns(layout: str) -> tuple[Column, ...]:
     )
 
 
-def standardize_patients(
-    raw: DataFrame,
-    keep: Sequence[str] = (),
-    ssn_placeholders: Sequence[str] = PATIENT_SSN_PLACEHOLDERS,
-) -> DataFrame:
+def discard_ssns(raw: DataFrame, values: Sequence[str] = (), min_length: int = 0) -> DataFrame:
+    """Raw patients without the SSNs that a site knows to be useless, dashes aside.
+
+    A desk default or a blank that the placeholders miss otherwise counts as a real, shared SSN.
+    """
+    ssn = without_dashes("ssn")
+    is_listed = ssn.isin([value.replace("-", "") for value in values])
+    return raw.withColumn("ssn", F.when(~is_listed & (F.length(ssn) >= min_length), F.col("ssn")))
+
+
+def standardize_patients(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One cleaned row per raw patient row, followed by the raw columns named in ``keep``."""
-    return raw.select(*patient_columns(tuple(ssn_placeholders)), *keep)
+    return raw.select(*patient_columns(), *keep)
 
 
 def standardize_deaths(raw: DataFrame, layout: str = CURRENT_LAYOUT) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from vitalmatch.columns import COMPARISON_COLUMNS, DEATH_SIDE, PATIENT_SIDE, SCORES
 from vitalmatch.functions import scoring
 from vitalmatch.functions.dates import read_date
+from vitalmatch.functions.identifiers import ssn_tail
 from vitalmatch.functions.scoring import DEATH_DOB_DAY, PATIENT_DOB_TEXT, SCORE_CUT
 from vitalmatch.operators.block_join import NO_CLUES, BlockLimits, Side, block_join
 from vitalmatch.operators.clues import clues_for, narrows_search
 from vitalmatch.operators.rules import Rule, any_linkage_rule
+from vitalmatch.sources.scratch import materialize
 
 
 def comparable_patients(patients: DataFrame) -> DataFrame:
@@ -72,6 +74,21 @@ def find_candidates(
     return scored_pairs(patients, deaths, any_linkage_rule(), cut, limits)
 
 
+def patients_in_reach(patients: DataFrame, deaths: DataFrame) -> DataFrame:
+    """The patients that a rule could pair with some few deaths, so that no other is shuffled."""
+    return _with_tail_among(patients, "ehr_ssn", deaths.select(ssn_tail("ssn")))
+
+
+def deaths_in_reach(deaths: DataFrame, patients: DataFrame) -> DataFrame:
+    """The deaths that a rule could pair with some few patients, so that no other is shuffled."""
+    return _with_tail_among(deaths, "ssn", patients.select(ssn_tail("ehr_ssn")))
+
+
+def _with_tail_among(rows: DataFrame, ssn: str, tails: DataFrame) -> DataFrame:
+    wanted = materialize(tails.toDF("wanted_tail").distinct())
+    return rows.join(wanted, ssn_tail(ssn) == F.col("wanted_tail"), "left_semi")
+
+
 def scored_row_pairs(
     patients: DataFrame,
     deaths: DataFrame,

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalmatch.functions.scoring import SCORE_CUT
 from vitalmatch.operators.clusters import patient_clusters
 from vitalmatch.plans.run import LinkageRun
-from vitalmatch.reports import matches, stages
+from vitalmatch.reports import identifiers, matches, stages
 from vitalmatch.sources.readers import Sources
 
 
@@ -57,6 +58,17 @@ def deaths_claimed_by_several_patients(spark: SparkSession, sources: Sources) ->
     return matches.contested_decedents(LinkageRun(spark, sources).matches)
 
 
+def matches_on_shared_ssns(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Matches that reach the cut only through an SSN that several different people carry."""
+    run = LinkageRun(spark, sources)
+    return matches.resting_on_shared_ssns(run.matches, identifiers.shared_ssns(run.patients))
+
+
+def matches_by_cut(spark: SparkSession, sources: Sources, lowest: int = SCORE_CUT) -> DataFrame:
+    """How many patients and matches would remain under each stricter cut."""
+    return stages.yield_by_cut(LinkageRun(spark, sources, lowest).matches, lowest)
+
+
 def linked_patient_clusters(spark: SparkSession, sources: Sources) -> DataFrame:
     """Patients tied together by candidate decedents, so that each tangle is one case."""
     return patient_clusters(LinkageRun(spark, sources).candidates)

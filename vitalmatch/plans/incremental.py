@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalmatch.operators.cleaning import standardize_deaths, standardize_patients
 from vitalmatch.operators.joins import with_keys, without_keys
-from vitalmatch.operators.pairing import find_candidates
+from vitalmatch.operators.pairing import find_candidates, patients_in_reach
 from vitalmatch.operators.resolution import resolve_matches
 from vitalmatch.operators.updates import latest_extracts, registry_changes
 from vitalmatch.plans.run import LinkageRun
@@ -67,7 +67,7 @@ def match_changes_between_runs(spark: SparkSession, sources: Sources) -> DataFra
     old, delivery = LinkageRun(spark, sources), _delivery(spark, sources)
     updated = standardize_patients(latest_extracts(read_source(spark, sources, "patient_update")))
     # Only an updated patient, or one whom a new death reaches, can differ between the runs.
-    reached = find_candidates(old.patients, delivery).select("mrn")
+    reached = find_candidates(patients_in_reach(old.patients, delivery), delivery).select("mrn")
     before = materialize(with_keys(old.patients, reached.union(updated.select("mrn")).distinct()))
     after = without_keys(before, updated.select("mrn").distinct()).unionByName(updated)
 

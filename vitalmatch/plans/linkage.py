@@ -1,6 +1,6 @@
 """The scheduled jobs, from the source tables to a stored table of matches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,7 @@ def _accepted_matches(candidates: DataFrame, classifier: Classifier) -> DataFram
 
 def _publish_views(run: LinkageRun) -> None:
     """Make the run's stages available to SQL in this session."""
-    views = {f"clean_{layout}": clean_deaths({layout: raw}) for layout, raw in run.raw_deaths.items()}
+    views = {f"clean_{name}": clean_deaths({name: raw}) for name, raw in run.raw_deaths.items()}
     views["death_registry"] = run.deaths.distinct()
     views["clean_patient"] = run.patients.distinct()
     views["candidate_pairs"] = run.candidates
@@ -54,14 +54,17 @@ def link_patients_to_deaths(
     table: str | None = None,
     table_name: str = MATCH_TABLE,
     cut: int = SCORE_CUT,
+    ignore_ssns: Sequence[str] = (),
+    min_ssn_length: int = 0,
 ) -> DataFrame:
     """Clean, pair, score, classify, keep each patient's best match and replace the match table.
 
     The classifier is read from the file ``model``, and trained first if there is none. The rows
     are stored at ``table`` and become the catalog table ``table_name`` only once complete. The
-    cleaned and paired stages stay available as temporary views.
+    cleaned and paired stages stay available as temporary views. ``ignore_ssns`` and
+    ``min_ssn_length`` discard further patient SSNs that the site knows to be useless.
     """
-    run = LinkageRun(spark, sources, cut)
+    run = LinkageRun(spark, sources, cut, ignore_ssns, min_ssn_length)
     candidates, classifier = concurrently(
         spark, lambda: run.candidates, partial(saved_classifier, spark, sources, model)
     )
@@ -73,7 +76,9 @@ def link_patients_to_deaths(
     return matches
 
 
-def classify_candidates(spark: SparkSession, sources: Sources, model: str | None = None) -> DataFrame:
+def classify_candidates(
+    spark: SparkSession, sources: Sources, model: str | None = None
+) -> DataFrame:
     """Every candidate with the saved classifier's probability and prediction."""
     candidates, classifier = concurrently(
         spark,
@@ -84,11 +89,17 @@ def classify_candidates(spark: SparkSession, sources: Sources, model: str | None
 
 
 def score_only_matches(
-    spark: SparkSession, sources: Sources, table: str | None = None, cut: int = SCORE_CUT
+    spark: SparkSession,
+    sources: Sources,
+    table: str | None = None,
+    cut: int = SCORE_CUT,
+    ignore_ssns: Sequence[str] = (),
+    min_ssn_length: int = 0,
 ) -> DataFrame:
     """Replace the match table by score alone, for a site that has no classifier yet."""
+    run = LinkageRun(spark, sources, cut, ignore_ssns, min_ssn_length)
     with scratch_scope():
-        return _match_table(spark, table).replace(LinkageRun(spark, sources, cut).matches)
+        return _match_table(spark, table).replace(run.matches)
 
 
 def matches_with_supplied_model(

@@ -1,12 +1,13 @@
 """The stages of one linkage run, from which the jobs take what they need."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalmatch.functions.scoring import SCORE_CUT
-from vitalmatch.operators.cleaning import standardize_all_deaths, standardize_patients
+from vitalmatch.operators.cleaning import discard_ssns, standardize_all_deaths, standardize_patients
 from vitalmatch.operators.pairing import find_candidates
 from vitalmatch.operators.resolution import resolve_matches
 from vitalmatch.sources.readers import Sources, read_death_tables, read_source
@@ -15,11 +16,21 @@ from vitalmatch.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class LinkageRun:
-    """Each stage is built when it is first asked for."""
+    """Each stage is built when it is first asked for.
+
+    Attributes:
+        spark: The session.
+        sources: Where the source tables lie.
+        cut: The least score of a candidate.
+        ignore_ssns: Patient SSNs to treat as unknown, besides the usual placeholders.
+        min_ssn_length: Shorter patient SSNs are treated as unknown too.
+    """
 
     spark: SparkSession
     sources: Sources
     cut: int = SCORE_CUT
+    ignore_ssns: Sequence[str] = ()
+    min_ssn_length: int = 0
 
     @cached_property
     def raw_patients(self) -> DataFrame:
@@ -34,7 +45,10 @@ class LinkageRun:
     @cached_property
     def patients(self) -> DataFrame:
         """Cleaned patient rows, repeats included: pairing removes them in its own shuffle."""
-        return standardize_patients(self.raw_patients)
+        raw = self.raw_patients
+        if self.ignore_ssns or self.min_ssn_length:
+            raw = discard_ssns(raw, self.ignore_ssns, self.min_ssn_length)
+        return standardize_patients(raw)
 
     @cached_property
     def deaths(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalmatch.plans.incremental import open_store
 from vitalmatch.plans.run import LinkageRun
 from vitalmatch.plans.training import saved_classifier
+from vitalmatch.sources.layouts import CLEAN_DEATH
 from vitalmatch.sources.readers import Sources
 from vitalmatch.sources.tables import Table
 from vitalmatch.streaming import deaths, linkage
@@ -24,13 +25,13 @@ def stream_clean_deaths(spark: SparkSession, deliveries: str, folder: str) -> Da
     """Clean the landed death files and store each distinct row exactly once."""
     output = f"{folder}/deaths"
     deaths.ingest_deaths(spark, deliveries, output, _until_drained(folder)).awaitTermination()
-    return spark.read.parquet(output)
+    return spark.read.schema(CLEAN_DEATH).parquet(output)
 
 
 def stream_monthly_deaths(spark: SparkSession, deliveries: str, folder: str) -> DataFrame:
     """Update the decedents known and final per month of death, late registrations included."""
-    counts = Table(spark, f"{folder}/monthly_deaths")
-    deaths.count_monthly_deaths(spark, deliveries, counts, _until_drained(folder)).awaitTermination()
+    counts, schedule = Table(spark, f"{folder}/monthly_deaths"), _until_drained(folder)
+    deaths.count_monthly_deaths(spark, deliveries, counts, schedule).awaitTermination()
     return counts.read()
 
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from vitalmatch.columns import LABEL, LABELLED_ROW
 from vitalmatch.model import evaluation, field_weights, labels, metrics, splits, tuning
+from vitalmatch.model.boosting import N_TREES
 from vitalmatch.model.classifier import MatchClassifier
 from vitalmatch.model.importance import feature_importance
+from vitalmatch.model.spark_ml import SparkMLClassifier
+from vitalmatch.model.supplied import load_classifier
 from vitalmatch.operators.census import agreement_patterns
 from vitalmatch.operators.joins import union_all
 from vitalmatch.plans.run import LinkageRun
@@ -42,6 +45,11 @@ def training_set_profile(spark: SparkSession, sources: Sources) -> DataFrame:
     return labels.profile_cells(_cells(spark, sources))
 
 
+def label_conflicts(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Kinds of pairs that were labelled both ways, which no classifier can get all right."""
+    return labels.conflicting_labels(training_set(spark, sources))
+
+
 def balanced_weights(spark: SparkSession, sources: Sources) -> DataFrame:
     """The weight of each labelled pair under which matches and non-matches count equally."""
     weighted = splits.with_balanced_weights(training_set(spark, sources))
@@ -118,6 +126,18 @@ def train_match_model(spark: SparkSession, sources: Sources, model: str | None =
     return scored.select(*LABELLED_ROW, LABEL, "probability", "prediction")
 
 
+def train_spark_ml_model(
+    spark: SparkSession, sources: Sources, model: str | None = None, n_trees: int = N_TREES
+) -> DataFrame:
+    """Train the classifier as a Spark ML pipeline, and return its verdict on the training rows.
+
+    It is saved to the new folder ``model``, which ``matches_with_supplied_model`` accepts.
+    """
+    model, rows = model or new_location(spark, "spark_ml_model"), training_set(spark, sources)
+    SparkMLClassifier.fit(rows, n_trees).model.save(model)
+    return load_classifier(spark, model).classify(rows).select(*LABELLED_ROW, LABEL, "prediction")
+
+
 def grid_search(spark: SparkSession, sources: Sources) -> DataFrame:
     """The cross-validated AUROC of 30 sizes of the classifier, the best one marked."""
     return tuning.search_grid(_folds(spark, sources))

@@ -10,6 +10,7 @@ from vitalmatch.functions.dates import read_date
 from vitalmatch.functions.text import non_empty
 from vitalmatch.operators.cleaning import standardize_deaths
 from vitalmatch.operators.joins import attach, union_all, with_keys
+from vitalmatch.operators.summaries import with_every_key
 from vitalmatch.sources.scratch import materialize
 
 # The fields that the state may still amend when a provisional record becomes final.
@@ -49,7 +50,8 @@ def describe_files(raw_by_layout: Mapping[str, DataFrame]) -> DataFrame:
 
 def repeated_decedents(registry: DataFrame) -> DataFrame:
     """Decedents with several of the registry's distinct rows, and what differs among those."""
-    records = materialize(registry.select(*DECEDENT, "filename", "state_final", "death_date", CAUSE))
+    details = "filename", "state_final", "death_date", CAUSE
+    records = materialize(registry.select(*DECEDENT, *details))
     repeated = records.groupBy(*DECEDENT).count().where("count > 1").select(*DECEDENT)
     return (
         with_keys(records, repeated)
@@ -67,14 +69,10 @@ def repeated_decedents(registry: DataFrame) -> DataFrame:
 
 def amendments(deaths: DataFrame) -> DataFrame:
     """Per field, in how many decedents it stayed, was filled in or changed on becoming final."""
-    is_final = F.col("state_final") == "Y"
-    values = deaths.select(
-        *DECEDENT,
-        is_final.alias("is_final"),
-        F.posexplode(F.array(*map(non_empty, AMENDABLE))).alias("field", "value"),
-    )
+    is_final = (F.col("state_final") == "Y").alias("is_final")
+    values = deaths.unpivot([*DECEDENT, is_final], list(AMENDABLE), "field_name", "value")
     # Sets of values are compared value by value, so no decedent's records are ever gathered.
-    seen = values.groupBy(*DECEDENT, "field", "value").agg(
+    seen = values.groupBy(*DECEDENT, "field_name", non_empty("value").alias("value")).agg(
         F.bool_or(~F.col("is_final")).alias("early"), F.bool_or("is_final").alias("late")
     )
     early, late, is_filled = F.col("early"), F.col("late"), F.col("value").isNotNull()
@@ -83,19 +81,13 @@ def amendments(deaths: DataFrame) -> DataFrame:
         .when(~F.bool_or(is_filled & early), "filled")
         .otherwise("changed")
     )
-    outcomes = seen.groupBy(*DECEDENT, "field").agg(
+    outcomes = seen.groupBy(*DECEDENT, "field_name").agg(
         outcome.alias("outcome"), (F.bool_or(early) & F.bool_or(late)).alias("has_both")
     )
-    lines = (
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.count_if(F.col("field") == field).alias("n_decedents"),
-            *(
-                F.count_if((F.col("field") == field) & (F.col("outcome") == kind)).alias(f"n_{kind}")
-                for kind in ("same", "filled", "changed")
-            ),
-        )
-        for field, name in enumerate(AMENDABLE)
+    counts = (
+        F.count_if(F.col("outcome") == kind).alias(f"n_{kind}")
+        for kind in ("same", "filled", "changed")
     )
-    totals = outcomes.where("has_both").select(F.array(*lines).alias("lines"))
-    return totals.select(F.inline("lines"))
+    totals = outcomes.where("has_both").groupBy("field_name")
+    counted = totals.agg(F.count("*").alias("n_decedents"), *counts)
+    return with_every_key(counted, {"field_name": AMENDABLE}).fillna(0)

@@ -1,12 +1,13 @@
 """How well the identifying fields tell people apart, and which values would swamp a block."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmatch.functions.identifiers import PATIENT_SSN_PLACEHOLDERS, ssn_tail, without_dashes
 from vitalmatch.functions.text import non_empty
 from vitalmatch.operators.block_join import count_blocks
 from vitalmatch.operators.searches import SHARED_SSN_BIRTH_DATES
+from vitalmatch.operators.summaries import summary_lines
 from vitalmatch.sources.scratch import materialize
 
 # The fields on which all rows of one record number should agree.
@@ -23,13 +24,17 @@ KEY_FIELDS = {
 }
 
 
-def shared_ssns(patients: DataFrame, registry: DataFrame) -> DataFrame:
-    """SSN values that several different people carry, with the registry rows they would meet."""
+def shared_ssns(patients: DataFrame) -> DataFrame:
+    """The SSN values that several different people carry, with their birth dates and patients."""
     carried = patients.dropna(subset="ehr_ssn").groupBy("ehr_ssn")
-    shared = carried.agg(
+    return carried.agg(
         F.count_distinct("ehr_dob").alias("n_birth_dates"),
         F.count_distinct("mrn").alias("n_patients"),
     ).where(F.col("n_birth_dates") >= SHARED_SSN_BIRTH_DATES)
+
+
+def with_death_rows(shared: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add to each patient SSN the number of registry rows that have it."""
     in_registry = registry.groupBy(F.col("ssn").alias("ehr_ssn")).agg(
         F.count("*").alias("n_death_rows")
     )
@@ -76,23 +81,24 @@ def last4_blocks(patients: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def estimate_distinct_values(patients: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per side and identifying field, the filled rows and their different values, within 2%."""
+    """Per side and identifying field, the filled rows and about how many values they have.
+
+    The standard error of the estimate is 0.8%.
+    """
+
+    def line(side: str, name: str, value: Column) -> dict[str, Column]:
+        # The sketch takes no dates and skips empty text, so it is fed hashes.
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), lgConfigK=14)
+        return {
+            "side": F.lit(side),
+            "field_name": F.lit(name),
+            "n_filled": F.count(value),
+            "approx_values": F.hll_sketch_estimate(sketch),
+        }
 
     def profile(rows: DataFrame, side: str, position: int) -> DataFrame:
-        lines = []
-        for name, columns in KEY_FIELDS.items():
-            value = F.col(columns[position])
-            # The sketch takes no dates and skips empty text, so it is fed hashes.
-            sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 16)
-            lines.append(
-                F.struct(
-                    F.lit(side).alias("side"),
-                    F.lit(name).alias("field_name"),
-                    F.count(value).alias("n_filled"),
-                    F.hll_sketch_estimate(sketch).alias("approx_values"),
-                )
-            )
-        return rows.select(F.array(*lines).alias("lines")).select(F.inline("lines"))
+        fields = KEY_FIELDS.items()
+        return summary_lines(rows, (line(side, name, F.col(c[position])) for name, c in fields))
 
     return profile(patients, "patient", 0).unionByName(profile(registry, "death", 1))
 
@@ -103,7 +109,8 @@ def estimate_frequent_ssns(raw_patients: DataFrame, share: float = 0.0015) -> Da
     A frequent-items sketch of 10,000 counters is off by less than 0.0003 of all rows.
     """
     values = raw_patients.select(without_dashes("ssn").alias("ssn_value")).dropna()
-    sketch = values.select(
+    # One sketch per core, however many files there are, keeps their final merge small.
+    sketch = values.coalesce(values.sparkSession.sparkContext.defaultParallelism).select(
         F.expr("approx_top_k(ssn_value, 10000, 10000)").alias("top"), F.count("*").alias("n_rows")
     )
     estimates = sketch.select("n_rows", F.inline("top").alias("ssn_value", "approx_rows"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalmatch.columns import CAUSE, DECEDENT
 from vitalmatch.functions.dates import read_date
+from vitalmatch.functions.scoring import SCORE_CUT
 from vitalmatch.functions.text import non_empty
 from vitalmatch.operators.joins import attach, without_keys
 from vitalmatch.operators.resolution import judge_pairs
@@ -51,6 +52,15 @@ def contested_decedents(matches: DataFrame) -> DataFrame:
     return contested.withColumn("is_top", F.col("wms") == F.col("top_wms")).drop("top_wms")
 
 
+def resting_on_shared_ssns(
+    matches: DataFrame, shared: DataFrame, cut: int = SCORE_CUT
+) -> DataFrame:
+    """The matches that owe points to a shared SSN and would miss the cut without those points."""
+    unaided = (F.col("wms") - F.col("ssn_score")).alias("wms_without_ssn")
+    doubtful = attach(matches.where(unaided < cut), shared, ["ehr_ssn"])
+    return doubtful.select("mrn", "ehr_ssn", "n_birth_dates", *DECEDENT, "wms", unaided).distinct()
+
+
 def match_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The patients whose rows differ between two match tables, with the kind of change."""
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))

@@ -1,13 +1,13 @@
 """Where patients and pairs are gained and lost on the way from raw rows to matches."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalmatch.columns import SCORES
 from vitalmatch.functions import scoring
-from vitalmatch.functions.scoring import HIGHEST_WMS, LOWEST_WMS
+from vitalmatch.functions.scoring import HIGHEST_WMS, LOWEST_WMS, SCORE_CUT
 from vitalmatch.operators.census import (
     best_blocked_scores,
     pairs_per_patient,
@@ -17,32 +17,36 @@ from vitalmatch.operators.census import (
 from vitalmatch.operators.joins import union_all, without_keys
 from vitalmatch.operators.resolution import judge_pairs
 from vitalmatch.operators.rules import any_linkage_rule, linkage_rules
+from vitalmatch.operators.summaries import summary_lines, with_every_key
 from vitalmatch.sources.literals import literal_table
 
 
-def _stage_lines(totals: DataFrame, stages: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+def _stage_totals(counts: DataFrame, stages: Sequence[str], per_patient: bool = True) -> DataFrame:
+    """One line per stage from the column of that name, which counts the rows of one patient."""
     lines = (
-        F.struct(
-            F.lit(stage).alias("stage"),
-            F.zeroifnull(n_rows).alias("n_rows"),
-            n_patients.cast("long").alias("n_patients"),
-        )
-        for stage, (n_rows, n_patients) in stages.items()
+        {
+            "stage": F.lit(stage),
+            "n_rows": F.zeroifnull(F.sum(stage)),
+            "n_patients": F.when(F.lit(per_patient), F.count_if(F.col(stage) > 0)),
+        }
+        for stage in stages
     )
-    return totals.select(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return summary_lines(counts, lines)
 
 
 def funnel(patients: DataFrame, deaths: DataFrame, candidates: DataFrame) -> DataFrame:
     """Rows and patients at each stage. The patients and deaths must still hold their repeats."""
-    everyone, nobody = F.count("*"), F.lit(None)
-    per_patient = (
+    of_patients = (
         patients.groupBy(patients.columns)
         .count()
         .groupBy("mrn")
-        .agg(F.sum("count").alias("raw"), F.count("*").alias("clean"))
+        .agg(F.sum("count").alias("patient_raw"), F.count("*").alias("patient_clean"))
+    )
+    of_deaths = deaths.groupBy(deaths.columns).agg(
+        F.count("*").alias("death_raw"), F.lit(1).alias("death_clean")
     )
-    per_death = deaths.groupBy(deaths.columns).count()
-    per_candidate = (
+    of_pairs = pairs_per_patient(patients, deaths).withColumnRenamed("n_pairs", "paired")
+    of_candidates = (
         judge_pairs(candidates)
         .groupBy("mrn")
         .agg(
@@ -51,22 +55,12 @@ def funnel(patients: DataFrame, deaths: DataFrame, candidates: DataFrame) -> Dat
             F.count_if("is_match").alias("matches"),
         )
     )
-    late_stages = ("candidates", "best", "matches")
     return union_all(
         [
-            _stage_lines(
-                per_patient, {f"patient_{kind}": (F.sum(kind), everyone) for kind in ("raw", "clean")}
-            ),
-            _stage_lines(
-                per_death, {"death_raw": (F.sum("count"), nobody), "death_clean": (everyone, nobody)}
-            ),
-            _stage_lines(
-                pairs_per_patient(patients, deaths), {"paired": (F.sum("n_pairs"), everyone)}
-            ),
-            _stage_lines(
-                per_candidate,
-                {stage: (F.sum(stage), F.count_if(F.col(stage) > 0)) for stage in late_stages},
-            ),
+            _stage_totals(of_patients, ["patient_raw", "patient_clean"]),
+            _stage_totals(of_deaths, ["death_raw", "death_clean"], per_patient=False),
+            _stage_totals(of_pairs, ["paired"]),
+            _stage_totals(of_candidates, ["candidates", "best", "matches"]),
         ]
     )
 
@@ -79,7 +73,8 @@ def link_outcomes(patients: DataFrame, deaths: DataFrame, candidates: DataFrame)
         .groupBy("mrn")
         .agg(F.max("wms").alias("candidate_wms"), F.bool_or("is_match").alias("is_matched"))
     )
-    below_cut = best_blocked_scores(without_keys(patients, candidates.select("mrn")), deaths)
+    unlinked = without_keys(patients, candidates.select("mrn").distinct())
+    below_cut = best_blocked_scores(unlinked, deaths)
     outcome = (
         F.when(F.col("is_matched"), "matched")
         .when(F.col("candidate_wms").isNotNull(), "cause_rule")
@@ -124,6 +119,20 @@ def estimate_score_shares(
     return literal_table(patients.sparkSession, shares, "cut int, approx_share double")
 
 
+def yield_by_cut(matches: DataFrame, lowest: int = SCORE_CUT) -> DataFrame:
+    """The matched patients and matches that each cut from ``lowest`` upwards would leave.
+
+    A higher cut never changes which pairs are a patient's best, so one run answers for all.
+    """
+    per_score = matches.groupBy(F.col("wms").alias("cut")).agg(
+        F.count_distinct("mrn").alias("n_patients"), F.count("*").alias("n_matches")
+    )
+    cuts = with_every_key(per_score, {"cut": range(lowest, HIGHEST_WMS + 1)}).fillna(0)
+    from_top = Window.partitionBy(F.lit(0)).orderBy(F.desc("cut"))
+    counts = ("n_patients", "n_matches")
+    return cuts.withColumns({name: F.sum(name).over(from_top) for name in counts})
+
+
 def _count_kinds(candidates: DataFrame, kind: Sequence[Column | str]) -> DataFrame:
     return (
         judge_pairs(candidates)

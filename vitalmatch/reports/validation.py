@@ -10,6 +10,7 @@ from vitalmatch.functions.dates import read_date
 from vitalmatch.functions.identifiers import is_stand_in
 from vitalmatch.functions.text import has_form, non_empty
 from vitalmatch.operators.cleaning import death_columns, patient_columns
+from vitalmatch.operators.summaries import summary_lines
 
 # The forms of well-made values.
 SSN_FORM = "[0-9]{9}"
@@ -73,25 +74,26 @@ def faulty_patients(raw: DataFrame) -> DataFrame:
     return _faulty_rows(raw, patient_columns(), _patient_checks())
 
 
+def _rows_with(fault: str) -> Column:
+    return F.count_if(F.array_contains("faults", fault))
+
+
 def death_fault_counts(faulty: DataFrame) -> DataFrame:
     """The rows ``n_faulty`` with each ``fault`` of death rows, zeros included."""
-    faults = list(_death_checks())
-    counts = faulty.select([F.count_if(F.array_contains("faults", f)).alias(f) for f in faults])
-    return counts.unpivot([], faults, "fault", "n_faulty")
+    lines = ({"fault": F.lit(fault), "n_faulty": _rows_with(fault)} for fault in _death_checks())
+    return summary_lines(faulty, lines)
 
 
 def patient_fault_counts(faulty: DataFrame) -> DataFrame:
     """The rows ``n_faulty`` and patients with each ``fault`` of patient rows, zeros included."""
     faults = list(_patient_checks())
-    per_patient = faulty.groupBy("mrn").agg(
-        *(F.count_if(F.array_contains("faults", fault)).alias(fault) for fault in faults)
-    )
+    per_patient = faulty.groupBy("mrn").agg(*(_rows_with(fault).alias(fault) for fault in faults))
     lines = (
-        F.struct(
-            F.lit(fault).alias("fault"),
-            F.zeroifnull(F.sum(fault)).alias("n_faulty"),
-            F.count_if(F.col(fault) > 0).alias("n_patients"),
-        )
+        {
+            "fault": F.lit(fault),
+            "n_faulty": F.zeroifnull(F.sum(fault)),
+            "n_patients": F.count_if(F.col(fault) > 0),
+        }
         for fault in faults
     )
-    return per_patient.select(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return summary_lines(per_patient, lines)

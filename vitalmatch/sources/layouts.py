@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from vitalmatch.columns import LABEL_FILE_CELLS, MENTIONS
+from vitalmatch.columns import DEATH_COLUMNS, LABEL_FILE_CELLS, MENTIONS
 
 # The oldest death layout spells out the position of each mentioned cause.
 _ORDINALS = (
@@ -55,6 +55,7 @@ DEATH_2014 = StructType(
     _text([*_SINCE_2014, "addrnum", "addrname", "zipcode", "acmecod", *MENTIONS])
 )
 DEATH_2020 = StructType(_text([*_SINCE_2014, "stnum_d", "stname_r", "zip9_d", "acme_uc", "rac"]))
+CLEAN_DEATH = StructType(_text(DEATH_COLUMNS))
 
 LABEL_FILE = StructType([StructField("row_id", LongType()), *_text(LABEL_FILE_CELLS)])
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalmatch.functions.scoring import SCORE_CUT
 from vitalmatch.model.classifier import Classifier, accepted_pairs
 from vitalmatch.operators.cleaning import standardize_patients
-from vitalmatch.operators.joins import union_all, with_keys, without_keys
-from vitalmatch.operators.pairing import find_candidates
+from vitalmatch.operators.joins import with_keys, without_keys
+from vitalmatch.operators.pairing import deaths_in_reach, find_candidates, patients_in_reach
 from vitalmatch.operators.resolution import resolve_matches
 from vitalmatch.operators.updates import as_first_extract, latest_extracts
 from vitalmatch.session import concurrently
@@ -62,7 +62,7 @@ class LinkageStore:
         """Add cleaned death rows, pairing only them and reconsidering the patients they reach."""
 
         def link() -> None:
-            patients = standardize_patients(self.patients.read())
+            patients = patients_in_reach(standardize_patients(self.patients.read()), delivery)
             gained = materialize(find_candidates(patients, delivery, self._cut))
             affected = gained.select("mrn").distinct()
             known = with_keys(self.candidates.read(), affected)
@@ -83,8 +83,8 @@ class LinkageStore:
 
             def link() -> None:
                 patients = standardize_patients(current)
-                found = find_candidates(patients, self.deaths.read(), self._cut)
-                self._replace_links(affected, found)
+                deaths = deaths_in_reach(self.deaths.read(), patients)
+                self._replace_links(affected, find_candidates(patients, deaths, self._cut))
 
             concurrently(self._spark, link, lambda: self.patients.merge(affected, current))
 

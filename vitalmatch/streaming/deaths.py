@@ -24,7 +24,8 @@ def count_monthly_deaths(
     """Keep a table of the decedents known per month of death, and of those with a final record."""
     deaths = arriving_deaths(spark, deliveries, schedule)
     # A final row states two facts and a provisional row one. Each is counted when first seen.
-    facts = F.when(F.col("state_final") == "Y", F.lit(["known", "final"])).otherwise(F.lit(["known"]))
+    is_final = F.col("state_final") == "Y"
+    facts = F.when(is_final, F.lit(["known", "final"])).otherwise(F.lit(["known"]))
     stated = deaths.select(
         F.trunc(read_date("death_date"), "month").alias("death_month"),
         *DECEDENT,

@@ -10,7 +10,12 @@ from vitalmatch.functions.scoring import SCORE_CUT
 from vitalmatch.model.classifier import Classifier
 from vitalmatch.operators.cleaning import standardize_patients
 from vitalmatch.operators.joins import with_keys
-from vitalmatch.operators.pairing import find_candidates, pair_up
+from vitalmatch.operators.pairing import (
+    deaths_in_reach,
+    find_candidates,
+    pair_up,
+    patients_in_reach,
+)
 from vitalmatch.operators.rules import any_linkage_rule
 from vitalmatch.reports.matches import count_decedents
 from vitalmatch.sources.scratch import materialize
@@ -44,7 +49,8 @@ def pair_arriving_deaths(
     """Append, once each, the candidates that arriving deaths form with the cleaned patients."""
 
     def pair(deaths: DataFrame, tag: str) -> None:
-        _append_once(candidates, find_candidates(patients, deaths, cut), tag)
+        found = find_candidates(patients_in_reach(patients, deaths), deaths, cut)
+        _append_once(candidates, found, tag)
 
     return schedule.for_each_batch(_new_deaths(patients.sparkSession, deliveries, schedule), pair)
 
@@ -61,7 +67,8 @@ def classify_arriving_deaths(
     """Append every new candidate with its verdict, and the accepted ones to the notifications."""
 
     def classify(deaths: DataFrame, tag: str) -> None:
-        judged = materialize(classifier.classify(find_candidates(patients, deaths, cut)))
+        found = find_candidates(patients_in_reach(patients, deaths), deaths, cut)
+        judged = materialize(classifier.classify(found))
         _append_once(notifications, judged.where("prediction = 1"), tag)
         _append_once(verdicts, judged, tag)
 
@@ -85,8 +92,12 @@ def screen_arriving_patients(
     flag = ["mrn", "extract_date"]
 
     def screen(patients: DataFrame, tag: str) -> None:
-        sides = patients.select(*PATIENT_SIDE, "extract_date"), deaths.select(*DEATH_SIDE)
-        pairs = pair_up(*sides, any_linkage_rule(), cut)
+        pairs = pair_up(
+            patients.select(*PATIENT_SIDE, "extract_date"),
+            deaths_in_reach(deaths, patients).select(*DEATH_SIDE),
+            any_linkage_rule(),
+            cut,
+        )
         found = materialize(pairs.groupBy(*flag, *DECEDENT).agg(F.max(scoring.wms()).alias("wms")))
         _append_once(evidence, found, tag)
         affected = found.select(flag).distinct()

@@ -85,9 +85,9 @@ def test_updates_bring_back_and_withdraw_matches_that_the_classifier_accepts(spa
     store = LinkageStore(spark, str(tmp_path / "store"), classifier=RejectsProvisional())
     store.rebuild(run.raw_patients, run.deaths)
     assert store.matches.read().count() == 0
-    store.add_deaths(standardize_deaths(read_source(spark, sources, "death_update")))
+    store.update(delivery=standardize_deaths(read_source(spark, sources, "death_update")))
     assert (store.candidates.read().count(), store.matches.read().count()) == (4, 3)
-    store.update_patients(read_source(spark, sources, "patient_update"))
+    store.update(extracts=read_source(spark, sources, "patient_update"))
     assert (store.candidates.read().count(), store.matches.read().count()) == (0, 0)
     assert [row.ssn for row in store.patients.read().collect()] == ["900-55-6666"]
 

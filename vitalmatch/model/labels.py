@@ -28,26 +28,21 @@ def append_label_files(files: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-@cache
 def _number(cell: str) -> Column:
-    text = F.trim(cell)
-    return F.when(has_form(text, _WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("int"))
+    """The number in a readable cell; null if the cell is blank."""
+    return F.substring_index(non_empty(F.trim(cell)), ".", 1).try_cast("int")
 
 
-def _is_missing(cell: str) -> Column:
-    return non_empty(F.trim(cell)).isNull()
+def _are_readable(*cells: str) -> Column:
+    """Whether all the cells are blank or whole numbers, found by one match over all of them."""
+    line = F.array_join(F.array(*cells), ",", null_replacement="")
+    return has_form(line, ",".join([f" *+({_WHOLE_NUMBER})? *+"] * len(cells)))
 
 
 @cache
 def _is_usable() -> Column:
-    def is_readable(cell: Column) -> Column:
-        return cell.isNull() | has_form(F.trim(cell), f"({_WHOLE_NUMBER})?")
-
-    return (
-        F.forall(F.array(*LABEL_FILE_CELLS), is_readable)
-        & _number("wms").isNotNull()
-        & F.coalesce(_number(LABEL).isin(0, 1), F.lit(False))
-    )
+    is_labelled = F.coalesce(_number(LABEL).isin(0, 1), F.lit(False))
+    return _are_readable(*LABEL_FILE_CELLS) & _number("wms").isNotNull() & is_labelled
 
 
 def training_rows(cells: DataFrame) -> DataFrame:
@@ -64,11 +59,12 @@ def rejected_rows(cells: DataFrame) -> DataFrame:
 def profile_cells(cells: DataFrame) -> DataFrame:
     """Per column, how many cells are numbers, missing or unreadable, and the numbers' range."""
     listed = cells.unpivot([], list(LABEL_FILE_CELLS), "column_name", "cell")
-    number, is_missing = _number("cell"), _is_missing("cell")
+    is_readable = _are_readable("cell")
+    number = F.when(is_readable, _number("cell"))
     counts = listed.groupBy("column_name").agg(
         F.count(number).alias("n_numbers"),
-        F.count_if(is_missing).alias("n_missing"),
-        F.count_if(number.isNull() & ~is_missing).alias("n_bad"),
+        F.count_if(is_readable & number.isNull()).alias("n_missing"),
+        F.count_if(~is_readable).alias("n_bad"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
     )

@@ -49,7 +49,7 @@ def matches_merge_new_deaths(
 ) -> DataFrame:
     """Update the stored matches for the new death files, without pairing the old ones again."""
     store = open_store(spark, sources, folder)
-    store.add_deaths(_delivery(spark, sources))
+    store.update(delivery=_delivery(spark, sources))
     return store.matches.read()
 
 
@@ -58,7 +58,7 @@ def matches_merge_patient_updates(
 ) -> DataFrame:
     """Upsert new and corrected patients, and add, replace or withdraw their stored matches."""
     store = open_store(spark, sources, folder)
-    store.update_patients(read_source(spark, sources, "patient_update"))
+    store.update(extracts=read_source(spark, sources, "patient_update"))
     return store.matches.read()
 
 

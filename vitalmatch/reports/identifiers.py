@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vitalmatch.functions.identifiers import PATIENT_SSN_PLACEHOLDERS, ssn_tail, without_dashes
 from vitalmatch.functions.text import non_empty
 from vitalmatch.operators.block_join import count_blocks
+from vitalmatch.operators.joins import with_keys
 from vitalmatch.operators.searches import SHARED_SSN_BIRTH_DATES
 from vitalmatch.operators.summaries import summary_lines
 from vitalmatch.sources.scratch import materialize
@@ -44,10 +45,14 @@ def with_death_rows(shared: DataFrame, registry: DataFrame) -> DataFrame:
 def identity_conflicts(patients: DataFrame) -> DataFrame:
     """Each record number and identity field that has more than one non-empty value."""
     identities = patients.select("mrn", *IDENTITY).distinct()
-    as_text = identities.select("mrn", *(F.col(name).cast("string") for name in IDENTITY))
-    values = as_text.unpivot("mrn", list(IDENTITY), "field_name", "value")
+    # Most patients have a single identity and need not be taken apart field by field.
+    varying = identities.groupBy("mrn").count().where("count > 1").select("mrn")
+    as_text = (F.col(name).cast("string") for name in IDENTITY)
     return (
-        values.where(non_empty("value").isNotNull())
+        with_keys(identities, varying)
+        .select("mrn", *as_text)
+        .unpivot("mrn", list(IDENTITY), "field_name", "value")
+        .where(non_empty("value").isNotNull())
         .distinct()
         .groupBy("mrn", "field_name")
         .agg(

@@ -1,11 +1,13 @@
 """The stored state of a linkage, kept current as death deliveries and patient extracts arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalmatch.functions.scoring import SCORE_CUT
 from vitalmatch.model.classifier import Classifier, accepted_pairs
 from vitalmatch.operators.cleaning import standardize_patients
-from vitalmatch.operators.joins import with_keys, without_keys
+from vitalmatch.operators.joins import union_all, with_keys, without_keys
 from vitalmatch.operators.pairing import deaths_in_reach, find_candidates, patients_in_reach
 from vitalmatch.operators.resolution import resolve_matches
 from vitalmatch.operators.updates import as_first_extract, latest_extracts
@@ -58,44 +60,61 @@ class LinkageStore:
                 lambda: self.deaths.replace(deaths.distinct()),
             )
 
-    def add_deaths(self, delivery: DataFrame) -> None:
-        """Add cleaned death rows, pairing only them and reconsidering the patients they reach."""
-
-        def link() -> None:
-            patients = patients_in_reach(standardize_patients(self.patients.read()), delivery)
-            gained = materialize(find_candidates(patients, delivery, self._cut))
-            affected = gained.select("mrn").distinct()
-            known = with_keys(self.candidates.read(), affected)
-            self._replace_links(affected, known.unionByName(gained).distinct())
-
-        def store() -> None:
-            self.deaths.append(without_keys(delivery.distinct(), self.deaths.read()))
-
-        with scratch_scope():
-            concurrently(self._spark, link, store)
-
-    def update_patients(self, extracts: DataFrame) -> None:
-        """Upsert raw patient rows by ``mrn``, the latest extract winning, and relink only those."""
+    def update(self, extracts: DataFrame | None = None, delivery: DataFrame | None = None) -> None:
+        """Take in raw patient extracts, a delivery of cleaned deaths, or both.
+
+        A patient's latest extract replaces their rows, and they are linked afresh. All other
+        patients are only paired with the delivery, and reconsidered if it reaches them.
+        """
+        patients, deaths = self.patients.read(), self.deaths.read()
+        steps = []
+        if extracts is not None:
+            all_deaths = deaths if delivery is None else deaths.unionByName(delivery)
+            steps.append(partial(self._upsert_patients, extracts, patients, all_deaths))
+            patients = without_keys(patients, extracts.select("mrn").distinct())
+        if delivery is not None:
+            steps.append(partial(self._add_deaths, delivery, patients, deaths))
+        if not steps:
+            return
         with scratch_scope():
-            affected = extracts.select("mrn").distinct()
-            known = with_keys(self.patients.read(), affected)
-            current = materialize(latest_extracts(known.unionByName(extracts)).distinct())
-
-            def link() -> None:
-                patients = standardize_patients(current)
-                deaths = deaths_in_reach(self.deaths.read(), patients)
-                self._replace_links(affected, find_candidates(patients, deaths, self._cut))
-
-            concurrently(self._spark, link, lambda: self.patients.merge(affected, current))
+            affected, candidates = map(union_all, zip(*concurrently(self._spark, *steps)))
+            concurrently(
+                self._spark,
+                lambda: self.candidates.merge(affected, candidates),
+                lambda: self.matches.merge(affected, self._resolve(candidates)),
+            )
 
-    def _replace_links(self, patients: DataFrame, candidates: DataFrame) -> None:
-        """Give the patients these candidates, and the matches that follow from them."""
-        stored = materialize(candidates)
-        concurrently(
+    def _upsert_patients(
+        self, extracts: DataFrame, patients: DataFrame, deaths: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store the extracts, and give the patients in them with all their candidates."""
+        affected = extracts.select("mrn").distinct()
+        versions = with_keys(patients, affected).unionByName(extracts)
+        current = materialize(latest_extracts(materialize(versions)).distinct())
+        cleaned = standardize_patients(current)
+        _, candidates = concurrently(
             self._spark,
-            lambda: self.candidates.merge(patients, stored),
-            lambda: self.matches.merge(patients, self._resolve(stored)),
+            lambda: self.patients.merge(affected, current),
+            lambda: self._pair(cleaned, deaths_in_reach(deaths, cleaned)),
         )
+        return affected, candidates
+
+    def _add_deaths(
+        self, delivery: DataFrame, patients: DataFrame, deaths: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store the delivery, and give the patients that it reaches with all their candidates."""
+        cleaned = standardize_patients(patients)
+        _, gained = concurrently(
+            self._spark,
+            lambda: self.deaths.append(without_keys(delivery.distinct(), deaths)),
+            lambda: self._pair(patients_in_reach(cleaned, delivery), delivery),
+        )
+        affected = gained.select("mrn").distinct()
+        known = with_keys(self.candidates.read(), affected)
+        return affected, materialize(known.unionByName(gained).distinct())
+
+    def _pair(self, patients: DataFrame, deaths: DataFrame) -> DataFrame:
+        return materialize(find_candidates(patients, deaths, self._cut))
 
     def _resolve(self, candidates: DataFrame) -> DataFrame:
         if self._classifier is not None:

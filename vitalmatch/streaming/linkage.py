@@ -122,10 +122,11 @@ def keep_matches_current(
     deaths = arriving_deaths(spark, deliveries, schedule).select(F.struct("*").alias("death"))
     patients = arriving_extracts(spark, extracts, schedule).select(F.struct("*").alias("patient"))
 
+    def of_kind(arrivals: DataFrame, kind: str) -> DataFrame | None:
+        rows = arrivals.where(F.isnotnull(kind)).select(f"{kind}.*")
+        return None if rows.isEmpty() else rows
+
     def apply(arrivals: DataFrame, _tag: str) -> None:
-        for kind, update in (("patient", store.update_patients), ("death", store.add_deaths)):
-            rows = arrivals.where(F.isnotnull(kind)).select(f"{kind}.*")
-            if not rows.isEmpty():
-                update(rows)
+        store.update(extracts=of_kind(arrivals, "patient"), delivery=of_kind(arrivals, "death"))
 
     return schedule.for_each_batch(deaths.unionByName(patients, allowMissingColumns=True), apply)

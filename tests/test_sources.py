@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -130,6 +131,12 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, tmp_path):
     assert table.read().count() == spark.table("published_in_test").count() == 5
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        application_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_lies_in_the_shared_folder_until_its_scope_ends(spark):
     outer = materialize(spark.range(2))
     with scratch_scope():

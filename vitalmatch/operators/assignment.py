@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from vitalmatch.columns import DECEDENT
 from vitalmatch.operators.joins import union_all, without_keys
 from vitalmatch.operators.ranking import number_rows
-from vitalmatch.sources.scratch import materialize, materialize_counted
+from vitalmatch.sources.scratch import materialize
 
 _LINK = ("mrn", *DECEDENT, "wms")
 
@@ -21,14 +21,13 @@ def assign_one_to_one(candidates: DataFrame, stretch: int = 200_000) -> DataFram
     so the ``stretch`` foremost open links are then walked through in order.
     """
     links = candidates.groupBy("mrn", *DECEDENT).agg(F.max("wms").alias("wms"))
-    open_links, n_open = materialize_counted(links)
+    open_links = materialize(links)
     taken, is_walk = open_links.limit(0), False
-    while n_open:
+    while n_open := open_links.count():
         step = _walk(open_links, n_open, stretch) if is_walk else _first_for_both(open_links)
         new = materialize(step)
         unserved = without_keys(without_keys(open_links, new.select("mrn")), new.select(*DECEDENT))
-        open_links, n_open = materialize_counted(unserved)
-        taken, is_walk = taken.unionByName(new), not is_walk
+        open_links, taken, is_walk = materialize(unserved), taken.unionByName(new), not is_walk
     return taken
 
 

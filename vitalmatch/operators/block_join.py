@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmatch.session import concurrently
-from vitalmatch.sources.scratch import materialize, materialize_observing
+from vitalmatch.sources.scratch import materialize
 
 # The clues of the left side and the corresponding ones of the right. Null is shared with nothing.
 Clues = tuple[Sequence[Column], Sequence[Column]]
@@ -142,18 +142,19 @@ class _LargeBlocks:
     def find(
         cls, left: DataFrame, right: DataFrame, key: list[str], limits: BlockLimits
     ) -> "_LargeBlocks | None":
-        sizes = count_blocks(left, right, key).where(limits.is_crowded() | limits.exceeds_task())
-        sizes, (n_crowded, n_pairs, longest_side) = materialize_observing(
-            sizes,
-            F.count_if(limits.is_crowded()),
-            F.zeroifnull(F.sum(_pairs())),
-            F.zeroifnull(F.max(F.greatest("n_left", "n_right"))),
-        )
+        """Count the blocks, and give None if one task can take any of them."""
+        is_large = limits.is_crowded() | limits.exceeds_task()
+        sizes = materialize(count_blocks(left, right, key).where(is_large))
+        if sizes.isEmpty():
+            return None
+        any_crowded, n_pairs, longest_side = sizes.select(
+            F.bool_or(limits.is_crowded()), F.sum(_pairs()), F.max(F.greatest("n_left", "n_right"))
+        ).first()
         n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_tiles = _TILES_PER_PARTITION * n_partitions
         tile = max(limits.tile, math.ceil(math.sqrt(n_pairs / n_tiles)))
-        if n_crowded or longest_side > tile:
-            return cls(sizes, n_crowded > 0, tile, n_tiles)
+        if any_crowded or longest_side > tile:
+            return cls(sizes, any_crowded, tile, n_tiles)
         return None
 
     def tiled(self, rows: DataFrame, key: list[str], own: str, other: str) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from vitalmatch.columns import CAUSE, DEATH_SIDE, MENTIONS, PATIENT_SIDE
 from vitalmatch.functions import scoring
-from vitalmatch.functions.scoring import FIELDS
+from vitalmatch.functions.scoring import FIELDS, LOWEST_WMS
 from vitalmatch.operators.block_join import BlockLimits, Side, block_join, count_blocks
+from vitalmatch.operators.clues import clues_for
 from vitalmatch.operators.joins import attach, union_all, with_keys, without_keys
 from vitalmatch.operators.pairing import comparable_deaths, comparable_patients
 from vitalmatch.operators.rules import Rule, any_linkage_rule, either_last4, only_ssn_exact
-from vitalmatch.sources.scratch import materialize_counted
+from vitalmatch.sources.scratch import materialize
 
 # Columns that tell pairs apart but play no part in any rule or score.
 _PATIENT_UNSCORED = ("mrn", "id", "ehr_street")
@@ -63,7 +64,8 @@ def weighted_pairs(
 
     Meant to be aggregated at once. ``keep`` names further patient columns to carry.
     """
-    pairs = block_join(*_tallied_sides(patients, deaths, rule, keep), limits=limits)
+    sides = _tallied_sides(patients, deaths, rule, keep)
+    pairs = block_join(*sides, clues_for(LOWEST_WMS, rule.ssn), limits)
     n_pairs = F.col("n_patient_records") * F.col("n_death_records")
     return pairs.where(rule.condition).withColumn("n_pairs", n_pairs)
 
@@ -98,44 +100,50 @@ def _bits(flags: Sequence[Column]) -> Column:
 
 
 def agreement_patterns(
-    patients: DataFrame, deaths: DataFrame, limits: BlockLimits = BlockLimits(partners=500)
+    patients: DataFrame, deaths: DataFrame, limits: BlockLimits = BlockLimits()
 ) -> DataFrame:
     """The exact number ``n_pairs`` of blocked pairs per ``pattern`` of agreeing fields.
 
     Bit ``i`` of a pattern is set if ``FIELDS[i]`` agrees. Crowded last-four blocks are counted
     without forming their pairs, so their cost grows with the records and not with the pairs.
     """
-    left, right = _tallied_sides(*_named(patients, deaths), either_last4())
-    sizes = count_blocks(left.keyed(), right.keyed(), left.key)
-    crowded, n_crowded = materialize_counted(sizes.where(limits.is_crowded()).select(left.key))
+    sides = _tallied_sides(patients, deaths, any_linkage_rule())
+    records, key = [side.keyed() for side in sides], sides[0].key
+    sizes = count_blocks(*records, key)
+    crowded = materialize(sizes.where(limits.is_crowded()).select(key))
 
-    def compared(patient_rows: DataFrame, death_rows: DataFrame, rule: Rule) -> DataFrame:
-        pairs = weighted_pairs(patient_rows, death_rows, rule, limits=limits)
+    def compare(patients: DataFrame, deaths: DataFrame, rule: Rule) -> DataFrame:
+        pairs = weighted_pairs(patients, deaths, rule, limits=limits)
         pattern = _bits([field.agrees for field in FIELDS]).alias("pattern")
         return pairs.groupBy(pattern).agg(F.sum("n_pairs").alias("n_pairs"))
 
-    parts = [compared(patients, deaths, only_ssn_exact())]
-    if n_crowded:
-        inside = (side.collapse(with_keys(side.keyed(), crowded)) for side in (left, right))
-        parts.append(_count_patterns(*inside, left.key))
-        patients, deaths = (without_keys(side.keyed(), crowded) for side in (left, right))
-    parts.append(compared(patients, deaths, either_last4()))
+    if crowded.isEmpty():
+        return compare(patients, deaths, any_linkage_rule())
+    inside = [with_keys(rows, crowded) for rows in records]
+    parts = (
+        compare(*(without_keys(rows, crowded) for rows in records), any_linkage_rule()),
+        compare(*inside, only_ssn_exact()),
+        _count_last4_patterns(*inside),
+    )
     totals = union_all(parts).groupBy("pattern").agg(F.sum("n_pairs").alias("n_pairs"))
     return totals.where("n_pairs > 0")
 
 
-def _count_patterns(patients: DataFrame, deaths: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Count patterns by inclusion and exclusion.
+def _count_last4_patterns(patients: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Terms that add up to each pattern's pairs under the last-four rules.
 
     Grouping both sides by a set of fields gives the pairs that agree on at least those fields as
     a sum of products. Alternating sums over the larger sets then leave the exact patterns.
     """
+    sides = _tallied_sides(*_named(patients, deaths), either_last4())
+    block = sides[0].key
 
     def subsets_of(fields: Column) -> Column:
         every_set = F.sequence(F.lit(0), F.lit(_N_PATTERNS - 1))
         return F.explode(F.filter(every_set, lambda subset: subset.bitwiseAND(fields) == subset))
 
-    def per_field_set(records: DataFrame, side: int, count: str) -> DataFrame:
+    def per_field_set(side: int, count: str) -> DataFrame:
+        records = sides[side].collapse(sides[side].keyed())
         values = [F.col(field.compared[side]) for field in FIELDS]
         filled = _bits([value.isNotNull() for value in values])
         masked = (
@@ -145,8 +153,8 @@ def _count_patterns(patients: DataFrame, deaths: DataFrame, block: Sequence[str]
         sets = records.withColumn("fields", subsets_of(filled))
         return sets.select(*block, "fields", *masked, count)
 
-    records = per_field_set(patients, 0, "n_patient_records").unionByName(
-        per_field_set(deaths, 1, "n_death_records"), allowMissingColumns=True
+    records = per_field_set(0, "n_patient_records").unionByName(
+        per_field_set(1, "n_death_records"), allowMissingColumns=True
     )
     product = F.sum("n_patient_records").cast("decimal(19)") * F.sum("n_death_records")
     at_least = (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitalmatch.functions.identifiers import ssn_tail
 from vitalmatch.functions.scoring import FIELDS, SSN, Field
-from vitalmatch.operators.block_join import Clues
+from vitalmatch.operators.block_join import NO_CLUES, Clues
 
 _OTHER_FIELDS = tuple(field for field in FIELDS if field != SSN)
 _SEXES = ("ehr_sex", "sex")
@@ -56,7 +56,9 @@ def narrows_search(cut: int, ssn: SsnEvidence) -> bool:
 @cache
 def clues_for(cut: int, ssn: SsnEvidence) -> Clues:
     """Hash values of a patient and of a death, one of which every pair at the cut shares."""
-    return _side_clues(0, cut, ssn), _side_clues(1, cut, ssn)
+    if ssn is SsnEvidence.SAME_TAIL or narrows_search(cut, ssn):
+        return _side_clues(0, cut, ssn), _side_clues(1, cut, ssn)
+    return NO_CLUES
 
 
 def _side_clues(side: int, cut: int, ssn: SsnEvidence) -> list[Column]:
@@ -66,7 +68,8 @@ def _side_clues(side: int, cut: int, ssn: SsnEvidence) -> list[Column]:
     ]
     if ssn is SsnEvidence.SAME_TAIL:
         number, sex = F.col(SSN.texts[side]), F.col(_SEXES[side])
-        shared = [[head] for head in _heads_less_one_digit(number)] + shared
+        if narrows_search(cut, ssn):
+            shared += [[head] for head in _heads_less_one_digit(number)]
         shared = [[number]] + [[sex, *values] for values in shared]
     return [_hash_if_complete(values) for values in shared] or [F.lit(None).cast("int")]
 

@@ -7,9 +7,9 @@ from vitalmatch.columns import COMPARISON_COLUMNS, DEATH_SIDE, PATIENT_SIDE, SCO
 from vitalmatch.functions import scoring
 from vitalmatch.functions.dates import read_date
 from vitalmatch.functions.identifiers import ssn_tail
-from vitalmatch.functions.scoring import DEATH_DOB_DAY, PATIENT_DOB_TEXT, SCORE_CUT
-from vitalmatch.operators.block_join import NO_CLUES, BlockLimits, Side, block_join
-from vitalmatch.operators.clues import clues_for, narrows_search
+from vitalmatch.functions.scoring import DEATH_DOB_DAY, LOWEST_WMS, PATIENT_DOB_TEXT, SCORE_CUT
+from vitalmatch.operators.block_join import BlockLimits, Side, block_join
+from vitalmatch.operators.clues import clues_for
 from vitalmatch.operators.rules import Rule, any_linkage_rule
 from vitalmatch.sources.scratch import materialize
 
@@ -28,19 +28,18 @@ def pair_up(
     patients: DataFrame,
     deaths: DataFrame,
     rule: Rule,
-    cut: int | None = None,
+    cut: int = LOWEST_WMS,
     limits: BlockLimits = BlockLimits(),
 ) -> DataFrame:
     """All columns of each distinct patient and death that the rule pairs and that reach the cut."""
     patient_block, death_block = zip(*rule.block)
-    has_clues = cut is not None and narrows_search(cut, rule.ssn)
     pairs = block_join(
         Side(patients, patient_block, comparable_patients),
         Side(deaths, death_block, comparable_deaths),
-        clues_for(cut, rule.ssn) if has_clues else NO_CLUES,
+        clues_for(cut, rule.ssn),
         limits,
-    )
-    return pairs.where(rule.condition if cut is None else rule.condition & scoring.reaches(cut))
+    ).where(rule.condition)
+    return pairs.where(scoring.reaches(cut)) if cut > LOWEST_WMS else pairs
 
 
 def with_scores(pairs: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def scored_pairs(
     patients: DataFrame,
     deaths: DataFrame,
     rule: Rule,
-    cut: int | None = None,
+    cut: int = LOWEST_WMS,
     limits: BlockLimits = BlockLimits(),
 ) -> DataFrame:
     """The distinct scored pairs of cleaned records under a rule, with or without a cut.
@@ -93,7 +92,7 @@ def scored_row_pairs(
     patients: DataFrame,
     deaths: DataFrame,
     rule: Rule,
-    cut: int | None = SCORE_CUT,
+    cut: int = SCORE_CUT,
     limits: BlockLimits = BlockLimits(),
 ) -> DataFrame:
     """One scored pair per combination of distinct cleaned rows.

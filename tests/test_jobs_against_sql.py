@@ -38,6 +38,7 @@ JOBS = [
     pairs.ssn_pairs_missed_by_rules,
     pairs.name_pairs_without_ssn,
     pairs.approx_links_without_ssn,
+    linkage.linkage_resume_after_stop,
     linkage.patient_vital_status,
     incremental.death_registry_upsert,
     incremental.matches_merge_new_deaths,
@@ -78,6 +79,7 @@ JOBS = [
 ]
 # The statements that are not named after their job.
 STATEMENTS = {
+    linkage.linkage_resume_after_stop: "score_only_matches",
     pairs.approx_links_without_ssn: "strong_links_without_ssn",
     incremental.matches_merge_new_deaths: "matches_with_new_deaths",
     incremental.matches_merge_patient_updates: "matches_with_updated_patients",

@@ -1,4 +1,7 @@
-"""Pairing gives the same rows however blocks are split, and splits the large ones."""
+"""Pairing gives the same rows however blocks are split, and splits the large ones.
+
+All people and numbers here are made up for the tests.
+"""
 
 import itertools
 import random

@@ -1,4 +1,7 @@
-"""The jobs that store something: what they write, and how they rerun and resume."""
+"""The jobs that store something: what they write, and how they rerun and resume.
+
+All people and numbers here are made up for the tests.
+"""
 
 from pathlib import Path
 

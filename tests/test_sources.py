@@ -1,4 +1,7 @@
-"""Reading sources, and storing tables, CSV files and intermediate results."""
+"""Reading sources, and storing tables, CSV files and intermediate results.
+
+All people and numbers here are made up for the tests.
+"""
 
 from datetime import date
 from pathlib import Path

@@ -1,4 +1,7 @@
-"""Incremental and streaming updates end where a fresh run would, whatever happens on the way."""
+"""Incremental and streaming updates end where a fresh run would, whatever happens on the way.
+
+All people and numbers here are made up for the tests.
+"""
 
 import random
 from datetime import date

@@ -70,6 +70,7 @@ def metrics_over_folds(rows: DataFrame, score: str, prediction: Column) -> DataF
 def metrics_by_cut(training: DataFrame) -> DataFrame:
     """The confusion counts, precision and recall of using each occurring score as the cut."""
     per_score = training.groupBy(F.col("wms").alias("cut")).agg(*label_counts())
+    # Only one row per score, about a hundred in all, reaches the window.
     downward = Window.partitionBy(F.lit(0)).orderBy(F.desc("cut"))
     overall = downward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tp, fp = (F.sum(name).over(downward) for name in ("n_match", "n_nonmatch"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalmatch.columns import LABEL, LABELLED_ROW
+from vitalmatch.model.metrics import label_counts
 from vitalmatch.operators.ranking import number_rows
 from vitalmatch.operators.summaries import for_each
 
@@ -21,10 +22,11 @@ def with_balanced_weights(rows: DataFrame, within: Sequence[str] = ()) -> DataFr
 
     ``within`` may name columns with a fixed, small set of values, such as a fold number.
     """
-    per_label = rows.groupBy(*within, LABEL).count()
-    labels = Window.partitionBy(F.lit(0), *within)
-    weight = F.sum("count").over(labels) / (F.count("*").over(labels) * F.col("count"))
-    weights = per_label.select(*within, LABEL, weight.alias("weight"))
+    counts = rows.groupBy(*within).agg(*label_counts())
+    n_match, n_nonmatch = F.col("n_match"), F.col("n_nonmatch")
+    per_label = (n_match + n_nonmatch) / (F.sign(n_match) + F.sign(n_nonmatch))
+    by_label = F.array(F.try_divide(per_label, n_nonmatch), F.try_divide(per_label, n_match))
+    weights = counts.select(*within, F.posexplode(by_label).alias(LABEL, "weight"))
     return rows.join(F.broadcast(weights), [*within, LABEL]).select(*rows.columns, "weight")
 
 

@@ -1,6 +1,7 @@
 """The scheduled jobs, from the source tables to a stored table of matches."""
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,6 +150,31 @@ def link_in_stages(
     return stage("matches", inputs, partial(resolve_matches, candidates))
 
 
+class _PlannedStop(Exception):
+    """Ends the first attempt of a recovery drill."""
+
+
+def linkage_resume_after_stop(
+    spark: SparkSession,
+    sources: Sources,
+    folder: str | None = None,
+    stop_at: str = "candidate_pairs",
+) -> DataFrame:
+    """A recovery drill for a site's storage: stop the staged linkage midway, then resume it.
+
+    The first attempt ends when the stage ``stop_at`` is written but not yet recorded as complete.
+    """
+
+    def stop(stage: str, _rows: DataFrame) -> None:
+        if stage == stop_at:
+            raise _PlannedStop
+
+    folder = folder or new_location(spark, "stages")
+    with suppress(_PlannedStop):
+        link_in_stages(spark, sources, folder, audit=stop)
+    return link_in_stages(spark, sources, folder)
+
+
 def one_to_one_matches(spark: SparkSession, sources: Sources) -> DataFrame:
     """At most one decedent per patient and one patient per decedent, best scores first."""
     return assign_one_to_one(LinkageRun(spark, sources).find_candidates())

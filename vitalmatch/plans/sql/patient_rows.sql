@@ -10,12 +10,13 @@ SELECT
     if(address[1] SIMILAR TO '[0-9]*', address[1], NULL) AS ehr_house_number,
     upper(address[2]) AS ehr_street,
     left(zip, 5) AS ehr_zip,
-    -- The placeholders are nine equal digits and the listed numbers.
+    -- The numbers that registration desks enter for an unknown SSN.
     if(
-        digits SIMILAR TO '[0-9]{9}' AND digits = repeat(digits[1], 9)
-        OR digits IN (
-            '000000001', '000009999', '099999999', '123456789', '444556666', '999990099',
-            '999990999', '999991111', '999999990', '999999991', '999999998'
+        digits IN (
+            '000000000', '000000001', '000009999', '099999999', '111111111', '123456789',
+            '222222222', '333333333', '444444444', '444556666', '555555555', '666666666',
+            '777777777', '888888888', '999990099', '999990999', '999991111', '999999990',
+            '999999991', '999999998', '999999999'
         ),
         NULL,
         digits

@@ -124,13 +124,12 @@ def yield_by_cut(matches: DataFrame, lowest: int = SCORE_CUT) -> DataFrame:
 
     A higher cut never changes which pairs are a patient's best, so one run answers for all.
     """
-    per_score = matches.groupBy(F.col("wms").alias("cut")).agg(
+    per_score = matches.groupBy("wms").agg(
         F.count_distinct("mrn").alias("n_patients"), F.count("*").alias("n_matches")
     )
-    cuts = with_every_key(per_score, {"cut": range(lowest, HIGHEST_WMS + 1)}).fillna(0)
-    from_top = Window.partitionBy(F.lit(0)).orderBy(F.desc("cut"))
-    counts = ("n_patients", "n_matches")
-    return cuts.withColumns({name: F.sum(name).over(from_top) for name in counts})
+    reached = per_score.withColumn("cut", F.explode(F.sequence(F.lit(lowest), "wms")))
+    totals = reached.groupBy("cut").agg(*(F.sum(n).alias(n) for n in ("n_patients", "n_matches")))
+    return with_every_key(totals, {"cut": range(lowest, HIGHEST_WMS + 1)}).fillna(0)
 
 
 def _count_kinds(candidates: DataFrame, kind: Sequence[Column | str]) -> DataFrame:

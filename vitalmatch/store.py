@@ -77,7 +77,9 @@ class LinkageStore:
         if not steps:
             return
         with scratch_scope():
-            affected, candidates = map(union_all, zip(*concurrently(self._spark, *steps)))
+            changes = concurrently(self._spark, *steps)
+            affected = union_all(patients for patients, _ in changes)
+            candidates = union_all(pairs for _, pairs in changes)
             concurrently(
                 self._spark,
                 lambda: self.candidates.merge(affected, candidates),

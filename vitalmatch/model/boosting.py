@@ -31,6 +31,7 @@ MAX_LEAVES = 20
 
 TREES_PER_PASS = 50
 SHARD_ROWS = 250_000
+# Small label sets are sharded too, so that they are fitted the same way as large ones.
 MIN_SHARDS = 2
 
 # Fitted models by the values that name their training subset, followed by their leaf limit.

@@ -12,7 +12,7 @@ from vitalmatch.sources.readers import Sources
 def linkage_funnel(spark: SparkSession, sources: Sources) -> DataFrame:
     """The rows and patients that remain after each stage."""
     run = LinkageRun(spark, sources)
-    return stages.funnel(run.patients, run.deaths, run.candidates)
+    return stages.funnel(run.patients, run.deaths)
 
 
 def patient_link_outcomes(spark: SparkSession, sources: Sources) -> DataFrame:

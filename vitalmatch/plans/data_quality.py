@@ -29,7 +29,7 @@ def provisional_to_final_changes(spark: SparkSession, sources: Sources) -> DataF
 def suspect_ssn_values(spark: SparkSession, sources: Sources) -> DataFrame:
     """SSNs that several different people carry, as candidates for the list of placeholders."""
     run = LinkageRun(spark, sources)
-    return identifiers.with_death_rows(identifiers.shared_ssns(run.patients), run.deaths.distinct())
+    return identifiers.with_death_rows(identifiers.shared_ssns(run.patients), run.deaths)
 
 
 def patient_identity_conflicts(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -34,11 +34,11 @@ def shared_ssns(patients: DataFrame) -> DataFrame:
     ).where(F.col("n_birth_dates") >= SHARED_SSN_BIRTH_DATES)
 
 
-def with_death_rows(shared: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add to each patient SSN the number of registry rows that have it."""
-    in_registry = registry.groupBy(F.col("ssn").alias("ehr_ssn")).agg(
-        F.count("*").alias("n_death_rows")
-    )
+def with_death_rows(shared: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Add to each of a few patient SSNs the number of distinct death rows that have it."""
+    shared = materialize(shared)
+    carriers = with_keys(deaths.withColumnRenamed("ssn", "ehr_ssn"), shared.select("ehr_ssn"))
+    in_registry = carriers.distinct().groupBy("ehr_ssn").agg(F.count("*").alias("n_death_rows"))
     return shared.join(in_registry, "ehr_ssn", "left").fillna({"n_death_rows": 0})
 
 

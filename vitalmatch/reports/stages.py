@@ -1,11 +1,12 @@
 """Where patients and pairs are gained and lost on the way from raw rows to matches."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalmatch.columns import SCORES
+from vitalmatch.columns import DEATH_SIDE, PATIENT_SIDE, SCORES
 from vitalmatch.functions import scoring
 from vitalmatch.functions.scoring import HIGHEST_WMS, LOWEST_WMS, SCORE_CUT
 from vitalmatch.operators.census import (
@@ -15,10 +16,13 @@ from vitalmatch.operators.census import (
     weighted_pairs,
 )
 from vitalmatch.operators.joins import union_all, without_keys
+from vitalmatch.operators.pairing import find_candidates
 from vitalmatch.operators.resolution import judge_pairs
 from vitalmatch.operators.rules import any_linkage_rule, linkage_rules
 from vitalmatch.operators.summaries import summary_lines, with_every_key
+from vitalmatch.session import concurrently
 from vitalmatch.sources.literals import literal_table
+from vitalmatch.sources.scratch import materialize
 
 
 def _stage_totals(counts: DataFrame, stages: Sequence[str], per_patient: bool = True) -> DataFrame:
@@ -34,20 +38,27 @@ def _stage_totals(counts: DataFrame, stages: Sequence[str], per_patient: bool =
     return summary_lines(counts, lines)
 
 
-def funnel(patients: DataFrame, deaths: DataFrame, candidates: DataFrame) -> DataFrame:
+def _tally_records(rows: DataFrame, record: Sequence[str], side: str) -> DataFrame:
+    """The records that pairing tells apart, each with its numbers of raw and of distinct rows."""
+    records = rows.groupBy(rows.columns).count().groupBy(*record)
+    return materialize(
+        records.agg(F.sum("count").alias(f"{side}_raw"), F.count("*").alias(f"{side}_clean"))
+    )
+
+
+def funnel(patients: DataFrame, deaths: DataFrame, cut: int = SCORE_CUT) -> DataFrame:
     """Rows and patients at each stage. The patients and deaths must still hold their repeats."""
-    of_patients = (
-        patients.groupBy(patients.columns)
-        .count()
-        .groupBy("mrn")
-        .agg(F.sum("count").alias("patient_raw"), F.count("*").alias("patient_clean"))
+    patients, deaths = concurrently(
+        patients.sparkSession,
+        partial(_tally_records, patients, PATIENT_SIDE, "patient"),
+        partial(_tally_records, deaths, DEATH_SIDE, "death"),
     )
-    of_deaths = deaths.groupBy(deaths.columns).agg(
-        F.count("*").alias("death_raw"), F.lit(1).alias("death_clean")
+    of_patients = patients.groupBy("mrn").agg(
+        *(F.sum(stage).alias(stage) for stage in ("patient_raw", "patient_clean"))
     )
     of_pairs = pairs_per_patient(patients, deaths).withColumnRenamed("n_pairs", "paired")
     of_candidates = (
-        judge_pairs(candidates)
+        judge_pairs(materialize(find_candidates(patients, deaths, cut)))
         .groupBy("mrn")
         .agg(
             F.count("*").alias("candidates"),
@@ -58,7 +69,7 @@ def funnel(patients: DataFrame, deaths: DataFrame, candidates: DataFrame) -> Dat
     return union_all(
         [
             _stage_totals(of_patients, ["patient_raw", "patient_clean"]),
-            _stage_totals(of_deaths, ["death_raw", "death_clean"], per_patient=False),
+            _stage_totals(deaths, ["death_raw", "death_clean"], per_patient=False),
             _stage_totals(of_pairs, ["paired"]),
             _stage_totals(of_candidates, ["candidates", "best", "matches"]),
         ]

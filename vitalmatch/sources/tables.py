@@ -5,16 +5,16 @@ overwritten, so readers are never disturbed. A table has one writer at a time.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitalmatch.operators.joins import without_keys
+from vitalmatch.operators.joins import attach, union_all, without_keys
 from vitalmatch.sources.filesystem import Location
 
 # After this many appends and merges the next one rewrites the table, to keep reading cheap.
@@ -60,7 +60,7 @@ class Table:
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"no table has been written at {self._root}")
-        return reduce(self._apply, commits[1:], self._scan(commits[0]))
+        return self._scan(commits[0]) if len(commits) == 1 else self._combine(commits)
 
     def replace(
         self, rows: DataFrame, tag: str | None = None, audit: Audit | None = None
@@ -124,12 +124,21 @@ class Table:
             )
             self._record(self._write(change, is_whole=False, key=keys.columns, tag=tag))
 
-    def _apply(self, rows: DataFrame, commit: Commit) -> DataFrame:
-        change = self._scan(commit)
-        if not commit.key:
-            return rows.unionByName(change)
-        kept = without_keys(rows, change.where(_IS_KEY).select(*commit.key))
-        return kept.unionByName(change.where(~F.col(_IS_KEY)).drop(_IS_KEY))
+    def _combine(self, commits: list[Commit]) -> DataFrame:
+        """The commits' rows whose key no later commit deleted, found by a single join."""
+        added, deleted = [], defaultdict(list)
+        for commit in commits:
+            written = self._scan(commit).withColumn("_written", F.lit(commit.number))
+            if commit.key:
+                deleted[tuple(commit.key)].append(written.where(_IS_KEY))
+                written = written.where(~F.col(_IS_KEY)).drop(_IS_KEY)
+            added.append(written)
+        rows = union_all(added)
+        for key, deletions in deleted.items():
+            last = union_all(deletions).groupBy(*key).agg(F.max("_written").alias("_deleted"))
+            marked = attach(rows, last, key, "left")
+            rows = marked.where("_deleted IS NULL OR _deleted <= _written").drop("_deleted")
+        return rows.drop("_written")
 
     def _write(
         self, rows: DataFrame, is_whole: bool, key: Sequence[str], tag: str | None

@@ -93,6 +93,8 @@ def test_updates_bring_back_and_withdraw_matches_that_the_classifier_accepts(spa
     store.update(extracts=read_source(spark, sources, "patient_update"))
     assert (store.candidates.read().count(), store.matches.read().count()) == (0, 0)
     assert [row.ssn for row in store.patients.read().collect()] == ["900-55-6666"]
+    with pytest.raises(ValueError, match="built with cut 30"):
+        LinkageStore(spark, str(tmp_path / "store"), cut=40).update(delivery=run.deaths)
 
 
 def test_each_cleaned_death_is_stored_once(spark, new_deaths_only, land, tmp_path):

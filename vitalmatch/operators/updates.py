@@ -19,6 +19,13 @@ def latest_extracts(extracts: DataFrame) -> DataFrame:
     return with_keys(extracts, latest)
 
 
+def unseen_deaths(delivery: DataFrame, registry: DataFrame) -> DataFrame:
+    """The distinct rows of a cleaned delivery that the registry does not hold yet."""
+    # Only stored rows of a file that was sent again can be equal, so no others are shuffled.
+    resent = with_keys(registry, materialize(delivery.select("filename").distinct()))
+    return without_keys(delivery.distinct(), resent)
+
+
 def registry_changes(registry: DataFrame, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The keys to delete from a death registry and the rows to insert for a cleaned delivery.
 
@@ -30,4 +37,4 @@ def registry_changes(registry: DataFrame, delivery: DataFrame) -> tuple[DataFram
     superseded = materialize(
         judged.where("has_both").select(*DECEDENT, F.lit("N").alias("state_final"))
     )
-    return superseded, without_keys(without_keys(delivery, superseded).distinct(), registry)
+    return superseded, unseen_deaths(without_keys(delivery, superseded), registry)

@@ -10,7 +10,7 @@ from vitalmatch.operators.cleaning import standardize_patients
 from vitalmatch.operators.joins import union_all, with_keys, without_keys
 from vitalmatch.operators.pairing import deaths_in_reach, find_candidates, patients_in_reach
 from vitalmatch.operators.resolution import resolve_matches
-from vitalmatch.operators.updates import as_first_extract, latest_extracts
+from vitalmatch.operators.updates import as_first_extract, latest_extracts, unseen_deaths
 from vitalmatch.session import concurrently
 from vitalmatch.sources.scratch import materialize, scratch_scope
 from vitalmatch.sources.tables import Table
@@ -23,8 +23,8 @@ class LinkageStore:
     update relinks whatever its input names, whether or not the tables already hold it, so
     repeating an update is harmless and completes one that was stopped midway.
 
-    A store must always be opened with the same cut and classifier. Without a classifier, every
-    candidate counts as accepted.
+    Without a classifier, every candidate counts as accepted. After changing the classifier or
+    the cut, rebuild the store.
     """
 
     def __init__(
@@ -35,6 +35,7 @@ class LinkageStore:
         classifier: Classifier | None = None,
     ) -> None:
         self._spark, self._cut, self._classifier = spark, cut, classifier
+        self._tag = f"cut {cut}"
         self.patients = Table(spark, f"{path}/patients")
         self.deaths = Table(spark, f"{path}/deaths")
         self.candidates = Table(spark, f"{path}/candidates")
@@ -50,7 +51,7 @@ class LinkageStore:
 
         def link() -> None:
             found = find_candidates(standardize_patients(raw_patients), deaths, self._cut)
-            self.matches.replace(self._resolve(self.candidates.replace(found)))
+            self.matches.replace(self._resolve(self.candidates.replace(found, self._tag)))
 
         with scratch_scope():
             concurrently(
@@ -67,6 +68,8 @@ class LinkageStore:
         patients are only paired with the delivery, and reconsidered if it reaches them.
         """
         patients, deaths = self.patients.read(), self.deaths.read()
+        if self.candidates.tag != self._tag:
+            raise ValueError(f"the store was built with {self.candidates.tag}, not {self._tag}")
         steps = []
         if extracts is not None:
             all_deaths = deaths if delivery is None else deaths.unionByName(delivery)
@@ -82,7 +85,7 @@ class LinkageStore:
             candidates = union_all(pairs for _, pairs in changes)
             concurrently(
                 self._spark,
-                lambda: self.candidates.merge(affected, candidates),
+                lambda: self.candidates.merge(affected, candidates, self._tag),
                 lambda: self.matches.merge(affected, self._resolve(candidates)),
             )
 
@@ -108,7 +111,7 @@ class LinkageStore:
         cleaned = standardize_patients(patients)
         _, gained = concurrently(
             self._spark,
-            lambda: self.deaths.append(without_keys(delivery.distinct(), deaths)),
+            lambda: self.deaths.append(unseen_deaths(delivery, deaths)),
             lambda: self._pair(patients_in_reach(cleaned, delivery), delivery),
         )
         affected = gained.select("mrn").distinct()

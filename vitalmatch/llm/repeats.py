@@ -9,7 +9,6 @@ also yields overlapping paragraphs of half a passage's length. Their starts are
 """
 
 import string
-import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,7 +37,7 @@ def remove_repeats(
 
     ``removed`` lists the ``start`` and ``end`` of each cut in the original text. A cut takes the
     white space after it along. Units are compared by a 64-bit hash of their words, whatever their
-    case, Unicode form, spacing and enclosing punctuation. Lines of under ``min_line_words`` words
+    case, spacing and enclosing punctuation. Lines of under ``min_line_words`` words
     repeat by chance and stay. Of a run of ``passage_words`` words or more that stood earlier
     anywhere, less than half that many stay at either end; ``None`` compares whole lines only.
 
@@ -124,7 +123,9 @@ def _units(chunk: pa.RecordBatch, min_line_words: int, passage_words: int | None
 
 
 def _locate_words(texts: pa.Array, text_starts: np.ndarray) -> _Words:
-    lines = pc.split_pattern(pc.replace_substring_regex(texts, r"[\t\v\f\r]", " "), "\n")
+    """Both replacements are of one code point by another, so offsets are those of the originals."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[\t\v\f\r]", " ")
+    lines = pc.split_pattern(plain, "\n")
     pieces = pc.split_pattern(lines.flatten(), " ")
     lengths = pc.utf8_length(pieces.flatten()).to_numpy()
     is_word = lengths > 0
@@ -132,15 +133,10 @@ def _locate_words(texts: pa.Array, text_starts: np.ndarray) -> _Words:
     line_of = pc.list_parent_indices(pieces).to_numpy()[is_word]
     text_of = pc.list_parent_indices(lines).to_numpy()[line_of]
     ends = np.minimum(np.append(starts, text_starts[-1])[1:], text_starts[text_of + 1] - 1)
-    hashes = hash_words(pieces.flatten().filter(is_word), _normalise)
+    hashes = hash_words(pc.ascii_trim(pieces.flatten(), string.punctuation))[is_word]
     return _Words(hashes, starts, ends, line_of, text_of)
 
 
-def _normalise(word: str) -> bytes:
-    folded = unicodedata.normalize("NFKC", word).casefold()
-    return (folded.strip(string.punctuation) or folded).encode()
-
-
 def _paragraph_starts(words: _Words, width: int, passage_words: int) -> np.ndarray:
     """The starts of the runs of ``width`` words whose hash is the least in some whole passage."""
     n_words, n_choices = len(words.hashes), passage_words - width + 1

@@ -1,6 +1,6 @@
 """Splitting and hashing the words of many texts at once, inside a task."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,10 +10,12 @@ import xxhash
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+_LONG_WORD_BYTES = 32
+_MASKS = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 
 
 def chunks(
-    batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = 4 << 20
+    batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = 1 << 19
 ) -> Iterator[pa.RecordBatch]:
     """The rows again, in slices that hold about ``n_bytes`` of ``column``. No value is cut."""
     for batch in filter(len, batches):
@@ -31,12 +33,21 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), bounds
 
 
-def hash_words(words: pa.Array, spell: Callable[[str], bytes] = str.encode) -> np.ndarray:
-    """A 64-bit hash of each word as ``spell`` writes it. Each distinct word is hashed once."""
-    encoded = words.dictionary_encode()
-    distinct = map(spell, encoded.dictionary.to_numpy(zero_copy_only=False))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
-    return hashes[encoded.indices.to_numpy()]
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. All words are read together, eight bytes at a time."""
+    words = words.cast(pa.large_binary())
+    offsets = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1, 8 * words.offset)
+    content = words.buffers()[2].to_pybytes() + bytes(8)
+    eights = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+
+    hashes, unread = lengths.astype(np.uint64) * _MULTIPLIER, slice(None)
+    for n_read in range(0, _LONG_WORD_BYTES, 8):
+        eight = eights[starts[unread] + n_read] & _MASKS.take(lengths[unread] - n_read, mode="clip")
+        hashes[unread] = _scramble(hashes[unread] ^ eight)
+        unread = np.flatnonzero(lengths > n_read + 8)
+    hashes[unread] = [xxhash.xxh3_64_intdigest(word) for word in words.take(unread).to_pylist()]
+    return hashes
 
 
 def hash_runs(word_hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -46,3 +57,12 @@ def hash_runs(word_hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     np.cumsum(word_hashes * np.full(n_words, _MULTIPLIER, np.uint64).cumprod(), out=sums[1:])
     shifts = np.full(n_words, _INVERSE, np.uint64).cumprod()
     return ((sums[stops] - sums[starts]) * shifts[starts]).view(np.int64)
+
+
+def _scramble(bits: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64 (Steele et al., 2014), in place."""
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> shift
+        bits *= multiplier
+    bits ^= bits >> 31
+    return bits

@@ -24,8 +24,8 @@ from vitalmatch.llm.sums import sum_over_partitions
 
 UNDETERMINED = "und"
 
-_BUCKET_BITS = 17
-_ORDERS = (2, 3, 4)
+_BUCKET_BITS = 16
+_ORDERS = (2, 4)
 _BLOCK_BYTES = 1 << 16
 _SMOOTHING = 0.01
 # No bit may be surer than this many nats, so that the others can outvote a wrong one.

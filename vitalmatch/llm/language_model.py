@@ -127,7 +127,7 @@ def fit_language_model(
     n_states: int = 8,
     iterations: int = 5,
     max_symbols: int = 1 << 16,
-    segment_tokens: int = 1024,
+    segment_tokens: int = 256,
     seed: int = 0,
     text_col: str = "text",
 ) -> LanguageModel:
@@ -220,7 +220,7 @@ def _expected_counts(segments: DataFrame, chain: HiddenMarkovChain) -> HiddenMar
     symbol = _symbol_type(len(chain.emissions))
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        for chunk in chunks([batch], "symbols", symbol.itemsize << 19):
+        for chunk in chunks([batch], "symbols", symbol.itemsize << 17):
             packed = chunk["symbols"].to_pylist()
             lengths = np.fromiter(map(len, packed), int) // symbol.itemsize
             HiddenMarkovChain(shared.value).add_expected_counts(

@@ -34,7 +34,7 @@ class HiddenMarkovChain:
     ) -> None:
         """Add how often each start, transition and emission is expected given the sequences."""
         _, by_time, steps = _time_major(symbols, lengths)
-        n_symbols, n_states = self.emissions.shape
+        n_states = len(self.transitions)
         beliefs, scales = np.empty((len(symbols), n_states)), np.empty((len(symbols), 1))
         for step, belief, scale in self._forward(by_time, steps):
             beliefs[step], scales[step, 0] = belief, scale
@@ -49,8 +49,8 @@ class HiddenMarkovChain:
 
         counts.start += beliefs[: len(lengths)].sum(axis=0)
         counts.transitions += moves * self.transitions
-        for state in range(n_states):
-            counts.emissions[:, state] += np.bincount(by_time, beliefs[:, state], n_symbols)
+        cells = by_time[:, None] * n_states + np.arange(n_states)
+        np.add.at(counts.emissions.ravel(), cells.ravel(), beliefs.ravel())
 
     def _forward(
         self, by_time: np.ndarray, steps: list[int]

@@ -5,6 +5,7 @@ Every token of the corpus is counted. The most frequent words are symbols of the
 share the symbol *rare*, whose probability they divide by their exact counts plus one. So the
 model that tasks hold has a fixed size, while the vocabulary stays a table that grows with the
 corpus. Only the rare words are joined to that table, which leaves the join without hot keys.
+Words are known by 64-bit hashes throughout.
 """
 
 from collections.abc import Iterator
@@ -12,8 +13,8 @@ from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from vitalmatch.llm.documents import KEY, keyed_texts, text_of, with_results
 from vitalmatch.llm.markov import HiddenMarkovChain
 from vitalmatch.llm.sums import sum_over_partitions
-from vitalmatch.llm.words import chunks, split_words
+from vitalmatch.llm.words import chunks, hash_words, split_words
 from vitalmatch.sources.scratch import (
     materialize,
     materialize_outcome,
@@ -30,10 +31,10 @@ from vitalmatch.sources.scratch import (
 )
 
 _END, _RARE, _FIRST_WORD = range(3)
-# No word is empty, so the vocabulary can list the end mark as the empty word.
-_END_WORD = ""
-_MAX_SYMBOL_BYTES = 64
-_TEXT_BYTES_AT_ONCE = 8 << 20
+# The vocabulary lists the end mark under the hash of the empty word, which no text holds.
+_END_WORD = 0
+_TEXT_BYTES_AT_ONCE = 16 << 20
+_SYMBOLS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class LanguageModel:
     """
 
     chain: HiddenMarkovChain
-    common_words: pa.Array
+    common_words: np.ndarray
     symbol_counts: np.ndarray
     rare_words: DataFrame
     n_rare_words: int
@@ -104,20 +105,21 @@ class LanguageModel:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matrix, common_words, counts = shared.value
+            chain = HiddenMarkovChain(matrix)
             for chunk in chunks(batches, n_bytes=_TEXT_BYTES_AT_ONCE):
-                symbols, bounds, rare = _encode(chunk["text"], common_words)
+                symbols, bounds, rare = _encode(chunk, common_words)
                 lengths, starts = np.diff(bounds), bounds[:-1]
                 results = {
                     "n_tokens": lengths,
                     "n_known": np.add.reduceat(np.sign(counts)[symbols], starts),
                     "log_counts": np.add.reduceat(np.log10(counts + 1)[symbols], starts),
-                    "log_likelihood": HiddenMarkovChain(matrix).log10_likelihoods(symbols, lengths),
+                    "log_likelihood": chain.log10_likelihoods(symbols, lengths),
                     "rare": rare,
                 }
                 yield pa.record_batch({name: chunk[name] for name in KEY} | results)
 
         added = StructType.fromDDL(
-            "n_tokens long, n_known long, log_counts double, log_likelihood double, rare array<string>"
+            "n_tokens long, n_known long, log_counts double, log_likelihood double, rare array<long>"
         )
         return texts.mapInArrow(score, StructType([*texts.select(*KEY).schema, *added]))
 
@@ -140,12 +142,12 @@ def fit_language_model(
     """
     spark, texts = docs.sparkSession, docs.select(text_of(text_col).alias("text"))
     vocabulary = materialize_outcome(spark, lambda: _count_tokens(texts))
-    is_short_word = F.octet_length("word").between(1, _MAX_SYMBOL_BYTES)
-    least_count = _least_count(vocabulary.where(is_short_word), max_symbols - _FIRST_WORD)
-    is_common, is_end = is_short_word & (F.col("count") >= least_count), F.col("word") == _END_WORD
-    is_rare = ~is_common & ~is_end
-    common = vocabulary.where(is_common).toArrow().sort_by("word")
-    common_words = common["word"].combine_chunks()
+    is_end = F.col("word") == _END_WORD
+    is_frequent = F.col("count") >= _least_count(vocabulary.where(~is_end), max_symbols - _FIRST_WORD)
+    is_rare = ~is_end & ~is_frequent
+    common = vocabulary.where(~is_end & is_frequent).toArrow()
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
+    common_words = common["word"].to_numpy()
     *marks, n_rare_words = vocabulary.agg(
         *(F.zeroifnull(F.sum(F.when(kind, F.col("count")))) for kind in (is_end, is_rare)),
         F.count_if(is_rare),
@@ -164,12 +166,12 @@ def fit_language_model(
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, n_bytes=_TEXT_BYTES_AT_ONCE):
-            words, _ = split_words(chunk["text"])
-            ends = pa.repeat(pa.scalar(_END_WORD, words.type), len(chunk))
-            counts = pa.concat_arrays([words, ends]).value_counts()
-            yield pa.record_batch(counts.flatten(), names=["word", "count"])
+            words = [_hashed_words(part)[0] for part in chunks([chunk])]
+            tokens = np.concatenate([*words, np.full(len(chunk), _END_WORD)])
+            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["word", "count"])
 
-    counts = texts.mapInArrow(count, "word string, count long")
+    # The counts are already combined, so Spark need not try to do that again before the shuffle.
+    counts = texts.mapInArrow(count, "word long, count long").repartition("word")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -183,27 +185,38 @@ def _least_count(vocabulary: DataFrame, n_words: int) -> int:
     return 2
 
 
-def _encode(texts: pa.Array, common_words: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def _hashed_words(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    words, bounds = split_words(texts["text"])
+    return hash_words(words).view(np.int64), bounds
+
+
+def _encode(
+    texts: pa.RecordBatch, common_words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The symbols of all texts, the bounds of each text among them, and each one's rare words."""
-    words, bounds = split_words(texts)
-    numbers = pc.index_in(words, common_words).fill_null(_RARE - _FIRST_WORD).to_numpy()
-    symbols = (numbers + _FIRST_WORD).astype(_symbol_type(len(common_words) + _FIRST_WORD))
-    rare_places = np.flatnonzero(symbols == _RARE)
-    rare = pa.ListArray.from_arrays(np.searchsorted(rare_places, bounds), words.take(rare_places))
-    return np.insert(symbols, bounds[1:], _END), bounds + np.arange(len(bounds)), rare
+    numbers, symbol = pd.Index(common_words), _symbol_type(len(common_words) + _FIRST_WORD)
+    symbols, rare = [], []
+    for words, bounds in map(_hashed_words, chunks([texts])):
+        # A word that is not found gets number -1, and so the symbol just before the first word's.
+        found = (numbers.get_indexer(words) + _FIRST_WORD).astype(symbol)
+        places = np.flatnonzero(found == _RARE)
+        symbols.append(np.insert(found, bounds[1:], _END))
+        rare.append(pa.ListArray.from_arrays(np.searchsorted(places, bounds), words[places]))
+    symbols = np.concatenate(symbols)
+    return symbols, np.append(0, np.flatnonzero(symbols == _END) + 1), pa.concat_arrays(rare)
 
 
 def _symbol_type(n_symbols: int) -> np.dtype:
     return np.min_scalar_type(n_symbols - 1)
 
 
-def _segments(texts: DataFrame, common_words: pa.Array, segment_tokens: int) -> DataFrame:
+def _segments(texts: DataFrame, common_words: np.ndarray, segment_tokens: int) -> DataFrame:
     """The training sequences as packed ``symbols``, so that no iteration reads text again."""
     shared = texts.sparkSession.sparkContext.broadcast(common_words)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, n_bytes=_TEXT_BYTES_AT_ONCE):
-            symbols, bounds, _ = _encode(chunk["text"], shared.value)
+            symbols, bounds, _ = _encode(chunk, shared.value)
             packed = [
                 symbols[start : min(start + segment_tokens, stop)].tobytes()
                 for first, stop in pairwise(bounds.tolist())
@@ -215,17 +228,17 @@ def _segments(texts: DataFrame, common_words: pa.Array, segment_tokens: int) ->
 
 
 def _expected_counts(segments: DataFrame, chain: HiddenMarkovChain) -> HiddenMarkovChain:
-    """The expectation step, summed over all partitions."""
-    shared = segments.sparkSession.sparkContext.broadcast(chain.matrix)
-    symbol = _symbol_type(len(chain.emissions))
+    """The expectation step in single precision, summed over all partitions in double."""
+    shared = segments.sparkSession.sparkContext.broadcast(chain.matrix.astype(np.float32))
+    symbol = _symbol_type(chain.emissions.shape[1])
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
-        for chunk in chunks([batch], "symbols", symbol.itemsize << 17):
+        current = HiddenMarkovChain(shared.value)
+        for chunk in chunks([batch], "symbols", symbol.itemsize * _SYMBOLS_AT_ONCE):
             packed = chunk["symbols"].to_pylist()
             lengths = np.fromiter(map(len, packed), int) // symbol.itemsize
-            HiddenMarkovChain(shared.value).add_expected_counts(
-                HiddenMarkovChain(counts), np.frombuffer(b"".join(packed), symbol), lengths
-            )
+            symbols = np.frombuffer(b"".join(packed), symbol)
+            current.add_expected_counts(HiddenMarkovChain(counts), symbols, lengths)
 
     counts = sum_over_partitions(segments, add, chain.matrix.shape)
     shared.destroy()
@@ -234,21 +247,19 @@ def _expected_counts(segments: DataFrame, chain: HiddenMarkovChain) -> HiddenMar
 
 def _most_likely_chain(counts: HiddenMarkovChain, frequencies: np.ndarray) -> HiddenMarkovChain:
     """The maximization step. Each state gets one extra count per symbol, spread as in the corpus."""
-    prior = len(frequencies) * frequencies[:, None]
+    prior = len(frequencies) * frequencies
     return _normalized(counts.start + 0.1, counts.transitions + 0.1, counts.emissions + prior)
 
 
 def _random_chain(frequencies: np.ndarray, n_states: int, seed: int) -> HiddenMarkovChain:
     """States that tend to persist and each favour other words, so that they soon specialize."""
-    noise = np.random.default_rng(seed).lognormal(size=(len(frequencies), n_states))
+    noise = np.random.default_rng(seed).lognormal(size=(n_states, len(frequencies)))
     transitions = np.ones((n_states, n_states)) + 20 * n_states * np.eye(n_states)
-    return _normalized(np.ones((1, n_states)), transitions, frequencies[:, None] * noise)
+    return _normalized(np.ones((n_states, 1)), transitions, frequencies * noise)
 
 
 def _normalized(
     start: np.ndarray, transitions: np.ndarray, emissions: np.ndarray
 ) -> HiddenMarkovChain:
-    moves = np.vstack([start, transitions])
-    return HiddenMarkovChain(
-        np.vstack([moves / moves.sum(axis=1, keepdims=True), emissions / emissions.sum(axis=0)])
-    )
+    by_state = (each / each.sum(axis=1, keepdims=True) for each in (transitions, emissions))
+    return HiddenMarkovChain(np.hstack([start / start.sum(), *by_state]))

@@ -5,27 +5,28 @@ longest first, so that each time step is a single matrix product over all that a
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
 
 class HiddenMarkovChain:
-    """A view of one matrix with a column per state: the start row, transitions, then emissions.
+    """A view of one matrix with a row per state: its start, its transitions, then its emissions.
 
-    ``transitions[i, j]`` is for going from state ``i`` to ``j``, and ``emissions[s, i]`` for symbol
+    ``transitions[i, j]`` is for going from state ``i`` to ``j``, and ``emissions[i, s]`` for symbol
     ``s`` in state ``i``. Probabilities and expected counts both have this layout.
     """
 
     def __init__(self, matrix: np.ndarray) -> None:
         self.matrix = matrix
-        self.start, self.transitions, self.emissions = np.split(matrix, [1, 1 + matrix.shape[1]])
+        self.start, self.transitions, self.emissions = np.hsplit(matrix, [1, 1 + len(matrix)])
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
         places, by_time, steps = _time_major(symbols, lengths)
         scales = np.empty(len(symbols))
-        for step, _, scale in self._forward(by_time, steps):
+        for step, *_, scale in self._forward(by_time, steps):
             scales[step] = scale
         return np.add.reduceat(np.log10(scales)[places], np.cumsum(lengths) - lengths)
 
@@ -34,36 +35,35 @@ class HiddenMarkovChain:
     ) -> None:
         """Add how often each start, transition and emission is expected given the sequences."""
         _, by_time, steps = _time_major(symbols, lengths)
-        n_states = len(self.transitions)
-        beliefs, scales = np.empty((len(symbols), n_states)), np.empty((len(symbols), 1))
-        for step, belief, scale in self._forward(by_time, steps):
-            beliefs[step], scales[step, 0] = belief, scale
+        n_states = len(self.matrix)
+        posteriors, moves = np.empty((n_states, len(symbols))), np.zeros((n_states, n_states))
+        ahead = np.empty((n_states, 0), self.matrix.dtype)
+        for step, belief, emitted, scale in reversed(list(self._forward(by_time, steps))):
+            continuing, backward = np.s_[:, : ahead.shape[1]], self.transitions @ ahead
+            moves += belief[continuing] @ ahead.T
+            belief[continuing] *= backward
+            emitted[continuing] *= backward
+            posteriors[:, step], ahead = belief, emitted * (1 / scale)
 
-        ahead, moves = np.empty((0, n_states)), np.zeros((n_states, n_states))
-        for stop, first in pairwise(reversed(steps)):
-            continuing, backward = slice(first, first + len(ahead)), ahead @ self.transitions.T
-            moves += beliefs[continuing].T @ ahead
-            beliefs[continuing] *= backward
-            ahead = self.emissions.take(by_time[first:stop], axis=0) / scales[first:stop]
-            ahead[: len(backward)] *= backward
-
-        counts.start += beliefs[: len(lengths)].sum(axis=0)
+        counts.start += posteriors[:, : len(lengths)].sum(axis=1, keepdims=True)
         counts.transitions += moves * self.transitions
-        cells = by_time[:, None] * n_states + np.arange(n_states)
-        np.add.at(counts.emissions.ravel(), cells.ravel(), beliefs.ravel())
+        for of_state, weights in zip(counts.emissions, posteriors):
+            of_state += np.bincount(by_time, weights, len(of_state))
 
-    def _forward(
-        self, by_time: np.ndarray, steps: list[int]
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For each time: its symbols' places, the states' beliefs and the symbols' probabilities."""
-        predicted, ones = self.start, np.ones(self.matrix.shape[1])
+    def _forward(self, by_time: np.ndarray, steps: list[int]) -> Iterator[tuple]:
+        """Per time: its places, the beliefs, and its symbols' probabilities by state and in all."""
+        predicted = self.start
         for first, stop in pairwise(steps):
-            belief = self.emissions.take(by_time[first:stop], axis=0)
-            belief *= predicted[: stop - first]
-            scale = belief @ ones
-            belief /= scale[:, None]
-            yield slice(first, stop), belief, scale
-            predicted = belief @ self.transitions
+            emitted = self._by_symbol.take(by_time[first:stop], axis=0).T.copy()
+            belief = emitted * predicted[:, : stop - first]
+            scale = belief.sum(axis=0)
+            belief *= 1 / scale
+            predicted = self.transitions.T @ belief
+            yield slice(first, stop), belief, emitted, scale
+
+    @cached_property
+    def _by_symbol(self) -> np.ndarray:
+        return self.emissions.T.copy()
 
 
 def _time_major(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:

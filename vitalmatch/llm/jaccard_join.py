@@ -34,6 +34,8 @@ from vitalmatch.sources.scratch import materialize, materialize_outcome
 
 # A set takes up at least this many shingles of a tile, which bounds the sets per tile as well.
 _LEAST_WEIGHT = 256
+# Up to this many 8-byte keys are broadcast to pick out texts; with more, all texts are shuffled.
+_MAX_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,11 @@ class JaccardJoin:
             .where(F.col("size") - F.zeroifnull("n_private") >= _least_overlap(self._ratio))
             .select("first.id", "first.version", "n_copies")
         )
-        chosen = attach(texts, materialize(unproven), KEY).dropDuplicates(list(KEY))
+        unproven = materialize(unproven)
+        if unproven.count() <= _MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(unproven.select(F.xxhash64(*KEY).alias("wanted")))
+            texts = texts.join(wanted, F.xxhash64(*KEY) == F.col("wanted"), "left_semi")
+        chosen = attach(texts, unproven, KEY).dropDuplicates(list(KEY))
         return materialize(self._shingled(chosen.drop(*KEY), share=1))
 
     def _ordered(self, sets: DataFrame) -> DataFrame:

@@ -154,27 +154,33 @@ def _fit_view(
     if not (n_bad and n_good):
         return View(name, None, 0.0, prior)
     classifier = LogisticRegression(
-        featuresCol=name, regParam=1 / (n_bad + n_good), standardization=False, maxIter=30
+        featuresCol=name, regParam=1 / (n_bad + n_good), standardization=False, maxIter=20
     ).fit(lessons)
     margins = View(name, classifier, 1.0, 0.0).with_log_odds(rows.where("calibrates"), "margin")
-    slope, offset = _platt_scaling(materialize(margins.select("margin", "label")))
+    slope, offset = _platt_scaling(margins)
     if slope <= 0:
         return View(name, None, 0.0, prior, n_pseudo)
     return View(name, classifier, slope, offset, n_pseudo)
 
 
 def _platt_scaling(margins: DataFrame) -> tuple[float, float]:
-    """Slope and offset from margins to log odds (Platt, 1999); no change unless both labels occur."""
-    n_bad, n_good = _class_sizes(margins)
+    """Slope and offset from margins to log odds (Platt, 1999); no change without both labels.
+
+    The line is fitted to a histogram of all margins, which has at most 2,002 cells.
+    """
+    cell = F.round(F.least(F.greatest("margin", F.lit(-10)), F.lit(10)) * 50) / 50
+    cells = sorted(margins.groupBy(cell, "label").count().collect())
+    margin, label, count = np.array(cells).reshape(-1, 3).T
+    n_bad, n_good = count @ (1 - label), count @ label
     if not (n_bad and n_good):
         return 1.0, 0.0
-    target = F.when(F.col("label") == 1, (n_good + 1) / (n_good + 2)).otherwise(1 / (n_bad + 2))
-    soft_labels = margins.select(
-        array_to_vector(F.array("margin")).alias("features"),
-        F.posexplode(F.array(1 - target, target)).alias("label", "weight"),
-    )
-    line = LogisticRegression(weightCol="weight", maxIter=20, tol=1e-4).fit(soft_labels)
-    return float(line.coefficients[0]), line.intercept
+    target = np.where(label, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
+    design, line = np.column_stack([margin, np.ones(len(margin))]), np.zeros(2)
+    # Steps against the greatest curvature that the loss can have never overshoot.
+    step = np.linalg.pinv(design.T * count @ design / 4) @ design.T * count
+    for _ in range(1_000):
+        line += step @ (target - (1 + np.tanh(design @ line / 2)) / 2)
+    return tuple(line.tolist())
 
 
 def _class_sizes(rows: DataFrame, *more: Column) -> tuple[int, ...]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitalmatch.llm.documents import KEY, keyed_texts, with_results
 from vitalmatch.llm.spans import merged_spans, replace_spans
+from vitalmatch.operators.joins import attach
 from vitalmatch.sources.scratch import materialize, materialize_outcome
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -106,21 +107,23 @@ class PersonalDataFinder:
     def _trusted(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
         """Each trusted ``instance`` with its ``confidence``, which is 1 for a seed."""
         trusted = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)))
+        is_confident = (F.col("support") >= self.min_support) & (F.col("share") >= self.min_confidence)
+        before = None
         for _ in range(self.rounds):
-            support = F.sum("confidence")
-            confident = materialize(
+            if (total := trusted.groupBy().sum("confidence").first()[0]) == before:
+                break
+            confident = (
                 edges.join(trusted, "instance", "left")
                 .groupBy("pattern")
-                .agg(support.alias("support"), (support / (F.count("*") + 1)).alias("share"))
-                .where((F.col("support") >= self.min_support) & (F.col("share") >= self.min_confidence))
+                .agg(F.sum("confidence"), F.sum("confidence") / (F.count("*") + 1))
+                .toDF("pattern", "support", "share")
+                .where(is_confident)
                 # Multiples of a power of two add up exactly, in whatever order Spark sums them.
                 .select("pattern", (F.floor(F.col("share") * 1024) / 1024).alias("confidence"))
             )
-            if confident.isEmpty():
-                break
-            extracted = edges.join(confident, "pattern").select("instance", "confidence")
-            best = F.max("confidence").alias("confidence")
-            trusted = materialize(trusted.union(extracted).groupBy("instance").agg(best))
+            extracted = attach(edges, confident, ["pattern"]).select("instance", "confidence")
+            best = trusted.union(extracted).groupBy("instance").agg(F.max("confidence"))
+            trusted, before = materialize(best.toDF("instance", "confidence")), total
         return trusted
 
     def _mentions(self, texts: DataFrame) -> DataFrame:

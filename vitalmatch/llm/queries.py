@@ -33,9 +33,15 @@ def read_table(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
     return spark.read.parquet(source_path(sources, table))
 
 
-def balanced_mixture(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Plan equal tokens for each language, as learned from the documents that were reviewed."""
-    reviewed = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
+def balanced_mixture(docs: DataFrame, labels: DataFrame, max_examples: int = 1_000_000) -> DataFrame:
+    """Plan equal tokens for each language, as learned from the documents that were reviewed.
+
+    Of more than ``max_examples`` reviewed documents, about that many are drawn to learn from. This
+    bounds the ids that are broadcast to pick them out, so that no text is shuffled for training.
+    """
+    ids = labels.select("doc_id").distinct()
+    drawn = ids.where(F.pmod(F.xxhash64("doc_id"), max(ids.count(), 1)) < max_examples)
+    reviewed = docs.join(F.broadcast(drawn), "doc_id", "left_semi")
     return plan_mixture(docs, fit_domain_classifier(reviewed, domain_col="lang"))
 
 

@@ -34,7 +34,8 @@ def with_results(docs: DataFrame, results: DataFrame, id_col: str, text_col: str
         F.struct(*KEY).alias(key), F.struct(*results.drop(*KEY).columns).alias(result)
     )
     keyed = docs.withColumn(key, F.struct(*_key(id_col, text_col)))
-    return _unpack(keyed.join(packed, key, "left").drop(key), result)
+    # Results grow with the corpus and pack tightly, so they are not broadcast on their file size.
+    return _unpack(keyed.join(packed.hint("merge"), key, "left").drop(key), result)
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:

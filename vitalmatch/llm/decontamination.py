@@ -143,8 +143,8 @@ def _combine(parts: Sequence[dict]) -> tuple:
     spans = [span for part in parts for span in part["hit_spans"]]
     starts = {span["first_word"]: span["start"] for span in spans}
     ends = {span["end_word"]: span["end"] for span in spans}
-    bounds = np.array([(span["first_word"], span["end_word"]) for span in spans], int).reshape(-1, 2)
-    runs = np.column_stack(merge_intervals(*bounds.T)).tolist()
+    bounds = (np.array([span[name] for span in spans], int) for name in ("first_word", "end_word"))
+    runs = np.column_stack(merge_intervals(*bounds)).tolist()
     return (
         parts[0]["n_words"],
         sum(end - first for first, end in runs),

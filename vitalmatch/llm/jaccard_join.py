@@ -90,7 +90,7 @@ class JaccardJoin:
         return materialize_outcome(docs.sparkSession, steps)
 
     def _shingled(self, texts: DataFrame, share: float) -> DataFrame:
-        """Replace ``text`` by ``set_id``, ``size`` and the shingles in a share of the hash range."""
+        """Replace ``text`` by ``set_id``, ``size`` and the shingles in a share of all hashes."""
         width, highest = self.shingle_words, min(int(share * 2**64) - 2**63, 2**63 - 1)
 
         def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +212,8 @@ class JaccardJoin:
 
         def places(is_dealt: Column, count: str) -> Column:
             one = F.array(F.pmod("set_id", count))
-            return F.explode(F.when(is_dealt, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+            every = F.sequence(F.lit(0), F.col(count) - 1)
+            return F.explode(F.when(is_dealt, one).otherwise(every))
 
         tiles = (
             attach(seats, grids, ["cell"])

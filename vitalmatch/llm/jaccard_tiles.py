@@ -59,7 +59,8 @@ def _linked(hosts: _Side, visitors: _Side, threshold: Fraction) -> np.ndarray:
         for host in np.flatnonzero(hosts.groups == group):
             larger = members & ((visitors.sizes > size) | (visitors.ids > hosts.ids[host]))
             common = np.bitwise_count(visitor_bits[larger] & host_bits[host]).sum(1, np.int64)
-            linked[host, larger] = common * below >= (size + visitors.sizes[larger] - common) * above
+            either = size + visitors.sizes[larger] - common
+            linked[host, larger] = common * below >= either * above
     return linked
 
 

@@ -74,7 +74,8 @@ def fit_language_identifier(
     examples = labelled.select(
         F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
     ).where("lang IS NOT NULL")
-    languages = sorted(row.lang for row in examples.select("lang").distinct().take(max_languages + 1))
+    named = examples.select("lang").distinct().take(max_languages + 1)
+    languages = sorted(row.lang for row in named)
     if len(languages) > max_languages:
         raise ValueError(f"{lang_col} names more than max_languages={max_languages} languages")
     codewords, numbers = codebook(len(languages)), {name: n for n, name in enumerate(languages)}

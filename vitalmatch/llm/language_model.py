@@ -119,7 +119,8 @@ class LanguageModel:
                 yield pa.record_batch({name: chunk[name] for name in KEY} | results)
 
         added = StructType.fromDDL(
-            "n_tokens long, n_known long, log_counts double, log_likelihood double, rare array<long>"
+            "n_tokens long, n_known long, log_counts double, "
+            "log_likelihood double, rare array<long>"
         )
         return texts.mapInArrow(score, StructType([*texts.select(*KEY).schema, *added]))
 
@@ -143,7 +144,8 @@ def fit_language_model(
     spark, texts = docs.sparkSession, docs.select(text_of(text_col).alias("text"))
     vocabulary = materialize_outcome(spark, lambda: _count_tokens(texts))
     is_end = F.col("word") == _END_WORD
-    is_frequent = F.col("count") >= _least_count(vocabulary.where(~is_end), max_symbols - _FIRST_WORD)
+    least_count = _least_count(vocabulary.where(~is_end), max_symbols - _FIRST_WORD)
+    is_frequent = F.col("count") >= least_count
     is_rare = ~is_end & ~is_frequent
     common = vocabulary.where(~is_end & is_frequent).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
@@ -246,7 +248,7 @@ def _expected_counts(segments: DataFrame, chain: HiddenMarkovChain) -> HiddenMar
 
 
 def _most_likely_chain(counts: HiddenMarkovChain, frequencies: np.ndarray) -> HiddenMarkovChain:
-    """The maximization step. Each state gets one extra count per symbol, spread as in the corpus."""
+    """The maximization step. A state gets one more count per symbol, spread as in the corpus."""
     prior = len(frequencies) * frequencies
     return _normalized(counts.start + 0.1, counts.transitions + 0.1, counts.emissions + prior)
 

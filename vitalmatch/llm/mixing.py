@@ -2,8 +2,8 @@
 
 A naive Bayes classifier, fitted to a labelled table, gives each document ``i`` a posterior
 ``p[i, d]`` for each domain ``d``. Sampling it at ``rate[i]`` is then expected to yield
-``total[d] = sum(rate[i] * n_tokens[i] * p[i, d])`` tokens of that domain. Projected gradient descent
-finds the nonnegative rates that bring these totals closest to the targets in least squares.
+``total[d] = sum(rate[i] * n_tokens[i] * p[i, d])`` tokens of that domain. Projected gradient
+descent finds the nonnegative rates that bring these totals closest to the targets in least squares.
 
 Everything here is DataFrame functions. The rates stay distributed: a step collects one number per
 domain, and nothing is ever grouped by domain or source alone.
@@ -52,7 +52,9 @@ class DomainClassifier:
         )
         damping = F.col("n_rows") * F.sqrt(F.greatest("n_tokens", F.lit(1)))
         logits = F.zip_with(
-            "sums", _doubles(self.log_priors), lambda total, prior: F.zeroifnull(total) / damping + prior
+            "sums",
+            _doubles(self.log_priors),
+            lambda total, prior: F.zeroifnull(total) / damping + prior,
         )
         odds = F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
         posteriors = F.transform("odds", lambda each: each / _total(F.col("odds")))

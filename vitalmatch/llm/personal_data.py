@@ -67,7 +67,8 @@ class PersonalDataFinder:
         def steps() -> DataFrame:
             span = F.struct(_kind_name().alias("kind"), "start", "end", "confidence")
             in_order = F.sort_array(F.collect_list(F.struct("start", "kind", span.alias("span"))))
-            return self._spans(docs, known).groupBy(*KEY).agg(in_order["span"].alias("personal_data"))
+            spans = self._spans(docs, known)
+            return spans.groupBy(*KEY).agg(in_order["span"].alias("personal_data"))
 
         found = materialize_outcome(docs.sparkSession, steps)
         marked = with_results(docs, found, self.id_col, self.text_col)
@@ -107,7 +108,8 @@ class PersonalDataFinder:
     def _trusted(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
         """Each trusted ``instance`` with its ``confidence``, which is 1 for a seed."""
         trusted = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)))
-        is_confident = (F.col("support") >= self.min_support) & (F.col("share") >= self.min_confidence)
+        is_supported = F.col("support") >= self.min_support
+        is_confident = is_supported & (F.col("share") >= self.min_confidence)
         before = None
         for _ in range(self.rounds):
             if (total := trusted.groupBy().sum("confidence").first()[0]) == before:

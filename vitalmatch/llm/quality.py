@@ -82,7 +82,8 @@ class QualityModel:
         quality 0. Each row is scored by itself on its whole text, without a shuffle.
         """
         has_words = text_of(self.text_col).rlike(r"\S").alias("has_words")
-        rows = _views(docs, self.text_col, self.metadata_cols, F.struct("*").alias("doc"), has_words)
+        whole_row = F.struct("*").alias("doc")
+        rows = _views(docs, self.text_col, self.metadata_cols, whole_row, has_words)
         rows = self.metadata.with_log_odds(self.content.with_log_odds(rows, "by_text"), "by_page")
         combined = _probability(F.col("by_text") + F.col("by_page") - self.prior)
         quality = F.when(F.col("has_words"), combined).otherwise(0.0)
@@ -184,7 +185,8 @@ def _platt_scaling(margins: DataFrame) -> tuple[float, float]:
 
 
 def _class_sizes(rows: DataFrame, *more: Column) -> tuple[int, ...]:
-    return tuple(rows.agg(*(F.count_if(F.col("label") == label) for label in (0, 1)), *more).first())
+    sizes = (F.count_if(F.col("label") == label) for label in (0, 1))
+    return tuple(rows.agg(*sizes, *more).first())
 
 
 def _probability(log_odds: Column) -> Column:

@@ -33,7 +33,9 @@ def read_table(spark: SparkSession, sources: Sources, table: str) -> DataFrame:
     return spark.read.parquet(source_path(sources, table))
 
 
-def balanced_mixture(docs: DataFrame, labels: DataFrame, max_examples: int = 1_000_000) -> DataFrame:
+def balanced_mixture(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 1_000_000
+) -> DataFrame:
     """Plan equal tokens for each language, as learned from the documents that were reviewed.
 
     Of more than ``max_examples`` reviewed documents, about that many are drawn to learn from. This

@@ -110,7 +110,8 @@ def _units(chunk: pa.RecordBatch, min_line_words: int, passage_words: int | None
     beyond = np.maximum(starts, ends[is_first][np.cumsum(is_first) - 1])
     repeat_starts, repeat_ends = merge_intervals(beyond[beyond < ends], ends[beyond < ends])
 
-    starts, ends = np.append(starts[is_first], repeat_starts), np.append(ends[is_first], repeat_ends)
+    starts = np.append(starts[is_first], repeat_starts)
+    ends = np.append(ends[is_first], repeat_ends)
     owners = np.searchsorted(text_starts, starts, side="right") - 1
     without_digest = pa.nulls(len(repeat_starts), pa.int64())
     return (

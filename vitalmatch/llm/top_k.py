@@ -95,7 +95,8 @@ class SortedLists:
             new_rows = np.flatnonzero(unseen & seen)
             new_scores = self.vectors.take(new_rows, axis=0) @ query
             contends = new_scores >= scores[-1] if len(rows) == k else slice(None)
-            rows, scores = np.append(rows, new_rows[contends]), np.append(scores, new_scores[contends])
+            rows = np.append(rows, new_rows[contends])
+            scores = np.append(scores, new_scores[contends])
             best = np.lexsort((rows, -scores))[:k]
             rows, scores = rows[best], scores[best]
             # An unseen row that merely equals the kth score could still win the tie.

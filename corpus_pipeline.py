@@ -71,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to ``documents``, each written as Parquet to the shared folder and reread."""
+    """Apply ``STAGES`` to ``documents``, each stored as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))

@@ -80,16 +80,22 @@ def job_on(run_job, request, job):
     return partial(run_job, request.function, job)
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of realistic tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Realistic source tables of about 12,000 patient rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny() -> str:
     """Realistic source tables of about 1,200 patient rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""The tree arithmetic against brute force, and the sharded fit against its promises."""
+"""The tree arithmetic against brute force, and the fit on Spark against its promises."""
 
 import random
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.compare import pairwise_auroc
 from vitalmatch.columns import FEATURES, LABEL
-from vitalmatch.model.boosting import fit_forests
+from vitalmatch.model import boosting
+from vitalmatch.model.boosting import TASK_KINDS_SETTING, fit_forests
 from vitalmatch.model.classifier import MatchClassifier
 from vitalmatch.model.labels import NotEnoughLabels
 from vitalmatch.model.splits import with_equal_weights
-from vitalmatch.model.trees import Forest, Shard
+from vitalmatch.model.trees import Bins, Residuals, boost
 from vitalmatch.plans import training
 from vitalmatch.sources.scratch import materialize
 
@@ -32,10 +33,25 @@ def random_rows(n_rows):
     return features, lot.integers(0, 2, n_rows), lot.uniform(0.5, 2, n_rows)
 
 
+def one_tree(features, label, weight, max_leaves):
+    bins = Bins([range(-3, 9)] * 4)
+    return boost(Residuals(features, label, weight, bins), bins, 1, max_leaves)
+
+
+def numbered_rows(spark, n_rows, label):
+    """Rows whose features are all alike, in twenty partitions."""
+    return spark.range(n_rows, numPartitions=20).select(
+        F.lit(1).alias("batch"),
+        F.col("id").alias("row_id"),
+        label.cast("int").alias(LABEL),
+        *(F.lit(5).alias(name) for name in FEATURES),
+    )
+
+
 def test_every_split_is_the_best_one_for_its_node():
     features, label, weight = random_rows(400)
-    tree = Forest.blank(1, 8)
-    leaves = Shard(features, label, weight, tree[:0]).grow(tree.feature[0], tree.threshold[0], 8)
+    tree = one_tree(features, label, weight, 8)
+    (leaves,) = tree.leaves(features)
     residual, curvature = weight * (label - 0.5), weight / 4
 
     def merit(rows, feature, threshold):
@@ -49,54 +65,66 @@ def test_every_split_is_the_best_one_for_its_node():
         rows = (leaves + 8) >> (4 - node.bit_length()) == node
         best = max(merit(rows, f, t) for f in range(4) for t in range(-4, 9))
         assert merit(rows, tree.feature[0, node], tree.threshold[0, node]) == pytest.approx(best)
-    assert (tree.leaves(features)[0] == leaves).all()
+    steps = 0.1 * np.bincount(leaves, residual, 8) / (np.bincount(leaves, curvature, 8) + 1)
+    assert tree.value[0] == pytest.approx(steps, abs=1e-5)
 
 
 @pytest.mark.parametrize("max_leaves", [2, 4, 12, 20])
 def test_a_tree_has_as_many_leaves_as_allowed(max_leaves):
-    tree = Forest.blank(1, max_leaves)
-    shard = Shard(*random_rows(5_000), tree[:0])
-    assert len(set(shard.grow(tree.feature[0], tree.threshold[0], max_leaves))) == max_leaves
+    rows = random_rows(5_000)
+    assert len(np.unique(one_tree(*rows, max_leaves).leaves(rows[0]))) == max_leaves
 
 
-def test_a_feature_with_many_values_is_binned():
-    values = np.arange(2_000.0)[:, None]
-    tree = Forest.blank(1, 2)
-    shard = Shard(values, values[:, 0] > 700, np.ones(2_000), tree[:0])
-    shard.grow(tree.feature[0], tree.threshold[0], 2)
+def test_a_feature_with_many_values_is_binned(spark):
+    rows = numbered_rows(spark, 2_000, F.col("id") > 700).withColumn("dob_dist", F.col("row_id"))
+    (tree,) = fit_forests(with_equal_weights(rows), leaf_limits=[2], n_trees=1).values()
     assert tree.threshold[0, 1] == pytest.approx(700, abs=8)
 
 
 def test_a_fit_depends_neither_on_storage_nor_on_later_trees(labelled):
     rows = with_equal_weights(labelled)
-    (short,) = fit_forests(rows, n_trees=50, shard_rows=700).values()
-    (long,) = fit_forests(rows.repartition(7), n_trees=60, shard_rows=700).values()
+    (short,) = fit_forests(rows, n_trees=50).values()
+    (long,) = fit_forests(rows.repartition(7), n_trees=60).values()
     np.testing.assert_equal(vars(short), vars(long[:50]))
 
 
-def test_many_shards_fit_as_well_as_few(labelled):
-    is_held_out = F.col("row_id") % 4 == 0
+def test_histograms_summed_over_partitions_give_the_same_models(labelled, settings, monkeypatch):
+    rows = labelled.withColumns({"half": F.abs(F.col("row_id") % 2), "weight": F.lit(1 / 3)})
+    side_by_side = fit_forests(rows, ["half"], [2, 6], n_trees=3)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.delattr(boosting, "boost")
+    settings({TASK_KINDS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    level_by_level = fit_forests(rows, ["half"], [2, 6], n_trees=3)
+    assert len(side_by_side) == 4
+    for name, forest in side_by_side.items():
+        np.testing.assert_equal(vars(level_by_level[name]), vars(forest))
 
-    def held_out_auroc(shard_rows):
-        rows = with_equal_weights(labelled.where(~is_held_out))
-        (forest,) = fit_forests(rows, shard_rows=shard_rows).values()
-        scored = MatchClassifier(forest).classify(labelled.where(is_held_out))
-        return pairwise_auroc(scored.select(LABEL, "probability").collect())
 
-    telling = labelled.where(is_held_out).select(LABEL, "dob_score").fillna(0)
-    best_possible = pairwise_auroc(telling.collect())
-    assert min(held_out_auroc(10_000), held_out_auroc(200)) > best_possible - 0.03
+def test_a_signal_that_the_first_partitions_lack_is_learned(spark):
+    rows = numbered_rows(spark, 4_000, F.col("id") % 2)
+    rows = rows.withColumn("dob_dist", F.when(F.col("row_id") >= 600, F.col(LABEL)).otherwise(5))
+    scored = MatchClassifier.fit(rows).classify(rows).select(LABEL, "probability")
+    assert pairwise_auroc(scored.collect()) > 0.98
+
+
+def test_twenty_rows_are_fitted_at_least_as_well_as_the_score_ranks_them(spark, tiny):
+    rows = training.training_set(spark, tiny).where("batch = 1 AND row_id <= 20")
+    scored = MatchClassifier.fit(rows).classify(rows).collect()
+    by_model = pairwise_auroc((row[LABEL], row.probability) for row in scored)
+    assert by_model >= pairwise_auroc((row[LABEL], row.wms) for row in scored)
+
+
+def test_held_out_rows_are_ranked_about_as_well_as_is_possible(labelled):
+    is_held_out = F.col("row_id") % 4 == 0
+    (forest,) = fit_forests(with_equal_weights(labelled.where(~is_held_out))).values()
+    scored = MatchClassifier(forest).classify(labelled.where(is_held_out)).fillna(0).collect()
+    best_possible = pairwise_auroc((row[LABEL], row.dob_score) for row in scored)
+    assert pairwise_auroc((row[LABEL], row.probability) for row in scored) > best_possible - 0.03
 
 
 def test_missing_differs_from_zero_and_classes_count_equally(spark):
     # One row in ten is a match. In a quarter of the rows, null or 0 gives the label away.
-    number = F.col("id")
-    rows = spark.range(2_000).select(
-        F.lit(1).alias("batch"),
-        number.alias("row_id"),
-        (F.floor(number / 4) % 10 == 0).cast("int").alias(LABEL),
-        *(F.lit(5).alias(name) for name in FEATURES),
-    )
+    rows = numbered_rows(spark, 2_000, F.floor(F.col("id") / 4) % 10 == 0)
     telling = F.when(F.col(LABEL) == 0, 0)
     rows = rows.withColumn("zip_dist", F.when(F.col("row_id") % 4 == 0, telling).otherwise(5))
     scored = MatchClassifier.fit(rows).classify(rows)

@@ -1,17 +1,17 @@
-"""Gradient boosting over sharded rows, fitting many models in the same few Spark passes.
+"""Gradient boosting on histograms, in which every labelled row counts in every split.
 
-Tuning asks for about two hundred fits. Spark ML's ``GBTClassifier`` runs a job per tree level
-of each, which comes to 200,000 jobs; here all fits share one job per 50 trees.
+Spark first combines the rows that have equal features into weighted *kinds*. The features are small
+integers, so kinds are far fewer than rows. A split is then chosen from histograms over all kinds:
 
-The rows are hashed into shards of bounded size, in which rows with equal features are combined.
-In each pass one shard, taken in turn, chooses the splits of the next trees, as in stochastic
-gradient boosting (Friedman, 2002). In the following pass every shard fits those trees' leaves to
-its own rows, and Spark pools the results. Every row thus weighs on every tree, while no task
-holds more than one shard.
+* In general, each partition sums its own kinds and Spark adds up the sums. That is one job per
+  tree level, which all models of an experiment share.
+* If no model has more kinds than ``TASK_KINDS_SETTING`` allows, each model is given to one task
+  instead. The models of an experiment then grow side by side in a single job.
+
+The sums are exact, so both ways give the same model, however the rows are divided.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,9 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalmatch.columns import FEATURES, LABEL, LABELLED_ROW
-from vitalmatch.model.splits import SEED
-from vitalmatch.model.trees import Forest, Shard
+from vitalmatch.columns import FEATURES, LABEL
+from vitalmatch.model.trees import Bins, Forest, Residuals, boost, split_level
 from vitalmatch.operators.summaries import for_each
 from vitalmatch.sources.scratch import materialize, scratch_scope
 
@@ -29,10 +28,13 @@ from vitalmatch.sources.scratch import materialize, scratch_scope
 N_TREES = 150
 MAX_LEAVES = 20
 
-TREES_PER_PASS = 50
-SHARD_ROWS = 250_000
-# Small label sets are sharded too, so that they are fitted the same way as large ones.
-MIN_SHARDS = 2
+# The session setting for the most kinds that one task may hold, and its default.
+TASK_KINDS_SETTING = "spark.vitalmatch.boosting.taskKinds"
+TASK_KINDS = 250_000
+
+# Features are rounded up to this many binary digits: exact up to 128, and few bins at any size.
+_SIGNIFICANT_BITS = 7
+_TREES_PER_CHECKPOINT = 10
 
 # Fitted models by the values that name their training subset, followed by their leaf limit.
 Forests = Mapping[tuple, Forest]
@@ -41,92 +43,105 @@ Forests = Mapping[tuple, Forest]
 def fit_forests(
     rows: DataFrame,
     by: Sequence[str] = (),
-    leaf_limits: Sequence[int] = (MAX_LEAVES,),
+    leaf_limits: Sequence[int] | Column = (MAX_LEAVES,),
     n_trees: int = N_TREES,
-    shard_rows: int = SHARD_ROWS,
-    seed: int = SEED,
 ) -> Forests:
     """Fit one model per subset of the rows and leaf limit.
 
     Args:
         rows: Training rows with a ``weight``, repeated for each subset that they belong to.
         by: Integer columns that name the subset, such as the held-out fold.
-        leaf_limits: The most leaves per tree, for each model of a subset.
+        leaf_limits: The most leaves per tree for each model of a subset, or an expression of the
+            ``by`` columns that gives each subset its only one.
         n_trees: Trees per model. The first ``n`` of them are the model fitted with ``n``.
-        shard_rows: About the most rows that one task receives.
-        seed: Decides which rows share a shard.
     """
-    sizes = {subset[:-1]: subset[-1] for subset in rows.groupBy(*by).count().collect()}
-    n_shards = max(MIN_SHARDS, math.ceil(max(sizes.values(), default=0) / shard_rows))
-    forests = {
-        (*subset, max_leaves): Forest.blank(n_trees, max_leaves)
-        for subset in sizes
-        for max_leaves in leaf_limits
-    }
+    task_kinds = int(rows.sparkSession.conf.get(TASK_KINDS_SETTING, str(TASK_KINDS)))
+    limit = leaf_limits if isinstance(leaf_limits, Column) else for_each(leaf_limits)
     model = [*by, "max_leaves"]
-    shard = F.pmod(F.xxhash64(*LABELLED_ROW, F.lit(seed)), F.lit(n_shards)).alias("shard")
-    # Naming the number of partitions keeps Spark from merging these small but slow groups.
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_shards, min(2 * n_shards * len(forests), 2 * parallelism))
-
+    counted = rows.groupBy(*by, *map(_rounded_up, FEATURES), LABEL, "weight").count()
+    weighed = counted.withColumn("weight", F.col("weight") * F.col("count")).drop("count")
     with scratch_scope():
-        combined = materialize(rows.groupBy(*by, shard, *FEATURES, LABEL, "weight").count())
-        copies = combined.withColumn("max_leaves", for_each(leaf_limits))
-        shards, grown = copies.repartition(n_tasks, *model, "shard"), range(0)
-        for turn in range(math.ceil(n_trees / TREES_PER_PASS) + 1):
-            upcoming = range(grown.stop, min(grown.stop + TREES_PER_PASS, n_trees))
-            _run_pass(shards, model, forests, grown, upcoming, grower=turn % n_shards)
-            grown = upcoming
+        kinds = materialize(weighed).withColumn("max_leaves", limit)
+        values = F.array(*map(F.collect_set, FEATURES))
+        found = kinds.groupBy(F.struct(*model)).agg(F.count("*"), values).collect()
+        if not found:
+            return {}
+        names, sizes, values = zip(*found)
+        bins = Bins([set().union(*of_feature) for of_feature in zip(*values)])
+        forests = {tuple(name): Forest.blank(n_trees, name[-1]) for name in names}
+        fit = _fit_side_by_side if max(sizes) <= task_kinds else _fit_level_by_level
+        fit(kinds, model, bins, forests, n_trees)
     return forests
 
 
-def _run_pass(
-    shards: DataFrame,
-    model: list[str],
-    forests: Forests,
-    grown: range,
-    upcoming: range,
-    grower: int,
+def _rounded_up(feature: str) -> Column:
+    step = f"pow(2, greatest(length(bin(abs({feature}))) - {_SIGNIFICANT_BITS}, 0))"
+    return F.expr(f"ceil({feature} / {step}) * {step}").alias(feature)
+
+
+def _fit_side_by_side(
+    kinds: DataFrame, model: list[str], bins: Bins, forests: Forests, n_trees: int
 ) -> None:
-    """Settle the leaves of the ``grown`` trees and choose the splits of the ``upcoming`` ones."""
-    so_far = _share(shards.sparkSession, {name: f[: grown.stop] for name, f in forests.items()})
-
-    def work_on_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        name, max_leaves, number = key[:-1], int(key[-2]), key[-1]
-        forest, rows = Forest(**so_far.value[name]), rows.sort_values([*FEATURES, LABEL])
-        shard = Shard(
-            features=rows[list(FEATURES)].to_numpy(float),
-            label=rows[LABEL].to_numpy(),
-            weight=(rows["weight"] * rows["count"]).to_numpy(),
-            start=forest[: grown.start],
-        )
-        n_new = len(upcoming) if number == grower else 0
-        nodes = pd.DataFrame(shard.boost(forest[grown.start :], n_new, max_leaves))
-        return nodes.assign(tree=nodes["tree"] + grown.start, **dict(zip(model, name)))
-
-    place = [*model, "tree", "node"]
-    integers = ", ".join(f"{name} int" for name in [*place, "feature"])
-    reports = shards.groupBy(*model, "shard").applyInPandas(
-        work_on_shard, f"{integers}, threshold double, value double, support double"
-    )
-    support = F.col("support")
-    pooled = reports.groupBy(place).agg(
-        F.max("feature").alias("feature"),
-        F.min("threshold").alias("threshold"),
-        F.try_divide(_exact_sum(F.col("value") * support), _exact_sum(support)).alias("value"),
-    )
+    def fit_model(name: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        arrays = (rows[columns].to_numpy(float) for columns in (list(FEATURES), LABEL, "weight"))
+        forest = boost(Residuals(*arrays, bins), bins, n_trees, int(name[-1]))
+        return pd.DataFrame([[list(name), *(array.ravel() for array in vars(forest).values())]])
+
+    # Naming the number of partitions keeps Spark from merging these small but slow groups.
+    n_tasks = min(2 * len(forests) - 1, 4 * kinds.sparkSession.sparkContext.defaultParallelism)
+    schema = "name array<int>, feature array<byte>, threshold array<double>, value array<double>"
+    fitted = kinds.repartition(n_tasks, *model).groupBy(model).applyInPandas(fit_model, schema)
     # What comes back is the models' nodes, whose number the settings alone determine.
-    for name, nodes in pooled.toArrow().to_pandas().groupby(model):
-        forest, leaves, splits = forests[name], nodes.dropna(), nodes[nodes.threshold < np.inf]
-        forest.value[leaves.tree, leaves.node] = leaves.value
-        forest.feature[splits.tree, splits.node] = splits.feature
-        forest.threshold[splits.tree, splits.node] = splits.threshold
-    so_far.destroy()
+    for name, *arrays in fitted.toArrow().to_pandas().itertuples(index=False):
+        for blank, array in zip(vars(forests[tuple(name)]).values(), arrays):
+            blank.flat = array
 
 
-def _exact_sum(number: Column) -> Column:
-    """Decimals add up the same in any order, which makes training repeatable."""
-    return F.sum(number.cast("decimal(28, 12)")).cast("double")
+def _fit_level_by_level(
+    kinds: DataFrame, model: list[str], bins: Bins, forests: Forests, n_trees: int
+) -> None:
+    kinds = kinds.withColumn("log_odds", F.lit(0.0))
+    for first in range(0, n_trees, _TREES_PER_CHECKPOINT):
+        stop = min(first + _TREES_PER_CHECKPOINT, n_trees)
+        recent = {name: forest[first:stop] for name, forest in forests.items()}
+        kinds = materialize(kinds)
+        for tree in range(stop - first):
+            for level in range(max(forest.depth for forest in forests.values())):
+                for name, sums in _histograms(kinds, model, bins, recent, tree, level):
+                    split_level(recent[name], tree, level, sums, bins, name[-1])
+        gained = staged_log_odds(kinds.sparkSession, recent, model, [stop - first])[0]
+        kinds = kinds.withColumn("log_odds", F.col("log_odds") + gained)
+
+
+def _histograms(
+    kinds: DataFrame, model: list[str], bins: Bins, forests: Forests, tree: int, level: int
+) -> Iterator[tuple[tuple, np.ndarray]]:
+    """For each model that has open nodes at a level, their histograms over all partitions."""
+    shared, names = _share(kinds.sparkSession, forests), list(forests)
+
+    def sum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for name, rows in (group for batch in batches for group in batch.groupby(model)):
+            forest = Forest(**shared.value[name])
+            if level >= forest.depth or not len(nodes := forest.open_nodes(tree, level)):
+                continue
+            arrays = (rows[column].to_numpy(float) for column in (list(FEATURES), LABEL, "weight"))
+            own = Residuals(*arrays, bins)
+            own.start_tree(rows["log_odds"].to_numpy() + forest[:tree].log_odds(own.features))
+            for _ in range(level):
+                own.descend(forest, tree)
+            residual, curvature = own.histograms(nodes).reshape(2, -1)
+            cell = np.flatnonzero((residual != 0) | (curvature != 0))
+            sums = {"residual": residual[cell], "curvature": curvature[cell]}
+            yield pd.DataFrame({"model": names.index(name), "cell": cell, **sums})
+
+    cells = kinds.mapInPandas(sum_batches, "model int, cell int, residual double, curvature double")
+    totals = cells.groupBy("model", "cell").sum("residual", "curvature").toArrow().to_pandas()
+    shared.destroy()
+    for number, found in totals.groupby("model"):
+        name = names[number]
+        sums = np.zeros((2, len(forests[name].open_nodes(tree, level)), len(bins.edge)))
+        sums.reshape(2, -1)[:, found["cell"]] = found.iloc[:, 2:].to_numpy().T
+        yield name, sums
 
 
 def _share(spark: SparkSession, forests: Forests) -> Broadcast:

@@ -1,4 +1,4 @@
-"""The array arithmetic that one task does on one shard of rows: growing and applying trees.
+"""The array arithmetic of boosting: histograms of a task's rows, and splits from histograms.
 
 A tree is stored as a full binary tree: node 1 is the root, and the children of node ``i`` are
 ``2i`` and ``2i + 1``. A row goes right if its feature exceeds the threshold, so missing values
@@ -6,6 +6,7 @@ A tree is stored as a full binary tree: node 1 is the root, and the children of
 """
 
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +19,9 @@ LEARNING_RATE = 0.1
 # Added to a leaf's curvature, which keeps leaves with few rows from taking large steps.
 L2_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
-MAX_THRESHOLDS = 255
 _MIN_GAIN = 1e-9
+# Derivatives and leaf values are multiples of this, so they add up exactly in any order.
+_GRAIN = 2.0**-20
 # Rows are scored in runs of about this many rows times trees, which stay in the processor's cache.
 _CELLS_AT_ONCE = 12_000
 
@@ -41,13 +43,23 @@ class Forest:
     def __getitem__(self, trees: slice) -> "Forest":
         return Forest(self.feature[trees], self.threshold[trees], self.value[trees])
 
+    @property
+    def depth(self) -> int:
+        """The levels of splits in a tree."""
+        return self.value.shape[1].bit_length() - 1
+
+    def open_nodes(self, tree: int, level: int) -> np.ndarray:
+        """The nodes of a level that may be split: the root, or the children of splits."""
+        nodes = np.arange(2**level, 2 ** (level + 1))
+        return nodes[self.threshold[tree, nodes // 2] < np.inf] if level else nodes
+
     def leaves(self, features: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches, by tree and row."""
         n_trees, width = self.value.shape
         tree_start = np.arange(n_trees)[:, None] * width
         row_start = np.arange(len(features)) * features.shape[1]
         node = np.ones((n_trees, len(features)), np.intp)
-        for _ in range(width.bit_length() - 1):
+        for _ in range(self.depth):
             at = tree_start + node
             tested = features.ravel()[row_start + self.feature.ravel()[at]]
             node += node + (tested > self.threshold.ravel()[at])
@@ -65,90 +77,89 @@ class Forest:
         return total
 
 
-class Shard:
-    """Weighted labelled rows and their current log odds, under logistic loss."""
-
-    def __init__(self, features: np.ndarray, label: np.ndarray, weight: np.ndarray, start: Forest):
-        self.features, self.label, self.weight = np.ascontiguousarray(features), label, weight
-        self.log_odds = start.log_odds(self.features)
-
-        # All features' candidate thresholds lie in one array, into which each value is binned.
-        columns = np.nan_to_num(features, nan=-np.inf).T
-        edges = [_thresholds(column) for column in columns]
-        sizes = [len(of_feature) for of_feature in edges]
-        self.bin_edge = np.concatenate(edges)
-        self.bin_feature = np.repeat(np.arange(len(edges)), sizes)
-        bins = [np.searchsorted(*pair) for pair in zip(edges, columns)]
-        self.bins = np.column_stack(bins) + np.cumsum([0, *sizes[:-1]])
-
-    def boost(self, grown: Forest, n_new: int, max_leaves: int) -> dict[str, np.ndarray]:
-        """Fit the leaves of the ``grown`` trees to this shard, then grow ``n_new`` further trees.
-
-        Gives columns by ``tree`` and ``node``: each fitted leaf's ``value`` with the ``support``
-        that it has here, and each new split's ``feature`` and ``threshold``.
-        """
-        n_grown, width = grown.value.shape
-        found = Forest.blank(n_grown + n_new, max_leaves)
-        support = np.zeros_like(found.value)
-        for tree in range(n_grown):
-            (leaves,) = grown[tree : tree + 1].leaves(self.features)
-            found.value[tree], support[tree] = self._step(leaves, width)
-        for tree in range(n_grown, n_grown + n_new):
-            self._step(self.grow(found.feature[tree], found.threshold[tree], max_leaves), width)
-        tree, node = np.nonzero((support > 0) | (found.threshold < np.inf))
-        arrays = {**vars(found), "support": support}
-        return {"tree": tree, "node": node} | {name: a[tree, node] for name, a in arrays.items()}
-
-    def _derivatives(self) -> tuple[np.ndarray, np.ndarray]:
-        probability = 1 / (1 + np.exp(-self.log_odds))
-        residual = self.weight * (self.label - probability)
-        return residual, self.weight * probability * (1 - probability)
-
-    def _step(self, leaves: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Take a damped Newton step in each leaf. Gives the leaves' values and their support."""
-        residual, curvature = (np.bincount(leaves, d, width) for d in self._derivatives())
-        value = LEARNING_RATE * residual / (curvature + L2_PENALTY)
-        self.log_odds += value[leaves]
-        return value, np.where(curvature > 0, curvature + L2_PENALTY, 0)
-
-    def grow(self, feature: np.ndarray, threshold: np.ndarray, max_leaves: int) -> np.ndarray:
-        """Fill in the splits of one blank tree, level by level, and give each row's leaf."""
-        n_rows, n_features = self.bins.shape
-        row_start = np.arange(n_rows) * n_features
-        derivatives = [np.repeat(d, n_features) for d in self._derivatives()]
-        node, open_nodes, spare_leaves = np.ones(n_rows, np.intp), np.array([1]), max_leaves - 1
-        for _ in range(len(feature).bit_length() - 1):
-            if len(open_nodes):
-                # The rows of nodes that could not be split share one last slot, which is ignored.
-                slot = np.full(len(feature), len(open_nodes))
-                slot[open_nodes] = np.arange(len(open_nodes))
-                gains = self._split_gains(slot[node], len(open_nodes) + 1, derivatives)[:-1]
-                best_bin, best_gain = gains.argmax(axis=1), gains.max(axis=1)
-                chosen = np.argsort(-best_gain, kind="stable")[:spare_leaves]
-                chosen = chosen[best_gain[chosen] > _MIN_GAIN]
-                split = open_nodes[chosen]
-                feature[split] = self.bin_feature[best_bin[chosen]]
-                threshold[split] = self.bin_edge[best_bin[chosen]]
-                open_nodes = np.concatenate([2 * split, 2 * split + 1])
-                spare_leaves -= len(split)
-            node = 2 * node + (self.features.take(row_start + feature[node]) > threshold[node])
-        return node - len(feature)
-
-    def _split_gains(self, slot: np.ndarray, n_slots: int, derivatives: list) -> np.ndarray:
-        """The loss saved by splitting the rows of each slot at each threshold."""
-        n_bins = len(self.bin_edge)
-        cells = (slot[:, None] * n_bins + self.bins).ravel()
-        sums = np.array([np.bincount(cells, d, n_slots * n_bins) for d in derivatives])
-        running = sums.reshape(2, n_slots, n_bins).cumsum(axis=2)
-        total = running[:, :, -1:] / self.bins.shape[1]
-        left = running - total * self.bin_feature
-        right = total - left
-        merit = [side[0] ** 2 / (side[1] + L2_PENALTY) for side in (left, right, total)]
-        is_allowed = np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE
-        return np.where(is_allowed, merit[0] + merit[1] - merit[2], 0)
-
-
-def _thresholds(column: np.ndarray) -> np.ndarray:
-    """The different values of a feature, thinned out evenly if many, the greatest always kept."""
-    values = np.unique(column)
-    return values[:: -(len(values) // MAX_THRESHOLDS + 1)][::-1]
+class Bins:
+    """The candidate thresholds of all features in one array; each feature's first is for NaN."""
+
+    def __init__(self, values: Sequence[Sequence[float]]) -> None:
+        self._edges = [np.array([-np.inf, *sorted(of_feature)]) for of_feature in values]
+        self.edge = np.concatenate(self._edges)
+        self.feature = np.repeat(np.arange(len(values)), [len(edges) for edges in self._edges])
+
+    def of(self, features: np.ndarray) -> np.ndarray:
+        """The bin of each row and feature."""
+        columns = np.nan_to_num(features, nan=-np.inf, neginf=-np.inf).T
+        own = np.column_stack([np.searchsorted(*pair) for pair in zip(self._edges, columns)])
+        return own + np.searchsorted(self.feature, np.arange(len(columns)))
+
+
+class Residuals:
+    """Weighted labelled rows on their way down a growing tree, under logistic loss."""
+
+    def __init__(self, features: np.ndarray, label: np.ndarray, weight: np.ndarray, bins: Bins):
+        self.features, self._label, self._weight = np.ascontiguousarray(features), label, weight
+        self._bins, self._n_bins = bins.of(features), len(bins.edge)
+        self._row_start = np.arange(len(features)) * features.shape[1]
+
+    def start_tree(self, log_odds: np.ndarray) -> None:
+        """Put all rows at the root, with the derivatives at their ``log_odds`` so far."""
+        probability = 1 / (1 + np.exp(-log_odds))
+        exact = self._label - probability, probability * (1 - probability)
+        rounded = (_in_grains(self._weight * each) for each in exact)
+        self._derivatives = [np.repeat(each, self.features.shape[1]) for each in rounded]
+        self.node = np.ones(len(log_odds), np.intp)
+
+    def descend(self, forest: Forest, tree: int) -> None:
+        """Move every row one level down."""
+        tested = self.features.take(self._row_start + forest.feature[tree, self.node])
+        self.node = 2 * self.node + (tested > forest.threshold[tree, self.node])
+
+    def histograms(self, nodes: np.ndarray) -> np.ndarray:
+        """The sums of the residuals and of the curvatures, by place in ``nodes`` and bin."""
+        # The rows of all other nodes share one last slot, which is cut off.
+        slot = np.full(2 * nodes[-1], len(nodes))
+        slot[nodes] = np.arange(len(nodes))
+        cells = ((slot[self.node] * self._n_bins)[:, None] + self._bins).ravel()
+        n_cells = len(nodes) * self._n_bins
+        sums = [np.bincount(cells, each, n_cells)[:n_cells] for each in self._derivatives]
+        return np.reshape(sums, (2, len(nodes), self._n_bins))
+
+
+def split_level(
+    forest: Forest, tree: int, level: int, histograms: np.ndarray, bins: Bins, max_leaves: int
+) -> None:
+    """Give a level's open nodes their best splits, and each new leaf a damped Newton step."""
+    running = histograms.cumsum(axis=2)
+    total = running[:, :, -1:] / (bins.feature[-1] + 1)
+    left = running - total * bins.feature
+    right = total - left
+    merit = [side[0] ** 2 / (side[1] + L2_PENALTY) for side in (left, right, total)]
+    is_allowed = np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE
+    gains = np.where(is_allowed, merit[0] + merit[1] - merit[2], 0)
+
+    spare_leaves = max_leaves - 1 - np.count_nonzero(forest.threshold[tree] < np.inf)
+    best_gain = gains.max(axis=1)
+    chosen = np.argsort(-best_gain, kind="stable")[:spare_leaves]
+    chosen = chosen[best_gain[chosen] > _MIN_GAIN]
+    split, at = forest.open_nodes(tree, level)[chosen], gains[chosen].argmax(axis=1)
+    forest.feature[tree, split], forest.threshold[tree, split] = bins.feature[at], bins.edge[at]
+    for child, side in ((2 * split, left), (2 * split + 1, right)):
+        residual, curvature = side[:, chosen, at]
+        leaf = (child << (forest.depth - level - 1)) - forest.value.shape[1]
+        forest.value[tree, leaf] = _in_grains(LEARNING_RATE * residual / (curvature + L2_PENALTY))
+
+
+def boost(rows: Residuals, bins: Bins, n_trees: int, max_leaves: int) -> Forest:
+    """Fit a model whose rows are all at hand, so that their histograms are already complete."""
+    forest, log_odds = Forest.blank(n_trees, max_leaves), np.zeros(len(rows.features))
+    for tree in range(n_trees):
+        rows.start_tree(log_odds)
+        for level in range(forest.depth):
+            if len(nodes := forest.open_nodes(tree, level)):
+                split_level(forest, tree, level, rows.histograms(nodes), bins, max_leaves)
+            rows.descend(forest, tree)
+        log_odds += forest.value[tree, rows.node - forest.value.shape[1]]
+    return forest
+
+
+def _in_grains(numbers: np.ndarray) -> np.ndarray:
+    return np.rint(numbers / _GRAIN) * _GRAIN

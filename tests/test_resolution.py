@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag, query
 from vitalmatch.columns import CAUSE
-from vitalmatch.operators.assignment import assign_one_to_one
+from vitalmatch.operators.assignment import assign_one_to_one, settle_tangles
 from vitalmatch.operators.clusters import connected_components
 from vitalmatch.operators.ranking import number_rows
 from vitalmatch.operators.resolution import resolve_matches
@@ -77,12 +77,25 @@ def test_one_to_one_equals_going_through_the_links_in_order(spark, awkward):
     assert bag(one_to_one_matches(spark, awkward)) == bag(greedy(links.fetchall()))
 
 
-@pytest.mark.parametrize("stretch", [150, 10_000])
-def test_one_to_one_settles_long_chains_and_dense_ties(spark, stretch):
+@pytest.mark.parametrize("tangle_links", [150, 10_000])
+def test_one_to_one_settles_long_chains_and_dense_ties(spark, tangle_links):
     chain = [(f"c{n // 2:03}", f"{(n + 1) // 2:03}", None, "", None, 40) for n in range(200)]
     tie = [(f"t{a}", None, "X", b or None, "", 50) for a in range(12) for b in ["", *"abcdefÉ漢"]]
     links = literal_table(spark, chain + tie, LINK)
-    assert bag(assign_one_to_one(links, stretch)) == bag(greedy(chain + tie))
+    assert bag(assign_one_to_one(links, tangle_links)) == bag(greedy(chain + tie))
+
+
+def test_many_tangles_are_settled_in_several_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chains = [
+        (f"{tangle}-{n // 2}", f"{tangle}-{(n + 1) // 2}", None, "", None, 40, tangle)
+        for tangle in range(100)
+        for n in range(9)
+    ]
+    taken = settle_tangles(literal_table(spark, chains, f"{LINK}, tangle int"))
+    rows = taken.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in rows) == bag(greedy([link[:-1] for link in chains]))
+    assert max(bag(row[-1:] for row in rows).values()) < len(rows) / 4
 
 
 def test_components_follow_chains_of_any_length(spark):

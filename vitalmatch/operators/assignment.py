@@ -1,34 +1,75 @@
 """One-to-one assignment of patients to decedents, best scores first."""
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmatch.columns import DECEDENT
-from vitalmatch.operators.joins import union_all, without_keys
-from vitalmatch.operators.ranking import number_rows
+from vitalmatch.operators.clusters import patient_clusters
+from vitalmatch.operators.joins import attach, union_all, with_keys, without_keys
 from vitalmatch.sources.scratch import materialize
 
 _LINK = ("mrn", *DECEDENT, "wms")
+_ROUNDS_PER_CHECKPOINT = 16
 
 
-def assign_one_to_one(candidates: DataFrame, stretch: int = 200_000) -> DataFrame:
+def assign_one_to_one(candidates: DataFrame, tangle_links: int = 50_000) -> DataFrame:
     """The links taken when going through all links in order and skipping those already served.
 
-    The order is by score, highest first, then by patient and decedent. Two exact steps alternate
-    until no link is open. Links that come first for both their ends are taken all at once, which
-    settles nearly everything. Long chains of ties would yield only one link at a time that way,
-    so the ``stretch`` foremost open links are then walked through in order.
+    The order is by score, highest first, then by patient and decedent. Each round takes all links
+    that come first for both their ends, which settles nearly everything. What stays open falls
+    apart into tangles that share no end. Those of up to ``tangle_links`` links are settled side by
+    side, and larger ones stay in the rounds until they have shrunk or broken up.
     """
-    links = candidates.groupBy("mrn", *DECEDENT).agg(F.max("wms").alias("wms"))
-    open_links = materialize(links)
-    taken, is_walk = open_links.limit(0), False
-    while n_open := open_links.count():
-        step = _walk(open_links, n_open, stretch) if is_walk else _first_for_both(open_links)
-        new = materialize(step)
-        unserved = without_keys(without_keys(open_links, new.select("mrn")), new.select(*DECEDENT))
-        open_links, taken, is_walk = materialize(unserved), taken.unionByName(new), not is_walk
-    return taken
+    open_links = materialize(candidates.groupBy("mrn", *DECEDENT).agg(F.max("wms").alias("wms")))
+    taken, n_when_split = [], math.inf
+    while True:
+        taken.append(mutual := materialize(_first_for_both(open_links)))
+        unserved = without_keys(open_links, mutual.select("mrn"))
+        open_links = materialize(without_keys(unserved, mutual.select(*DECEDENT)))
+        if not (n_open := open_links.count()):
+            return union_all(taken)
+        if n_open <= n_when_split / 2:
+            open_links, n_when_split = _in_tangles(open_links.select(*_LINK)), n_open
+        sizes = open_links.groupBy("tangle").count()
+        if not sizes.where(F.col("count") <= tangle_links).isEmpty():
+            large = materialize(sizes.where(F.col("count") > tangle_links).select("tangle"))
+            taken.append(settle_tangles(without_keys(open_links, large)))
+            if large.isEmpty():
+                return union_all(taken)
+            open_links = with_keys(open_links, large)
+        if len(taken) > _ROUNDS_PER_CHECKPOINT:
+            taken = [materialize(union_all(taken))]
+
+
+def settle_tangles(links: DataFrame) -> DataFrame:
+    """The links taken within each ``tangle``, all of which are small enough for one row."""
+
+    @F.pandas_udf("array<boolean>")
+    def are_free(patients: pd.Series, decedents: pd.Series) -> pd.Series:
+        verdicts = []
+        for tangle in zip(patients, decedents):
+            served, is_free = set(), []
+            for ends in zip(*tangle):
+                is_free.append(served.isdisjoint(enumerate(ends)))
+                if is_free[-1]:
+                    served.update(enumerate(ends))
+            verdicts.append(is_free)
+        return pd.Series(verdicts)
+
+    in_order = F.sort_array(F.collect_list(F.struct(*_order(), "wms"))).alias("links")
+    decedents = F.transform("links", lambda link: F.to_json(F.array(*map(link.getField, DECEDENT))))
+    tangles = links.groupBy("tangle").agg(in_order)
+    judged = tangles.withColumn("is_free", are_free("links.mrn", decedents))
+    free = F.filter("links", lambda _, place: F.get("is_free", place))
+    return judged.select(F.inline(free)).select(*_LINK)
+
+
+def _in_tangles(links: DataFrame) -> DataFrame:
+    tangles = patient_clusters(links).select("mrn", F.col("cluster_id").alias("tangle"))
+    return materialize(attach(links, tangles, ["mrn"]))
 
 
 def _order() -> list[Column | str]:
@@ -41,22 +82,3 @@ def _first_for_both(links: DataFrame) -> DataFrame:
     choices = union_all(links.groupBy(*end).agg(first).select("link") for end in ends)
     mutual = choices.groupBy("link").count().where("count = 2")
     return mutual.select([f"link.{name}" for name in _LINK])
-
-
-def _walk(links: DataFrame, n_links: int, stretch: int) -> DataFrame:
-    """Settle the foremost links in order. No later link can change their fate."""
-    decedent = list(DECEDENT)
-
-    def take_free(front: pd.DataFrame) -> pd.DataFrame:
-        front = front.sort_values(["mrn", *decedent], na_position="first")
-        front = front.sort_values("wms", ascending=False, kind="stable")
-        served, is_taken = set(), []
-        for ends in zip(front["mrn"], front[decedent].itertuples(index=False, name=None)):
-            is_taken.append(served.isdisjoint(ends))
-            if is_taken[-1]:
-                served.update(ends)
-        return front[is_taken]
-
-    if n_links > stretch:
-        links = number_rows(links, [], _order()).where(F.col("position") < stretch).select(*_LINK)
-    return links.groupBy().applyInPandas(take_free, links.schema)

@@ -5,6 +5,7 @@ All people and numbers here are made up for the tests.
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -12,13 +13,22 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import bag, query, stated
+from vitalmatch.functions import scoring
 from vitalmatch.functions.identifiers import PATIENT_SSN_PLACEHOLDERS
-from vitalmatch.functions.scoring import FIELDS, SSN
+from vitalmatch.functions.scoring import FIELDS, SSN, scorecard
 from vitalmatch.operators import census, searches
 from vitalmatch.operators.block_join import BlockLimits, Side, block_join
 from vitalmatch.operators.clues import SsnEvidence, clues_for, sufficient_agreements
-from vitalmatch.operators.pairing import comparable_deaths, comparable_patients, find_candidates
+from vitalmatch.operators.pairing import (
+    comparable_deaths,
+    comparable_patients,
+    find_candidates,
+    patients_in_reach,
+    with_scores,
+)
 from vitalmatch.operators.rules import any_linkage_rule
+from vitalmatch.operators.standing import StandingSide
+from vitalmatch.plans.pairs import link_ssn_exact
 from vitalmatch.plans.run import LinkageRun
 from vitalmatch.plans.sql import statement
 
@@ -152,4 +162,61 @@ def test_few_strangers_in_a_crowded_block_are_ever_compared(spark, tmp_path):
     )
     met = Counter(pairs.select("ehr_lname", "ssn", "mname").collect())
     assert set(met.values()) == {1}
-    assert len(met) < 0.05 * len(patients) * len(deaths)
+    assert len(met) < 0.015 * len(patients) * len(deaths)
+
+
+def test_one_sided_conditions_are_tested_before_the_shuffle(spark, tiny, capsys):
+    link_ssn_exact(spark, tiny).explain()
+    below_exchanges = capsys.readouterr().out.split("Exchange")[1:]
+    assert any(re.search("Filter .*StartsWith", part) for part in below_exchanges)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_clues_lose_no_pair_under_a_sites_own_points(awkward, awkward_run, seed):
+    lot, levels = random.Random(seed), (-5, 0, 3, 5, 7, 9, 10, 15, 25)
+    points = {(f.name, n): n + lot.randint(-2, 2) for f in FIELDS for n in levels}
+    expected = []
+    for *compared, _, _ in stated(awkward, "blocked_pairs"):
+        scores = [points[field.name, n] for field, n in zip(FIELDS, compared[-7:])]
+        expected += [(*compared[:-7], *scores, sum(scores))] * (sum(scores) >= 38)
+    sides = awkward_run.patients, awkward_run.deaths
+    assert bag(find_candidates(*sides, 38, fields=scorecard(points))) == bag(expected) != {}
+
+
+def test_few_pairs_of_a_crowded_block_are_scored_in_full_for_a_maximum(spark, tiny):
+    run, rule = LinkageRun(spark, tiny), any_linkage_rule()
+    patients = run.patients.withColumn("ehr_ssn", F.overlay("ehr_ssn", F.lit("2345"), 6))
+    deaths = run.deaths.withColumn("ssn", F.overlay("ssn", F.lit("2345"), 6))
+    pairs = census.weighted_pairs(patients, deaths, rule, ["mrn"]).groupBy("mrn")
+    expected = pairs.agg(F.max(scoring.wms()), F.count("*")).collect()
+    assert bag(census.best_blocked_scores(patients, deaths)) == bag(row[:2] for row in expected)
+    rivals = census.pairs_above_floor(patients, deaths, census.score_floors(patients, deaths))
+    assert rivals.count() < 0.1 * sum(row[2] for row in expected)
+
+
+def test_a_delivery_reaches_few_of_the_patients_in_its_blocks(spark, tiny):
+    run = LinkageRun(spark, tiny)
+    patients = run.patients.withColumn("ehr_ssn", F.overlay("ehr_ssn", F.lit("2345"), 6))
+    delivery = run.deaths.limit(5).withColumn("ssn", F.lit("900112345"))
+    assert 0 < patients_in_reach(patients, delivery).count() < 0.25 * patients.count()
+
+
+@pytest.mark.parametrize(
+    ("kind", "limits"), [("patients", BlockLimits(rows=20)), ("deaths", CROWDED)]
+)
+def test_a_standing_side_pairs_like_a_full_run(spark, awkward, awkward_run, kind, limits, tmp_path):
+    sides = {"patients": awkward_run.patients, "deaths": awkward_run.deaths}
+    standing = StandingSide.open(spark, str(tmp_path), kind, "v1", lambda: sides.pop(kind), limits)
+    found = with_scores(standing.pair_up(*sides.values()))
+    assert bag(found) == bag(stated(awkward, "candidate_pairs"))
+
+
+def test_no_batch_cleans_or_shuffles_the_standing_side(spark, awkward_run, tmp_path, capsys):
+    StandingSide.open(spark, str(tmp_path), "patients", "v1", lambda: awkward_run.patients)
+    reopened = StandingSide.open(spark, str(tmp_path), "patients", "v1", pytest.fail)
+    reopened.pair_up(awkward_run.deaths).explain()
+    plan = capsys.readouterr().out
+    above_standing_side, scan = re.search(r"(?s)(.*?)(FileScan[^\n]*)", plan).groups()
+    assert "Bucketed: true" in scan and "Exchange" not in above_standing_side
+    assert "last_name" not in plan
+    assert not spark.catalog.listTables(pattern="vitalmatch_buckets*")

@@ -3,9 +3,10 @@
 The expressions read a row that holds a cleaned patient and a cleaned death side by side.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import cache, cached_property, reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ class Field:
         texts: The patient's and the death's column, between which edits are counted.
         points: Points for agreeing, for one edit, for two edits and so on.
         otherwise: Points for values further apart.
-        death_missing: Points if only the death's value is null. A null patient value earns 0.
+        death_missing: Points if only the death's value is null.
+        patient_missing: Points if the patient's value is null.
         values: The columns that decide agreement, if they are not the texts.
     """
 
@@ -38,6 +40,7 @@ class Field:
     points: tuple[int, ...]
     otherwise: int
     death_missing: int = 0
+    patient_missing: int = 0
     values: tuple[str, str] | None = None
 
     @property
@@ -58,7 +61,7 @@ class Field:
     @property
     def best_without_agreeing(self) -> int:
         """The most that the field can earn if its values differ or are missing."""
-        return max(0, self.otherwise, self.death_missing, *self.points[1:])
+        return max(self.patient_missing, self.otherwise, self.death_missing, *self.points[1:])
 
     @cached_property
     def agrees(self) -> Column:
@@ -84,7 +87,7 @@ class Field:
         if len(self.points) > 1:
             differing = F.coalesce(F.get(F.lit(list(self.points)), edits), differing)
         return (
-            F.when(F.isnull(patient), 0)
+            F.when(F.isnull(patient), self.patient_missing)
             .when(F.isnull(death), self.death_missing)
             .when(self.agrees, self.full_points)
             .otherwise(differing)
@@ -118,6 +121,30 @@ FIELDS = (LAST_NAME, FIRST_NAME, MIDDLE_INITIAL, BIRTH_DATE, SSN, ZIP_CODE, HOUS
 LOWEST_WMS = sum(field.otherwise for field in FIELDS)
 HIGHEST_WMS = sum(field.full_points for field in FIELDS)
 
+# The seven fields with the points in use.
+Scorecard = tuple[Field, ...]
+# A site's own points, by the field's name and the hand-set points of the level of agreement.
+Points = Mapping[tuple[str, int], int]
+
+
+def scorecard(points: Points | None = None) -> Scorecard:
+    """The fields with a site's own points, a level that these omit earning 0; else as hand-set."""
+
+    def rescored(field: Field) -> Field:
+        def own(hand_set: int) -> int:
+            return points.get((field.name, hand_set), 0)
+
+        levels = ("otherwise", "death_missing", "patient_missing")
+        others = {level: own(getattr(field, level)) for level in levels}
+        return replace(field, points=tuple(map(own, field.points)), **others)
+
+    return FIELDS if points is None else tuple(map(rescored, FIELDS))
+
+
+def lowest_score(fields: Scorecard) -> int:
+    """A score that every pair reaches."""
+    return sum(min(f.otherwise, f.death_missing, f.patient_missing, *f.points) for f in fields)
+
 
 def distances() -> dict[str, Column]:
     """The six edit distances by column name. The middle initial has none."""
@@ -125,23 +152,35 @@ def distances() -> dict[str, Column]:
 
 
 @cache
-def scores() -> dict[str, Column]:
+def scores(fields: Scorecard = FIELDS) -> dict[str, Column]:
     """The seven field scores by column name, for a row that already holds the distances."""
-    return {field.score_column: field.score_at(F.col(f"{field.name}_dist")) for field in FIELDS}
+    return {field.score_column: field.score_at(F.col(f"{field.name}_dist")) for field in fields}
 
 
 @cache
-def wms() -> Column:
+def wms(fields: Scorecard = FIELDS) -> Column:
     """The weighted match score: the sum of the seven field scores."""
-    return reduce(add, (field.score for field in FIELDS))
+    return reduce(add, (field.score for field in fields))
 
 
 @cache
-def reaches(cut: int) -> Column:
+def reaches(cut: int, fields: Scorecard = FIELDS) -> Column:
     """Whether a pair's score is at least ``cut``.
 
     Most strangers already fall short once their SSNs are measured, so that bound is tested
     before any edits are counted between names and dates.
     """
-    bound = reduce(add, (field.score if field == SSN else field.ceiling for field in FIELDS))
-    return (bound >= cut) & (wms() >= cut)
+    return (_bound(fields, {SSN.name}) >= cut) & (wms(fields) >= cut)
+
+
+def may_exceed(score: Column) -> Column:
+    """False for most pairs that cannot beat a score, and true for all that can.
+
+    Fields are measured one by one, and a pair is given up as soon as the rest could not save it.
+    """
+    order = [field.name for field in (SSN, BIRTH_DATE, LAST_NAME)]
+    return reduce(and_, (_bound(FIELDS, set(order[:n])) > score for n in range(len(order) + 1)))
+
+
+def _bound(fields: Scorecard, measured: set[str]) -> Column:
+    return reduce(add, (f.score if f.name in measured else f.ceiling for f in fields))

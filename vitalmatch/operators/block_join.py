@@ -120,6 +120,20 @@ def block_join(
     return _join(*sides, key, _LargeBlocks.find(*sides, key, limits))
 
 
+def blocks_to_split(counts: DataFrame, limits: BlockLimits = BlockLimits()) -> DataFrame | None:
+    """The keys of the counted blocks that one task should not pair whole; None without any."""
+    large = _LargeBlocks.among(counts, limits)
+    if large is None:
+        return None
+    is_split = limits.is_crowded() | (F.greatest("n_left", "n_right") > large.tile)
+    return large.sizes.where(is_split).drop("n_left", "n_right")
+
+
+def join_whole_blocks(left: DataFrame, right: DataFrame, key: list[str], clues: Clues) -> DataFrame:
+    """Pair collapsed rows in blocks that need no splitting, keeping any partitioning by ``key``."""
+    return _join(*_pack(left, right, key, clues), key, None)
+
+
 def clue_join(
     left: DataFrame, right: DataFrame, clues: Clues, limits: BlockLimits = BlockLimits()
 ) -> DataFrame:
@@ -143,16 +157,20 @@ class _LargeBlocks:
         cls, left: DataFrame, right: DataFrame, key: list[str], limits: BlockLimits
     ) -> "_LargeBlocks | None":
         """Count the blocks, and give None if one task can take any of them."""
-        is_large = limits.is_crowded() | limits.exceeds_task()
-        sizes = materialize(count_blocks(left, right, key).where(is_large))
+        return cls.among(count_blocks(left, right, key), limits)
+
+    @classmethod
+    def among(cls, counts: DataFrame, limits: BlockLimits) -> "_LargeBlocks | None":
+        """Like :meth:`find`, for blocks that have been counted."""
+        sizes = materialize(counts.where(limits.is_crowded() | limits.exceeds_task()))
         if sizes.isEmpty():
             return None
         any_crowded, n_pairs, longest_side = sizes.select(
             F.bool_or(limits.is_crowded()), F.sum(_pairs()), F.max(F.greatest("n_left", "n_right"))
         ).first()
-        n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_tiles = _TILES_PER_PARTITION * n_partitions
-        tile = max(limits.tile, math.ceil(math.sqrt(n_pairs / n_tiles)))
+        tile = min(max(limits.tile, math.ceil(math.sqrt(n_pairs / n_tiles))), limits.rows)
         if any_crowded or longest_side > tile:
             return cls(sizes, any_crowded, tile, n_tiles)
         return None

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalmatch.columns import CAUSE, DEATH_SIDE, MENTIONS, PATIENT_SIDE
 from vitalmatch.functions import scoring
-from vitalmatch.functions.scoring import FIELDS, LOWEST_WMS
+from vitalmatch.functions.scoring import FIELDS, LOWEST_WMS, SCORE_CUT
 from vitalmatch.operators.block_join import BlockLimits, Side, block_join, count_blocks
 from vitalmatch.operators.clues import clues_for
 from vitalmatch.operators.joins import attach, union_all, with_keys, without_keys
@@ -40,6 +40,7 @@ def _tallied_sides(
     """Sides on which records that score alike are one row, with their number."""
     patient_block, death_block = zip(*rule.block)
     ignored = [name for name in _PATIENT_UNSCORED if name not in keep]
+    further = [name for name in keep if name not in PATIENT_SIDE]
 
     def tally_patients(rows: DataFrame) -> DataFrame:
         return _tally(comparable_patients(rows), ignored, "n_patient_records")
@@ -48,7 +49,7 @@ def _tallied_sides(
         return _tally(comparable_deaths(rows), _DEATH_UNSCORED, "n_death_records")
 
     return (
-        Side(patients.select(*PATIENT_SIDE), patient_block, tally_patients),
+        Side(patients.select(*PATIENT_SIDE, *further), patient_block, tally_patients),
         Side(deaths.select(*DEATH_SIDE), death_block, tally_deaths),
     )
 
@@ -91,8 +92,28 @@ def best_blocked_scores(
     patients: DataFrame, deaths: DataFrame, limits: BlockLimits = BlockLimits()
 ) -> DataFrame:
     """The highest score ``best_wms`` of each ``mrn`` that any rule pairs, however low."""
-    pairs = weighted_pairs(patients, deaths, any_linkage_rule(), ["mrn"], limits)
-    return pairs.groupBy("mrn").agg(F.max(scoring.wms()).alias("best_wms"))
+    floors = materialize(score_floors(patients, deaths, limits))
+    rivals = pairs_above_floor(patients, deaths, floors, limits).select("mrn", scoring.wms())
+    return floors.union(rivals).groupBy("mrn").agg(F.max("floor").alias("best_wms"))
+
+
+def score_floors(
+    patients: DataFrame, deaths: DataFrame, limits: BlockLimits = BlockLimits()
+) -> DataFrame:
+    """The highest score ``floor`` of each ``mrn`` among its few pairs that share a clue."""
+    rule = any_linkage_rule()
+    sides = _tallied_sides(patients, deaths, rule, ["mrn"])
+    pairs = block_join(*sides, clues_for(SCORE_CUT, rule.ssn), limits).where(rule.condition)
+    return pairs.groupBy("mrn").agg(F.max(scoring.wms()).alias("floor"))
+
+
+def pairs_above_floor(
+    patients: DataFrame, deaths: DataFrame, floors: DataFrame, limits: BlockLimits = BlockLimits()
+) -> DataFrame:
+    """The blocked pairs worth scoring in full, as they might beat their patient's floor."""
+    bounded = attach(patients, floors, ["mrn"], "left").fillna({"floor": LOWEST_WMS - 1})
+    pairs = weighted_pairs(bounded, deaths, any_linkage_rule(), ["mrn", "floor"], limits)
+    return pairs.where((F.col("floor") < LOWEST_WMS) | scoring.may_exceed(F.col("floor")))
 
 
 def _bits(flags: Sequence[Column]) -> Column:

@@ -1,7 +1,7 @@
 """What two records must have in common to reach a score, worked out from the points table.
 
 Two records that agree on no field, and whose SSNs are more than one edit apart, score at most 28.
-So a pair that reaches 30 shares one of a dozen hash values, and a join on those values finds
+So a pair that reaches 30 shares one of sixteen hash values, and a join on those values finds
 every such pair without comparing the rest. A higher cut asks for several agreements at once.
 """
 
@@ -15,12 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitalmatch.functions.identifiers import ssn_tail
-from vitalmatch.functions.scoring import FIELDS, SSN, Field
+from vitalmatch.functions.scoring import FIELDS, MIDDLE_INITIAL, SSN, Field, Scorecard
 from vitalmatch.operators.block_join import NO_CLUES, Clues
 
-_OTHER_FIELDS = tuple(field for field in FIELDS if field != SSN)
 _SEXES = ("ehr_sex", "sex")
 _SSN_HEAD_LENGTH = 5
+# Two edits leave one third of an SSN's head whole, the middle one perhaps moved by a place (Li et
+# al., 2011). Each entry is a third's start in the patient's SSN and in the death's, and its length.
+_HEAD_THIRDS = ((1, 1, 2), (3, 2, 2), (3, 3, 2), (3, 4, 2), (5, 5, 1))
 
 
 class SsnEvidence(Enum):
@@ -31,46 +33,67 @@ class SsnEvidence(Enum):
     SAME_TAIL = SSN.points[2]
     MISSING = 0
 
+    def points(self, fields: Scorecard) -> int:
+        """The value under other points than the hand-set ones."""
+        ssn = fields[FIELDS.index(SSN)]
+        if self is SsnEvidence.MISSING:
+            return max(ssn.patient_missing, ssn.death_missing)
+        return ssn.full_points if self is SsnEvidence.SAME else max(ssn.points[2], ssn.otherwise)
 
-@cache
-def sufficient_agreements(cut: int, ssn: SsnEvidence) -> tuple[tuple[Field, ...], ...]:
+
+def sufficient_agreements(
+    cut: int, ssn: SsnEvidence, fields: Scorecard = FIELDS
+) -> tuple[tuple[Field, ...], ...]:
     """The smallest sets of fields whose agreement lets a pair reach the cut.
 
     Every pair that reaches it agrees on all fields of at least one set.
     """
-    unaided = ssn.value + sum(field.best_without_agreeing for field in _OTHER_FIELDS)
+    return _agreements_worth(cut - ssn.points(fields), fields)
+
+
+@cache
+def _agreements_worth(points: int, fields: Scorecard) -> tuple[tuple[Field, ...], ...]:
+    others = [field for field in fields if field.name != SSN.name]
+    unaided = sum(field.best_without_agreeing for field in others)
     found: list[tuple[Field, ...]] = []
-    for size in range(len(_OTHER_FIELDS) + 1):
-        for fields in combinations(_OTHER_FIELDS, size):
-            gain = sum(field.full_points - field.best_without_agreeing for field in fields)
-            if unaided + gain >= cut and not any(set(known) <= set(fields) for known in found):
-                found.append(fields)
+    for size in range(len(others) + 1):
+        for chosen in combinations(others, size):
+            gain = sum(field.full_points - field.best_without_agreeing for field in chosen)
+            if unaided + gain >= points and not any(set(known) <= set(chosen) for known in found):
+                found.append(chosen)
     return tuple(found)
 
 
-def narrows_search(cut: int, ssn: SsnEvidence) -> bool:
+def narrows_search(cut: int, ssn: SsnEvidence, fields: Scorecard = FIELDS) -> bool:
     """Whether the cut is high enough that a pair needs something in common to reach it."""
-    return () not in sufficient_agreements(cut, ssn)
+    return () not in sufficient_agreements(cut, ssn, fields)
 
 
 @cache
-def clues_for(cut: int, ssn: SsnEvidence) -> Clues:
+def clues_for(cut: int, ssn: SsnEvidence, fields: Scorecard = FIELDS) -> Clues:
     """Hash values of a patient and of a death, one of which every pair at the cut shares."""
-    if ssn is SsnEvidence.SAME_TAIL or narrows_search(cut, ssn):
-        return _side_clues(0, cut, ssn), _side_clues(1, cut, ssn)
+    if ssn is SsnEvidence.SAME_TAIL or narrows_search(cut, ssn, fields):
+        return _side_clues(0, cut, ssn, fields), _side_clues(1, cut, ssn, fields)
     return NO_CLUES
 
 
-def _side_clues(side: int, cut: int, ssn: SsnEvidence) -> list[Column]:
-    shared = [
-        [F.col(field.compared[side]) for field in fields]
-        for fields in sufficient_agreements(cut, ssn)
-    ]
+def _side_clues(side: int, cut: int, ssn: SsnEvidence, fields: Scorecard) -> list[Column]:
+    needed = list(sufficient_agreements(cut, ssn, fields))
+    number, sex, near_ssns = F.col(SSN.texts[side]), F.col(_SEXES[side]), []
+    if ssn is SsnEvidence.SAME_TAIL and narrows_search(cut, ssn, fields):
+        near_ssns += [[head] for head in _heads_less_one_digit(number)]
+        # Many strangers share an initial. It is enough by itself only with SSNs two edits apart.
+        initial = fields[FIELDS.index(MIDDLE_INITIAL)]
+        others = [set(agreeing) for agreeing in needed if agreeing != (initial,)]
+        with_far_ssns = _agreements_worth(cut - fields[FIELDS.index(SSN)].otherwise, fields)
+        are_covered = all(any(other <= set(far) for other in others) for far in with_far_ssns)
+        if (initial,) in needed and are_covered:
+            needed.remove((initial,))
+            thirds = (F.substring(number, third[side], third[2]) for third in _HEAD_THIRDS)
+            near_ssns += [[F.col(initial.compared[side]), third] for third in thirds]
+    shared = [[F.col(field.compared[side]) for field in agreeing] for agreeing in needed]
     if ssn is SsnEvidence.SAME_TAIL:
-        number, sex = F.col(SSN.texts[side]), F.col(_SEXES[side])
-        if narrows_search(cut, ssn):
-            shared += [[head] for head in _heads_less_one_digit(number)]
-        shared = [[number]] + [[sex, *values] for values in shared]
+        shared = [[number]] + [[sex, *values] for values in shared + near_ssns]
     return [_hash_if_complete(values) for values in shared] or [F.lit(None).cast("int")]
 
 

@@ -1,27 +1,66 @@
 """Pairing cleaned patients with cleaned deaths under a rule, and scoring the pairs."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmatch.columns import COMPARISON_COLUMNS, DEATH_SIDE, PATIENT_SIDE, SCORES
 from vitalmatch.functions import scoring
 from vitalmatch.functions.dates import read_date
-from vitalmatch.functions.identifiers import ssn_tail
-from vitalmatch.functions.scoring import DEATH_DOB_DAY, LOWEST_WMS, PATIENT_DOB_TEXT, SCORE_CUT
+from vitalmatch.functions.scoring import (
+    DEATH_DOB_DAY,
+    FIELDS,
+    LOWEST_WMS,
+    PATIENT_DOB_TEXT,
+    SCORE_CUT,
+    Scorecard,
+)
 from vitalmatch.operators.block_join import BlockLimits, Side, block_join
 from vitalmatch.operators.clues import clues_for
 from vitalmatch.operators.rules import Rule, any_linkage_rule
 from vitalmatch.sources.scratch import materialize
 
+# The most records of an update whose clues, some 150 bytes each, are sent to every executor.
+MAX_BROADCAST_RECORDS = 500_000
+
 
 def comparable_patients(patients: DataFrame) -> DataFrame:
     """The distinct rows, with the birth date also as text so that no pair has to format it."""
-    return patients.distinct().withColumn(PATIENT_DOB_TEXT, F.col("ehr_dob").cast("string"))
+    return _with_dob_text(patients.distinct())
 
 
 def comparable_deaths(deaths: DataFrame) -> DataFrame:
     """The distinct rows, with the birth date also as a date so that no pair has to read it."""
-    return deaths.distinct().withColumn(DEATH_DOB_DAY, read_date("dob"))
+    return _with_dob_day(deaths.distinct())
+
+
+def _with_dob_text(patients: DataFrame) -> DataFrame:
+    return patients.withColumn(PATIENT_DOB_TEXT, F.col("ehr_dob").cast("string"))
+
+
+def _with_dob_day(deaths: DataFrame) -> DataFrame:
+    return deaths.withColumn(DEATH_DOB_DAY, read_date("dob"))
+
+
+def patient_side(patients: DataFrame, rule: Rule) -> Side:
+    """The patients that a rule could pair, as the left side of its join."""
+    block = [of_patient for of_patient, _ in rule.block]
+    return Side(patients.where(rule.eligible[0]), block, comparable_patients)
+
+
+def death_side(deaths: DataFrame, rule: Rule) -> Side:
+    """The deaths that a rule could pair, as the right side of its join."""
+    block = [of_death for _, of_death in rule.block]
+    return Side(deaths.where(rule.eligible[1]), block, comparable_deaths)
+
+
+def admitted(pairs: DataFrame, rule: Rule, cut: int, fields: Scorecard = FIELDS) -> DataFrame:
+    """The pairs of a rule's blocks that meet its condition and reach the cut."""
+    pairs = pairs.where(rule.condition)
+    can_fall_short = cut > scoring.lowest_score(fields)
+    return pairs.where(scoring.reaches(cut, fields)) if can_fall_short else pairs
 
 
 def pair_up(
@@ -30,21 +69,16 @@ def pair_up(
     rule: Rule,
     cut: int = LOWEST_WMS,
     limits: BlockLimits = BlockLimits(),
+    fields: Scorecard = FIELDS,
 ) -> DataFrame:
     """All columns of each distinct patient and death that the rule pairs and that reach the cut."""
-    patient_block, death_block = zip(*rule.block)
-    pairs = block_join(
-        Side(patients, patient_block, comparable_patients),
-        Side(deaths, death_block, comparable_deaths),
-        clues_for(cut, rule.ssn),
-        limits,
-    ).where(rule.condition)
-    return pairs.where(scoring.reaches(cut)) if cut > LOWEST_WMS else pairs
+    sides = patient_side(patients, rule), death_side(deaths, rule)
+    return admitted(block_join(*sides, clues_for(cut, rule.ssn, fields), limits), rule, cut, fields)
 
 
-def with_scores(pairs: DataFrame) -> DataFrame:
+def with_scores(pairs: DataFrame, fields: Scorecard = FIELDS) -> DataFrame:
     """Lay out paired records with their distances, field scores and ``wms``."""
-    scored = pairs.withColumns(scoring.distances()).withColumns(scoring.scores())
+    scored = pairs.withColumns(scoring.distances()).withColumns(scoring.scores(fields))
     return scored.selectExpr(*COMPARISON_COLUMNS, *SCORES, f"{' + '.join(SCORES)} AS wms")
 
 
@@ -54,13 +88,14 @@ def scored_pairs(
     rule: Rule,
     cut: int = LOWEST_WMS,
     limits: BlockLimits = BlockLimits(),
+    fields: Scorecard = FIELDS,
 ) -> DataFrame:
     """The distinct scored pairs of cleaned records under a rule, with or without a cut.
 
     Repeated rows, encounter types and file names make no difference.
     """
     sides = patients.selectExpr(*PATIENT_SIDE), deaths.selectExpr(*DEATH_SIDE)
-    return with_scores(pair_up(*sides, rule, cut, limits))
+    return with_scores(pair_up(*sides, rule, cut, limits, fields), fields)
 
 
 def find_candidates(
@@ -68,24 +103,43 @@ def find_candidates(
     deaths: DataFrame,
     cut: int = SCORE_CUT,
     limits: BlockLimits = BlockLimits(),
+    fields: Scorecard = FIELDS,
 ) -> DataFrame:
     """The distinct scored pairs that any of the three rules admits and that reach the cut."""
-    return scored_pairs(patients, deaths, any_linkage_rule(), cut, limits)
+    return scored_pairs(patients, deaths, any_linkage_rule(), cut, limits, fields)
+
+
+def patients_in_reach(patients: DataFrame, deaths: DataFrame, cut: int = SCORE_CUT) -> DataFrame:
+    """At least the patients that reach the cut with some few deaths, so that few are shuffled."""
+    of_patients, of_deaths = _reach_keys(cut)
+    wanted = _with_dob_day(deaths).select(of_deaths)
+    return _in_reach(_with_dob_text(patients.select(*PATIENT_SIDE)), of_patients, wanted)
 
 
-def patients_in_reach(patients: DataFrame, deaths: DataFrame) -> DataFrame:
-    """The patients that a rule could pair with some few deaths, so that no other is shuffled."""
-    return _with_tail_among(patients, "ehr_ssn", deaths.select(ssn_tail("ssn")))
+def deaths_in_reach(deaths: DataFrame, patients: DataFrame, cut: int = SCORE_CUT) -> DataFrame:
+    """At least the deaths that reach the cut with some few patients, so that few are shuffled."""
+    of_patients, of_deaths = _reach_keys(cut)
+    wanted = _with_dob_text(patients).select(of_patients)
+    return _in_reach(_with_dob_day(deaths.select(*DEATH_SIDE)), of_deaths, wanted)
 
 
-def deaths_in_reach(deaths: DataFrame, patients: DataFrame) -> DataFrame:
-    """The deaths that a rule could pair with some few patients, so that no other is shuffled."""
-    return _with_tail_among(deaths, "ssn", patients.select(ssn_tail("ehr_ssn")))
+def _reach_keys(cut: int) -> list[list[Column]]:
+    """For either side, its block followed by its clues."""
+    rule = any_linkage_rule()
+    return [[tail, *clues] for tail, clues in zip(*rule.block, clues_for(cut, rule.ssn))]
 
 
-def _with_tail_among(rows: DataFrame, ssn: str, tails: DataFrame) -> DataFrame:
-    wanted = materialize(tails.toDF("wanted_tail").distinct())
-    return rows.join(wanted, ssn_tail(ssn) == F.col("wanted_tail"), "left_semi")
+def _in_reach(rows: DataFrame, keys: list[Column], wanted: DataFrame) -> DataFrame:
+    """The rows that share their block and a clue with a wanted row; all, if those are too many."""
+    names = [f"wanted{slot}" for slot in range(len(keys))]
+    wanted = materialize(wanted.toDF(*names).dropna(subset=names[0]).distinct())
+    blocks = wanted.groupBy(names[0]).count()
+    n_wanted, most_in_block = blocks.select(F.sum("count"), F.max("count")).first()
+    if n_wanted and (n_wanted > MAX_BROADCAST_RECORDS or most_in_block > BlockLimits().partners):
+        return rows
+    same_block, *same_clue = (key == F.col(name) for key, name in zip(keys, names))
+    in_reach = rows.join(F.broadcast(wanted), same_block & reduce(or_, same_clue), "left_semi")
+    return materialize(in_reach)
 
 
 def scored_row_pairs(

@@ -35,17 +35,19 @@ def top_scores(pairs: DataFrame, patient: str = "mrn") -> DataFrame:
     return ranked.where("place = 1").drop("place")
 
 
-def judge_pairs(pairs: DataFrame, patient: str = "mrn") -> DataFrame:
+def judge_pairs(
+    pairs: DataFrame, patient: str = "mrn", cause_limit: int = LONGEST_CAUSE_CODE
+) -> DataFrame:
     """Every pair with its patient's :func:`top_scores`, ``is_best`` and ``is_match``."""
     is_best = F.col("wms") == F.col("best_wms")
     return attach(pairs, top_scores(pairs, patient), [patient]).withColumns(
-        {"is_best": is_best, "is_match": is_best & _passes_cause_rule()}
+        {"is_best": is_best, "is_match": is_best & _passes_cause_rule(cause_limit)}
     )
 
 
-def _passes_cause_rule() -> Column:
+def _passes_cause_rule(cause_limit: int) -> Column:
     total = F.col("cause_length")
-    return F.coalesce((total > LONGEST_CAUSE_CODE) | (F.length(CAUSE) == total), F.lit(False))
+    return F.coalesce((total > cause_limit) | (F.length(CAUSE) == total), F.lit(False))
 
 
 def best_pairs(pairs: DataFrame, patient: str = "mrn") -> DataFrame:
@@ -53,6 +55,8 @@ def best_pairs(pairs: DataFrame, patient: str = "mrn") -> DataFrame:
     return judge_pairs(pairs, patient).where("is_best").select(*pairs.columns, "n_tied", "margin")
 
 
-def resolve_matches(pairs: DataFrame, patient: str = "mrn") -> DataFrame:
+def resolve_matches(
+    pairs: DataFrame, patient: str = "mrn", cause_limit: int = LONGEST_CAUSE_CODE
+) -> DataFrame:
     """The pairs that survive both steps. A patient may keep one, several or none."""
-    return judge_pairs(pairs, patient).where("is_match").to(pairs.schema)
+    return judge_pairs(pairs, patient, cause_limit).where("is_match").to(pairs.schema)

@@ -31,12 +31,15 @@ class Rule:
         block: Expressions of the patient and of the death that must be equal.
         condition: What else must hold for a pair within a block.
         ssn: What the rule guarantees about the two SSNs.
+        eligible: What the condition implies of the patient alone and of the death alone, so that
+            other records can be left out before they are shuffled.
     """
 
     name: str
     block: tuple[tuple[Column, Column], ...]
     condition: Column
     ssn: SsnEvidence
+    eligible: tuple[Column | str, Column | str] = ("true", "true")
 
     @property
     def holds(self) -> Column:
@@ -65,15 +68,17 @@ def _last_name_start() -> tuple[Column, Column]:
 def ssn_exact() -> Rule:
     """The same SSN under a clearly different first name, unless the patient is a stand-in."""
     other_name = FIRST_NAME.distance > CLOSE_FIRST_NAME_EDITS
-    condition = ~is_stand_in(F.col("ehr_lname")) & other_name
-    return Rule("ssn_exact", (_ssn(),), condition, SsnEvidence.SAME)
+    is_identified = ~is_stand_in(F.col("ehr_lname"))
+    eligible = is_identified & F.isnotnull("ehr_fname"), F.isnotnull("fname")
+    return Rule("ssn_exact", (_ssn(),), is_identified & other_name, SsnEvidence.SAME, eligible)
 
 
 @cache
 def last4_diff_lname() -> Rule:
     """The same sex and last four SSN digits, with last names that start differently."""
     patient, death = _last_name_start()
-    return Rule("last4_diff_lname", (_sex(), _tail()), patient != death, SsnEvidence.SAME_TAIL)
+    block, eligible = (_sex(), _tail()), (patient.isNotNull(), death.isNotNull())
+    return Rule("last4_diff_lname", block, patient != death, SsnEvidence.SAME_TAIL, eligible)
 
 
 @cache
@@ -100,7 +105,8 @@ def any_linkage_rule() -> Rule:
     """All three rules as one. Each implies the same SSN tail, so one join finds each pair once."""
     patient_sex, death_sex = _sex()
     last4 = (patient_sex == death_sex) & either_last4().condition
-    return Rule("any", (_tail(),), last4 | ssn_exact().holds, SsnEvidence.SAME_TAIL)
+    eligible = F.isnotnull("ehr_lname"), F.isnotnull("lname") | F.isnotnull("fname")
+    return Rule("any", (_tail(),), last4 | ssn_exact().holds, SsnEvidence.SAME_TAIL, eligible)
 
 
 @cache

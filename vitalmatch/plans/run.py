@@ -6,10 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalmatch.functions.scoring import SCORE_CUT
+from vitalmatch.functions.scoring import SCORE_CUT, Points, scorecard
 from vitalmatch.operators.cleaning import discard_ssns, standardize_all_deaths, standardize_patients
 from vitalmatch.operators.pairing import find_candidates
-from vitalmatch.operators.resolution import resolve_matches
+from vitalmatch.operators.resolution import LONGEST_CAUSE_CODE, resolve_matches
 from vitalmatch.sources.readers import Sources, read_death_tables, read_source
 from vitalmatch.sources.scratch import materialize
 
@@ -24,6 +24,8 @@ class LinkageRun:
         cut: The least score of a candidate.
         ignore_ssns: Patient SSNs to treat as unknown, besides the usual placeholders.
         min_ssn_length: Shorter patient SSNs are treated as unknown too.
+        points: A site's own points in place of the hand-set ones.
+        cause_limit: Tied causes that add up to more characters are several codes, and all stay.
     """
 
     spark: SparkSession
@@ -31,6 +33,8 @@ class LinkageRun:
     cut: int = SCORE_CUT
     ignore_ssns: Sequence[str] = ()
     min_ssn_length: int = 0
+    points: Points | None = None
+    cause_limit: int = LONGEST_CAUSE_CODE
 
     @cached_property
     def raw_patients(self) -> DataFrame:
@@ -57,7 +61,7 @@ class LinkageRun:
 
     def find_candidates(self) -> DataFrame:
         """The scored pairs that reach the cut, for a caller that reads them once."""
-        return find_candidates(self.patients, self.deaths, self.cut)
+        return find_candidates(self.patients, self.deaths, self.cut, fields=scorecard(self.points))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -67,4 +71,4 @@ class LinkageRun:
     @cached_property
     def matches(self) -> DataFrame:
         """Each patient's matches by score alone."""
-        return resolve_matches(self.candidates)
+        return resolve_matches(self.candidates, cause_limit=self.cause_limit)

@@ -134,6 +134,37 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, tmp_path):
     assert table.read().count() == spark.table("published_in_test").count() == 5
 
 
+@pytest.mark.parametrize(
+    "earlier",
+    [
+        "TABLE {} USING parquet AS SELECT 'x' AS other",
+        "TABLE {} USING parquet LOCATION '{}' AS SELECT 'x' AS id",
+        "TABLE {} USING json LOCATION '{}' AS SELECT 7L AS id",
+        "VIEW {} AS SELECT 7L AS id",
+    ],
+    ids=["other columns", "other types", "other format", "view"],
+)
+def test_publishing_replaces_whatever_had_the_name(spark, tmp_path, earlier):
+    spark.sql("CREATE " + earlier.format("replaced_in_test", tmp_path / "earlier"))
+    table = Table(spark, str(tmp_path / "table"))
+    table.replace(spark.range(2))
+    table.append(spark.range(2, 3))
+    table.publish("replaced_in_test")
+    assert sorted(spark.table("replaced_in_test").collect()) == [(0,), (1,), (2,)]
+    spark.sql("DROP TABLE replaced_in_test")
+    assert table.read().count() == 3
+
+
+def test_retention_removes_only_what_this_process_wrote(spark, tmp_path):
+    (foreign := tmp_path / "v0-of-an-earlier-run").mkdir()
+    table = Table(spark, str(tmp_path))
+    for n_rows in range(1, 5):
+        table.replace(spark.range(n_rows))
+        table.drop_superseded(keep=1)
+    assert [folder.name[:2] for folder in sorted(tmp_path.glob("v*"))] == ["v0", "v3", "v4"]
+    assert foreign.exists() and table.read().count() == 4
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,6 +3,8 @@
 Null is an empty cell and empty text is ``""``. Blanks, quotes and line breaks are kept.
 """
 
+from collections import defaultdict
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +40,7 @@ def export_csv_file(rows: DataFrame, path: str) -> None:
         staging.remove()
 
 
-def read_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], layout: StructType) -> DataFrame:
     """Read the layout's columns by name from a headed file, or from a folder of such files.
 
     The columns may stand in any order and among others. A missing column, a file whose header
@@ -46,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """
     options = {**_DIALECT, "multiLine": True}
     header = spark.read.options(**options).csv(path).columns
-    require_columns(header, layout, path)
+    require_columns(header, layout, str(path))
     declared = {field.name.lower(): field.dataType for field in layout}
     schema = StructType(
         [StructField(name, declared.get(name.lower(), StringType())) for name in header]
@@ -54,3 +56,16 @@ def read_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     # Spark reads "" as null unless the null marker is some other text; bare empty cells stay null.
     options |= {"nullValue": uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.options(**options).schema(schema).csv(path).select(layout.names)
+
+
+def read_edited_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """Like :func:`read_csv`, but each file of a folder may have its columns in its own order."""
+    location, by_header = Location(spark, path), defaultdict(list)
+    if location.is_file():
+        return read_csv(spark, path, layout)
+    for file in (location / name for name in location.names() if name[0] not in "._"):
+        by_header[file.first_line()].append(str(file))
+    if not by_header:
+        raise FileNotFoundError(f"there is no file at {path}")
+    parts = (read_csv(spark, files, layout) for files in by_header.values())
+    return reduce(DataFrame.unionByName, parts)

@@ -52,6 +52,14 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self, max_bytes: int = 1 << 14) -> bytes:
+        """The start of a file, up to its first line break."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readNBytes(max_bytes)).partition(b"\n")[0]
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes, replace: bool = False) -> None:
         """Write a small file that readers see either whole or not at all."""
         pending = self.hidden_sibling()

@@ -4,7 +4,14 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from vitalmatch.columns import DEATH_COLUMNS, LABEL_FILE_CELLS, MENTIONS
+from vitalmatch.columns import (
+    DEATH_COLUMNS,
+    FEATURES,
+    LABEL,
+    LABEL_FILE_CELLS,
+    MENTIONS,
+    PAIR_COLUMNS,
+)
 
 # The oldest death layout spells out the position of each mentioned cause.
 _ORDINALS = (
@@ -59,6 +66,11 @@ CLEAN_DEATH = StructType(_text(DEATH_COLUMNS))
 
 LABEL_FILE = StructType([StructField("row_id", LongType()), *_text(LABEL_FILE_CELLS)])
 
+_PAIR_TYPES = dict.fromkeys((*FEATURES, "wms"), IntegerType()) | {"ehr_dob": DateType()}
+PAIR = StructType([StructField(name, _PAIR_TYPES.get(name, StringType())) for name in PAIR_COLUMNS])
+# An exported pair as it comes back with its label. Its cells are text, like those of a label file.
+REVIEWED_EXPORT = StructType(_text([*PAIR_COLUMNS, LABEL]))
+
 DEATH_TABLES = ("death_2010", "death_2014", "death_2020")
 LABEL_TABLES = ("train_data_1", "train_data_2")
 LAYOUTS = {

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalmatch.operators.joins import attach, union_all, without_keys
+from vitalmatch.sources.catalog import replace_catalog_table
 from vitalmatch.sources.filesystem import Location
 
 # After this many appends and merges the next one rewrites the table, to keep reading cheap.
@@ -25,6 +26,9 @@ _IS_KEY = "_is_deleted_key"
 
 Audit = Callable[[DataFrame], None]
 
+# The folders that this process has made up and written, oldest first.
+_written_here: list[str] = []
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -88,21 +92,25 @@ class Table:
         self._change(insert, delete.distinct(), tag)
 
     def publish(self, name: str) -> None:
-        """Point the catalog table ``name`` at the rows of the last :meth:`replace`."""
-        commits = self._live_commits()
-        if len(commits) != 1:
-            raise ValueError("only a table that has just been replaced can be published")
-        path, schema = str(self._root / commits[0].folder), StructType.fromJson(commits[0].schema)
-        catalog = self._spark.catalog
-        if not catalog.tableExists(name):
-            catalog.createTable(name, path, "parquet", schema)
-        elif self._spark.table(name).columns == schema.names:
-            self._spark.sql(
-                "ALTER TABLE IDENTIFIER(:name) SET LOCATION {path}", {"name": name}, path=path
-            )
-            catalog.refreshTable(name)
-        else:
-            raise ValueError(f"the catalog already has a table {name} with other columns")
+        """Make the current rows the catalog table ``name``, in place of whatever had that name.
+
+        A table that was published with the same columns is repointed, so its readers see no gap.
+        """
+        if len(self._live_commits()) != 1:
+            self.replace(self.read(), self.tag)
+        (commit,) = self._live_commits()
+        path = str(self._root / commit.folder)
+        replace_catalog_table(self._spark, name, path, self._scan(commit).schema)
+
+    def drop_superseded(self, keep: int = 1) -> None:
+        """Remove all but the newest ``keep`` of the superseded writes that this process made.
+
+        Those of earlier runs are never removed here; :meth:`unused_folders` lists them.
+        """
+        own = sorted(set(self.unused_folders()) & set(_written_here), key=_written_here.index)
+        for folder in own[: max(len(own) - keep, 0)]:
+            Location(self._spark, folder).remove()
+            _written_here.remove(folder)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes, for the site's retention policy."""
@@ -146,7 +154,8 @@ class Table:
         names = self._commit_names()
         number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         folder = f"v{number}-{uuid4().hex[:8]}"
-        rows.write.parquet(str(self._root / folder))
+        rows.write.parquet(path := str(self._root / folder))
+        _written_here.append(path)
         return Commit(number, folder, rows.schema.jsonValue(), is_whole, key, tag)
 
     def _scan(self, commit: Commit) -> DataFrame:

@@ -3,24 +3,45 @@
 ``deliveries`` and ``extracts`` are the folders in which death files of the newest layout and
 patient extracts land. ``folder`` holds a job's tables and its saved progress. To follow a landing
 folder without pause, start the underlying stream with a :class:`Schedule` that has an interval.
+Until something has landed, a job's table is empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalmatch import __version__
+from vitalmatch.operators.standing import StandingSide
 from vitalmatch.plans.incremental import open_store
 from vitalmatch.plans.run import LinkageRun
 from vitalmatch.plans.training import saved_classifier
-from vitalmatch.sources.layouts import CLEAN_DEATH
-from vitalmatch.sources.readers import Sources
+from vitalmatch.sources.layouts import CLEAN_DEATH, DEATH_TABLES, PAIR
+from vitalmatch.sources.literals import literal_table
+from vitalmatch.sources.readers import Sources, fingerprint
 from vitalmatch.sources.tables import Table
 from vitalmatch.streaming import deaths, linkage
 from vitalmatch.streaming.feeds import Schedule
 
+_MONTHLY_COUNTS = "death_month date, n_decedents long, n_final long"
+_FLAGS = "mrn string, extract_date date, best_wms int, n_decedents long"
+
 
 def _until_drained(folder: str) -> Schedule:
     return Schedule(f"{folder}/progress")
 
 
+def _standing(spark: SparkSession, sources: Sources, folder: str, kind: str) -> StandingSide:
+    """The job's copy of the cleaned patients or deaths, renewed when their source files change."""
+    run, tables = LinkageRun(spark, sources), ["patient"] if kind == "patients" else DEATH_TABLES
+    made_from = f"{__version__}-{fingerprint(spark, sources, tables)}"
+    cleaned = partial(getattr, run, kind)
+    return StandingSide.open(spark, f"{folder}/standing", kind, made_from, cleaned)
+
+
+def _read_or_create(spark: SparkSession, table: Table, layout: str) -> DataFrame:
+    return table.read() if table.exists() else table.replace(literal_table(spark, [], layout))
+
+
 def stream_clean_deaths(spark: SparkSession, deliveries: str, folder: str) -> DataFrame:
     """Clean the landed death files and store each distinct row exactly once."""
     output = f"{folder}/deaths"
@@ -32,33 +53,34 @@ def stream_monthly_deaths(spark: SparkSession, deliveries: str, folder: str) ->
     """Update the decedents known and final per month of death, late registrations included."""
     counts, schedule = Table(spark, f"{folder}/monthly_deaths"), _until_drained(folder)
     deaths.count_monthly_deaths(spark, deliveries, counts, schedule).awaitTermination()
-    return counts.read()
+    return _read_or_create(spark, counts, _MONTHLY_COUNTS)
 
 
 def stream_candidate_pairs(
     spark: SparkSession, sources: Sources, deliveries: str, folder: str
 ) -> DataFrame:
     """Append the candidates that the landed deaths form with the standing patients."""
-    patients, candidates = LinkageRun(spark, sources).patients, Table(spark, f"{folder}/candidates")
+    patients = _standing(spark, sources, folder, "patients")
+    candidates = Table(spark, f"{folder}/candidates")
     stream = linkage.pair_arriving_deaths(patients, deliveries, candidates, _until_drained(folder))
     stream.awaitTermination()
-    return candidates.read()
+    return _read_or_create(spark, candidates, PAIR.toDDL())
 
 
 def stream_classified_pairs(
     spark: SparkSession, sources: Sources, deliveries: str, folder: str, model: str | None = None
 ) -> DataFrame:
     """Classify the candidates of the landed deaths, and add the accepted to the notifications."""
-    verdicts = Table(spark, f"{folder}/verdicts")
+    patients = _standing(spark, sources, folder, "patients")
+    classifier = saved_classifier(spark, sources, model)
+    tables = [Table(spark, f"{folder}/{name}") for name in ("verdicts", "notifications")]
     linkage.classify_arriving_deaths(
-        LinkageRun(spark, sources).patients,
-        deliveries,
-        saved_classifier(spark, sources, model),
-        verdicts,
-        Table(spark, f"{folder}/notifications"),
-        _until_drained(folder),
+        patients, deliveries, classifier, *tables, _until_drained(folder)
     ).awaitTermination()
-    return verdicts.read()
+    for table in tables:
+        if not table.exists():
+            table.replace(classifier.classify(literal_table(spark, [], PAIR.toDDL())))
+    return tables[0].read()
 
 
 def stream_screen_patients(
@@ -67,13 +89,13 @@ def stream_screen_patients(
     """Flag the landed registrations and corrections that resemble a known decedent."""
     flags = Table(spark, f"{folder}/flags")
     linkage.screen_arriving_patients(
-        LinkageRun(spark, sources).deaths,
+        _standing(spark, sources, folder, "deaths"),
         extracts,
         Table(spark, f"{folder}/evidence"),
         flags,
         _until_drained(folder),
     ).awaitTermination()
-    return flags.read()
+    return _read_or_create(spark, flags, _FLAGS)
 
 
 def stream_current_matches(

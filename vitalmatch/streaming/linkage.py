@@ -1,22 +1,17 @@
-"""Streams that link what arrives. Each batch goes through the same pairing as a full run."""
+"""Streams that link what arrives, by the same rules and scores as a full run."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitalmatch.columns import DEATH_SIDE, DECEDENT, PATIENT_SIDE
+from vitalmatch.columns import DEATH_SIDE, DECEDENT
 from vitalmatch.functions import scoring
 from vitalmatch.functions.scoring import SCORE_CUT
 from vitalmatch.model.classifier import Classifier
 from vitalmatch.operators.cleaning import standardize_patients
 from vitalmatch.operators.joins import with_keys
-from vitalmatch.operators.pairing import (
-    deaths_in_reach,
-    find_candidates,
-    pair_up,
-    patients_in_reach,
-)
-from vitalmatch.operators.rules import any_linkage_rule
+from vitalmatch.operators.pairing import with_scores
+from vitalmatch.operators.standing import StandingSide
 from vitalmatch.reports.matches import count_decedents
 from vitalmatch.sources.scratch import materialize
 from vitalmatch.sources.tables import Table
@@ -40,23 +35,22 @@ def _append_once(table: Table, rows: DataFrame, tag: str) -> None:
 
 
 def pair_arriving_deaths(
-    patients: DataFrame,
+    patients: StandingSide,
     deliveries: str,
     candidates: Table,
     schedule: Schedule,
     cut: int = SCORE_CUT,
 ) -> StreamingQuery:
-    """Append, once each, the candidates that arriving deaths form with the cleaned patients."""
+    """Append, once each, the candidates that arriving deaths form with the standing patients."""
 
     def pair(deaths: DataFrame, tag: str) -> None:
-        found = find_candidates(patients_in_reach(patients, deaths), deaths, cut)
-        _append_once(candidates, found, tag)
+        _append_once(candidates, with_scores(patients.pair_up(deaths, cut)), tag)
 
-    return schedule.for_each_batch(_new_deaths(patients.sparkSession, deliveries, schedule), pair)
+    return schedule.for_each_batch(_new_deaths(patients.spark, deliveries, schedule), pair)
 
 
 def classify_arriving_deaths(
-    patients: DataFrame,
+    patients: StandingSide,
     deliveries: str,
     classifier: Classifier,
     verdicts: Table,
@@ -67,24 +61,23 @@ def classify_arriving_deaths(
     """Append every new candidate with its verdict, and the accepted ones to the notifications."""
 
     def classify(deaths: DataFrame, tag: str) -> None:
-        found = find_candidates(patients_in_reach(patients, deaths), deaths, cut)
-        judged = materialize(classifier.classify(found))
+        judged = materialize(classifier.classify(with_scores(patients.pair_up(deaths, cut))))
         _append_once(notifications, judged.where("prediction = 1"), tag)
         _append_once(verdicts, judged, tag)
 
-    deaths = _new_deaths(patients.sparkSession, deliveries, schedule)
+    deaths = _new_deaths(patients.spark, deliveries, schedule)
     return schedule.for_each_batch(deaths, classify)
 
 
 def screen_arriving_patients(
-    deaths: DataFrame,
+    deaths: StandingSide,
     extracts: str,
     evidence: Table,
     flags: Table,
     schedule: Schedule,
     cut: int = SCORE_CUT,
 ) -> StreamingQuery:
-    """Flag each patient and extract that resembles one of the cleaned deaths.
+    """Flag each patient and extract that resembles one of the standing deaths.
 
     Rows of one extract may arrive far apart, so ``evidence`` keeps which decedents they resembled
     and ``flags`` is brought up to date from it.
@@ -92,12 +85,7 @@ def screen_arriving_patients(
     flag = ["mrn", "extract_date"]
 
     def screen(patients: DataFrame, tag: str) -> None:
-        pairs = pair_up(
-            patients.select(*PATIENT_SIDE, "extract_date"),
-            deaths_in_reach(deaths, patients).select(*DEATH_SIDE),
-            any_linkage_rule(),
-            cut,
-        )
+        pairs = deaths.pair_up(patients, cut, keep=["extract_date"])
         found = materialize(pairs.groupBy(*flag, *DECEDENT).agg(F.max(scoring.wms()).alias("wms")))
         _append_once(evidence, found, tag)
         affected = found.select(flag).distinct()
@@ -108,7 +96,7 @@ def screen_arriving_patients(
         )
         flags.merge(affected, summary, tag)
 
-    raw = arriving_extracts(deaths.sparkSession, extracts, schedule)
+    raw = arriving_extracts(deaths.spark, extracts, schedule)
     return schedule.for_each_batch(standardize_patients(raw, keep=["extract_date"]), screen)
 
 

@@ -2,12 +2,15 @@
 
 import pytest
 
-from vitalmatch.plans import audits, cleaning, data_quality, linkage, pairs, training
+from vitalmatch.plans import audits, cleaning, data_quality, linkage, mortality, pairs, training
 
 # Each job with its number of rows and of leading columns that name a row.
 JOBS = [
     (linkage.score_only_matches, 0, 0),
     (linkage.one_to_one_matches, 0, 0),
+    (linkage.matches_with_estimated_points, 0, 0),
+    (mortality.survival_after_contact, 0, 0),
+    (data_quality.death_reporting_delay, 0, 0),
     (pairs.labelling_sample_export, 0, 0),
     (pairs.approx_links_without_ssn, 0, 0),
     (audits.linked_patient_clusters, 0, 0),

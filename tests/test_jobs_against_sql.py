@@ -20,7 +20,9 @@ CORE_JOBS = [
     cleaning.death_registry,
     pairs.candidate_pairs,
     linkage.score_only_matches,
+    linkage.matches_with_estimated_points,
     training.training_set,
+    mortality.survival_after_contact,
 ]
 JOBS = [
     *CORE_JOBS,
@@ -39,6 +41,7 @@ JOBS = [
     pairs.name_pairs_without_ssn,
     pairs.approx_links_without_ssn,
     linkage.linkage_resume_after_stop,
+    linkage.matches_without_shared_ssns,
     linkage.patient_vital_status,
     incremental.death_registry_upsert,
     incremental.matches_merge_new_deaths,
@@ -91,7 +94,7 @@ def test_on_awkward_tables(job, job_on, awkward):
     assert_equals_sql(*job_on(awkward), awkward, statement(STATEMENTS.get(job, job.__name__)))
 
 
-@pytest.mark.parametrize("job", CORE_JOBS)
+@pytest.mark.parametrize("job", [*CORE_JOBS, data_quality.death_reporting_delay])
 def test_on_realistic_tables(job, job_on, sample):
     assert_equals_sql(*job_on(sample), sample, statement(job.__name__))
 

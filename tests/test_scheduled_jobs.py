@@ -3,19 +3,22 @@
 All people and numbers here are made up for the tests.
 """
 
+import csv
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark import cloudpickle
 
 from tests import made_up
 from tests.compare import bag, query, stated
 from vitalmatch import cli
-from vitalmatch.columns import FEATURES, PAIR_COLUMNS
+from vitalmatch.columns import FEATURES, LABEL, LABEL_FILE_CELLS, PAIR_COLUMNS
 from vitalmatch.model.supplied import load_classifier
 from vitalmatch.operators.resolution import resolve_matches
-from vitalmatch.plans import linkage, pairs, training
+from vitalmatch.plans import data_quality, linkage, pairs, training
 from vitalmatch.plans.sql import statement
+from vitalmatch.sources.layouts import LayoutError
 from vitalmatch.sources.tables import Table
 
 
@@ -31,7 +34,9 @@ def test_the_scheduled_job_resolves_what_the_saved_model_accepts(spark, tiny, tm
     assert first == bag(resolve_matches(judged.where("prediction = 1").select(*PAIR_COLUMNS)))
     judged.unpersist()
 
-    assert bag(linkage.link_patients_to_deaths(spark, tiny, model, table)) == first
+    second = linkage.link_patients_to_deaths(spark, tiny, model, table, keep_superseded=0)
+    assert bag(second) == first
+    assert len(list(Path(table).glob("v*"))) == 1
     assert Path(model).stat().st_mtime_ns == trained_at
     assert bag(spark.table("state_death_matches")) == first
     for view in ("clean_patient", "clean_death_2010", "death_registry", "candidate_pairs"):
@@ -58,12 +63,92 @@ def test_a_rejected_pair_does_not_displace_an_accepted_one(spark, tmp_path):
 
 def test_a_spark_ml_pipeline_can_be_trained_and_supplied(spark, sample, tiny, tmp_path):
     model = str(tmp_path / "model")
+    training.train_spark_ml_model(spark, tiny, model, n_trees=1)
     training.train_spark_ml_model(spark, sample, model, n_trees=5)
+    assert load_classifier(spark, model).model.stages[-1].getNumTrees == 5
     unseen = load_classifier(spark, model).classify(training.training_set(spark, tiny)).collect()
     assert len(unseen) == len(stated(tiny, "training_set"))
     by_model = sum(row.prediction == row.likely_match for row in unseen)
     assert by_model > sum((row.wms >= 30) == row.likely_match for row in unseen)
 
+    judged = linkage.classify_candidates(spark, tiny, model).cache()
+    assert all(row.prediction == (0.5 < row.probability <= 1) for row in judged.collect())
+    accepted = judged.where("prediction = 1").select(*PAIR_COLUMNS)
+    matches = linkage.link_patients_to_deaths(spark, tiny, model)
+    assert bag(matches) == bag(resolve_matches(accepted))
+    judged.unpersist()
+
+
+def test_a_rollout_reports_changes_and_survives_a_faulty_model(spark, tmp_path):
+    zip_score, table = FEATURES.index("zip_score"), str(tmp_path / "matches")
+    ssns = {mrn: f"90011000{n}" for n, mrn in enumerate(["both", "first", "second", "neither"], 1)}
+    sources = made_up.write_tables(
+        tmp_path / "in",
+        patient=[made_up.patient(mrn=mrn, ssn=ssn) for mrn, ssn in ssns.items()],
+        death_2020=[made_up.death(ssn=ssns[mrn]) for mrn in ("both", "first")]
+        + [made_up.death(ssn=ssns[mrn], zip9_d=None) for mrn in ("both", "second")],
+    )
+
+    def roll_out(answers):
+        class ByZipScore:
+            def predict(self, features):
+                return [answers[score] for score in features[:, zip_score]]
+
+        (model := tmp_path / "model.pkl").write_bytes(cloudpickle.dumps(ByZipScore()))
+        changes = linkage.model_rollout(spark, sources, str(model), table, "rolled_out")
+        return sorted(changes.collect())
+
+    assert [row.change_kind for row in roll_out({5: 1, 0: 0})] == ["added", "added", "same"]
+    assert roll_out({5: 0, 0: 1}) == [
+        ("both", "revised", 1, 1, 80, 75),
+        ("first", "removed", 1, 0, 80, None),
+        ("second", "added", 0, 1, None, 75),
+    ]
+    tag = f"model {load_classifier(spark, str(tmp_path / 'model.pkl')).identity}"
+    with pytest.raises(Exception, match="must answer 0 or 1"):
+        roll_out({5: 2, 0: 2})
+    assert Table(spark, table).tag == tag
+    assert {row.mrn for row in spark.table("rolled_out").collect()} == {"both", "second"}
+    assert len(list(Path(f"{table}_candidates").glob("v*"))) == 1
+
+
+def test_labelled_exports_come_back_as_training_rows(spark, awkward, tmp_path):
+    export, reviewed = tmp_path / "export.csv", tmp_path / "reviewed"
+    pairs.labelling_sample_export(spark, awkward, str(export))
+    with export.open(encoding="utf-8", newline="") as file:
+        rows = [row | {LABEL: "01?"[n % 3]} for n, row in enumerate(csv.DictReader(file))]
+
+    def hand_in(name, rows, columns):
+        reviewed.mkdir(exist_ok=True)
+        with (reviewed / name).open("w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows([columns, *([row[c] for c in columns] for row in rows)])
+        paths = dict(reviewed=str(reviewed), folder=str(tmp_path))
+        return training.retrain_from_reviewed_export(spark, awkward, **paths)
+
+    enlarged = hand_in("first.csv", rows, list(rows[0])).collect()
+    usable = (row for row in rows if row[LABEL] != "?")
+    numbers = [[row["mrn"], *(row[c] and int(row[c]) for c in LABEL_FILE_CELLS)] for row in usable]
+    numbers.sort(key=lambda row: [(value != "", value) for value in row])
+    added = [(3, n, *(None if v == "" else v for v in row[1:])) for n, row in enumerate(numbers, 1)]
+    assert bag(row[:-2] for row in enlarged) == bag(stated(awkward, "training_set") + added)
+    assert Table(spark, f"{tmp_path}/quarantine").read().count() == len(rows) - len(added) > 0
+    assert bag(hand_in("again.csv", rows[::-2], sorted(rows[0]))) == bag(enlarged)
+    with pytest.raises(LayoutError, match=LABEL):
+        hand_in("unlabelled.csv", rows, PAIR_COLUMNS)
+
+
+def test_reporting_delays_count_from_the_first_provisional_file(spark, tmp_path):
+    files = {
+        "A": ["PROV_202002.txt", "prov_202005.txt"],
+        "B": ["PROV_202004.txt", "FINAL_202001.txt", "PROV_202013.txt"],
+        "C": ["Prov_202002.txt", "PROV_2020.txt", None],
+    }
+    rows = [made_up.death(lname=name, filename=file) for name in files for file in files[name]]
+    earlier = made_up.death(lname="D", dod_mo="01", filename="PROV_202003.txt")
+    sources = made_up.write_tables(tmp_path, death_2020=rows, death_update=[*rows, earlier])
+    delays = data_quality.death_reporting_delay(spark, sources).drop("death_month")
+    assert sorted(delays.collect()) == [(0, 1, 1, 0.5), (2, 1, 2, 1.0)]
+
 
 def test_the_labelling_sample_is_drawn_from_the_band(spark, awkward, tmp_path):
     file = str(tmp_path / "sample.csv")

@@ -11,11 +11,12 @@ import pytest
 from tests import made_up
 from tests.compare import bag, query, stated
 from vitalmatch.columns import PAIR_COLUMNS
+from vitalmatch.model.classifier import MatchClassifier
 from vitalmatch.operators.cleaning import standardize_deaths
-from vitalmatch.plans import incremental, streams
+from vitalmatch.plans import incremental, linkage, streams
 from vitalmatch.plans.run import LinkageRun
 from vitalmatch.plans.sql import statement
-from vitalmatch.plans.training import saved_classifier
+from vitalmatch.plans.training import saved_classifier, training_set
 from vitalmatch.sources.readers import read_source
 from vitalmatch.sources.tables import Table
 from vitalmatch.store import LinkageStore
@@ -71,6 +72,8 @@ def test_the_registry_takes_files_in_any_order_and_twice(spark, awkward, land, t
 
 def test_updates_bring_back_and_withdraw_matches_that_the_classifier_accepts(spark, tmp_path):
     class RejectsProvisional:
+        identity = "rejects provisional"
+
         def classify(self, pairs):
             return pairs.withColumn("prediction", (pairs.state_final == "Y").cast("int"))
 
@@ -97,6 +100,44 @@ def test_updates_bring_back_and_withdraw_matches_that_the_classifier_accepts(spa
         LinkageStore(spark, str(tmp_path / "store"), cut=40).update(delivery=run.deaths)
 
 
+def test_merged_verdicts_equal_a_fresh_run_and_another_model_is_refused(spark, awkward, tmp_path):
+    model, folder = str(tmp_path / "model.npz"), str(tmp_path / "store")
+    merged = bag(incremental.classified_matches_merge(spark, awkward, model, folder))
+    updated = query(awkward, statement("updated_patients"))
+    tables = TABLES | {
+        "patient": [dict(zip(updated.columns, row)) for row in updated.fetchall()],
+        "death_2020": TABLES["death_2020"] + TABLES["death_update"],
+    }
+    fresh = made_up.write_tables(tmp_path / "fresh", **tables)
+    assert merged == bag(linkage.link_patients_to_deaths(spark, fresh, model))
+    assert {} != merged != bag(stated(awkward, "current_matches"))
+    assert bag(incremental.classified_matches_merge(spark, awkward, model, folder)) == merged
+
+    files = sorted((tmp_path / "store").rglob("*"))
+    MatchClassifier.fit(training_set(spark, awkward), n_trees=2).save(spark, model)
+    with pytest.raises(ValueError, match="built with cut 30 and model"):
+        incremental.classified_matches_merge(spark, awkward, model, folder)
+    assert sorted((tmp_path / "store").rglob("*")) == files
+
+
+@pytest.mark.parametrize(
+    ("job", "needs_sources", "n_columns"),
+    [
+        (streams.stream_clean_deaths, False, 33),
+        (streams.stream_monthly_deaths, False, 3),
+        (streams.stream_candidate_pairs, True, 57),
+        (streams.stream_classified_pairs, True, 59),
+        (streams.stream_screen_patients, True, 4),
+    ],
+)
+def test_an_empty_landing_folder_gives_an_empty_table(
+    spark, awkward, tmp_path, job, needs_sources, n_columns
+):
+    (landing := tmp_path / "landing").mkdir()
+    result = job(spark, *[awkward] * needs_sources, str(landing), str(tmp_path / "job"))
+    assert (result.count(), len(result.columns)) == (0, n_columns)
+
+
 def test_each_cleaned_death_is_stored_once(spark, new_deaths_only, land, tmp_path):
     expected = bag(stated(new_deaths_only, "clean_death_2020"))
     for half in (0, 1):

@@ -57,6 +57,7 @@ def _sources(text: str) -> Sources:
 # How to read each kind of job argument. Other kinds, such as callbacks, get no option.
 _READERS = {
     int: int,
+    int | None: int,
     str: str,
     str | None: str,
     Sequence[str]: lambda text: text.split(","),

@@ -1,5 +1,6 @@
 """The match classifier: fitting it, keeping it in a file and applying it to scored pairs."""
 
+import hashlib
 import io
 from dataclasses import dataclass
 from typing import Protocol
@@ -22,6 +23,10 @@ DECISION_THRESHOLD = 0.5
 class Classifier(Protocol):
     """Anything that can accept or reject scored pairs."""
 
+    @property
+    def identity(self) -> str:
+        """A name that differs between models, by which stored verdicts record their origin."""
+
     def classify(self, pairs: DataFrame) -> DataFrame:
         """Every pair unchanged, with a ``prediction`` of 1 for a match and 0 otherwise."""
 
@@ -42,6 +47,12 @@ class MatchClassifier:
 
     forest: Forest
 
+    @property
+    def identity(self) -> str:
+        """A digest of the trees."""
+        arrays = (array.tobytes() for array in vars(self.forest).values())
+        return hashlib.sha256(b"".join(arrays)).hexdigest()
+
     @classmethod
     def fit(
         cls, training: DataFrame, n_trees: int = N_TREES, max_leaves: int = MAX_LEAVES

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalmatch.columns import LABEL
-from vitalmatch.functions.scoring import FIELDS, SCORE_CUT
+from vitalmatch.functions.scoring import FIELDS, SCORE_CUT, Points
 from vitalmatch.model.metrics import label_counts
 from vitalmatch.sources.literals import literal_table
 
@@ -35,6 +35,14 @@ def weights_from_labels(training: DataFrame) -> DataFrame:
     return counts.withColumns({"m": m, "u": u, "weight": F.log2(m / u)})
 
 
+def estimated_points(training: DataFrame) -> Points:
+    """The evidence of each level of agreement in whole bits, halves rounded away from zero."""
+    levels = {points for field in FIELDS for points in (0, field.otherwise, *field.points)}
+    weights = weights_from_labels(training).where(F.col("points").isin(levels))
+    rounded = weights.select("field_name", "points", F.round("weight").cast("int")).collect()
+    return {(name, points): weight for name, points, weight in rounded}
+
+
 def weights_from_patterns(patterns: DataFrame) -> DataFrame:
     """Per field, ``m`` and ``u`` of agreeing, fitted to the counts of agreement patterns alone.
 

@@ -10,7 +10,9 @@ from vitalmatch.columns import FEATURES, LABEL, LABEL_FILE_CELLS, LABELLED_ROW
 from vitalmatch.functions.text import has_form, non_empty
 from vitalmatch.model.metrics import label_counts
 from vitalmatch.operators.joins import union_all
+from vitalmatch.operators.ranking import number_rows
 from vitalmatch.operators.summaries import with_every_key
+from vitalmatch.sources.scratch import materialize
 
 # A whole number, which a spreadsheet may have saved with ".0" appended.
 _WHOLE_NUMBER = r"-?[0-9]{1,9}(\.0)?"
@@ -47,8 +49,23 @@ def _is_usable() -> Column:
 
 def training_rows(cells: DataFrame) -> DataFrame:
     """The rows with a label, a score and no unreadable cell, as integers. Blanks become null."""
+    return _as_numbers(cells, LABELLED_ROW)
+
+
+def reviewed_rows(export: DataFrame, batch: int) -> DataFrame:
+    """The usable pairs of a labelled export as one more ``batch`` of training rows.
+
+    An export has no ``row_id``. The pairs are numbered by record number and content, so that
+    neither their order nor handing some in twice makes a difference.
+    """
+    pairs = materialize(_as_numbers(export.distinct(), ["mrn"]))
+    numbered = number_rows(pairs.withColumn("batch", F.lit(batch)), ["batch"], pairs.columns)
+    return numbered.select("batch", (F.col("position") + 1).alias("row_id"), *LABEL_FILE_CELLS)
+
+
+def _as_numbers(cells: DataFrame, names: Sequence[str]) -> DataFrame:
     numbers = (_number(cell).alias(cell) for cell in LABEL_FILE_CELLS)
-    return cells.where(_is_usable()).select(*LABELLED_ROW, *numbers)
+    return cells.where(_is_usable()).select(*names, *numbers)
 
 
 def rejected_rows(cells: DataFrame) -> DataFrame:

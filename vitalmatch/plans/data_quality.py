@@ -10,6 +10,11 @@ from vitalmatch.reports import deaths, identifiers
 from vitalmatch.sources.readers import Sources, read_source
 
 
+def _recent_deaths(spark: SparkSession, sources: Sources) -> DataFrame:
+    raw = union_all(read_source(spark, sources, name) for name in ("death_2020", "death_update"))
+    return standardize_deaths(raw)
+
+
 def death_file_report(spark: SparkSession, sources: Sources) -> DataFrame:
     """Each delivered death file's size, repeats, dates and overlap with other files."""
     return deaths.describe_files(LinkageRun(spark, sources).raw_deaths)
@@ -22,8 +27,12 @@ def duplicate_death_records(spark: SparkSession, sources: Sources) -> DataFrame:
 
 def provisional_to_final_changes(spark: SparkSession, sources: Sources) -> DataFrame:
     """How often each field changes between a decedent's provisional and final records."""
-    raw = union_all(read_source(spark, sources, name) for name in ("death_2020", "death_update"))
-    return deaths.amendments(standardize_deaths(raw))
+    return deaths.amendments(_recent_deaths(spark, sources))
+
+
+def death_reporting_delay(spark: SparkSession, sources: Sources) -> DataFrame:
+    """How many months deaths take to be reported, and so how complete the latest months are."""
+    return deaths.reporting_delays(_recent_deaths(spark, sources))
 
 
 def suspect_ssn_values(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -5,12 +5,14 @@ Each first stores the earlier run if its location does not hold one yet.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalmatch.model.classifier import Classifier
 from vitalmatch.operators.cleaning import standardize_deaths, standardize_patients
 from vitalmatch.operators.joins import with_keys, without_keys
 from vitalmatch.operators.pairing import find_candidates, patients_in_reach
 from vitalmatch.operators.resolution import resolve_matches
 from vitalmatch.operators.updates import latest_extracts, registry_changes
 from vitalmatch.plans.run import LinkageRun
+from vitalmatch.plans.training import saved_classifier
 from vitalmatch.reports.matches import match_changes
 from vitalmatch.session import concurrently
 from vitalmatch.sources.readers import Sources, read_source
@@ -23,9 +25,14 @@ def _delivery(spark: SparkSession, sources: Sources) -> DataFrame:
     return standardize_deaths(read_source(spark, sources, "death_update"))
 
 
-def open_store(spark: SparkSession, sources: Sources, folder: str | None = None) -> LinkageStore:
+def open_store(
+    spark: SparkSession,
+    sources: Sources,
+    folder: str | None = None,
+    classifier: Classifier | None = None,
+) -> LinkageStore:
     """The linkage store in a folder, built from the source tables unless it is complete."""
-    store = LinkageStore(spark, folder or new_location(spark, "store"))
+    store = LinkageStore(spark, folder or new_location(spark, "store"), classifier=classifier)
     if not store.is_complete():
         run = LinkageRun(spark, sources)
         store.rebuild(run.raw_patients, run.deaths)
@@ -62,6 +69,15 @@ def matches_merge_patient_updates(
     return store.matches.read()
 
 
+def classified_matches_merge(
+    spark: SparkSession, sources: Sources, model: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Update the classifier's matches for new death files and extracts, judging only new pairs."""
+    store = open_store(spark, sources, folder, saved_classifier(spark, sources, model))
+    store.update(read_source(spark, sources, "patient_update"), _delivery(spark, sources))
+    return store.matches.read()
+
+
 def match_changes_between_runs(spark: SparkSession, sources: Sources) -> DataFrame:
     """The patients who gain, lose or change a match through the later deaths and extracts."""
     old, delivery = LinkageRun(spark, sources), _delivery(spark, sources)

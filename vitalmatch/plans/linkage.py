@@ -7,16 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalmatch import __version__
-from vitalmatch.functions.scoring import SCORE_CUT
+from vitalmatch.functions.scoring import SCORE_CUT, Points
 from vitalmatch.model.classifier import Classifier, accepted_pairs
+from vitalmatch.model.field_weights import estimated_points
 from vitalmatch.model.supplied import load_classifier
 from vitalmatch.operators.assignment import assign_one_to_one
 from vitalmatch.operators.cleaning import clean_deaths
+from vitalmatch.operators.joins import without_keys
 from vitalmatch.operators.pairing import find_candidates
-from vitalmatch.operators.resolution import resolve_matches
+from vitalmatch.operators.resolution import LONGEST_CAUSE_CODE, resolve_matches
 from vitalmatch.operators.rules import linkage_rules
 from vitalmatch.plans.run import LinkageRun
-from vitalmatch.plans.training import saved_classifier
+from vitalmatch.plans.training import saved_classifier, training_set
+from vitalmatch.reports.identifiers import shared_ssns
+from vitalmatch.reports.matches import changes_among
 from vitalmatch.reports.mortality import vital_status
 from vitalmatch.session import concurrently
 from vitalmatch.sources.layouts import DEATH_TABLES
@@ -25,6 +29,8 @@ from vitalmatch.sources.scratch import materialize, new_location, scratch_scope
 from vitalmatch.sources.tables import Table
 
 MATCH_TABLE = "state_death_matches"
+# The cut for points that are bits of evidence: a match is eight times as likely as a non-match.
+EVIDENCE_CUT = 3
 
 
 def _match_table(spark: SparkSession, path: str | None) -> Table:
@@ -36,18 +42,30 @@ def _accepted_matches(candidates: DataFrame, classifier: Classifier) -> DataFram
     return resolve_matches(materialize(accepted_pairs(candidates, classifier)))
 
 
-def _publish_views(run: LinkageRun) -> None:
+def _publish_views(run: LinkageRun, candidates: DataFrame) -> None:
     """Make the run's stages available to SQL in this session."""
     views = {f"clean_{name}": clean_deaths({name: raw}) for name, raw in run.raw_deaths.items()}
     views["death_registry"] = run.deaths.distinct()
     views["clean_patient"] = run.patients.distinct()
-    views["candidate_pairs"] = run.candidates
+    views["candidate_pairs"] = candidates
     for rule in linkage_rules():
-        views[f"candidates_{rule.name}"] = run.candidates.where(rule.holds)
+        views[f"candidates_{rule.name}"] = candidates.where(rule.holds)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
 
 
+def _publish_matches(
+    run: LinkageRun, candidates: DataFrame, classifier: Classifier, table: Table, name: str
+) -> DataFrame:
+    """Replace the table, tagged with its model, and name it and the stages for use in SQL."""
+    with scratch_scope():
+        accepted = _accepted_matches(candidates, classifier)
+        matches = table.replace(accepted, f"model {classifier.identity}")
+    table.publish(name)
+    _publish_views(run, candidates)
+    return matches
+
+
 def link_patients_to_deaths(
     spark: SparkSession,
     sources: Sources,
@@ -57,26 +75,55 @@ def link_patients_to_deaths(
     cut: int = SCORE_CUT,
     ignore_ssns: Sequence[str] = (),
     min_ssn_length: int = 0,
+    keep_superseded: int | None = None,
 ) -> DataFrame:
     """Clean, pair, score, classify, keep each patient's best match and replace the match table.
 
-    The classifier is read from the file ``model``, and trained first if there is none. The rows
-    are stored at ``table`` and become the catalog table ``table_name`` only once complete. The
+    ``model`` is a saved model of any kind; if there is none, the classifier is trained first. The
+    rows are stored at ``table`` and become the catalog table ``table_name`` only once complete. The
     cleaned and paired stages stay available as temporary views. ``ignore_ssns`` and
-    ``min_ssn_length`` discard further patient SSNs that the site knows to be useless.
+    ``min_ssn_length`` discard further patient SSNs that the site knows to be useless. An
+    application that runs the job repeatedly can bound its earlier tables by ``keep_superseded``.
     """
     run = LinkageRun(spark, sources, cut, ignore_ssns, min_ssn_length)
     candidates, classifier = concurrently(
         spark, lambda: run.candidates, partial(saved_classifier, spark, sources, model)
     )
     stored = _match_table(spark, table)
-    with scratch_scope():
-        matches = stored.replace(_accepted_matches(candidates, classifier))
-    stored.publish(table_name)
-    _publish_views(run)
+    matches = _publish_matches(run, candidates, classifier, stored, table_name)
+    if keep_superseded is not None:
+        stored.drop_superseded(keep_superseded)
     return matches
 
 
+def model_rollout(
+    spark: SparkSession,
+    sources: Sources,
+    model: str | None = None,
+    table: str | None = None,
+    table_name: str = MATCH_TABLE,
+    cut: int = SCORE_CUT,
+) -> DataFrame:
+    """Publish the matches of a saved model of any kind, and return what changes for each patient.
+
+    Without a ``model`` the application's own classifier is used. The candidates are kept beside the
+    table, and paired again only when the source files or the cut have changed. If the model cannot
+    be loaded or applied, the table stays as it was.
+    """
+    classifier = load_classifier(spark, model) if model else saved_classifier(spark, sources)
+    run, table = LinkageRun(spark, sources, cut), table or new_location(spark, MATCH_TABLE)
+    paired, published = Table(spark, f"{table.rstrip('/')}_candidates"), Table(spark, table)
+    made_from = f"{__version__} {fingerprint(spark, sources, ['patient', *DEATH_TABLES])} cut {cut}"
+    if paired.tag != made_from:
+        with scratch_scope():
+            paired.replace(run.find_candidates(), made_from)
+    candidates = paired.read()
+    held_matches = published.exists() and published.read().dtypes == candidates.dtypes
+    old = published.read() if held_matches else candidates.limit(0)
+    new = _publish_matches(run, candidates, classifier, published, table_name)
+    return changes_among(candidates, old, new)
+
+
 def classify_candidates(
     spark: SparkSession, sources: Sources, model: str | None = None
 ) -> DataFrame:
@@ -96,25 +143,50 @@ def score_only_matches(
     cut: int = SCORE_CUT,
     ignore_ssns: Sequence[str] = (),
     min_ssn_length: int = 0,
+    points: Points | None = None,
+    cause_limit: int = LONGEST_CAUSE_CODE,
 ) -> DataFrame:
     """Replace the match table by score alone, for a site that has no classifier yet."""
-    run = LinkageRun(spark, sources, cut, ignore_ssns, min_ssn_length)
+    run = LinkageRun(spark, sources, cut, ignore_ssns, min_ssn_length, points, cause_limit)
     with scratch_scope():
         return _match_table(spark, table).replace(run.matches)
 
 
+def matches_with_estimated_points(
+    spark: SparkSession,
+    sources: Sources,
+    table: str | None = None,
+    cut: int = EVIDENCE_CUT,
+    cause_limit: int = LONGEST_CAUSE_CODE,
+) -> DataFrame:
+    """Replace the match table by score alone, with points estimated from the site's hand labels."""
+    points = estimated_points(training_set(spark, sources))
+    return score_only_matches(spark, sources, table, cut, points=points, cause_limit=cause_limit)
+
+
+def matches_without_shared_ssns(
+    spark: SparkSession, sources: Sources, table: str | None = None, cut: int = SCORE_CUT
+) -> DataFrame:
+    """Replace the match table by score alone, ignoring the SSNs that several people carry."""
+    run = LinkageRun(spark, sources)
+    with scratch_scope():
+        shared = materialize(shared_ssns(run.patients).select("ehr_ssn"))
+        patients = without_keys(run.patients.dropna(subset="ehr_ssn"), shared)
+        candidates = materialize(find_candidates(patients, run.deaths, cut))
+        return _match_table(spark, table).replace(resolve_matches(candidates))
+
+
 def matches_with_supplied_model(
     spark: SparkSession,
     sources: Sources,
     model: str,
     table: str | None = None,
+    table_name: str = MATCH_TABLE,
     cut: int = SCORE_CUT,
 ) -> DataFrame:
-    """Replace the match table using a classifier that was trained elsewhere."""
-    classifier = load_classifier(spark, model)
-    with scratch_scope():
-        candidates = LinkageRun(spark, sources, cut).find_candidates()
-        return _match_table(spark, table).replace(_accepted_matches(candidates, classifier))
+    """Replace and publish the match table using a classifier that was trained elsewhere."""
+    classifier, run = load_classifier(spark, model), LinkageRun(spark, sources, cut)
+    return _publish_matches(run, run.candidates, classifier, _match_table(spark, table), table_name)
 
 
 def link_in_stages(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalmatch.plans.run import LinkageRun
 from vitalmatch.reports import mortality
+from vitalmatch.reports.survival import STUDY_PERIOD, survival_curves
 from vitalmatch.sources.readers import Sources
 
 
@@ -41,6 +42,18 @@ def leading_causes(spark: SparkSession, sources: Sources, top: int = 10) -> Data
     return mortality.top_causes(LinkageRun(spark, sources).matches, top)
 
 
+def survival_after_contact(
+    spark: SparkSession,
+    sources: Sources,
+    first_day: str = STUDY_PERIOD[0],
+    last_day: str = STUDY_PERIOD[1],
+) -> DataFrame:
+    """Survival after the last contact of each type, with and without the linked deaths."""
+    run = LinkageRun(spark, sources)
+    status = mortality.vital_status(run.patients, run.matches)
+    return survival_curves(run.patients, status, (first_day, last_day))
+
+
 def approx_age_at_death(spark: SparkSession, sources: Sources) -> DataFrame:
     """By year, the ages of linked and unlinked decedents: how typical the patients are."""
     run = LinkageRun(spark, sources)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vitalmatch.columns import LABEL, LABELLED_ROW
 from vitalmatch.model import evaluation, field_weights, labels, metrics, splits, tuning
 from vitalmatch.model.boosting import N_TREES
-from vitalmatch.model.classifier import MatchClassifier
+from vitalmatch.model.classifier import Classifier, MatchClassifier
 from vitalmatch.model.importance import feature_importance
 from vitalmatch.model.spark_ml import SparkMLClassifier
 from vitalmatch.model.supplied import load_classifier
@@ -17,8 +17,9 @@ from vitalmatch.operators.census import agreement_patterns
 from vitalmatch.operators.joins import union_all
 from vitalmatch.plans.run import LinkageRun
 from vitalmatch.session import concurrently
+from vitalmatch.sources.csv_files import read_edited_csv
 from vitalmatch.sources.filesystem import Location
-from vitalmatch.sources.layouts import LABEL_TABLES
+from vitalmatch.sources.layouts import LABEL_TABLES, REVIEWED_EXPORT
 from vitalmatch.sources.readers import Sources, fingerprint, read_source
 from vitalmatch.sources.scratch import application_folder, materialize, new_location, scratch_scope
 from vitalmatch.sources.tables import Table
@@ -108,14 +109,12 @@ def _train(spark: SparkSession, sources: Sources, model: str) -> None:
         MatchClassifier.fit(materialize(training_set(spark, sources))).save(spark, model)
 
 
-def saved_classifier(
-    spark: SparkSession, sources: Sources, model: str | None = None
-) -> MatchClassifier:
-    """Load the saved classifier, training and saving it first if there is none."""
+def saved_classifier(spark: SparkSession, sources: Sources, model: str | None = None) -> Classifier:
+    """Load a saved model of any kind, training and saving the classifier first if there is none."""
     model = _model_file(spark, sources, model)
     if not Location(spark, model).exists():
         _train(spark, sources, model)
-    return MatchClassifier.load(spark, model)
+    return load_classifier(spark, model)
 
 
 def train_match_model(spark: SparkSession, sources: Sources, model: str | None = None) -> DataFrame:
@@ -131,11 +130,37 @@ def train_spark_ml_model(
 ) -> DataFrame:
     """Train the classifier as a Spark ML pipeline, and return its verdict on the training rows.
 
-    It is saved to the new folder ``model``, which ``matches_with_supplied_model`` accepts.
+    It becomes the current version in the folder ``model``, which every linking job accepts.
     """
     model, rows = model or new_location(spark, "spark_ml_model"), training_set(spark, sources)
-    SparkMLClassifier.fit(rows, n_trees).model.save(model)
-    return load_classifier(spark, model).classify(rows).select(*LABELLED_ROW, LABEL, "prediction")
+    SparkMLClassifier.fit(rows, n_trees).save(spark, model)
+    scored = load_classifier(spark, model).classify(rows)
+    return scored.select(*LABELLED_ROW, LABEL, "probability", "prediction")
+
+
+def retrain_from_reviewed_export(
+    spark: SparkSession,
+    sources: Sources,
+    reviewed: str,
+    model: str | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Add exported pairs that have been labelled to the training set, and train a new classifier.
+
+    ``reviewed`` is an export with the column ``likely_match`` added, or a folder of such files.
+    ``folder`` receives the enlarged ``training_set``, the unusable rows in ``quarantine`` and,
+    unless it has a place of its own, the ``model``. Returns the set with the new model's verdicts.
+    """
+    folder = folder or new_location(spark, "retraining")
+    model = model or f"{folder}/model.npz"
+    export = read_edited_csv(spark, reviewed, REVIEWED_EXPORT)
+    Table(spark, f"{folder}/quarantine").replace(labels.rejected_rows(export).distinct())
+    with scratch_scope():
+        added = labels.reviewed_rows(export, batch=len(LABEL_TABLES) + 1)
+        enlarged = training_set(spark, sources).union(added)
+        rows = Table(spark, f"{folder}/training_set").replace(enlarged)
+    MatchClassifier.fit(rows).save(spark, model)
+    return MatchClassifier.load(spark, model).classify(rows)
 
 
 def grid_search(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalmatch.columns import CAUSE, DECEDENT
@@ -15,6 +15,8 @@ from vitalmatch.sources.scratch import materialize
 
 # The fields that the state may still amend when a provisional record becomes final.
 AMENDABLE = ("death_date", "sex", "mname", "house_number", "street", "zipcode", CAUSE)
+# How the name of a provisional file begins; the groups are its year and month.
+_PROVISIONAL_FILE = r"\A(?:PROV|prov)_([0-9]{4})([0-9]{2})"
 
 
 def describe_files(raw_by_layout: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,3 +93,31 @@ def amendments(deaths: DataFrame) -> DataFrame:
     totals = outcomes.where("has_both").groupBy("field_name")
     counted = totals.agg(F.count("*").alias("n_decedents"), *counts)
     return with_every_key(counted, {"field_name": AMENDABLE}).fillna(0)
+
+
+def reporting_delays(deaths: DataFrame) -> DataFrame:
+    """Per month of death, the decedents first seen in a provisional file so many months later.
+
+    Months before the earliest file are left out, as their first reports may not be at hand.
+    """
+    year, month = (F.regexp_extract("filename", _PROVISIONAL_FILE, group) for group in (1, 2))
+    reports = deaths.select(
+        *DECEDENT,
+        F.trunc(read_date("death_date"), "month").alias("death_month"),
+        read_date(F.concat_ws("-", year, month)).alias("file_month"),
+    ).dropna(subset=["death_month", "file_month"])
+    firsts = materialize(
+        reports.groupBy(*DECEDENT)
+        .agg(F.min("death_month").alias("death_month"), F.min("file_month").alias("file_month"))
+        .groupBy("death_month", "file_month")
+        .agg(F.count("*").alias("n_decedents"))
+    )
+    of_month = Window.partitionBy("death_month")
+    n_known = F.sum("n_decedents").over(of_month.orderBy("file_month"))
+    return firsts.where(F.col("death_month") >= firsts.select(F.min("file_month")).scalar()).select(
+        "death_month",
+        F.months_between("file_month", "death_month").cast("int").alias("delay_months"),
+        "n_decedents",
+        n_known.alias("n_known"),
+        (n_known / F.sum("n_decedents").over(of_month)).alias("known_share"),
+    )

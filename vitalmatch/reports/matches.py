@@ -11,6 +11,8 @@ from vitalmatch.operators.joins import attach, without_keys
 from vitalmatch.operators.resolution import judge_pairs
 from vitalmatch.sources.scratch import materialize
 
+_UNCHANGED = "same"
+
 
 def count_decedents() -> Column:
     """An aggregate of the different decedents, which may have nulls among their values."""
@@ -63,6 +65,17 @@ def resting_on_shared_ssns(
 
 def match_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The patients whose rows differ between two match tables, with the kind of change."""
+    return _compare_by_patient(old, new).where(F.col("change_kind") != _UNCHANGED)
+
+
+def changes_among(candidates: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """How two match tables compare for each patient with a candidate or match, changed or not."""
+    patients = candidates.select("mrn").distinct()
+    compared = patients.join(_compare_by_patient(old, new), "mrn", "full")
+    return compared.fillna({"change_kind": _UNCHANGED, "n_old": 0, "n_new": 0})
+
+
+def _compare_by_patient(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     rows = both.groupBy(old.columns).agg(
         F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new")
@@ -82,10 +95,10 @@ def match_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         F.bool_or(in_one_run).alias("decedents_differ"),
     )
     kind = (
-        F.when(n_old == 0, "added")
+        F.when(~F.col("rows_differ"), _UNCHANGED)
+        .when(n_old == 0, "added")
         .when(n_new == 0, "removed")
         .when(F.col("decedents_differ"), "relinked")
         .otherwise("revised")
     )
-    changed = patients.where("rows_differ")
-    return changed.select("mrn", kind.alias("change_kind"), n_old, n_new, "old_wms", "new_wms")
+    return patients.select("mrn", kind.alias("change_kind"), n_old, n_new, "old_wms", "new_wms")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalmatch.functions.scoring import SCORE_CUT
-from vitalmatch.model.classifier import Classifier, accepted_pairs
+from vitalmatch.model.classifier import Classifier
 from vitalmatch.operators.cleaning import standardize_patients
 from vitalmatch.operators.joins import union_all, with_keys, without_keys
 from vitalmatch.operators.pairing import deaths_in_reach, find_candidates, patients_in_reach
@@ -23,8 +23,9 @@ class LinkageStore:
     update relinks whatever its input names, whether or not the tables already hold it, so
     repeating an update is harmless and completes one that was stopped midway.
 
-    Without a classifier, every candidate counts as accepted. After changing the classifier or
-    the cut, rebuild the store.
+    With a classifier, each candidate is judged once and stored with its ``prediction``; without
+    one, all count as accepted. An update under another classifier or cut is refused before it
+    changes anything: rebuild the store instead.
     """
 
     def __init__(
@@ -35,7 +36,7 @@ class LinkageStore:
         classifier: Classifier | None = None,
     ) -> None:
         self._spark, self._cut, self._classifier = spark, cut, classifier
-        self._tag = f"cut {cut}"
+        self._tag = f"cut {cut}" + (f" and model {classifier.identity}" if classifier else "")
         self.patients = Table(spark, f"{path}/patients")
         self.deaths = Table(spark, f"{path}/deaths")
         self.candidates = Table(spark, f"{path}/candidates")
@@ -51,7 +52,8 @@ class LinkageStore:
 
         def link() -> None:
             found = find_candidates(standardize_patients(raw_patients), deaths, self._cut)
-            self.matches.replace(self._resolve(self.candidates.replace(found, self._tag)))
+            judged = self.candidates.replace(self._judge(found), self._tag)
+            self.matches.replace(self._resolve(judged), self._tag)
 
         with scratch_scope():
             concurrently(
@@ -69,7 +71,9 @@ class LinkageStore:
         """
         patients, deaths = self.patients.read(), self.deaths.read()
         if self.candidates.tag != self._tag:
-            raise ValueError(f"the store was built with {self.candidates.tag}, not {self._tag}")
+            raise ValueError(
+                f"the store was built with {self.candidates.tag}, not {self._tag}; rebuild it first"
+            )
         steps = []
         if extracts is not None:
             all_deaths = deaths if delivery is None else deaths.unionByName(delivery)
@@ -86,7 +90,7 @@ class LinkageStore:
             concurrently(
                 self._spark,
                 lambda: self.candidates.merge(affected, candidates, self._tag),
-                lambda: self.matches.merge(affected, self._resolve(candidates)),
+                lambda: self.matches.merge(affected, self._resolve(candidates), self._tag),
             )
 
     def _upsert_patients(
@@ -100,7 +104,7 @@ class LinkageStore:
         _, candidates = concurrently(
             self._spark,
             lambda: self.patients.merge(affected, current),
-            lambda: self._pair(cleaned, deaths_in_reach(deaths, cleaned)),
+            lambda: self._pair(cleaned, deaths_in_reach(deaths, cleaned, self._cut)),
         )
         return affected, candidates
 
@@ -112,16 +116,21 @@ class LinkageStore:
         _, gained = concurrently(
             self._spark,
             lambda: self.deaths.append(unseen_deaths(delivery, deaths)),
-            lambda: self._pair(patients_in_reach(cleaned, delivery), delivery),
+            lambda: self._pair(patients_in_reach(cleaned, delivery, self._cut), delivery),
         )
         affected = gained.select("mrn").distinct()
         known = with_keys(self.candidates.read(), affected)
         return affected, materialize(known.unionByName(gained).distinct())
 
     def _pair(self, patients: DataFrame, deaths: DataFrame) -> DataFrame:
-        return materialize(find_candidates(patients, deaths, self._cut))
+        return materialize(self._judge(find_candidates(patients, deaths, self._cut)))
+
+    def _judge(self, candidates: DataFrame) -> DataFrame:
+        if self._classifier is None:
+            return candidates
+        return self._classifier.classify(candidates).select(*candidates.columns, "prediction")
 
-    def _resolve(self, candidates: DataFrame) -> DataFrame:
+    def _resolve(self, judged: DataFrame) -> DataFrame:
         if self._classifier is not None:
-            candidates = materialize(accepted_pairs(candidates, self._classifier))
-        return resolve_matches(candidates)
+            judged = judged.where("prediction = 1").drop("prediction")
+        return resolve_matches(judged)

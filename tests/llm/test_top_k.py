@@ -65,5 +65,13 @@ def test_the_search_stops_long_before_it_has_seen_every_row():
     assert seen.mean() < 0.1
 
 
+def test_the_job_rounds_down_and_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
+    rows = [(0, [1.0]), (1, [-0.001]), (2, [1e30]), (3, [math.nan]), (50, [math.inf]), (100, None)]
+    embeddings = table(spark, rows, "vec_id long, embedding array<float>")
+    embeddings.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = sorted(nearest_vectors(spark, str(tmp_path)).collect())
+    assert found == [(0, 1, 2, 2**63 - 1), (0, 2, 1, -256)]
+
+
 def test_the_job_equals_its_sql(spark, sample):
     assert_equals_sql(spark, nearest_vectors, sample)

@@ -5,6 +5,8 @@ for the reviewed ones among them, ``benchmark`` (item_id, text), ``pages`` (page
 ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +73,12 @@ def mixture_rates(spark: SparkSession, sources: Sources) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, sources: Sources) -> DataFrame:
     """The five best inner products of every fiftieth vector, with components in 256ths."""
-    quantized = F.transform("embedding", lambda component: F.floor(256 * component.cast("double")))
-    vectors = read_table(spark, sources, "embeddings").withColumn("embedding", quantized)
+
+    def quantized(component: Column) -> Column:
+        return F.when(F.abs(component) < math.inf, F.floor(256 * component.cast("double")))
+
+    embeddings = read_table(spark, sources, "embeddings")
+    vectors = embeddings.withColumn("embedding", F.transform("embedding", quantized))
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5).select(
         F.col("query_id").cast("long"),
         "rank",

@@ -10,6 +10,7 @@ from tests.compare import bag
 from tests.llm.corpus import assert_equals_sql, assert_passes_extras_through, prose, table, words_of
 from vitalmatch.llm.jaccard_join import JaccardJoin
 from vitalmatch.llm.queries import near_duplicate_classes
+from vitalmatch.sources.scratch import materialize
 
 
 def awkward_rows():
@@ -74,6 +75,25 @@ def test_one_row_of_each_class_stays(spark):
     assert_passes_extras_through(kept)
 
 
+def test_a_huge_class_is_found_without_verifying_all_its_pairs(spark, monkeypatch):
+    lot = random.Random(2)
+    original = prose(lot, 150)
+    rows = awkward_rows() + [(1_000 + n, f"{original} {n}") for n in range(300)]
+    expected = by_brute_force(rows, 0.8, 5)
+    verified, links = [], JaccardJoin._links
+
+    def counting_links(*arguments):
+        found = materialize(links(*arguments))
+        verified.append(found.groupBy().sum("n_links").first()[0])
+        return found
+
+    monkeypatch.setattr(JaccardJoin, "_links", counting_links)
+    kept = JaccardJoin(tile_shingles=2_000).deduplicate(table(spark, rows))
+    firsts = {(doc_id, text) for doc_id, text, _, least, _ in expected if doc_id == least}
+    assert bag(kept.select("doc_id", "text")) == bag(firsts)
+    assert sum(verified) < 0.4 * sum(row[-1] for row in expected)
+
+
 def test_a_threshold_of_zero_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         JaccardJoin(threshold=0)

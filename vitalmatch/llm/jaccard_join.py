@@ -10,6 +10,9 @@ in their *prefixes*. The join narrows the corpus down in steps, none of which lo
 5. Cells are cut into bounded tiles. A tile filters its pairs of groups, expands the survivors to
    their members and verifies those. It emits one row per set, never one per pair.
 
+Where only the classes are wanted, the sets of a crowded cell first meet one row of its hosts. Those
+that this puts in one class need not meet each other, so a huge class takes linear work.
+
 Shingles and sets are compared by 64-bit hashes.
 """
 
@@ -34,6 +37,8 @@ from vitalmatch.sources.scratch import materialize, materialize_outcome
 
 # A set takes up at least this many shingles of a tile, which bounds the sets per tile as well.
 _LEAST_WEIGHT = 256
+# A cell is crowded if its hosts fill more than this many rows of tiles.
+_CROWDED_ROWS = 8
 # Up to this many 8-byte keys are broadcast to pick out texts; with more, all texts are shuffled.
 _MAX_BROADCAST_KEYS = 2_000_000
 
@@ -64,17 +69,19 @@ class JaccardJoin:
         ``component_id`` is the least id that links lead to, the row's own included; it is null
         only if all of those are. ``n_links`` counts the other rows that are linked directly.
         """
-        return with_results(docs, self._classes(docs).drop("is_first"), self.id_col, self.text_col)
+        classes = self._classes(docs, every_link=True).drop("is_first")
+        return with_results(docs, classes, self.id_col, self.text_col)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep one row of each component: that with the least id, null ids coming last."""
-        return one_row_each(docs, self._classes(docs).where("is_first"), self.id_col, self.text_col)
+        firsts = self._classes(docs, every_link=False).where("is_first")
+        return one_row_each(docs, firsts, self.id_col, self.text_col)
 
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _classes(self, docs: DataFrame) -> DataFrame:
+    def _classes(self, docs: DataFrame, every_link: bool) -> DataFrame:
         texts = keyed_texts(docs, self.id_col, self.text_col)
 
         def steps() -> DataFrame:
@@ -85,7 +92,9 @@ class JaccardJoin:
                 .agg(F.count("*").alias("n_copies"), F.min(_rank()).alias("first"))
             )
             ordered = materialize(self._ordered(self._sets_with_partners(texts, sets)))
-            return _per_document(members, sets, materialize(self._links(ordered)))
+            find_links = self._links if every_link else self._connecting_links
+            links = find_links(materialize(self._seats(ordered)), ordered)
+            return _per_document(members, sets, materialize(links))
 
         return materialize_outcome(docs.sparkSession, steps)
 
@@ -186,37 +195,60 @@ class JaccardJoin:
             .distinct()
         )
 
-    def _links(self, ordered: DataFrame) -> DataFrame:
-        """Per tile and linked set: a set that it is connected to, and its links in that tile."""
+    def _seats(self, ordered: DataFrame) -> DataFrame:
+        """Each set with its ``weight``, once as the host of a ``cell`` and once per visit."""
         sets = ordered.withColumn("weight", F.greatest(F.size("shared"), F.lit(_LEAST_WEIGHT)))
-        hosts = sets.where("n_indexed > 0").select("set_id", "weight", "cell")
-        visitors = sets.drop("cell").join(self._visits(ordered), "group_id").select(*hosts.columns)
-        seats = materialize(
-            hosts.withColumn("is_host", F.lit(True)).union(
-                visitors.withColumn("is_host", F.lit(False))
-            )
-        )
-        is_host = F.col("is_host")
+        hosts = sets.where("n_indexed > 0").withColumn("is_host", F.lit(True))
+        visitors = sets.drop("cell").join(self._visits(ordered), "group_id")
+        seats = hosts.unionByName(visitors.withColumn("is_host", F.lit(False)))
+        return seats.select("set_id", "weight", "cell", "is_host")
+
+    def _grids(self, seats: DataFrame) -> DataFrame:
+        """The ``n_rows`` of hosts and ``n_columns`` of visitors of each cell that has a pair."""
 
         def n_parts(side: Column) -> Column:
             needed = F.ceil(F.sum(F.when(side, F.col("weight"))) / self.tile_shingles)
             return F.least(needed, F.count_if(side))
 
-        # Every host also visits its own cell, so a cell with two seats has a single set.
-        grids = (
+        is_host = F.col("is_host")
+        return (
             seats.groupBy("cell")
-            .agg(n_parts(is_host), n_parts(~is_host), F.count("*"))
-            .toDF("cell", "n_rows", "n_columns", "n_seats")
-            .where("n_seats > 2")
+            .agg(n_parts(is_host), n_parts(~is_host), F.min("set_id") < F.max("set_id"))
+            .toDF("cell", "n_rows", "n_columns", "has_two_sets")
+            .where("has_two_sets AND n_rows > 0 AND n_columns > 0")
+            .drop("has_two_sets")
         )
 
+    def _connecting_links(self, seats: DataFrame, ordered: DataFrame) -> DataFrame:
+        """Links that connect the same sets as all links do."""
+        crowded = self._grids(seats).where(F.col("n_rows") > _CROWDED_ROWS)
+        if crowded.isEmpty():
+            return self._links(seats, ordered)
+        first_row = attach(seats, crowded, ["cell"]).where("NOT is_host OR set_id % n_rows = 0")
+        early = materialize(self._links(first_row.select(seats.columns), ordered))
+        placed = seats.join(_roots(early), "set_id", "left")
+        main = F.max(F.struct("count", "root"))["root"].alias("main")
+        classes = placed.where("is_host").groupBy("cell", "root").count().dropna()
+        main_classes = classes.groupBy("cell").agg(main)
+        # Hosts of the main class move to a cell of their own, which only other sets visit.
+        is_main = F.coalesce(F.col("root") == F.col("main"), F.lit(False))
+        is_host = F.col("is_host")
+        marked = materialize(attach(placed, main_classes, ["cell"], "left"))
+        staying = marked.where(~(is_host & is_main))
+        moving = marked.where(is_host == is_main).withColumn("cell", F.xxhash64("cell"))
+        return early.union(self._links(staying.union(moving).select(seats.columns), ordered))
+
+    def _links(self, seats: DataFrame, ordered: DataFrame) -> DataFrame:
+        """Per tile and linked set: a set that it is connected to, and its links in that tile."""
+        is_host = F.col("is_host")
+
         def places(is_dealt: Column, count: str) -> Column:
             one = F.array(F.pmod("set_id", count))
             every = F.sequence(F.lit(0), F.col(count) - 1)
             return F.explode(F.when(is_dealt, one).otherwise(every))
 
         tiles = (
-            attach(seats, grids, ["cell"])
+            attach(seats, self._grids(seats), ["cell"])
             .join(ordered.drop("cell"), "set_id")
             .withColumn("row", places(is_host, "n_rows"))
             .withColumn("column", places(~is_host, "n_columns"))
@@ -251,11 +283,14 @@ def _rank() -> Column:
     return F.struct(F.isnull("id").alias("lacks_id"), *KEY)
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("set_id", "root")).toDF("set_id", "root")
+
+
 def _per_document(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    roots = connected_components(links.select("set_id", "root")).toDF("set_id", "root")
     degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     placed = materialize(
-        sets.join(roots, "set_id", "left")
+        sets.join(_roots(links), "set_id", "left")
         .join(degrees, "set_id", "left")
         .select(
             "set_id",

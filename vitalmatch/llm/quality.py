@@ -3,7 +3,8 @@
 One logistic regression sees only the text, the other only the page's metadata. In each round both
 label the unlabelled documents that they are confident of, and each is refitted on the hand labels
 plus those of the other. Confidence is calibrated on hand labels that neither is fitted to, so a
-view that knows nothing about quality teaches nothing and adds nothing to the final score.
+view that knows nothing about quality teaches nothing. The same labels then weigh the two calibrated
+views against each other in the final score.
 """
 
 import math
@@ -66,26 +67,26 @@ class View:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two calibrated views, and the log odds of good quality before either is seen."""
+    """Two calibrated views, and as ``blend`` the weight of each and an offset."""
 
     content: View
     metadata: View
-    prior: float
+    blend: tuple[float, float, float]
     text_col: str
     metadata_cols: Sequence[str]
 
     def score(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Add ``content_score``, ``metadata_score``, ``quality_score`` and ``keep``.
 
-        The scores are probabilities of good quality. The last combines the views as independent
-        evidence, and ``keep`` is whether it reaches ``min_score``. A null or blank text has
-        quality 0. Each row is scored by itself on its whole text, without a shuffle.
+        The scores are probabilities of good quality. The last combines both views, and ``keep`` is
+        whether it reaches ``min_score``. A null or blank text has quality 0. Each row is scored by
+        itself on its whole text, without a shuffle.
         """
         has_words = text_of(self.text_col).rlike(r"\S").alias("has_words")
         whole_row = F.struct("*").alias("doc")
         rows = _views(docs, self.text_col, self.metadata_cols, whole_row, has_words)
-        rows = self.metadata.with_log_odds(self.content.with_log_odds(rows, "by_text"), "by_page")
-        combined = _probability(F.col("by_text") + F.col("by_page") - self.prior)
+        rows, (of_text, of_page, offset) = _judged(rows, self.content, self.metadata), self.blend
+        combined = _probability(of_text * F.col("by_text") + of_page * F.col("by_page") + offset)
         quality = F.when(F.col("has_words"), combined).otherwise(0.0)
         results = {
             "content_score": _probability(F.col("by_text")),
@@ -137,7 +138,13 @@ def co_train(
                 for name, teacher in _TEACHERS.items()
             )
             views = dict(zip(_TEACHERS, concurrently(spark, *fits)))
-    return QualityModel(views["content"], views["metadata"], prior, text_col, tuple(metadata_cols))
+        judged = _judged(rows.where("calibrates"), **views)
+        blend = _calibrate(judged, ["by_text", "by_page"], offset=-prior)
+    return QualityModel(views["content"], views["metadata"], blend, text_col, tuple(metadata_cols))
+
+
+def _judged(rows: DataFrame, content: View, metadata: View) -> DataFrame:
+    return metadata.with_log_odds(content.with_log_odds(rows, "by_text"), "by_page")
 
 
 def _fit_view(
@@ -158,29 +165,29 @@ def _fit_view(
         featuresCol=name, regParam=1 / (n_bad + n_good), standardization=False, maxIter=20
     ).fit(lessons)
     margins = View(name, classifier, 1.0, 0.0).with_log_odds(rows.where("calibrates"), "margin")
-    slope, offset = _platt_scaling(margins)
+    slope, offset = _calibrate(margins, ["margin"])
     if slope <= 0:
         return View(name, None, 0.0, prior, n_pseudo)
     return View(name, classifier, slope, offset, n_pseudo)
 
 
-def _platt_scaling(margins: DataFrame) -> tuple[float, float]:
-    """Slope and offset from margins to log odds (Platt, 1999); no change without both labels.
+def _calibrate(rows: DataFrame, margins: Sequence[str], offset: float = 0.0) -> tuple[float, ...]:
+    """A weight for each margin and an offset that turn them into log odds (Platt, 1999).
 
-    The line is fitted to a histogram of all margins, which has at most 2,002 cells.
+    The fit is to a histogram of all rows, with 201 steps per margin. A unit penalty draws it
+    towards weights of 1 and this ``offset``, which are the result unless both labels occur.
     """
-    cell = F.round(F.least(F.greatest("margin", F.lit(-10)), F.lit(10)) * 50) / 50
-    cells = sorted(margins.groupBy(cell, "label").count().collect())
-    margin, label, count = np.array(cells).reshape(-1, 3).T
-    n_bad, n_good = count @ (1 - label), count @ label
-    if not (n_bad and n_good):
-        return 1.0, 0.0
-    target = np.where(label, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    design, line = np.column_stack([margin, np.ones(len(margin))]), np.zeros(2)
-    # Steps against the greatest curvature that the loss can have never overshoot.
-    step = np.linalg.pinv(design.T * count @ design / 4) @ design.T * count
-    for _ in range(1_000):
-        line += step @ (target - (1 + np.tanh(design @ line / 2)) / 2)
+    steps = (F.round(F.least(F.greatest(name, F.lit(-10)), F.lit(10)), 1) for name in margins)
+    cells = sorted(rows.groupBy(*steps, "label").count().collect())
+    *values, label, count = np.array(cells).reshape(-1, len(margins) + 2).T
+    line = start = np.append(np.ones(len(margins)), offset)
+    if len(set(label)) == 2:
+        design = np.array([*values, np.ones(len(label))])
+        # Steps against the greatest curvature that the loss can have never overshoot.
+        step = np.linalg.inv(design * count @ design.T / 4 + np.eye(len(line)))
+        for _ in range(500):
+            errors = label - (1 + np.tanh(line @ design / 2)) / 2
+            line = line + step @ (design @ (count * errors) - (line - start))
     return tuple(line.tolist())
 
 

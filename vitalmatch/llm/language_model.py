@@ -33,7 +33,7 @@ from vitalmatch.sources.scratch import (
 _END, _RARE, _FIRST_WORD = range(3)
 # The vocabulary lists the end mark under the hash of the empty word, which no text holds.
 _END_WORD = 0
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _SYMBOLS_AT_ONCE = 1 << 17
 
 

@@ -132,7 +132,7 @@ def _reach_keys(cut: int) -> list[list[Column]]:
 def _in_reach(rows: DataFrame, keys: list[Column], wanted: DataFrame) -> DataFrame:
     """The rows that share their block and a clue with a wanted row; all, if those are too many."""
     names = [f"wanted{slot}" for slot in range(len(keys))]
-    wanted = materialize(wanted.toDF(*names).dropna(subset=names[0]).distinct())
+    wanted = wanted.toDF(*names).dropna(subset=names[0])
     blocks = wanted.groupBy(names[0]).count()
     n_wanted, most_in_block = blocks.select(F.sum("count"), F.max("count")).first()
     if n_wanted and (n_wanted > MAX_BROADCAST_RECORDS or most_in_block > BlockLimits().partners):

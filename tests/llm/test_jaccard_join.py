@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import bag
 from tests.llm.corpus import assert_equals_sql, assert_passes_extras_through, prose, table, words_of
+from vitalmatch.llm import jaccard_join
 from vitalmatch.llm.jaccard_join import JaccardJoin
 from vitalmatch.llm.queries import near_duplicate_classes
 from vitalmatch.sources.scratch import materialize
@@ -68,6 +69,17 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, join):
     assert_passes_extras_through(result, "component_id")
 
 
+def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(
+    spark, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(jaccard_join, "_MAX_BROADCAST_KEYS", 0)
+    rows = awkward_rows()
+    result = JaccardJoin().classify(table(spark, rows))
+    found = result.select("doc_id", "text", "n_shingles", "component_id", "n_links")
+    assert bag(found) == bag(by_brute_force(rows, 0.8, 5))
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(4, "a b"), (2, "A b"), (2, "A b"), (None, "a b"), (None, "c"), (5, None), (6, None)]
     kept = JaccardJoin().deduplicate(table(spark, rows))

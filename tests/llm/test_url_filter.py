@@ -13,7 +13,8 @@ def pages(spark, urls):
     return table(spark, [(url,) for url in urls], "url string")
 
 
-def test_the_longest_of_all_fitting_rules_wins(spark):
+@pytest.mark.parametrize("max_rules", [60, 25], ids=["one trie", "three tries"])
+def test_the_longest_of_all_fitting_rules_wins(spark, max_rules):
     lot = random.Random(11)
 
     def place(longest):
@@ -22,7 +23,7 @@ def test_the_longest_of_all_fitting_rules_wins(spark):
 
     rules = [Rule(lot.choice([ALLOW, BLOCK]), *place(3)) for _ in range(60)]
     urls = ["https://{}{}".format(*place(6)) for _ in range(600)]
-    rows = judge_urls(pages(spark, urls), rules, default=BLOCK).collect()
+    rows = judge_urls(pages(spark, urls), iter(rules), BLOCK, max_rules=max_rules).collect()
     assert len(rows) == len(urls)
     for row in rows:
         fitting = [
@@ -33,7 +34,8 @@ def test_the_longest_of_all_fitting_rules_wins(spark):
         assert (row.rule, row.verdict) == max(fitting, default=(None, BLOCK))[-2:]
 
 
-def test_odd_urls(spark):
+@pytest.mark.parametrize("max_rules", [4, 1], ids=["one trie", "four tries"])
+def test_odd_urls(spark, max_rules):
     deep = "/en/" + "x/" * 100_000
     expected = {
         None: ("", "", None, ALLOW),
@@ -47,17 +49,21 @@ def test_odd_urls(spark):
         "http://me@example.net.:80/a": ("me@example.net.:80", "/a", None, BLOCK),
         f"http://example.net{deep}": ("example.net", deep, "example.net/en/", ALLOW),
     }
-    result = judge_urls(pages(spark, expected), URL_RULES)
+    result = judge_urls(pages(spark, expected), URL_RULES, max_rules=max_rules)
     judged = {row.url: (row.host, row.path, row.rule, row.verdict) for row in result.collect()}
     assert judged == expected
     assert_passes_extras_through(result)
+
+
+def test_no_pages_and_no_rules(spark):
     assert judge_urls(pages(spark, []), []).isEmpty()
+    assert judge_urls(pages(spark, []), URL_RULES, max_rules=3).isEmpty()
 
 
-@pytest.mark.parametrize("rules", [URL_RULES, [Rule("deny", "net")]], ids=["too many", "unknown"])
-def test_faulty_rules_are_refused(spark, rules):
-    with pytest.raises(ValueError, match="max_rules=3|not deny"):
-        judge_urls(pages(spark, []), rules, max_rules=3)
+@pytest.mark.parametrize("max_rules", [5, 4], ids=["first trie", "later trie"])
+def test_an_unknown_verdict_is_refused(spark, max_rules):
+    with pytest.raises(ValueError, match="not deny"):
+        judge_urls(pages(spark, []), [*URL_RULES, Rule("deny", "net")], max_rules=max_rules)
 
 
 def test_the_job_equals_its_sql(spark, sample):

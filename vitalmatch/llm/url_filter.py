@@ -8,12 +8,15 @@ domains, so the work per URL does not grow with the number of rules, and nothing
 import re
 import string
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalmatch.llm.documents import per_value, text_of, with_fields
+from vitalmatch.llm.documents import KEY, keyed_texts, per_value, text_of, with_fields, with_results
+from vitalmatch.operators.joins import union_all
+from vitalmatch.sources.scratch import materialize, materialize_outcome
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -21,6 +24,7 @@ _HOST_AND_PATH = re.compile(r"://([^/?#]*)([^?#]*)")
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Keys of a node beside its children, which no label or segment can equal.
 _PATHS, _ENTRIES = 0, 1
+_OUTCOME = "struct<host string, path string, rule string, verdict string>"
 
 
 class Rule(NamedTuple):
@@ -45,26 +49,48 @@ def judge_urls(
     the URL without user, port and final dot and with ``/`` for no path, or else ``default``.
 
     A null URL, or one without ``://``, has an empty host and path. Each row is judged by itself.
-    ``max_rules`` bounds what is broadcast; more rules are an error.
+
+    ``max_rules`` bounds a trie. A longer list is dealt to several, which judge the distinct URLs
+    one after the other, to the same result.
     """
-    rules = list(islice(rules, max_rules + 1))
-    if len(rules) > max_rules:
-        raise ValueError(f"there are more than max_rules={max_rules} rules")
+    if max_rules < 1:
+        raise ValueError("max_rules must be at least 1")
+    spark, unread = pages.sparkSession, iter(rules)
+    parts = iter(lambda: list(islice(unread, max_rules)), [])
+    first, second = next(parts, []), next(parts, [])
+    if not second:
+        return with_fields(pages, _best_match(spark, text_of(url_col), first, default)["outcome"])
+
+    def judge_in_parts() -> DataFrame:
+        urls = materialize(keyed_texts(pages, url_col, url_col).distinct())
+        matches = (
+            _best_match(spark, F.col("text"), part, default).alias("match")
+            for part in chain([first, second], parts)
+        )
+        judged = union_all(materialize(urls.select(*KEY, match)) for match in matches)
+        return judged.groupBy(*KEY).agg(F.max("match").alias("best")).select(*KEY, "best.outcome.*")
+
+    return with_results(pages, materialize_outcome(spark, judge_in_parts), url_col, url_col)
+
+
+def _best_match(spark: SparkSession, urls: Column, rules: list[Rule], default: str) -> Column:
+    """Each URL's ``outcome`` under one trie, and its ``precedence`` over that under another."""
     if unknown := {default, *(rule.verdict for rule in rules)} - {ALLOW, BLOCK}:
         raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {unknown.pop()}")
-    trie = pages.sparkSession.sparkContext.broadcast(_build_trie(rules))
+    trie = spark.sparkContext.broadcast(_build_trie(rules))
 
-    def judge(url: str) -> tuple[str, str, str | None, str]:
+    def judge(url: str) -> tuple[list[int], tuple[str, str, str | None, str]]:
         parts = _HOST_AND_PATH.search(url)
         host, path = (parts[1].translate(_LOWER_CASE), parts[2]) if parts else ("", "")
         if entry := max(_fitting(trie.value, host, path), default=None):
-            return host, path, entry[-1], entry[-2]
+            *precedence, verdict, rule = entry
+            return [1, *precedence], (host, path, rule, verdict)
         bare_host = host.rpartition("@")[2].partition(":")[0].rstrip(".")
-        entry = max(_fitting(trie.value, bare_host, path or "/"), default=None)
-        return host, path, None, entry[-2] if entry else default
+        entries = _fitting(trie.value, bare_host, path or "/")
+        *precedence, verdict, _ = max(entries, default=(default, None))
+        return [0, *precedence], (host, path, None, verdict)
 
-    verdict = per_value(judge, "host string, path string, rule string, verdict string")
-    return with_fields(pages, verdict(text_of(url_col)))
+    return per_value(judge, f"precedence array<int>, outcome {_OUTCOME}")(urls)
 
 
 def _build_trie(rules: Iterable[Rule]) -> dict:
@@ -76,7 +102,7 @@ def _build_trie(rules: Iterable[Rule]) -> dict:
         for step in (*reversed(host.split(".")), _PATHS, *segments, _ENTRIES):
             node = node.setdefault(step, {})
         entries = node.setdefault(len(unfinished), {})
-        entry = (len(host + path), len(host), verdict == BLOCK, verdict, host + path)
+        entry = (len(host + path), len(host), int(verdict == BLOCK), verdict, host + path)
         entries[unfinished] = max(entry, entries.get(unfinished, entry))
     return root
 

@@ -15,6 +15,18 @@ def without(text, spans):
     return text
 
 
+def words_in_no_earlier_run(texts, n_words):
+    """Each text's words but for those in a run of ``n_words`` that has stood before."""
+    seen = set()
+    for words in map(str.split, texts):
+        repeated = set()
+        for start in range(len(words) - n_words + 1):
+            run = tuple(words[start : start + n_words])
+            repeated.update(range(start, start + n_words) if run in seen else ())
+            seen.add(run)
+        yield [word for place, word in enumerate(words) if place not in repeated]
+
+
 def test_only_the_earliest_occurrence_of_a_line_stays(spark):
     lot = random.Random(7)
     lines = [prose(lot, lot.randint(3, 8), "lo") + " 😀" for _ in range(40)] + [""]
@@ -50,12 +62,28 @@ def test_passages_within_lines_are_cut_from_later_documents_only(spark):
     rows = sorted(result.select("doc_id", "text", "removed").collect())
     assert [row.text for row in rows] == [without(texts[n], removed) for n, _, removed in rows]
     assert [bool(row.removed) for row in rows] == [False] * 31 + [True] * 31 + [False, True]
-    for passage, (doc_id, text, ((start, end),)) in zip(passages, rows[31:62]):
-        assert texts[doc_id][start:end].strip() in passage
-        assert len(text.split()) <= 60 + 2 * 24
+    assert [row.text.split() for row in rows[:-1]] == list(words_in_no_earlier_run(texts[:-1], 50))
     assert rows[-1].text == "again " * 26
 
 
+def test_quotations_are_cut_from_their_first_word_to_their_last(spark):
+    lot = random.Random(9)
+    words = prose(lot, 900, "zu").split()
+    book = [word + lot.choice(" " * 15 + "\n") for word in words]
+
+    def quotation():
+        start = lot.randrange(800)
+        return "".join(book[start : start + lot.randint(50, 100)])
+
+    refrain = prose(lot, 60, "lo")
+    texts = ["".join(book)] * 3
+    texts += [f"{prose(lot, n)} {quotation()} {prose(lot, 40)} {quotation()}" for n in range(30)]
+    texts += [f"{prose(lot, 40)} {refrain} {prose(lot, 40)} {refrain} {prose(lot, 40)}"]
+    result = remove_repeats(table(spark, list(enumerate(texts))))
+    kept = [text.split() for _, text in sorted(result.select("doc_id", "text").collect())]
+    assert kept == list(words_in_no_earlier_run(texts, 50))
+
+
 def test_no_rows_and_no_words(spark):
     assert remove_repeats(table(spark, [])).isEmpty()
     blank = [(1, ""), (2, " \n"), (3, None)]

@@ -5,11 +5,13 @@ the whole corpus, the earliest occurrence of each stays, and all others are cut
 
 Lines are the units. A passage pasted into the middle of a line would escape them, so running text
 also yields overlapping paragraphs of half a passage's length. Their starts are chosen by content
-(Schleimer et al., 2003), which gives all copies of a passage the same paragraphs.
+(Schleimer et al., 2003), which gives all copies of a passage the same paragraphs. That finds each
+repeated passage but not quite its ends, so a second pass tries every start around what was found.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql.types import StructType
 from vitalmatch.llm.documents import KEY, keyed_texts, with_results
 from vitalmatch.llm.spans import merge_intervals, merged_spans, replace_spans
 from vitalmatch.llm.words import chunks, hash_runs, hash_words
+from vitalmatch.operators.joins import attach
 from vitalmatch.sources.scratch import materialize, materialize_outcome
 
 
@@ -37,9 +40,10 @@ def remove_repeats(
 
     ``removed`` lists the ``start`` and ``end`` of each cut in the original text. A cut takes the
     white space after it along. Units are compared by a 64-bit hash of their words, whatever their
-    case, spacing and enclosing punctuation. Lines of under ``min_line_words`` words
-    repeat by chance and stay. Of a run of ``passage_words`` words or more that stood earlier
-    anywhere, less than half that many stay at either end; ``None`` compares whole lines only.
+    case, spacing and enclosing punctuation. Lines of under ``min_line_words`` words repeat by
+    chance and stay. A run of ``passage_words`` words or more that stood earlier anywhere is cut
+    whole, and one of over half as many may be; ``None`` compares whole lines only. Only if the
+    earlier run was itself pieced together from repeats can under half a passage stay at either end.
 
     The earliest occurrence has the least ``rank_col``, then id, then offset, nulls first. Null and
     empty texts stay as they are, and long ones are read whole. Rows that repeat both id and text
@@ -49,25 +53,15 @@ def remove_repeats(
         raise ValueError("min_line_words must be at least 1 and passage_words at least 2")
     rank = [F.col(rank_col).alias("rank")] if rank_col else []
     texts = keyed_texts(docs, id_col, text_col, *rank)
-    added = StructType.fromDDL("digest long, start int, end int")
-    schema = StructType([*texts.drop("text").schema, *added])
-
-    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield _units(chunk, min_line_words, passage_words)
 
     def steps() -> DataFrame:
-        units = materialize(texts.mapInArrow(cut_up, schema))
-        place = F.struct(*(["rank"] if rank_col else []), F.struct(*KEY).alias("document"))
-        earliest = (
-            units.where("digest IS NOT NULL")
-            .groupBy("digest")
-            .agg(F.min(place)["document"].alias("owner"), F.count("*").alias("n_documents"))
-            .where("n_documents > 1")
-        )
-        later = units.join(materialize(earliest), "digest").where(F.struct(*KEY) != F.col("owner"))
-        cuts = later.select(units.columns).union(units.where("digest IS NULL"))
-        return merged_spans(cuts).withColumnRenamed("spans", "removed")
+        found = _repeated_units(texts, partial(_lines_and_anchors, min_line_words, passage_words))
+        if passage_words:
+            found = materialize(found)
+            stretches = merged_spans(found, F.bool_or("is_earliest").alias("has_earliest"))
+            marked = attach(texts, stretches.hint("merge"), KEY)
+            found = found.union(_repeated_units(marked, partial(_around_stretches, passage_words)))
+        return merged_spans(found.where("NOT is_earliest")).withColumnRenamed("spans", "removed")
 
     cut = with_results(docs, materialize_outcome(docs.sparkSession, steps), id_col, text_col)
     removed = F.coalesce("removed", F.array())
@@ -86,45 +80,111 @@ class _Words(NamedTuple):
     ends: np.ndarray
     lines: np.ndarray
     texts: np.ndarray
+    text_starts: np.ndarray
 
 
-def _units(chunk: pa.RecordBatch, min_line_words: int, passage_words: int | None) -> pa.RecordBatch:
-    """A row for each unit's first occurrence in a text, and rows without digest for its others."""
-    text_starts = np.cumsum(np.append(0, pc.utf8_length(chunk["text"]).to_numpy() + 1))
-    words = _locate_words(chunk["text"], text_starts)
+# Runs of words, as the number of each one's first word and of the word after its last.
+_Runs = tuple[np.ndarray, np.ndarray]
+_Chooser = Callable[[_Words, pa.RecordBatch], _Runs]
+
+
+def _repeated_units(texts: DataFrame, choose: _Chooser) -> DataFrame:
+    """Each occurrence of a chosen unit that has several: ``start``, ``end`` and ``is_earliest``."""
+    carried = texts.drop("text", "spans").schema
+    added = StructType.fromDDL("digest long, start int, end int, recurs boolean")
+
+    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = _locate_words(chunk["text"])
+            yield _units(chunk.select(carried.names), words, *choose(words, chunk))
+
+    units = materialize(texts.mapInArrow(cut_up, StructType([*carried, *added])))
+    document = F.struct(*KEY)
+    place = F.struct(*{"rank"}.intersection(carried.names), document.alias("document"))
+    earliest = (
+        units.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.min(place)["document"], (F.count("*") > 1) | F.bool_or("recurs"))
+        .toDF("digest", "owner", "is_repeated")
+        .where("is_repeated")
+    )
+    shared = units.join(materialize(earliest), "digest")
+    within_texts = units.where("digest IS NULL").select(*KEY, "start", "end", F.lit(False))
+    is_earliest = (document == F.col("owner")).alias("is_earliest")
+    return shared.select(*KEY, "start", "end", is_earliest).union(within_texts)
+
+
+def _lines_and_anchors(
+    min_line_words: int, passage_words: int | None, words: _Words, _: pa.RecordBatch
+) -> _Runs:
+    """The lines that are long enough, and the paragraphs whose start is chosen by content."""
     bounds = np.flatnonzero(np.diff(words.lines, prepend=-1, append=-2))
     is_long = np.diff(bounds) >= min_line_words
     firsts, stops = bounds[:-1][is_long], bounds[1:][is_long]
-    if passage_words:
-        width = passage_words // 2 + 1
-        anchors = _paragraph_starts(words, width, passage_words)
-        firsts, stops = np.append(firsts, anchors), np.append(stops, anchors + width)
+    if not passage_words:
+        return firsts, stops
+    width = _paragraph_words(passage_words)
+    anchors = _paragraph_starts(words, width, passage_words)
+    return np.append(firsts, anchors), np.append(stops, anchors + width)
+
+
+def _around_stretches(passage_words: int, words: _Words, chunk: pa.RecordBatch) -> _Runs:
+    """Every paragraph that overlaps a long one of the ``spans``, unless it is all cut already."""
+    width, spans = _paragraph_words(passage_words), chunk["spans"].flatten()
+    origins = np.repeat(words.text_starts[:-1], pc.list_value_length(chunk["spans"]).to_numpy())
+    firsts, stops = (
+        np.searchsorted(words.starts, origins + spans.field(edge).to_numpy())
+        for edge in ("start", "end")
+    )
+    starts = np.arange(len(words.starts) - width + 1)
+    starts = starts[words.texts[starts] == words.texts[starts + width - 1]]
+
+    def n_words_within(is_chosen: np.ndarray) -> np.ndarray:
+        opened, closed = (
+            np.bincount(edges[is_chosen], minlength=len(words.starts) + 1).cumsum()
+            for edges in (firsts, stops)
+        )
+        n_before = np.append(0, np.cumsum(opened - closed))
+        return n_before[starts + width] - n_before[starts]
 
+    is_long = stops - firsts >= width
+    is_cut = ~spans.field("has_earliest").to_numpy(zero_copy_only=False)
+    starts = starts[(n_words_within(is_long) > 0) & (n_words_within(is_cut) < width)]
+    return starts, starts + width
+
+
+def _units(
+    documents: pa.RecordBatch, words: _Words, firsts: np.ndarray, stops: np.ndarray
+) -> pa.RecordBatch:
+    """A row for each unit's first occurrence in a text, and rows without digest for its others."""
     digests = hash_runs(words.hashes, firsts, stops)
     order = np.lexsort((firsts, digests))
     digests, firsts, stops = digests[order], firsts[order], stops[order]
     starts, ends = words.starts[firsts], words.ends[stops - 1]
     is_first = np.diff(words.texts[firsts], prepend=-1) != 0
     is_first[1:] |= digests[1:] != digests[:-1]
+    unit = np.cumsum(is_first) - 1
     # Where a unit overlaps its own first occurrence, only the part beyond that is a repeat.
-    beyond = np.maximum(starts, ends[is_first][np.cumsum(is_first) - 1])
-    repeat_starts, repeat_ends = merge_intervals(beyond[beyond < ends], ends[beyond < ends])
+    beyond = np.maximum(starts, ends[is_first][unit])
+    is_repeat = beyond < ends
+    repeat_starts, repeat_ends = merge_intervals(beyond[is_repeat], ends[is_repeat])
 
     starts = np.append(starts[is_first], repeat_starts)
     ends = np.append(ends[is_first], repeat_ends)
-    owners = np.searchsorted(text_starts, starts, side="right") - 1
+    owners = np.searchsorted(words.text_starts, starts, side="right") - 1
     without_digest = pa.nulls(len(repeat_starts), pa.int64())
     return (
-        chunk.drop_columns("text")
-        .take(owners)
+        documents.take(owners)
         .append_column("digest", pa.concat_arrays([pa.array(digests[is_first]), without_digest]))
-        .append_column("start", pa.array(starts - text_starts[owners], pa.int32()))
-        .append_column("end", pa.array(ends - text_starts[owners], pa.int32()))
+        .append_column("start", pa.array(starts - words.text_starts[owners], pa.int32()))
+        .append_column("end", pa.array(ends - words.text_starts[owners], pa.int32()))
+        .append_column("recurs", pa.array(np.bincount(unit[is_repeat], minlength=len(starts)) > 0))
     )
 
 
-def _locate_words(texts: pa.Array, text_starts: np.ndarray) -> _Words:
+def _locate_words(texts: pa.Array) -> _Words:
     """Both replacements are of one code point by another, so offsets are those of the originals."""
+    text_starts = np.cumsum(np.append(0, pc.utf8_length(texts).to_numpy() + 1))
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[\t\v\f\r]", " ")
     lines = pc.split_pattern(plain, "\n")
     pieces = pc.split_pattern(lines.flatten(), " ")
@@ -135,7 +195,11 @@ def _locate_words(texts: pa.Array, text_starts: np.ndarray) -> _Words:
     text_of = pc.list_parent_indices(lines).to_numpy()[line_of]
     ends = np.minimum(np.append(starts, text_starts[-1])[1:], text_starts[text_of + 1] - 1)
     hashes = hash_words(pc.ascii_trim(pieces.flatten(), string.punctuation))[is_word]
-    return _Words(hashes, starts, ends, line_of, text_of)
+    return _Words(hashes, starts, ends, line_of, text_of, text_starts)
+
+
+def _paragraph_words(passage_words: int) -> int:
+    return passage_words // 2 + 1
 
 
 def _paragraph_starts(words: _Words, width: int, passage_words: int) -> np.ndarray:

@@ -215,3 +215,16 @@ def test_matches_stay_current_through_a_failed_batch(spark, awkward, land, fail_
     with pytest.raises(Exception, match="lost after committing"):
         run(*landing)
     assert bag(run(*landing)) == bag(stated(awkward, "current_matches"))
+
+
+def test_streamed_classified_matches_equal_a_merge_of_everything(spark, awkward, land, tmp_path):
+    folder, other_model = str(tmp_path / "store"), str(tmp_path / "other.npz")
+    for half in (1, 0):
+        feeds = land("death_update", half), land("patient_update", half)
+        matches = bag(streams.stream_classified_matches(spark, awkward, *feeds, folder))
+    assert matches == bag(incremental.classified_matches_merge(spark, awkward))
+    assert {} != matches != bag(stated(awkward, "current_matches"))
+
+    MatchClassifier.fit(training_set(spark, awkward), n_trees=2).save(spark, other_model)
+    with pytest.raises(ValueError, match="built with cut 30 and model"):
+        streams.stream_classified_matches(spark, awkward, *feeds, folder, other_model)

@@ -105,3 +105,22 @@ def stream_current_matches(
     store, schedule = open_store(spark, sources, folder), _until_drained(folder)
     linkage.keep_matches_current(spark, deliveries, extracts, store, schedule).awaitTermination()
     return store.matches.read()
+
+
+def stream_classified_matches(
+    spark: SparkSession,
+    sources: Sources,
+    deliveries: str,
+    extracts: str,
+    folder: str,
+    model: str | None = None,
+) -> DataFrame:
+    """Bring the classifier's matches up to date with the landed deaths and patient extracts.
+
+    Only the pairs that an arrival forms are judged. The result equals a fresh run with the same
+    model, and a folder that was built with another one takes in nothing and raises an error.
+    """
+    store = open_store(spark, sources, folder, saved_classifier(spark, sources, model))
+    schedule = _until_drained(folder)
+    linkage.keep_matches_current(spark, deliveries, extracts, store, schedule).awaitTermination()
+    return store.matches.read()

@@ -47,6 +47,13 @@ class LinkageStore:
         tables = (self.patients, self.deaths, self.candidates, self.matches)
         return all(table.exists() for table in tables)
 
+    def check_settings(self) -> None:
+        """Raise an error unless the tables were built with this store's cut and classifier."""
+        if self.candidates.tag != self._tag:
+            raise ValueError(
+                f"the store was built with {self.candidates.tag}, not {self._tag}; rebuild it first"
+            )
+
     def rebuild(self, raw_patients: DataFrame, deaths: DataFrame) -> None:
         """Replace all four tables by a full run on raw patients and cleaned deaths."""
 
@@ -70,10 +77,7 @@ class LinkageStore:
         patients are only paired with the delivery, and reconsidered if it reaches them.
         """
         patients, deaths = self.patients.read(), self.deaths.read()
-        if self.candidates.tag != self._tag:
-            raise ValueError(
-                f"the store was built with {self.candidates.tag}, not {self._tag}; rebuild it first"
-            )
+        self.check_settings()
         steps = []
         if extracts is not None:
             all_deaths = deaths if delivery is None else deaths.unionByName(delivery)

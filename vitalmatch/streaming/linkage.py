@@ -105,8 +105,10 @@ def keep_matches_current(
 ) -> StreamingQuery:
     """Apply death deliveries and patient extracts to a linkage store as they arrive.
 
-    Both feeds run in one query, so that the store has a single writer.
+    Both feeds run in one query, so that the store has a single writer. A store that was built with
+    another cut or classifier is refused before the query starts.
     """
+    store.check_settings()
     deaths = arriving_deaths(spark, deliveries, schedule).select(F.struct("*").alias("death"))
     patients = arriving_extracts(spark, extracts, schedule).select(F.struct("*").alias("patient"))
 

@@ -42,7 +42,7 @@ def test_only_the_earliest_occurrence_of_a_line_stays(spark):
         kept = ""
         for line in re.findall(r"[^\n]+\n+|\n+", text):
             words = tuple(line.replace(",", "").lower().split())
-            kept += "" if len(words) >= 5 and words in seen else line
+            kept += "" if words and words in seen else line
             seen.add(words)
         expected.append((doc_id, kept, len(text) - len(kept)))
     expected += [row for row in expected if row[0] == 9] + [(99, None, 0)]
@@ -53,6 +53,31 @@ def test_only_the_earliest_occurrence_of_a_line_stays(spark):
     assert_passes_extras_through(result, "removed")
 
 
+def kept_texts(spark, rows, **options):
+    result = remove_repeats(table(spark, list(rows)), **options)
+    return [row.text for row in result.orderBy("doc_id").select("text").collect()]
+
+
+def test_a_short_line_that_many_documents_hold_stays_once(spark):
+    texts = [f"page {n}\nAll rights reserved.\nend {n}" for n in range(6)]
+    expected = [texts[0], *(f"page {n}\nend {n}" for n in range(1, 6))]
+    assert kept_texts(spark, enumerate(texts)) == expected
+
+
+def test_short_lines_are_spared_only_by_their_count_in_the_corpus(spark):
+    texts = ["a\ntwice\nthrice\nthrice\n", "b\ntwice\nthrice\n", "c\nc\nd\nd\nd\n"]
+    rows = [*enumerate(texts), (1, texts[1])]
+    spared = ["a\ntwice\nthrice\n", "b\ntwice\n", "b\ntwice\n", "c\nc\nd\n"]
+    assert kept_texts(spark, rows) == spared
+    assert kept_texts(spark, rows, max_chance_count=1) == [spared[0], "b\n", "b\n", "c\nd\n"]
+
+
+def test_a_copy_of_a_text_is_cut_however_short_its_lines(spark):
+    originals = ["Ka ro.", "lo ne\nri sa\n", "zu tu\nber", "zu tu", ":-)", "???", "---"]
+    copies = ["Ka ro.", " LO NE\nri sa", ":-)"]
+    assert kept_texts(spark, enumerate(originals + copies)) == originals + [""] * 3
+
+
 def test_passages_within_lines_are_cut_from_later_documents_only(spark):
     lot = random.Random(8)
     passages = [prose(lot, n_words, "zu") for n_words in [50] * 30 + [300]]
@@ -96,6 +121,6 @@ def test_the_job_empties_copies_and_its_offsets_fit_the_originals(spark, tiny):
     for doc_id, text, n_removed, removed in sorted(texts_without_repeats(spark, tiny).collect()):
         original = originals.pop(doc_id)
         assert (text, n_removed) == (without(original, removed), len(original) - len(text))
-        assert original not in seen or len(text) < 0.1 * len(original) + 100
+        assert original not in seen or not text.strip()
         seen.add(original)
     assert not originals

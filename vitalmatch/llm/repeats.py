@@ -7,6 +7,9 @@ Lines are the units. A passage pasted into the middle of a line would escape the
 also yields overlapping paragraphs of half a passage's length. Their starts are chosen by content
 (Schleimer et al., 2003), which gives all copies of a passage the same paragraphs. That finds each
 repeated passage but not quite its ends, so a second pass tries every start around what was found.
+
+A short line may recur by chance, which only its count in the whole corpus can tell. Each whole text
+is a unit too, so that a copy goes however short its lines are.
 """
 
 import string
@@ -17,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,15 +38,19 @@ def remove_repeats(
     rank_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_chance_count: int = 2,
 ) -> DataFrame:
     """Cut repeats out of the text, and add ``removed`` and ``n_removed_chars``.
 
     ``removed`` lists the ``start`` and ``end`` of each cut in the original text. A cut takes the
     white space after it along. Units are compared by a 64-bit hash of their words, whatever their
-    case, spacing and enclosing punctuation. Lines of under ``min_line_words`` words repeat by
-    chance and stay. A run of ``passage_words`` words or more that stood earlier anywhere is cut
-    whole, and one of over half as many may be; ``None`` compares whole lines only. Only if the
-    earlier run was itself pieced together from repeats can under half a passage stay at either end.
+    case, spacing and enclosing punctuation. Every later copy of a whole text or of a line is cut.
+    Only a line of under ``min_line_words`` words that the corpus holds at most ``max_chance_count``
+    times is taken for chance and stays; 1 spares none.
+
+    A run of ``passage_words`` words or more that stood earlier anywhere is cut whole, and one of
+    over half as many may be; ``None`` compares whole lines and texts only. Only if the earlier run
+    was itself pieced together from repeats can under half a passage stay at either end.
 
     The earliest occurrence has the least ``rank_col``, then id, then offset, nulls first. Null and
     empty texts stay as they are, and long ones are read whole. Rows that repeat both id and text
@@ -55,12 +62,20 @@ def remove_repeats(
     texts = keyed_texts(docs, id_col, text_col, *rank)
 
     def steps() -> DataFrame:
-        found = _repeated_units(texts, partial(_lines_and_anchors, min_line_words, passage_words))
+        units = _cut_up(
+            texts,
+            partial(_units, partial(_lines_and_anchors, min_line_words, passage_words)),
+            partial(_short_lines_and_texts, min_line_words),
+        )
+        found = _repeated_units(units.where("NOT is_short")).union(
+            _frequent_lines(units.where("is_short"), max_chance_count)
+        )
         if passage_words:
             found = materialize(found)
             stretches = merged_spans(found, F.bool_or("is_earliest").alias("has_earliest"))
             marked = attach(texts, stretches.hint("merge"), KEY)
-            found = found.union(_repeated_units(marked, partial(_around_stretches, passage_words)))
+            around = _cut_up(marked, partial(_units, partial(_around_stretches, passage_words)))
+            found = found.union(_repeated_units(around))
         return merged_spans(found.where("NOT is_earliest")).withColumnRenamed("spans", "removed")
 
     cut = with_results(docs, materialize_outcome(docs.sparkSession, steps), id_col, text_col)
@@ -73,9 +88,13 @@ def remove_repeats(
 
 
 class _Words(NamedTuple):
-    """The words of texts laid end to end; a word's ``end`` lies after the white space behind it."""
+    """The words of texts laid end to end; a word's ``end`` lies after the white space behind it.
+
+    Words of nothing but punctuation are all alike in ``hashes``, and differ in ``strict_hashes``.
+    """
 
     hashes: np.ndarray
+    strict_hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     lines: np.ndarray
@@ -86,25 +105,33 @@ class _Words(NamedTuple):
 # Runs of words, as the number of each one's first word and of the word after its last.
 _Runs = tuple[np.ndarray, np.ndarray]
 _Chooser = Callable[[_Words, pa.RecordBatch], _Runs]
+_Cutter = Callable[[_Words, pa.RecordBatch], tuple[np.ndarray, list]]
 
 
-def _repeated_units(texts: DataFrame, choose: _Chooser) -> DataFrame:
-    """Each occurrence of a chosen unit that has several: ``start``, ``end`` and ``is_earliest``."""
+def _cut_up(texts: DataFrame, *cutters: _Cutter) -> DataFrame:
+    """The units of all cutters, each of which gives the numbers of their texts and their fields."""
     carried = texts.drop("text", "spans").schema
-    added = StructType.fromDDL("digest long, start int, end int, recurs boolean")
+    added = StructType.fromDDL("digest long, start int, end int, recurs boolean, is_short boolean")
+    schema = StructType([*carried, *added])
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = _locate_words(chunk["text"])
-            yield _units(chunk.select(carried.names), words, *choose(words, chunk))
+            for cutter in cutters:
+                owners, fields = cutter(words, chunk)
+                documents = chunk.select(carried.names).take(owners)
+                yield pa.record_batch([*documents.columns, *fields], schema.names)
+
+    return materialize(texts.mapInArrow(cut_up, schema))
+
 
-    units = materialize(texts.mapInArrow(cut_up, StructType([*carried, *added])))
+def _repeated_units(units: DataFrame) -> DataFrame:
+    """Each occurrence of a unit that has several: ``start``, ``end`` and ``is_earliest``."""
     document = F.struct(*KEY)
-    place = F.struct(*{"rank"}.intersection(carried.names), document.alias("document"))
     earliest = (
         units.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min(place)["document"], (F.count("*") > 1) | F.bool_or("recurs"))
+        .agg(_earliest(units, document), (F.count("*") > 1) | F.bool_or("recurs"))
         .toDF("digest", "owner", "is_repeated")
         .where("is_repeated")
     )
@@ -114,11 +141,48 @@ def _repeated_units(texts: DataFrame, choose: _Chooser) -> DataFrame:
     return shared.select(*KEY, "start", "end", is_earliest).union(within_texts)
 
 
+def _frequent_lines(lines: DataFrame, max_chance_count: int) -> DataFrame:
+    """Each occurrence of a short line that has too many for chance; repeated rows count once."""
+    occurrence = F.struct(*KEY, "start")
+    earliest = (
+        lines.groupBy("digest")
+        .agg(_earliest(lines, occurrence), F.count_distinct(occurrence) > max_chance_count)
+        .toDF("digest", "first", "is_frequent")
+        .where("is_frequent")
+    )
+    is_earliest = (occurrence == F.col("first")).alias("is_earliest")
+    return lines.join(materialize(earliest), "digest").select(*KEY, "start", "end", is_earliest)
+
+
+def _earliest(units: DataFrame, place: Column) -> Column:
+    """The least ``place`` among a group's units of the least rank."""
+    return F.min(F.struct(*{"rank"}.intersection(units.columns), place.alias("place")))["place"]
+
+
+def _short_lines_and_texts(
+    min_line_words: int, words: _Words, _: pa.RecordBatch
+) -> tuple[np.ndarray, list]:
+    """A unit for every occurrence of a short line, and for each whole text that is not blank."""
+    lines, texts = _bounds(words.lines), _bounds(words.texts)
+    short = np.flatnonzero(np.diff(lines) < min_line_words)
+    firsts, stops = np.append(lines[short], texts[:-1]), np.append(lines[short + 1], texts[1:])
+    is_line, owners = np.arange(len(firsts)) < len(short), words.texts[firsts]
+    digests, origins = hash_runs(words.strict_hashes, firsts, stops), words.text_starts[owners]
+    return owners, [
+        # Inverted, a text's digest does not meet that of its own only line.
+        pa.array(np.where(is_line, digests, ~digests)),
+        pa.array(np.where(is_line, words.starts[firsts] - origins, 0), pa.int32()),
+        pa.array(words.ends[stops - 1] - origins, pa.int32()),
+        pa.repeat(False, len(owners)),
+        pa.array(is_line),
+    ]
+
+
 def _lines_and_anchors(
     min_line_words: int, passage_words: int | None, words: _Words, _: pa.RecordBatch
 ) -> _Runs:
-    """The lines that are long enough, and the paragraphs whose start is chosen by content."""
-    bounds = np.flatnonzero(np.diff(words.lines, prepend=-1, append=-2))
+    """The lines that are not short, and the paragraphs whose start is chosen by content."""
+    bounds = _bounds(words.lines)
     is_long = np.diff(bounds) >= min_line_words
     firsts, stops = bounds[:-1][is_long], bounds[1:][is_long]
     if not passage_words:
@@ -153,10 +217,9 @@ def _around_stretches(passage_words: int, words: _Words, chunk: pa.RecordBatch)
     return starts, starts + width
 
 
-def _units(
-    documents: pa.RecordBatch, words: _Words, firsts: np.ndarray, stops: np.ndarray
-) -> pa.RecordBatch:
+def _units(choose: _Chooser, words: _Words, chunk: pa.RecordBatch) -> tuple[np.ndarray, list]:
     """A row for each unit's first occurrence in a text, and rows without digest for its others."""
+    firsts, stops = choose(words, chunk)
     digests = hash_runs(words.hashes, firsts, stops)
     order = np.lexsort((firsts, digests))
     digests, firsts, stops = digests[order], firsts[order], stops[order]
@@ -173,13 +236,13 @@ def _units(
     ends = np.append(ends[is_first], repeat_ends)
     owners = np.searchsorted(words.text_starts, starts, side="right") - 1
     without_digest = pa.nulls(len(repeat_starts), pa.int64())
-    return (
-        documents.take(owners)
-        .append_column("digest", pa.concat_arrays([pa.array(digests[is_first]), without_digest]))
-        .append_column("start", pa.array(starts - words.text_starts[owners], pa.int32()))
-        .append_column("end", pa.array(ends - words.text_starts[owners], pa.int32()))
-        .append_column("recurs", pa.array(np.bincount(unit[is_repeat], minlength=len(starts)) > 0))
-    )
+    return owners, [
+        pa.concat_arrays([pa.array(digests[is_first]), without_digest]),
+        pa.array(starts - words.text_starts[owners], pa.int32()),
+        pa.array(ends - words.text_starts[owners], pa.int32()),
+        pa.array(np.bincount(unit[is_repeat], minlength=len(starts)) > 0),
+        pa.repeat(False, len(owners)),
+    ]
 
 
 def _locate_words(texts: pa.Array) -> _Words:
@@ -195,7 +258,15 @@ def _locate_words(texts: pa.Array) -> _Words:
     text_of = pc.list_parent_indices(lines).to_numpy()[line_of]
     ends = np.minimum(np.append(starts, text_starts[-1])[1:], text_starts[text_of + 1] - 1)
     hashes = hash_words(pc.ascii_trim(pieces.flatten(), string.punctuation))[is_word]
-    return _Words(hashes, starts, ends, line_of, text_of, text_starts)
+    # Nothing is left of a word of punctuation alone, and the hash of nothing is 0.
+    strict_hashes, marks = hashes.copy(), np.flatnonzero(hashes == 0)
+    strict_hashes[marks] = hash_words(pieces.flatten().take(np.flatnonzero(is_word)[marks]))
+    return _Words(hashes, strict_hashes, starts, ends, line_of, text_of, text_starts)
+
+
+def _bounds(numbers: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers starts, and where the last one stops."""
+    return np.flatnonzero(np.diff(numbers, prepend=-1, append=-2))
 
 
 def _paragraph_words(passage_words: int) -> int:

@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import assert_passes_extras_through, prose, table
 from vitalmatch.llm.mixing import draw_mixture, fit_domain_classifier, plan_mixture
-from vitalmatch.llm.queries import mixture_rates, read_table
+from vitalmatch.llm.queries import balanced_mixture, mixture_rates, read_table
 
 LANGUAGES = ["ka", "lo", "zu"]
 LABELLED = "text string, domain string"
@@ -49,6 +49,16 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier):
     assert_passes_extras_through(planned, "n_tokens", "rate")
 
 
+def test_a_language_with_a_hundredth_of_the_tokens_gets_its_equal_share(spark):
+    lot = random.Random(6)
+    languages = ["ka"] * 120 + ["lo"] * 78 + ["zu"] * 2
+    rows = [(n, prose(lot, 60, lang), lang) for n, lang in enumerate(languages)]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    tokens, memberships, rates, copies = arrays(balanced_mixture(docs, docs.select("doc_id")))
+    assert (rates * tokens) @ memberships == pytest.approx([4_000] * 3, rel=0.002)
+    assert (copies * tokens) @ memberships == pytest.approx([4_000] * 3, rel=0.2)
+
+
 def test_targets_out_of_reach_give_the_constrained_least_squares(docs, classifier):
     planned = plan_mixture(docs, classifier, {"lo": 1, "zu": 3}, 12_000, max_rate=2, tolerance=1e-6)
     tokens, memberships, rates, _ = arrays(planned)

@@ -105,7 +105,7 @@ def plan_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float] | None = None,
     total_tokens: int | None = None,
-    max_rate: float = 8.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 100,
     seed: int = 0,
@@ -115,10 +115,11 @@ def plan_mixture(
     """Add ``n_tokens``, ``posteriors`` by domain, the likeliest ``domain``, ``rate``, ``n_copies``.
 
     The domains are to share ``total_tokens`` words (by default as many as ``docs`` has) by their
-    ``weights`` (by default equally; a domain left out gets none). Rates lie between 0 and
-    ``max_rate``, and come as close as that allows. The descent ends after ``max_steps``, or once no
-    total moves by ``tolerance`` of all tokens. ``n_copies`` is the rate rounded up or down at
-    random, repeatably for a ``seed``.
+    ``weights`` (by default equally; a domain left out gets none). Rates are nonnegative, and a rare
+    domain is repeated as often as its target takes. With a ``max_rate`` the totals come only as
+    close as that allows. The descent ends after ``max_steps``, or once no total moves by
+    ``tolerance`` of all tokens. ``n_copies`` is the rate rounded up or down at random, repeatably
+    for a ``seed``.
 
     A null or blank text has no tokens, the prior as its posteriors and rate 0. Of tied domains the
     first by name is the likeliest. Repeated rows all count and get the same result. If no weighted

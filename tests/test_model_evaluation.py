@@ -193,3 +193,9 @@ def test_the_development_run_writes_what_it_reports(spark, awkward, tmp_path):
     assert [row.importance_rank for row in written("importance")] == list(range(1, 14))
     assert written("importance")[0].feature == "dob_score"
     assert len(MatchClassifier.load(spark, model).forest.value) == 150
+
+
+def test_numbered_rows_are_not_shuffled_again(noise, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    splits.with_folds(noise.drop("fold")).explain()
+    assert "Exchange" not in capsys.readouterr().out.split("FileScan")[0]

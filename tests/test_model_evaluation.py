@@ -199,3 +199,13 @@ def test_numbered_rows_are_not_shuffled_again(noise, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     splits.with_folds(noise.drop("fold")).explain()
     assert "Exchange" not in capsys.readouterr().out.split("FileScan")[0]
+
+
+def test_holdout_splits_take_the_lowest_lots_without_storing_every_copy(spark):
+    # Every name comes three times, so that the held-out rows end within a tie.
+    rows = spark.range(3_003).select(F.lit(1).alias("batch"), (F.col("id") % 1_001).alias("row_id"))
+    drawn = splits.in_holdout_splits(rows, n_splits=3)
+    lot = F.xxhash64(F.lit(splits.SEED), "split_no", "batch", "row_id")
+    flags = [row.is_test for row in drawn.orderBy("split_no", lot, F.desc("is_test")).collect()]
+    assert flags == 3 * ([True] * 601 + [False] * 2_402)
+    assert spark.read.parquet(*drawn.inputFiles()).count() < 2 * 3_003

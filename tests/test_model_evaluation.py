@@ -5,13 +5,15 @@ import random
 import statistics
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import bag, pairwise_auroc, stated
 from vitalmatch.columns import FEATURES, LABEL
-from vitalmatch.model import evaluation, metrics, splits, tuning
+from vitalmatch.model import evaluation, metrics, shuffles, splits, tuning
+from vitalmatch.model.boosting import fit_forests
 from vitalmatch.model.classifier import MatchClassifier
 from vitalmatch.model.importance import feature_importance
 from vitalmatch.model.labels import NotEnoughLabels
@@ -209,3 +211,25 @@ def test_holdout_splits_take_the_lowest_lots_without_storing_every_copy(spark):
     flags = [row.is_test for row in drawn.orderBy("split_no", lot, F.desc("is_test")).collect()]
     assert flags == 3 * ([True] * 601 + [False] * 2_402)
     assert spark.read.parquet(*drawn.inputFiles()).count() < 2 * 3_003
+
+
+def test_tallied_shuffles_equal_scoring_every_shuffled_row(noise, settings, monkeypatch):
+    drawn = splits.in_holdout_splits(noise, n_splits=2)
+    fitted, held_out = drawn.where("NOT is_test"), drawn.where("is_test")
+    forests = fit_forests(splits.with_equal_weights(fitted), ["split_no"], n_trees=20)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "15"})
+    monkeypatch.setattr(shuffles, "_ROWS_AT_ONCE", 20)
+    found = shuffles.shuffled_aurocs(held_out, forests, n_shuffles=2, seed=0).collect()
+
+    lots = {f"lot{n}": F.xxhash64(F.lit(0), "split_no", F.lit(n), "position") for n in range(2)}
+    numbered = splits.in_drawn_order(held_out).withColumns(lots).orderBy("position").toPandas()
+    expected = {}
+    for (split_no, _), forest in forests.items():
+        rows = numbered[numbered.split_no == split_no]
+        for index, shuffle_no in itertools.product(range(-1, len(FEATURES)), range(2)):
+            features = rows[list(FEATURES)].to_numpy(float)
+            if index >= 0:
+                features[np.argsort(rows[f"lot{shuffle_no}"]), index] = rows[FEATURES[index]]
+            scored = zip(rows[LABEL], forest.log_odds(features).tolist())
+            expected[split_no, index, shuffle_no] = pairwise_auroc(scored)
+    assert {row[:3]: row.auroc for row in found} == expected

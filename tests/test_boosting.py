@@ -14,7 +14,7 @@ from vitalmatch.model.boosting import TASK_KINDS_SETTING, fit_forests
 from vitalmatch.model.classifier import MatchClassifier
 from vitalmatch.model.labels import NotEnoughLabels
 from vitalmatch.model.splits import with_equal_weights
-from vitalmatch.model.trees import Bins, Residuals, boost
+from vitalmatch.model.trees import Bins, Forest, Residuals, boost, split_level
 from vitalmatch.plans import training
 from vitalmatch.sources.scratch import materialize
 
@@ -152,3 +152,27 @@ def test_the_saved_model_beats_the_score_and_checks_its_features(spark, sample,
 def test_one_label_is_not_enough(labelled):
     with pytest.raises(NotEnoughLabels, match="0 labelled 0"):
         MatchClassifier.fit(labelled.where(F.col(LABEL) == 1))
+
+
+def test_a_fit_sums_few_cells_and_still_gives_the_plain_model(monkeypatch):
+    features, label, weight = random_rows(20_000)
+    bins = Bins([range(-3, 9)] * 4)
+    plain, rows = Forest.blank(3, 20), Residuals(features, label, weight, bins)
+    for tree in range(3):
+        rows.start_tree(plain[:tree].log_odds(features))
+        for level in range(plain.depth):
+            sums = rows.histograms(plain.open_nodes(tree, level))
+            split_level(plain, tree, level, sums, bins, 20)
+            rows.descend(plain, tree)
+
+    summed, bincount = [], np.bincount
+
+    def counting(cells, *arguments, **options):
+        summed.append(len(cells))
+        return bincount(cells, *arguments, **options)
+
+    monkeypatch.setattr(np, "bincount", counting)
+    fitted = boost(Residuals(features, label, weight, bins), bins, 3, 20)
+    np.testing.assert_equal(vars(fitted), vars(plain))
+    n_plain_sums = 2 * len(plain.value) * plain.depth * features.size
+    assert sum(summed) < n_plain_sums / 5

@@ -16,7 +16,7 @@ from tests.compare import bag, query, stated
 from vitalmatch.functions import scoring
 from vitalmatch.functions.identifiers import PATIENT_SSN_PLACEHOLDERS
 from vitalmatch.functions.scoring import FIELDS, SSN, scorecard
-from vitalmatch.operators import census, searches
+from vitalmatch.operators import census, pairing, searches
 from vitalmatch.operators.block_join import BlockLimits, Side, block_join
 from vitalmatch.operators.clues import SsnEvidence, clues_for, sufficient_agreements
 from vitalmatch.operators.pairing import (
@@ -220,3 +220,12 @@ def test_no_batch_cleans_or_shuffles_the_standing_side(spark, awkward_run, tmp_p
     assert "Bucketed: true" in scan and "Exchange" not in above_standing_side
     assert "last_name" not in plan
     assert not spark.catalog.listTables(pattern="vitalmatch_buckets*")
+
+
+def test_clues_of_stored_rows_are_not_computed_anew_for_each_arrival(
+    awkward_run, monkeypatch, capsys
+):
+    monkeypatch.setattr(pairing, "materialize", lambda rows: rows)
+    patients_in_reach(awkward_run.patients, awkward_run.deaths).explain()
+    (join,) = re.findall("BroadcastHashJoin .*", capsys.readouterr().out)
+    assert "hash(" not in join

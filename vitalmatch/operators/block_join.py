@@ -246,5 +246,9 @@ def _join(
         cases = " ".join(f"WHEN {a} = {b} THEN {slot}" for slot, (a, b) in enumerate(clues))
         # Split rows meet once per shared clue. Keeping the first meeting saves a distinct.
         pairs = pairs.where(f"CASE {cases} END >= {'_slot' if '_slot' in key else 0}")
-    counted = pairs.select("_left", "_right").observe(f"pairs_{uuid4().hex}", F.count("*"))
-    return counted.select("_left.*", "_right.*")
+    return set_apart(pairs.select("_left", "_right"), "pairs").select("_left.*", "_right.*")
+
+
+def set_apart(rows: DataFrame, name: str) -> DataFrame:
+    """Count the rows in a metric, so that Spark generates separate code for what follows."""
+    return rows.observe(f"{name}_{uuid4().hex}", F.count("*"))

@@ -17,7 +17,7 @@ from vitalmatch.functions.scoring import (
     SCORE_CUT,
     Scorecard,
 )
-from vitalmatch.operators.block_join import BlockLimits, Side, block_join
+from vitalmatch.operators.block_join import BlockLimits, Side, block_join, set_apart
 from vitalmatch.operators.clues import clues_for
 from vitalmatch.operators.rules import Rule, any_linkage_rule
 from vitalmatch.sources.scratch import materialize
@@ -137,9 +137,14 @@ def _in_reach(rows: DataFrame, keys: list[Column], wanted: DataFrame) -> DataFra
     n_wanted, most_in_block = blocks.select(F.sum("count"), F.max("count")).first()
     if n_wanted and (n_wanted > MAX_BROADCAST_RECORDS or most_in_block > BlockLimits().partners):
         return rows
-    same_block, *same_clue = (key == F.col(name) for key, name in zip(keys, names))
-    in_reach = rows.join(F.broadcast(wanted), same_block & reduce(or_, same_clue), "left_semi")
-    return materialize(in_reach)
+    # A row's clues are computed once, and looked up among those of its whole block.
+    offered = wanted.groupBy(names[0]).agg(*(F.collect_set(name).alias(name) for name in names[1:]))
+    own = (key.alias(f"own_{name}") for key, name in zip(keys, names))
+    keyed = set_apart(rows.select(F.struct("*").alias("row"), *own), "rows")
+    same_block = F.col(f"own_{names[0]}") == F.col(names[0])
+    same_clue = reduce(or_, (F.array_contains(name, F.col(f"own_{name}")) for name in names[1:]))
+    in_reach = keyed.join(F.broadcast(offered), same_block & same_clue, "left_semi")
+    return materialize(set_apart(in_reach.select("row"), "in_reach").select("row.*"))
 
 
 def scored_row_pairs(

@@ -8,12 +8,13 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.compare import bag, query, stated
-from vitalmatch.functions import scoring
+from tests.compare import bag, edit_distance, query, stated
+from vitalmatch.functions import matrices, scoring
 from vitalmatch.functions.identifiers import PATIENT_SSN_PLACEHOLDERS
 from vitalmatch.functions.scoring import FIELDS, SSN, scorecard
 from vitalmatch.operators import census, pairing, searches
@@ -34,6 +35,12 @@ from vitalmatch.plans.sql import statement
 
 TILED = BlockLimits(tile=2)
 CROWDED = BlockLimits(partners=2, tile=2)
+DENSE = BlockLimits(rows=20, tile=10, dense=2)
+
+
+def is_sifted(rows, capsys):
+    rows.explain()
+    return "FlatMapGroupsInArrow" in capsys.readouterr().out
 
 
 def link(spark, folder, patients, deaths, limits=BlockLimits()):
@@ -229,3 +236,20 @@ def test_clues_of_stored_rows_are_not_computed_anew_for_each_arrival(
     patients_in_reach(awkward_run.patients, awkward_run.deaths).explain()
     (join,) = re.findall("BroadcastHashJoin .*", capsys.readouterr().out)
     assert "hash(" not in join
+
+
+def test_edit_distances_of_whole_tiles_equal_the_textbook():
+    lot = random.Random(9)
+    lengths = [0, 0, 1, 2, 5, 5, 8, 15, 16, 17, 40, 63, 64, 65, 90]
+    first, second = (["".join(lot.choices("ABØ\0𝔸", k=n)) for n in lengths] for _ in range(2))
+    found = matrices.edit_distances(pa.array(first[::-1]), pa.array(second))
+    assert found.tolist() == [[edit_distance(a, b) for b in second] for a in first[::-1]]
+    assert matrices.edit_distances(pa.array(["", None]), pa.array([""])).tolist() == [[0], [0]]
+
+
+@pytest.mark.parametrize(("limits", "cut"), [(DENSE, 30), (BlockLimits(dense=0), 10)])
+def test_dense_blocks_give_the_same_candidates(awkward, awkward_run, limits, cut, capsys):
+    expected = query(awkward, statement("blocked_pairs")).filter(f"wms >= {cut}").fetchall()
+    found = find_candidates(awkward_run.patients, awkward_run.deaths, cut, limits)
+    assert is_sifted(found, capsys)
+    assert bag(found) == bag(row[:-1] for row in expected)

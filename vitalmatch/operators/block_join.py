@@ -9,16 +9,19 @@ decides how to find them:
 * In a crowded block every row would meet too many partners, so the clues become part of the key
   and rows with nothing in common never meet.
 * What is still too much for one task is cut into tiles, which are spread over the cluster.
+* Given a sieve, dense blocks are not joined pair by pair. Their rows are shuffled once, into
+  tiles, and the sieve compares each tile as a whole.
 
 The list of large blocks is stored before it is joined, so Spark broadcasts it only if it is small.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +31,15 @@ from vitalmatch.sources.scratch import materialize
 # The clues of the left side and the corresponding ones of the right. Null is shared with nothing.
 Clues = tuple[Sequence[Column], Sequence[Column]]
 NO_CLUES: Clues = ((), ())
+# From the left and the right rows of a tile, runs of wanted pairs as their left and right halves.
+Sieve = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]]
 
 _CLUE_KEY = ["_slot", "_clue"]
 _TILE_KEY = ["_left_strip", "_right_strip"]
 _TILES_PER_PARTITION = 8
+# A sieve takes blocks this many times as crowded as a join does, as it copies no row per clue.
+_SIEVE_REACH = 10
+_PAIRS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -44,11 +52,18 @@ class BlockLimits:
         rows: Rows of one block that a single task may always receive.
         tile: The least rows of each side in one tile. Tiles grow with the work, so that no more
             rows are copied than it takes to keep all partitions busy.
+        dense: Comparisons per row above which a block is given to the sieve, if there is one.
     """
 
     partners: int = 2_000
     rows: int = 100_000
     tile: int = 1_000
+    dense: int = 50
+
+    def is_dense(self) -> Column:
+        """Whether a counted block is best compared as a whole."""
+        most = _SIEVE_REACH * self.partners
+        return (_pairs() > self.dense * _rows()) & (_pairs() <= most * _rows())
 
     def is_crowded(self) -> Column:
         """Whether the rows of a counted block would each meet too many partners."""
@@ -96,15 +111,73 @@ def count_blocks(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
 
 
 def block_join(
-    left: Side, right: Side, clues: Clues = NO_CLUES, limits: BlockLimits = BlockLimits()
+    left: Side,
+    right: Side,
+    clues: Clues = NO_CLUES,
+    limits: BlockLimits = BlockLimits(),
+    sieve: Sieve | None = None,
 ) -> DataFrame:
     """Pair the collapsed rows that lie in the same block and share a clue, each pair once.
 
     Filter or aggregate the result before storing it: Spark then tests the pairs as they come
-    out of the join, and the unwanted ones are never shuffled.
+    out of the join, and the unwanted ones are never shuffled. Of a dense block, the result holds
+    the pairs that ``sieve`` picks instead; its sides must then count repeated rows once.
     """
+    key, sides = left.key, (left, right)
+    counts = count_blocks(left.keyed(), right.keyed(), key)
+    if sieve is None:
+        return _join_sides(left, right, clues, limits, _LargeBlocks.among(counts, limits))
+    is_dense = limits.is_dense()
+    sizes = materialize(counts.where(is_dense | limits.is_crowded() | limits.exceeds_task()))
+    n_dense, n_large = sizes.select(F.count_if(is_dense), F.count_if(~is_dense)).first()
+    large = _LargeBlocks.among(sizes.where(~is_dense), limits) if n_large else None
+    if not n_dense:
+        return _join_sides(left, right, clues, limits, large)
+    dense = sizes.where(is_dense)
+    others = (replace(side, rows=side.keyed().join(dense, key, "left_anti")) for side in sides)
+    joined = _join_sides(*others, clues, limits, large)
+    return joined.unionByName(_sift(left, right, dense, limits, sieve))
+
+
+def _sift(
+    left: Side, right: Side, sizes: DataFrame, limits: BlockLimits, sieve: Sieve
+) -> DataFrame:
+    """The pairs that the sieve picks from the counted blocks, one tile at a time."""
+    key, spark, blocks = left.key, sizes.sparkSession, _LargeBlocks.measure(sizes, limits)
+    # A tile is held in memory, so the longest block decides how many strips there may be.
+    blocks = replace(blocks, max_strips=max(blocks.max_strips, blocks.longest // limits.rows + 1))
+    tile = [*key, *_TILE_KEY]
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: Side, own: str, other: str) -> DataFrame:
+        is_long, keyed = F.col(f"n{own}") > limits.rows, side.keyed()
+        rows = keyed.join(sizes.where(~is_long), key, "left_semi")
+        if blocks.longest > limits.rows and not sizes.where(is_long).isEmpty():
+            # All repeats of a row go to one tile, so here they are removed beforehand.
+            rows = rows.union(keyed.join(sizes.where(is_long), key, "left_semi").distinct())
+        rows = side.collapse(blocks.tiled(rows, key, own, other).repartition(n_tasks, *tile))
+        return rows.select(*tile, F.struct(rows.drop(*tile).columns).alias(own))
+
+    def sift_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        sides = [rows[side].drop_null().combine_chunks() for side in ("_left", "_right")]
+        if all(map(len, sides)):
+            for own, other in sieve(*map(pa.RecordBatch.from_struct_array, sides)):
+                pairs = pa.table(own.columns + other.columns, own.column_names + other.column_names)
+                yield from pairs.to_batches(_PAIRS_PER_BATCH)
+
+    both = dealt(left, "_left", "_right").unionByName(
+        dealt(right, "_right", "_left"), allowMissingColumns=True
+    )
+    layout = both.select("_left.*", "_right.*").schema
+    sifted = both.groupBy(tile).applyInArrow(sift_tile, layout)
+    return set_apart(sifted, "pairs")
+
+
+def _join_sides(
+    left: Side, right: Side, clues: Clues, limits: BlockLimits, large: "_LargeBlocks | None"
+) -> DataFrame:
     key, left_rows, right_rows = left.key, left.keyed(), right.keyed()
-    large = _LargeBlocks.find(left_rows, right_rows, key, limits)
     if large is None:
         left_rows, right_rows = left_rows.repartition(*key), right_rows.repartition(*key)
     sides = _pack(left.collapse(left_rows), right.collapse(right_rows), key, clues)
@@ -151,6 +224,7 @@ class _LargeBlocks:
     any_crowded: bool
     tile: int
     max_strips: int
+    longest: int
 
     @classmethod
     def find(
@@ -165,15 +239,19 @@ class _LargeBlocks:
         sizes = materialize(counts.where(limits.is_crowded() | limits.exceeds_task()))
         if sizes.isEmpty():
             return None
+        large = cls.measure(sizes, limits)
+        return large if large.any_crowded or large.longest > large.tile else None
+
+    @classmethod
+    def measure(cls, sizes: DataFrame, limits: BlockLimits) -> "_LargeBlocks":
+        """Choose the tiles for some counted blocks."""
         any_crowded, n_pairs, longest_side = sizes.select(
             F.bool_or(limits.is_crowded()), F.sum(_pairs()), F.max(F.greatest("n_left", "n_right"))
         ).first()
-        n_partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_tiles = _TILES_PER_PARTITION * n_partitions
         tile = min(max(limits.tile, math.ceil(math.sqrt(n_pairs / n_tiles))), limits.rows)
-        if any_crowded or longest_side > tile:
-            return cls(sizes, any_crowded, tile, n_tiles)
-        return None
+        return cls(sizes, any_crowded, tile, n_tiles, longest_side)
 
     def tiled(self, rows: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
         """Put each row in one strip of its own side and copy it to every strip of the other.
@@ -184,7 +262,7 @@ class _LargeBlocks:
             F.least(F.ceil(F.nvl(f"n{side}", F.lit(1)) / self.tile), F.lit(self.max_strips))
             for side in (own, other)
         )
-        strip = F.when(n_own > 1, F.pmod(F.xxhash64(own), n_own)).otherwise(0)
+        strip = F.when(n_own > 1, F.pmod(F.xxhash64(*rows.columns), n_own)).otherwise(0)
         copies = F.posexplode_outer(F.array_repeat(strip.cast("int"), n_other.cast("int")))
         return (
             rows.join(self.sizes, key, "left")

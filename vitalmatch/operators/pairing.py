@@ -17,6 +17,7 @@ from vitalmatch.functions.scoring import (
     SCORE_CUT,
     Scorecard,
 )
+from vitalmatch.operators import sieves
 from vitalmatch.operators.block_join import BlockLimits, Side, block_join, set_apart
 from vitalmatch.operators.clues import clues_for
 from vitalmatch.operators.rules import Rule, any_linkage_rule
@@ -73,7 +74,8 @@ def pair_up(
 ) -> DataFrame:
     """All columns of each distinct patient and death that the rule pairs and that reach the cut."""
     sides = patient_side(patients, rule), death_side(deaths, rule)
-    return admitted(block_join(*sides, clues_for(cut, rule.ssn, fields), limits), rule, cut, fields)
+    clues, sieve = clues_for(cut, rule.ssn, fields), sieves.reaching(cut, rule.ssn, fields)
+    return admitted(block_join(*sides, clues, limits, sieve), rule, cut, fields)
 
 
 def with_scores(pairs: DataFrame, fields: Scorecard = FIELDS) -> DataFrame:

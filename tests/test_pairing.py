@@ -253,3 +253,12 @@ def test_dense_blocks_give_the_same_candidates(awkward, awkward_run, limits, cut
     found = find_candidates(awkward_run.patients, awkward_run.deaths, cut, limits)
     assert is_sifted(found, capsys)
     assert bag(found) == bag(row[:-1] for row in expected)
+
+
+def test_a_dense_block_yields_few_pairs_for_the_best_scores(awkward, awkward_run):
+    sides, limits = (awkward_run.patients, awkward_run.deaths), BlockLimits(dense=0)
+    pairs = query(awkward, statement("blocked_pairs"))
+    expected = pairs.aggregate("mrn, max(wms)").fetchall()
+    assert bag(census.best_blocked_scores(*sides, DENSE)) == bag(expected)
+    rivals = census.pairs_above_floor(*sides, census.score_floors(*sides, limits), limits)
+    assert rivals.count() < len(pairs.fetchall()) / 2

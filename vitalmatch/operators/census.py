@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from vitalmatch.columns import CAUSE, DEATH_SIDE, MENTIONS, PATIENT_SIDE
 from vitalmatch.functions import scoring
 from vitalmatch.functions.scoring import FIELDS, LOWEST_WMS, SCORE_CUT
-from vitalmatch.operators.block_join import BlockLimits, Side, block_join, count_blocks
+from vitalmatch.operators import sieves
+from vitalmatch.operators.block_join import BlockLimits, Side, Sieve, block_join, count_blocks
 from vitalmatch.operators.clues import clues_for
 from vitalmatch.operators.joins import attach, union_all, with_keys, without_keys
 from vitalmatch.operators.pairing import comparable_deaths, comparable_patients
@@ -60,13 +61,15 @@ def weighted_pairs(
     rule: Rule,
     keep: Sequence[str] = (),
     limits: BlockLimits = BlockLimits(),
+    sieve: Sieve | None = None,
 ) -> DataFrame:
     """The compared values of a rule's pairs, with ``n_pairs`` distinct pairs behind each row.
 
-    Meant to be aggregated at once. ``keep`` names further patient columns to carry.
+    Meant to be aggregated at once. ``keep`` names further patient columns to carry. Of a dense
+    block, only the pairs come that a ``sieve`` picks.
     """
     sides = _tallied_sides(patients, deaths, rule, keep)
-    pairs = block_join(*sides, clues_for(LOWEST_WMS, rule.ssn), limits)
+    pairs = block_join(*sides, clues_for(LOWEST_WMS, rule.ssn), limits, sieve)
     n_pairs = F.col("n_patient_records") * F.col("n_death_records")
     return pairs.where(rule.condition).withColumn("n_pairs", n_pairs)
 
@@ -100,9 +103,15 @@ def best_blocked_scores(
 def score_floors(
     patients: DataFrame, deaths: DataFrame, limits: BlockLimits = BlockLimits()
 ) -> DataFrame:
-    """The highest score ``floor`` of each ``mrn`` among its few pairs that share a clue."""
+    """The highest score ``floor`` of each ``mrn`` among its few pairs that share a clue.
+
+    Dense blocks need no floor and give none, as all their pairs are scored at once.
+    """
     rule = any_linkage_rule()
     sides = _tallied_sides(patients, deaths, rule, ["mrn"])
+    records, key = [side.keyed() for side in sides], sides[0].key
+    dense = materialize(count_blocks(*records, key).where(limits.is_dense()).select(key))
+    sides = [replace(side, rows=side.keyed().join(dense, key, "left_anti")) for side in sides]
     pairs = block_join(*sides, clues_for(SCORE_CUT, rule.ssn), limits).where(rule.condition)
     return pairs.groupBy("mrn").agg(F.max(scoring.wms()).alias("floor"))
 
@@ -112,7 +121,8 @@ def pairs_above_floor(
 ) -> DataFrame:
     """The blocked pairs worth scoring in full, as they might beat their patient's floor."""
     bounded = attach(patients, floors, ["mrn"], "left").fillna({"floor": LOWEST_WMS - 1})
-    pairs = weighted_pairs(bounded, deaths, any_linkage_rule(), ["mrn", "floor"], limits)
+    rule, sieve = any_linkage_rule(), sieves.best_per_patient()
+    pairs = weighted_pairs(bounded, deaths, rule, ["mrn", "floor"], limits, sieve)
     return pairs.where((F.col("floor") < LOWEST_WMS) | scoring.may_exceed(F.col("floor")))
 
 

@@ -10,8 +10,8 @@ from dataclasses import asdict
 import numpy as np
 from pyspark import cloudpickle
 
-from vitalmatch.functions.matrices import Records, scored_strips
-from vitalmatch.functions.scoring import Scorecard
+from vitalmatch.functions.matrices import Records, are_equal, is_null, scored_strips
+from vitalmatch.functions.scoring import FIELDS, LOWEST_WMS, Scorecard
 from vitalmatch.operators.block_join import Sieve
 from vitalmatch.operators.clues import SsnEvidence
 
@@ -29,3 +29,27 @@ def reaching(cut: int, ssn: SsnEvidence, fields: Scorecard) -> Sieve:
             yield strip.take(rows), partners.take(columns)
 
     return sift
+
+
+def best_per_patient() -> Sieve:
+    """Each patient record's best pair under the last-four rules, and its others with its SSN."""
+    card = list(map(asdict, FIELDS))
+
+    def sift(patients: Records, deaths: Records) -> Iterator[tuple[Records, Records]]:
+        for strip, partners, scores in scored_strips(patients, deaths, card, same_sex_or_ssn=True):
+            by_last4 = _fit_last4(strip, partners)
+            is_picked = are_equal(strip["ehr_ssn"], partners["ssn"]) & ~by_last4
+            best = np.where(by_last4, scores, LOWEST_WMS - 1).argmax(axis=1)
+            is_picked[np.arange(len(strip)), best] = True
+            rows, columns = np.divmod(np.flatnonzero(is_picked), len(partners))
+            yield strip.take(rows), partners.take(columns)
+
+    return sift
+
+
+def _fit_last4(patients: Records, deaths: Records) -> np.ndarray:
+    """Whether each pair with the same SSN tail has the same sex and both last names."""
+    fits = are_equal(patients["ehr_sex"], deaths["sex"])
+    fits[is_null(patients["ehr_lname"])] = False
+    fits[:, is_null(deaths["lname"])] = False
+    return fits

@@ -84,7 +84,8 @@ def link_outcomes(patients: DataFrame, deaths: DataFrame, candidates: DataFrame)
         .groupBy("mrn")
         .agg(F.max("wms").alias("candidate_wms"), F.bool_or("is_match").alias("is_matched"))
     )
-    unlinked = without_keys(patients, candidates.select("mrn").distinct())
+    with_ssn = patients.select(*PATIENT_SIDE).dropna(subset="ehr_ssn")
+    unlinked = materialize(without_keys(with_ssn, candidates.select("mrn").distinct()))
     below_cut = best_blocked_scores(unlinked, deaths)
     outcome = (
         F.when(F.col("is_matched"), "matched")

@@ -32,6 +32,7 @@ from vitalmatch.operators.standing import StandingSide
 from vitalmatch.plans.pairs import link_ssn_exact
 from vitalmatch.plans.run import LinkageRun
 from vitalmatch.plans.sql import statement
+from vitalmatch.reports.stages import scores_by_rule
 
 TILED = BlockLimits(tile=2)
 CROWDED = BlockLimits(partners=2, tile=2)
@@ -262,3 +263,10 @@ def test_a_dense_block_yields_few_pairs_for_the_best_scores(awkward, awkward_run
     assert bag(census.best_blocked_scores(*sides, DENSE)) == bag(expected)
     rivals = census.pairs_above_floor(*sides, census.score_floors(*sides, limits), limits)
     assert rivals.count() < len(pairs.fetchall()) / 2
+
+
+@pytest.mark.parametrize("limits", [DENSE, BlockLimits(dense=0)], ids=["tiled", "whole"])
+def test_dense_blocks_count_in_full_in_the_distribution(awkward, awkward_run, limits, capsys):
+    found = scores_by_rule(awkward_run.patients, awkward_run.deaths, limits)
+    assert is_sifted(found, capsys)
+    assert bag(found) == bag(stated(awkward, "wms_distribution"))

@@ -8,12 +8,15 @@ from collections.abc import Iterator
 from dataclasses import asdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from vitalmatch.functions.matrices import Records, are_equal, is_null, scored_strips
 from vitalmatch.functions.scoring import FIELDS, LOWEST_WMS, Scorecard
 from vitalmatch.operators.block_join import Sieve
 from vitalmatch.operators.clues import SsnEvidence
+from vitalmatch.operators.rules import LAST_NAME_PREFIX
 
 # Sent along with the tasks, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,6 +50,41 @@ def best_per_patient() -> Sieve:
     return sift
 
 
+def one_per_score_and_rule(counts: tuple[str, str]) -> Sieve:
+    """One pair for all that have its score and last-four rule, and every pair with the same SSN.
+
+    ``counts`` name the columns that say how many records a patient and a death stand for. Their
+    product becomes the number of pairs that the picked one stands for.
+    """
+    card = list(map(asdict, FIELDS))
+
+    def sift(patients: Records, deaths: Records) -> Iterator[tuple[Records, Records]]:
+        for strip, partners, scores in scored_strips(patients, deaths, card, same_sex_or_ssn=True):
+            same_ssn = are_equal(strip["ehr_ssn"], partners["ssn"])
+            rows, columns = np.divmod(np.flatnonzero(same_ssn), len(partners))
+            yield strip.take(rows), partners.take(columns)
+
+            names = strip["ehr_lname"], partners["lname"]
+            starts = (pc.utf8_slice_codeunits(name, 0, LAST_NAME_PREFIX) for name in names)
+            cells = np.flatnonzero(_fit_last4(strip, partners) & ~same_ssn)
+            kind = (2 * (scores - LOWEST_WMS) + are_equal(*starts)).take(cells)
+            weights = np.outer(strip[counts[0]], partners[counts[1]]).take(cells)
+            totals = np.bincount(kind, weights).astype(np.int64)
+            example = np.zeros(len(totals), np.intp)
+            example[kind] = cells
+            rows, columns = np.divmod(example[totals > 0], len(partners))
+            yield (
+                _with_count(strip.take(rows), counts[0], totals[totals > 0]),
+                _with_count(partners.take(columns), counts[1], np.ones(len(rows), np.int64)),
+            )
+
+    return sift
+
+
+def _with_count(records: Records, name: str, values: np.ndarray) -> Records:
+    return records.set_column(records.column_names.index(name), name, pa.array(values))
+
+
 def _fit_last4(patients: Records, deaths: Records) -> np.ndarray:
     """Whether each pair with the same SSN tail has the same sex and both last names."""
     fits = are_equal(patients["ehr_sex"], deaths["sex"])

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from vitalmatch.columns import DEATH_SIDE, PATIENT_SIDE, SCORES
 from vitalmatch.functions import scoring
 from vitalmatch.functions.scoring import HIGHEST_WMS, LOWEST_WMS, SCORE_CUT
+from vitalmatch.operators import sieves
+from vitalmatch.operators.block_join import BlockLimits
 from vitalmatch.operators.census import (
     best_blocked_scores,
     pairs_per_patient,
@@ -99,10 +101,13 @@ def link_outcomes(patients: DataFrame, deaths: DataFrame, candidates: DataFrame)
     return joined.select("mrn", outcome.alias("outcome"), best_wms)
 
 
-def scores_by_rule(patients: DataFrame, deaths: DataFrame) -> DataFrame:
+def scores_by_rule(
+    patients: DataFrame, deaths: DataFrame, limits: BlockLimits = BlockLimits()
+) -> DataFrame:
     """The exact number of pairs at, and at or above, each score under each rule, without a cut."""
     flags = {rule.name: rule.holds for rule in linkage_rules()}
-    pairs = weighted_pairs(patients, deaths, any_linkage_rule())
+    sieve = sieves.one_per_score_and_rule(("n_patient_records", "n_death_records"))
+    pairs = weighted_pairs(patients, deaths, any_linkage_rule(), limits=limits, sieve=sieve)
     kinds = pairs.withColumns({"wms": scoring.wms(), **flags}).groupBy("wms", *flags)
     per_rule = (
         kinds.agg(F.sum("n_pairs").alias("n_pairs"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import bag, edit_distance, query, stated
+from vitalmatch.columns import DEATH_SIDE, PATIENT_SIDE
 from vitalmatch.functions import matrices, scoring
 from vitalmatch.functions.identifiers import PATIENT_SSN_PLACEHOLDERS
 from vitalmatch.functions.scoring import FIELDS, SSN, scorecard
@@ -33,6 +34,7 @@ from vitalmatch.plans.pairs import link_ssn_exact
 from vitalmatch.plans.run import LinkageRun
 from vitalmatch.plans.sql import statement
 from vitalmatch.reports.stages import scores_by_rule
+from vitalmatch.sources.scratch import materialize
 
 TILED = BlockLimits(tile=2)
 CROWDED = BlockLimits(partners=2, tile=2)
@@ -270,3 +272,14 @@ def test_dense_blocks_count_in_full_in_the_distribution(awkward, awkward_run, li
     found = scores_by_rule(awkward_run.patients, awkward_run.deaths, limits)
     assert is_sifted(found, capsys)
     assert bag(found) == bag(stated(awkward, "wms_distribution"))
+
+
+def test_pairs_of_distinct_records_are_counted_from_few_columns(awkward, awkward_run, capsys):
+    expected = bag(query(awkward, statement("blocked_pairs")).aggregate("mrn, count(*)").fetchall())
+    sides = awkward_run.patients.select(*PATIENT_SIDE), awkward_run.deaths.select(*DEATH_SIDE)
+    assert bag(census.pairs_per_patient(*sides)) == expected
+    records = (materialize(rows.distinct()) for rows in sides)
+    counts = census.pairs_per_patient(*records, are_distinct=True)
+    counts.explain("formatted")
+    assert "street" not in capsys.readouterr().out
+    assert bag(counts) == expected

@@ -6,7 +6,7 @@ from block sizes, and only an exact statement about scores has to look at each p
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -80,13 +80,32 @@ def _named(patients: DataFrame, deaths: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def pairs_per_patient(
-    patients: DataFrame, deaths: DataFrame, limits: BlockLimits = BlockLimits()
+    patients: DataFrame,
+    deaths: DataFrame,
+    limits: BlockLimits = BlockLimits(),
+    are_distinct: bool = False,
 ) -> DataFrame:
-    """The number ``n_pairs`` of distinct blocked pairs of each ``mrn`` that has any."""
+    """The number ``n_pairs`` of distinct blocked pairs of each ``mrn`` that has any.
+
+    If the records ``are_distinct`` already, only the columns that the rules read are shuffled.
+    """
+    if not are_distinct:
+        patients = patients.select(*PATIENT_SIDE).distinct()
+        deaths = deaths.select(*DEATH_SIDE).distinct()
     left, right = _tallied_sides(*_named(patients, deaths), either_last4())
-    partners = right.keyed().distinct().groupBy(right.key).agg(F.count("*").alias("n_pairs"))
-    by_last4 = attach(left.keyed().distinct(), partners, left.key)
-    by_ssn = weighted_pairs(patients, deaths, only_ssn_exact(), ["mrn"], limits)
+    partners = materialize(right.keyed().groupBy(right.key).agg(F.count("*").alias("n_pairs")))
+    by_last4 = attach(left.keyed(), partners, left.key)
+
+    rule = only_ssn_exact()
+    patient_block, death_block = zip(*rule.block)
+    patients = patients.select("mrn", "ehr_ssn", "ehr_sex", "ehr_lname", "ehr_fname")
+    deaths = deaths.select("ssn", "sex", "lname", "fname")
+    same_ssn = block_join(
+        Side(patients, patient_block, partial(_tally, ignored=(), count="n_patients")),
+        Side(deaths, death_block, partial(_tally, ignored=(), count="n_deaths")),
+        limits=limits,
+    )
+    by_ssn = same_ssn.where(rule.condition).withColumn("n_pairs", F.expr("n_patients * n_deaths"))
     counts = union_all(part.select("mrn", "n_pairs") for part in (by_last4, by_ssn))
     return counts.groupBy("mrn").agg(F.sum("n_pairs").alias("n_pairs"))
 

@@ -58,7 +58,8 @@ def funnel(patients: DataFrame, deaths: DataFrame, cut: int = SCORE_CUT) -> Data
     of_patients = patients.groupBy("mrn").agg(
         *(F.sum(stage).alias(stage) for stage in ("patient_raw", "patient_clean"))
     )
-    of_pairs = pairs_per_patient(patients, deaths).withColumnRenamed("n_pairs", "paired")
+    paired = pairs_per_patient(patients, deaths, are_distinct=True)
+    of_pairs = paired.withColumnRenamed("n_pairs", "paired")
     of_candidates = (
         judge_pairs(materialize(find_candidates(patients, deaths, cut)))
         .groupBy("mrn")

@@ -19,7 +19,7 @@ from vitalmatch.functions import matrices, scoring
 from vitalmatch.functions.identifiers import PATIENT_SSN_PLACEHOLDERS
 from vitalmatch.functions.scoring import FIELDS, SSN, scorecard
 from vitalmatch.operators import census, pairing, searches
-from vitalmatch.operators.block_join import BlockLimits, Side, block_join
+from vitalmatch.operators.block_join import BlockLimits, Side, block_join, clue_join
 from vitalmatch.operators.clues import SsnEvidence, clues_for, sufficient_agreements
 from vitalmatch.operators.pairing import (
     comparable_deaths,
@@ -283,3 +283,11 @@ def test_pairs_of_distinct_records_are_counted_from_few_columns(awkward, awkward
     counts.explain("formatted")
     assert "street" not in capsys.readouterr().out
     assert bag(counts) == expected
+
+
+def test_rows_are_copied_only_for_clues_that_the_other_side_has(spark):
+    left, right = spark.range(990, 1_010).toDF("a"), spark.range(1_000).toDF("b")
+    clues = tuple([F.hash(name, F.lit(slot)) for slot in range(3)] for name in "ab")
+    pairs = clue_join(left, right, clues)
+    assert sorted(pairs.collect()) == [(n, n) for n in range(990, 1_000)]
+    assert spark.read.parquet(*pairs.inputFiles()).count() == 2 * 10 * 3

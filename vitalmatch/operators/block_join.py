@@ -211,9 +211,28 @@ def clue_join(
     left: DataFrame, right: DataFrame, clues: Clues, limits: BlockLimits = BlockLimits()
 ) -> DataFrame:
     """Pair the rows that share a clue, each pair once, where there is no block to start from."""
-    stored = _stored(*_pack(left, right, [], clues))
-    sides = [_per_clue(rows.withColumn("_crowded", F.lit(True))) for rows in stored]
-    return _join(*sides, _CLUE_KEY, _LargeBlocks.find(*sides, _CLUE_KEY, limits))
+    sides = _stored(*_pack(left, right, [], clues))
+    right = _per_shared_clue(sides[1], "_right", _with_each_clue(sides[0]))
+    left = _per_shared_clue(sides[0], "_left", right)
+    return _join(left, right, _CLUE_KEY, _LargeBlocks.find(left, right, _CLUE_KEY, limits))
+
+
+def _with_each_clue(rows: DataFrame) -> DataFrame:
+    return _per_clue(rows.withColumn("_crowded", F.lit(True)))
+
+
+def _per_shared_clue(rows: DataFrame, side: str, others: DataFrame) -> DataFrame:
+    """A row once for each clue that the others have too, found without copying whole rows.
+
+    Rows are named by a hash. Two with the same one merely get copies that will meet nothing.
+    """
+    name = F.hash(side).alias("_name")
+    code = (F.shiftleft(F.col("_slot").cast("long"), 32) + F.col("_clue")).alias("_code")
+    own = _with_each_clue(rows).select(name, "_slot", code)
+    shared = own.join(others.select(code).hint("merge"), "_code", "left_semi")
+    slots = materialize(shared.groupBy("_name").agg(F.collect_set("_slot").alias("_slots")))
+    copies = _with_each_clue(rows.select("*", name).join(slots, "_name"))
+    return materialize(copies.where("array_contains(_slots, _slot)").drop("_name", "_slots"))
 
 
 @dataclass(frozen=True)

@@ -291,3 +291,14 @@ def test_rows_are_copied_only_for_clues_that_the_other_side_has(spark):
     pairs = clue_join(left, right, clues)
     assert sorted(pairs.collect()) == [(n, n) for n in range(990, 1_000)]
     assert spark.read.parquet(*pairs.inputFiles()).count() == 2 * 10 * 3
+
+
+def test_extracts_reach_all_their_deaths_by_one_lookup_per_block(
+    awkward, awkward_run, monkeypatch, capsys
+):
+    monkeypatch.setattr(pairing, "materialize", lambda rows: rows)
+    reached = pairing.deaths_in_reach(awkward_run.deaths, awkward_run.patients)
+    reached.explain()
+    assert "array_contains" in re.search("BroadcastHashJoin .*", capsys.readouterr().out)[0]
+    needed = query(awkward, statement("candidate_pairs")).select(", ".join(DEATH_SIDE)).fetchall()
+    assert set(reached.select(*DEATH_SIDE).collect()) >= set(needed) != set()

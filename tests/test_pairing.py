@@ -302,3 +302,14 @@ def test_extracts_reach_all_their_deaths_by_one_lookup_per_block(
     assert "array_contains" in re.search("BroadcastHashJoin .*", capsys.readouterr().out)[0]
     needed = query(awkward, statement("candidate_pairs")).select(", ".join(DEATH_SIDE)).fetchall()
     assert set(reached.select(*DEATH_SIDE).collect()) >= set(needed) != set()
+
+
+def test_a_delivery_keeps_each_reached_patient_once(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(pairing, "materialize", lambda rows: rows)
+    patients = [made_up.patient(mrn="near"), made_up.patient(mrn="far", sex=2, ssn="977662345")]
+    deaths = [made_up.death(stnum_d=str(number)) for number in range(20)]
+    run = LinkageRun(spark, made_up.write_tables(tmp_path, patient=patients, death_2020=deaths))
+    reached = patients_in_reach(run.patients, run.deaths)
+    reached.explain()
+    assert "collect_set" in capsys.readouterr().out
+    assert [row.mrn for row in reached.collect()] == ["near"]

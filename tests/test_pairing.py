@@ -313,3 +313,12 @@ def test_a_delivery_keeps_each_reached_patient_once(spark, tmp_path, monkeypatch
     reached.explain()
     assert "collect_set" in capsys.readouterr().out
     assert [row.mrn for row in reached.collect()] == ["near"]
+
+
+def test_a_default_ssn_meets_a_delivery_in_tiles(spark, tmp_path, capsys):
+    patients = [made_up.patient(mrn=str(number)) for number in range(400)]
+    deaths = [made_up.death(acme_uc=f"C{number}") for number in range(60)]
+    found = link(spark, tmp_path, patients, deaths)
+    assert is_sifted(found, capsys)
+    pairs = found.select("mrn", "underlying_cause_of_death").collect()
+    assert len(pairs) == len(set(pairs)) == 400 * 60

@@ -322,3 +322,16 @@ def test_a_default_ssn_meets_a_delivery_in_tiles(spark, tmp_path, capsys):
     assert is_sifted(found, capsys)
     pairs = found.select("mrn", "underlying_cause_of_death").collect()
     assert len(pairs) == len(set(pairs)) == 400 * 60
+
+
+def test_dense_blocks_are_scored_with_a_sites_own_points(awkward, awkward_run, capsys):
+    lot, levels = random.Random(7), (-5, 0, 3, 5, 7, 9, 10, 15, 25)
+    points = {(f.name, n): lot.randint(-4, 4) for f in FIELDS for n in levels}
+    expected = []
+    for *compared, _, _ in stated(awkward, "blocked_pairs"):
+        scores = [points[field.name, n] for field, n in zip(FIELDS, compared[-7:])]
+        expected += [(*compared[:-7], *scores, sum(scores))] * (sum(scores) >= 3)
+    sides = awkward_run.patients, awkward_run.deaths
+    found = find_candidates(*sides, 3, BlockLimits(dense=0), scorecard(points))
+    assert is_sifted(found, capsys)
+    assert bag(found) == bag(expected) != {}

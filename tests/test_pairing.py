@@ -335,3 +335,10 @@ def test_dense_blocks_are_scored_with_a_sites_own_points(awkward, awkward_run, c
     found = find_candidates(*sides, 3, BlockLimits(dense=0), scorecard(points))
     assert is_sifted(found, capsys)
     assert bag(found) == bag(expected) != {}
+
+
+def test_each_side_of_a_dense_block_is_shuffled_once(awkward_run, capsys):
+    limits = BlockLimits(tile=2, dense=0)
+    find_candidates(awkward_run.patients, awkward_run.deaths, limits=limits).explain()
+    _, below_tiles = capsys.readouterr().out.split("FlatMapGroupsInArrow")
+    assert below_tiles.count("Exchange hashpartitioning") == 2

@@ -342,3 +342,28 @@ def test_each_side_of_a_dense_block_is_shuffled_once(awkward_run, capsys):
     find_candidates(awkward_run.patients, awkward_run.deaths, limits=limits).explain()
     _, below_tiles = capsys.readouterr().out.split("FlatMapGroupsInArrow")
     assert below_tiles.count("Exchange hashpartitioning") == 2
+
+
+def test_texts_reach_a_sieve_packed_and_come_back_unchanged(spark, tmp_path, capsys):
+    # Made-up corrupted text, of the characters that packing itself uses.
+    odd = [None, "", "\x1b", "\x1f", "\x1bs", "\x1be", "\x1b\x1f\x1b", "é\0"]
+    patients = [made_up.patient(mrn=text) for text in odd * 2]
+    deaths = [made_up.death(acme_uc=text, stname_r=text) for text in odd * 2]
+    found = link(spark, tmp_path, patients, deaths, BlockLimits(dense=0))
+    found.explain()
+    _, below_tiles = capsys.readouterr().out.split("FlatMapGroupsInArrow")
+    assert "concat_ws" in below_tiles and "Aggregate" not in below_tiles
+    expected = [(own, other, other) for own in odd for other in odd]
+    assert bag(found.select("mrn", "underlying_cause_of_death", "street")) == bag(expected)
+
+
+def test_a_few_small_blocks_go_along_with_the_dense_ones(spark, tmp_path, capsys):
+    patients = [made_up.patient(mrn=str(number)) for number in range(500)]
+    deaths = [made_up.death(acme_uc=f"C{number % 2}") for number in range(60)]
+    patients.append(made_up.patient(mrn="apart", ssn="900-11-7777"))
+    deaths.append(made_up.death(ssn="900117777"))
+    found = link(spark, tmp_path, patients, deaths)
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    expected = {str(number): 2 for number in range(500)} | {"apart": 1}
+    assert dict(found.groupBy("mrn").count().collect()) == expected

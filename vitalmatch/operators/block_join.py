@@ -10,7 +10,8 @@ decides how to find them:
   and rows with nothing in common never meet.
 * What is still too much for one task is cut into tiles, which are spread over the cluster.
 * Given a sieve, dense blocks are not joined pair by pair. Their rows are shuffled once, into
-  tiles, and the sieve compares each tile as a whole.
+  tiles, and the sieve compares each tile as a whole. Rows travel with their texts packed, and
+  small tiles are handed over in lots, as both cost more to move than to compare.
 
 The list of large blocks is stored before it is joined, so Spark broadcasts it only if it is small.
 """
@@ -21,18 +22,24 @@ from dataclasses import dataclass, replace
 from functools import partial
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from vitalmatch.functions.packing import packed, text_names, unpack_batch
 from vitalmatch.session import concurrently
 from vitalmatch.sources.scratch import materialize
 
 # The clues of the left side and the corresponding ones of the right. Null is shared with nothing.
 Clues = tuple[Sequence[Column], Sequence[Column]]
 NO_CLUES: Clues = ((), ())
-# From the left and the right rows of a tile, runs of wanted pairs as their left and right halves.
+# From the left and the right rows of some tiles, runs of wanted pairs as their two halves. The rows
+# come in the order of the column ``TILE``, and only those with the same number there may be paired.
 Sieve = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]]
+TILE = "_tile"
 
 _CLUE_KEY = ["_slot", "_clue"]
 _TILE_KEY = ["_left_strip", "_right_strip"]
@@ -40,6 +47,10 @@ _TILES_PER_PARTITION = 8
 # A sieve takes blocks this many times as crowded as a join does, as it copies no row per clue.
 _SIEVE_REACH = 10
 _PAIRS_PER_BATCH = 10_000
+_ROWS_PER_LOT = 10_000
+# Setting a sieve up for one more block costs about as much as reading this many rows again.
+_ROWS_PER_SETUP = 500
+_MAX_BROADCAST_BLOCKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -62,8 +73,11 @@ class BlockLimits:
 
     def is_dense(self) -> Column:
         """Whether a counted block is best compared as a whole."""
-        most = _SIEVE_REACH * self.partners
-        return (_pairs() > self.dense * _rows()) & (_pairs() <= most * _rows())
+        return (_pairs() > self.dense * _rows()) & self.fits_sieve()
+
+    def fits_sieve(self) -> Column:
+        """Whether a counted block has pairs, but not too many to look at them all."""
+        return (_pairs() > 0) & (_pairs() <= _SIEVE_REACH * self.partners * _rows())
 
     def is_crowded(self) -> Column:
         """Whether the rows of a counted block would each meet too many partners."""
@@ -83,11 +97,14 @@ class Side:
         block: The expressions that make up a row's block. A null in any of them joins nothing.
         collapse: Reduces the rows before they are paired. It must keep any further columns it
             is given, as the block is among them.
+        derive: If ``collapse`` only removes repeats and adds columns row by row, what adds them.
+            The rows for a sieve can then be packed before they are shuffled.
     """
 
     rows: DataFrame
     block: Sequence[Column]
     collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct()
+    derive: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def key(self) -> list[str]:
@@ -121,57 +138,91 @@ def block_join(
 
     Filter or aggregate the result before storing it: Spark then tests the pairs as they come
     out of the join, and the unwanted ones are never shuffled. Of a dense block, the result holds
-    the pairs that ``sieve`` picks instead; its sides must then count repeated rows once.
+    the pairs that ``sieve`` picks instead; its sides must then count repeated rows once. Where
+    the other blocks are few, the sieve takes them too, which saves reading both sides again.
     """
     key, sides = left.key, (left, right)
     counts = count_blocks(left.keyed(), right.keyed(), key)
     if sieve is None:
         return _join_sides(left, right, clues, limits, _LargeBlocks.among(counts, limits))
-    is_dense = limits.is_dense()
-    sizes = materialize(counts.where(is_dense | limits.is_crowded() | limits.exceeds_task()))
-    n_dense, n_large = sizes.select(F.count_if(is_dense), F.count_if(~is_dense)).first()
+    is_dense, is_large = limits.is_dense(), limits.is_crowded() | limits.exceeds_task()
+    sizes = materialize(counts.where((_pairs() > 0) | is_large))
+    kinds = _pairs() > 0, limits.fits_sieve(), is_dense, is_large & ~is_dense
+    totals = sizes.select(*map(F.count_if, kinds), F.sum(_rows()))
+    n_paired, n_fitting, n_dense, n_large, n_rows = totals.first()
+    if n_dense and n_fitting == n_paired and (n_paired - n_dense) * _ROWS_PER_SETUP <= n_rows:
+        return _sift(left, right, _listed(sizes.where(_pairs() > 0), n_paired), limits, sieve)
     large = _LargeBlocks.among(sizes.where(~is_dense), limits) if n_large else None
     if not n_dense:
         return _join_sides(left, right, clues, limits, large)
-    dense = sizes.where(is_dense)
+    dense = _listed(sizes.where(is_dense), n_dense)
     others = (replace(side, rows=side.keyed().join(dense, key, "left_anti")) for side in sides)
     joined = _join_sides(*others, clues, limits, large)
     return joined.unionByName(_sift(left, right, dense, limits, sieve))
 
 
+def _listed(sizes: DataFrame, n_blocks: int) -> DataFrame:
+    return F.broadcast(sizes) if n_blocks <= _MAX_BROADCAST_BLOCKS else sizes
+
+
 def _sift(
     left: Side, right: Side, sizes: DataFrame, limits: BlockLimits, sieve: Sieve
 ) -> DataFrame:
-    """The pairs that the sieve picks from the counted blocks, one tile at a time."""
+    """The pairs that the sieve picks from the counted blocks, one lot of tiles at a time."""
     key, spark, blocks = left.key, sizes.sparkSession, _LargeBlocks.measure(sizes, limits)
     # A tile is held in memory, so the longest block decides how many strips there may be.
     blocks = replace(blocks, max_strips=max(blocks.max_strips, blocks.longest // limits.rows + 1))
-    tile = [*key, *_TILE_KEY]
+    tile, sides = [*key, *_TILE_KEY], {"_left": left, "_right": right}
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def dealt(side: Side, own: str, other: str) -> DataFrame:
-        is_long, keyed = F.col(f"n{own}") > limits.rows, side.keyed()
-        rows = keyed.join(sizes.where(~is_long), key, "left_semi")
-        if blocks.longest > limits.rows and not sizes.where(is_long).isEmpty():
+    n_dealt = F.sum(_rows() + 2 * _pairs() / blocks.tile).alias("n_dealt")
+    totals = sizes.select(n_dealt, *(F.max(f"n{own}").alias(own) for own in sides)).first()
+    n_lots = max(_TILES_PER_PARTITION * n_tasks, math.ceil(totals.n_dealt / _ROWS_PER_LOT))
+    layouts = {own: side.collapse(side.keyed()).drop(*key).schema for own, side in sides.items()}
+    names = {own: layout.names for own, layout in layouts.items()}
+    texts = {own: text_names(layout) for own, layout in layouts.items()}
+
+    def dealt(own: str, other: str) -> DataFrame:
+        side, record = sides[own], F.struct(*packed(layouts[own])).alias(own)
+
+        def within(some: DataFrame) -> DataFrame:
+            rows = side.keyed().join(some, key, "left_semi")
+            if side.derive is None:
+                return rows
+            return set_apart(side.derive(rows).select(*key, record), "records")
+
+        is_long = F.col(f"n{own}") > limits.rows
+        rows = within(sizes.where(~is_long))
+        if totals[own] > limits.rows:
             # All repeats of a row go to one tile, so here they are removed beforehand.
-            rows = rows.union(keyed.join(sizes.where(is_long), key, "left_semi").distinct())
-        rows = side.collapse(blocks.tiled(rows, key, own, other).repartition(n_tasks, *tile))
-        return rows.select(*tile, F.struct(rows.drop(*tile).columns).alias(own))
-
-    def sift_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = rows.union(within(sizes.where(is_long)).distinct())
+        lot = F.pmod(F.xxhash64(*tile), F.lit(n_lots))
+        rows = blocks.tiled(rows, key, own, other).withColumn("_lot", lot)
+        rows = rows.repartition(n_tasks, "_lot")
+        return rows if side.derive else side.collapse(rows).select("_lot", *tile, record)
+
+    def records(rows: pa.Table, own: str) -> pa.RecordBatch:
+        rows = rows.select([TILE, own]).drop_null()
+        flat = pa.Table.from_struct_array(rows[own]).append_column(TILE, rows[TILE])
+        distinct = flat.group_by(flat.column_names, use_threads=False).aggregate([]).sort_by(TILE)
+        columns = [column.combine_chunks() for column in distinct.columns]
+        return unpack_batch(pa.record_batch(columns, distinct.column_names), texts[own])
+
+    def sift_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        sides = [rows[side].drop_null().combine_chunks() for side in ("_left", "_right")]
-        if all(map(len, sides)):
-            for own, other in sieve(*map(pa.RecordBatch.from_struct_array, sides)):
-                pairs = pa.table(own.columns + other.columns, own.column_names + other.column_names)
-                yield from pairs.to_batches(_PAIRS_PER_BATCH)
-
-    both = dealt(left, "_left", "_right").unionByName(
-        dealt(right, "_right", "_left"), allowMissingColumns=True
-    )
-    layout = both.select("_left.*", "_right.*").schema
-    sifted = both.groupBy(tile).applyInArrow(sift_tile, layout)
-    return set_apart(sifted, "pairs")
+        if any(rows[own].null_count == len(rows) for own in names):
+            return
+        number = np.zeros(len(rows), np.int64)
+        for name in tile:
+            code = pc.index_in(rows[name], rows[name].unique()).to_numpy()
+            number = np.unique(number * len(rows) + code, return_inverse=True)[1]
+        rows = rows.append_column(TILE, pa.array(number))
+        for halves in sieve(*(records(rows, own) for own in names)):
+            pairs = {name: half[name] for half, own in zip(halves, names) for name in names[own]}
+            yield from pa.table(pairs).to_batches(_PAIRS_PER_BATCH)
+
+    both = dealt("_left", "_right").unionByName(dealt("_right", "_left"), allowMissingColumns=True)
+    layout = StructType([*layouts["_left"], *layouts["_right"]]).toNullable()
+    return set_apart(both.groupBy("_lot").applyInArrow(sift_lot, layout), "pairs")
 
 
 def _join_sides(

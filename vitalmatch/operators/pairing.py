@@ -48,13 +48,13 @@ def _with_dob_day(deaths: DataFrame) -> DataFrame:
 def patient_side(patients: DataFrame, rule: Rule) -> Side:
     """The patients that a rule could pair, as the left side of its join."""
     block = [of_patient for of_patient, _ in rule.block]
-    return Side(patients.where(rule.eligible[0]), block, comparable_patients)
+    return Side(patients.where(rule.eligible[0]), block, comparable_patients, _with_dob_text)
 
 
 def death_side(deaths: DataFrame, rule: Rule) -> Side:
     """The deaths that a rule could pair, as the right side of its join."""
     block = [of_death for _, of_death in rule.block]
-    return Side(deaths.where(rule.eligible[1]), block, comparable_deaths)
+    return Side(deaths.where(rule.eligible[1]), block, comparable_deaths, _with_dob_day)
 
 
 def admitted(pairs: DataFrame, rule: Rule, cut: int, fields: Scorecard = FIELDS) -> DataFrame:

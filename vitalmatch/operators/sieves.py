@@ -4,7 +4,7 @@ Spark still applies the rule and the score to the pairs that are picked.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 
 from vitalmatch.functions.matrices import Records, are_equal, is_null, scored_strips
 from vitalmatch.functions.scoring import FIELDS, LOWEST_WMS, Scorecard
-from vitalmatch.operators.block_join import Sieve
+from vitalmatch.operators.block_join import TILE, Sieve
 from vitalmatch.operators.clues import SsnEvidence
 from vitalmatch.operators.rules import LAST_NAME_PREFIX
 
@@ -31,7 +31,7 @@ def reaching(cut: int, ssn: SsnEvidence, fields: Scorecard) -> Sieve:
             rows, columns = np.divmod(np.flatnonzero(scores >= cut), len(partners))
             yield strip.take(rows), partners.take(columns)
 
-    return sift
+    return _tile_by_tile(sift)
 
 
 def best_per_patient() -> Sieve:
@@ -47,7 +47,7 @@ def best_per_patient() -> Sieve:
             rows, columns = np.divmod(np.flatnonzero(is_picked), len(partners))
             yield strip.take(rows), partners.take(columns)
 
-    return sift
+    return _tile_by_tile(sift)
 
 
 def one_per_score_and_rule(counts: tuple[str, str]) -> Sieve:
@@ -78,6 +78,22 @@ def one_per_score_and_rule(counts: tuple[str, str]) -> Sieve:
                 _with_count(partners.take(columns), counts[1], np.ones(len(rows), np.int64)),
             )
 
+    return _tile_by_tile(sift)
+
+
+def _tiles(patients: Records, deaths: Records) -> Iterator[tuple[slice, slice]]:
+    """Where the patients and the deaths lie of each tile that has both."""
+    numbers = patients[TILE].to_numpy(), deaths[TILE].to_numpy()
+    tiles = np.intersect1d(*numbers)
+    ends = ((side.searchsorted(tiles), side.searchsorted(tiles, "right")) for side in numbers)
+    return zip(*(map(slice, starts.tolist(), stops.tolist()) for starts, stops in ends))
+
+
+def _tile_by_tile(sift_tile: Callable) -> Sieve:
+    def sift(patients: Records, deaths: Records) -> Iterator[tuple[Records, Records]]:
+        for own, partners in _tiles(patients, deaths):
+            yield from sift_tile(patients[own], deaths[partners])
+
     return sift
 
 

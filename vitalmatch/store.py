@@ -82,9 +82,8 @@ class LinkageStore:
         if extracts is not None:
             all_deaths = deaths if delivery is None else deaths.unionByName(delivery)
             steps.append(partial(self._upsert_patients, extracts, patients, all_deaths))
-            patients = without_keys(patients, extracts.select("mrn").distinct())
         if delivery is not None:
-            steps.append(partial(self._add_deaths, delivery, patients, deaths))
+            steps.append(partial(self._add_deaths, delivery, patients, deaths, extracts))
         if not steps:
             return
         with scratch_scope():
@@ -113,21 +112,35 @@ class LinkageStore:
         return affected, candidates
 
     def _add_deaths(
-        self, delivery: DataFrame, patients: DataFrame, deaths: DataFrame
+        self,
+        delivery: DataFrame,
+        patients: DataFrame,
+        deaths: DataFrame,
+        extracts: DataFrame | None,
     ) -> tuple[DataFrame, DataFrame]:
-        """Store the delivery, and give the patients that it reaches with all their candidates."""
+        """Store the delivery, and give the patients that it reaches with all their candidates.
+
+        Patients in ``extracts`` are left out, as they are linked afresh.
+        """
         cleaned = standardize_patients(patients)
         _, gained = concurrently(
             self._spark,
             lambda: self.deaths.append(unseen_deaths(delivery, deaths)),
-            lambda: self._pair(patients_in_reach(cleaned, delivery, self._cut), delivery),
+            lambda: self._pair(patients_in_reach(cleaned, delivery, self._cut), delivery, extracts),
         )
         affected = gained.select("mrn").distinct()
         known = with_keys(self.candidates.read(), affected)
         return affected, materialize(known.unionByName(gained).distinct())
 
-    def _pair(self, patients: DataFrame, deaths: DataFrame) -> DataFrame:
-        return materialize(self._judge(find_candidates(patients, deaths, self._cut)))
+    def _pair(
+        self, patients: DataFrame, deaths: DataFrame, left_out: DataFrame | None = None
+    ) -> DataFrame:
+        found = find_candidates(patients, deaths, self._cut)
+        if left_out is not None:
+            # Dropping their few pairs spares shuffling all patients to drop their rows. The pairs
+            # are stored first, as Spark is very slow to plan a join on top of the scores.
+            found = without_keys(materialize(found), left_out.select("mrn").distinct())
+        return materialize(self._judge(found))
 
     def _judge(self, candidates: DataFrame) -> DataFrame:
         if self._classifier is None:

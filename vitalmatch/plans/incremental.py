@@ -5,9 +5,10 @@ Each first stores the earlier run if its location does not hold one yet.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalmatch.columns import PATIENT_SIDE
 from vitalmatch.model.classifier import Classifier
 from vitalmatch.operators.cleaning import standardize_deaths, standardize_patients
-from vitalmatch.operators.joins import with_keys, without_keys
+from vitalmatch.operators.joins import with_few_keys, without_keys
 from vitalmatch.operators.pairing import find_candidates, patients_in_reach
 from vitalmatch.operators.resolution import resolve_matches
 from vitalmatch.operators.updates import latest_extracts, registry_changes
@@ -82,9 +83,11 @@ def match_changes_between_runs(spark: SparkSession, sources: Sources) -> DataFra
     """The patients who gain, lose or change a match through the later deaths and extracts."""
     old, delivery = LinkageRun(spark, sources), _delivery(spark, sources)
     updated = standardize_patients(latest_extracts(read_source(spark, sources, "patient_update")))
+    updated = materialize(updated.select(*PATIENT_SIDE))
     # Only an updated patient, or one whom a new death reaches, can differ between the runs.
     reached = find_candidates(patients_in_reach(old.patients, delivery), delivery).select("mrn")
-    before = materialize(with_keys(old.patients, reached.union(updated.select("mrn")).distinct()))
+    affected = materialize(reached.union(updated.select("mrn")).distinct())
+    before = materialize(with_few_keys(old.patients.select(*PATIENT_SIDE), affected))
     after = without_keys(before, updated.select("mrn").distinct()).unionByName(updated)
 
     def matches(patients: DataFrame, deaths: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalmatch.functions.scoring import SCORE_CUT
 from vitalmatch.model.classifier import Classifier
 from vitalmatch.operators.cleaning import standardize_patients
-from vitalmatch.operators.joins import union_all, with_keys, without_keys
+from vitalmatch.operators.joins import union_all, with_few_keys, without_keys
 from vitalmatch.operators.pairing import deaths_in_reach, find_candidates, patients_in_reach
 from vitalmatch.operators.resolution import resolve_matches
 from vitalmatch.operators.updates import as_first_extract, latest_extracts, unseen_deaths
@@ -101,7 +101,7 @@ class LinkageStore:
     ) -> tuple[DataFrame, DataFrame]:
         """Store the extracts, and give the patients in them with all their candidates."""
         affected = extracts.select("mrn").distinct()
-        versions = with_keys(patients, affected).unionByName(extracts)
+        versions = with_few_keys(patients, affected).unionByName(extracts)
         current = materialize(latest_extracts(materialize(versions)).distinct())
         cleaned = standardize_patients(current)
         _, candidates = concurrently(
@@ -129,7 +129,7 @@ class LinkageStore:
             lambda: self._pair(patients_in_reach(cleaned, delivery, self._cut), delivery, extracts),
         )
         affected = gained.select("mrn").distinct()
-        known = with_keys(self.candidates.read(), affected)
+        known = with_few_keys(self.candidates.read(), affected)
         return affected, materialize(known.unionByName(gained).distinct())
 
     def _pair(

@@ -367,3 +367,12 @@ def test_a_few_small_blocks_go_along_with_the_dense_ones(spark, tmp_path, capsys
     assert "SortMergeJoin" not in capsys.readouterr().out
     expected = {str(number): 2 for number in range(500)} | {"apart": 1}
     assert dict(found.groupBy("mrn").count().collect()) == expected
+
+
+def test_no_clues_are_looked_up_for_a_delivery_that_fills_its_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pairing, "materialize", lambda rows: pytest.fail("patients were copied"))
+    deaths = [made_up.death(ssn=f"9{n:02}11234{tail}") for n in range(50) for tail in range(3, 6)]
+    folder = made_up.write_tables(tmp_path, patient=[made_up.patient()], death_2020=deaths)
+    run = LinkageRun(spark, folder)
+    found = find_candidates(patients_in_reach(run.patients, run.deaths), run.deaths)
+    assert bag(found) == bag(stated(folder, "candidate_pairs")) != {}

@@ -25,6 +25,9 @@ from vitalmatch.sources.scratch import materialize
 
 # The most records of an update whose clues, some 150 bytes each, are sent to every executor.
 MAX_BROADCAST_RECORDS = 500_000
+# Each record of an update shares a clue with about 1% of the strangers in its block. With more than
+# this many to a block, looking the clues up costs more than it saves.
+_MAX_WANTED_PER_BLOCK = 25
 
 
 def comparable_patients(patients: DataFrame) -> DataFrame:
@@ -136,8 +139,12 @@ def _in_reach(rows: DataFrame, keys: list[Column], wanted: DataFrame) -> DataFra
     names = [f"wanted{slot}" for slot in range(len(keys))]
     wanted = wanted.toDF(*names).dropna(subset=names[0])
     blocks = wanted.groupBy(names[0]).count()
-    n_wanted, most_in_block = blocks.select(F.sum("count"), F.max("count")).first()
-    if n_wanted and (n_wanted > MAX_BROADCAST_RECORDS or most_in_block > BlockLimits().partners):
+    are_too_many = (
+        (F.sum("count") > MAX_BROADCAST_RECORDS)
+        | (F.max("count") > BlockLimits().partners)
+        | (F.avg("count") > _MAX_WANTED_PER_BLOCK)
+    )
+    if blocks.select(are_too_many).first()[0]:
         return rows
     # A row's clues are computed once, and looked up among those of its whole block.
     offered = wanted.groupBy(names[0]).agg(*(F.collect_set(name).alias(name) for name in names[1:]))

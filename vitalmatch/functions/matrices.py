@@ -72,11 +72,16 @@ def is_null(values: pa.Array) -> np.ndarray:
 
 def are_equal(first: pa.Array, second: pa.Array) -> np.ndarray:
     """Whether each first value equals each second one. Null equals nothing."""
-    rows, columns = (
+    rows, columns = value_codes(first, second)
+    return rows[:, None] == columns
+
+
+def value_codes(first: pa.Array, second: pa.Array) -> list[np.ndarray]:
+    """Numbers for both sides that are equal exactly where a first value equals a second one."""
+    return [
         pc.index_in(values, second, skip_nulls=True).fill_null(absent).to_numpy()
         for values, absent in ((first, -1), (second, -2))
-    )
-    return rows[:, None] == columns
+    ]
 
 
 def edit_distances(first: pa.Array, second: pa.Array) -> np.ndarray:
@@ -111,21 +116,24 @@ def _count_edits(texts: list[str], patterns: list[str], word: type) -> np.ndarra
     falls = np.zeros_like(rises)
     for step in range(lengths[-1]):
         ended = lengths.searchsorted(step, "right")
-        up, down = rises[ended:], falls[ended:]
-        free = occurs[letters[starts[ended:] + step]]
-        free |= down
-        level = free & up
-        level += up
-        level ^= up
-        level |= free
-        across = np.invert(np.bitwise_or(level, up, out=free), out=free)
-        across |= down
-        across += across
-        across |= 1
-        up &= level
-        up += up
-        np.bitwise_and(across, level, out=down)
-        level |= across
-        up |= np.invert(level, out=level)
+        advance_edits(rises[ended:], falls[ended:], occurs[letters[starts[ended:] + step]])
     n_rises, n_falls = (np.bitwise_count(bits & whole).astype(np.int32) for bits in (rises, falls))
     return n_rises - n_falls + lengths.astype(np.int32)[:, None]
+
+
+def advance_edits(up: np.ndarray, down: np.ndarray, free: np.ndarray) -> None:
+    """Move edit tables on by one letter, in place. ``free`` is where the patterns have it."""
+    free |= down
+    level = free & up
+    level += up
+    level ^= up
+    level |= free
+    across = np.invert(np.bitwise_or(level, up, out=free), out=free)
+    across |= down
+    across += across
+    across |= 1
+    up &= level
+    up += up
+    np.bitwise_and(across, level, out=down)
+    level |= across
+    up |= np.invert(level, out=level)

@@ -12,8 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from vitalmatch.functions.matrices import Records, are_equal, is_null, scored_strips
-from vitalmatch.functions.scoring import FIELDS, LOWEST_WMS, Scorecard
+from vitalmatch.functions.ceilings import Places, may_reach
+from vitalmatch.functions.matrices import Records, are_equal, is_null, scored_strips, value_codes
+from vitalmatch.functions.scoring import BIRTH_DATE, FIELDS, LOWEST_WMS, SSN, Scorecard
 from vitalmatch.operators.block_join import TILE, Sieve
 from vitalmatch.operators.clues import SsnEvidence
 from vitalmatch.operators.rules import LAST_NAME_PREFIX
@@ -21,17 +22,37 @@ from vitalmatch.operators.rules import LAST_NAME_PREFIX
 # Sent along with the tasks, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The slice of an SSN's characters that is its tail.
+_SSN_TAIL = (5, 14)
+
 
 def reaching(cut: int, ssn: SsnEvidence, fields: Scorecard) -> Sieve:
-    """The pairs that reach the cut."""
-    card, same_sex_or_ssn = list(map(asdict, fields)), ssn is SsnEvidence.SAME_TAIL
+    """All pairs that reach the cut, and few that do not."""
+    same_tail = ssn is SsnEvidence.SAME_TAIL
+    # These two rule out the most strangers for the least work, so they are measured first.
+    card = dict.fromkeys([SSN.name, BIRTH_DATE.name]) | {f.name: asdict(f) for f in fields}
+    if same_tail:
+        card[SSN.name]["shared"] = _SSN_TAIL
 
     def sift(patients: Records, deaths: Records) -> Iterator[tuple[Records, Records]]:
-        for strip, partners, scores in scored_strips(patients, deaths, card, same_sex_or_ssn):
-            rows, columns = np.divmod(np.flatnonzero(scores >= cut), len(partners))
-            yield strip.take(rows), partners.take(columns)
+        groups = (tuple(np.r_[side] for side in tile) for tile in _tiles(patients, deaths))
+        if same_tail:
+            groups = _by_sex_or_ssn(patients, deaths, groups)
+        for rows, columns in may_reach(patients, deaths, groups, list(card.values()), cut):
+            yield patients.take(rows), deaths.take(columns)
 
-    return _tile_by_tile(sift)
+    return sift
+
+
+def _by_sex_or_ssn(patients: Records, deaths: Records, tiles: Iterator[Places]) -> Iterator[Places]:
+    """Each tile's patients of one sex, with its deaths that have that sex or one of their SSNs."""
+    own_sex, other_sex = value_codes(patients["ehr_sex"], deaths["sex"])
+    own_ssn, other_ssn = value_codes(patients["ehr_ssn"], deaths["ssn"])
+    for rows, columns in tiles:
+        for sex in np.unique(own_sex[rows]):
+            own = rows[own_sex[rows] == sex]
+            same_ssn = np.isin(other_ssn[columns], own_ssn[own], kind="table")
+            yield own, columns[(other_sex[columns] == sex) | same_ssn]
 
 
 def best_per_patient() -> Sieve:

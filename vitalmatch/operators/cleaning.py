@@ -30,7 +30,7 @@ from vitalmatch.functions.text import (
     zip5,
 )
 from vitalmatch.operators.joins import union_all
-from vitalmatch.sources.layouts import MENTIONS_2010
+from vitalmatch.sources.layouts import LAYOUTS, MENTIONS_2010
 
 # How the state's names of final files start; all other files of the newest layout are provisional.
 FINAL_FILE_PREFIX = "FINAL"
@@ -158,8 +158,22 @@ def standardize_all_deaths(raw_by_layout: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def clean_patients(raw: DataFrame) -> DataFrame:
-    """The distinct cleaned patient rows. A patient still has one per encounter type."""
-    return standardize_patients(raw).distinct()
+    """The distinct cleaned patient rows. A patient still has one per encounter type.
+
+    Repeats are removed before the cleaned columns are added, so those are not shuffled. A patient's
+    rows come out next to each other, where they take little space in files and later shuffles.
+    """
+    # A cleaned row keeps all other raw columns whole, so it repeats exactly if this one does.
+    shortened = raw.select(LAYOUTS["patient"].names).withColumns(
+        {
+            "middle_name": initial("middle_name"),
+            "sex": F.when(decode_sex(F.col("sex"), PATIENT_SEX_CODES).isNotNull(), F.col("sex")),
+            "zip": zip5("zip"),
+        }
+    )
+    record = shortened.drop("enc_type", "max_contact_dt").columns
+    distinct = shortened.repartition(*record).distinct()
+    return standardize_patients(distinct.sortWithinPartitions(F.xxhash64(*record)))
 
 
 def clean_deaths(raw_by_layout: Mapping[str, DataFrame]) -> DataFrame:

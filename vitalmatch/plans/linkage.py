@@ -12,7 +12,7 @@ from vitalmatch.model.classifier import Classifier, accepted_pairs
 from vitalmatch.model.field_weights import estimated_points
 from vitalmatch.model.supplied import load_classifier
 from vitalmatch.operators.assignment import assign_one_to_one
-from vitalmatch.operators.cleaning import clean_deaths
+from vitalmatch.operators.cleaning import clean_deaths, clean_patients
 from vitalmatch.operators.joins import without_keys
 from vitalmatch.operators.pairing import find_candidates
 from vitalmatch.operators.resolution import LONGEST_CAUSE_CODE, resolve_matches
@@ -214,7 +214,7 @@ def link_in_stages(
     death_files = fingerprint(spark, sources, DEATH_TABLES)
     patients, deaths = concurrently(
         spark,
-        partial(stage, "clean_patient", patient_files, lambda: run.patients.distinct()),
+        partial(stage, "clean_patient", patient_files, lambda: clean_patients(run.raw_patients)),
         partial(stage, "death_registry", death_files, lambda: run.deaths.distinct()),
     )
     inputs = f"{patient_files} {death_files} cut {cut}"
